@@ -39,6 +39,11 @@ def evaluated_once(*columns: Column) -> Column:
     return F.inline(F.array(F.struct(*columns)))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once however often the body, or a lambda in it, uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def running(items: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
     """``start`` followed by the value of a fold after each of the (one or more) ``items``.
 

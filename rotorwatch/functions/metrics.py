@@ -4,10 +4,13 @@ Storage and scoring read a metric differently. Storage follows the type tag and
 reads the double slot whatever the tag says, and takes 0 where there is none.
 """
 
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rotorwatch.domain import FEATURES
+from rotorwatch.functions.columns import let
 
 
 def stored_value(metric: Column) -> Column:
@@ -15,22 +18,38 @@ def stored_value(metric: Column) -> Column:
     return F.when(metric["type"] == "DOUBLE", metric["double_value"].cast("float")).otherwise(metric["float_value"])
 
 
-def has_metric(name: str) -> Column:
-    """Whether the payload lists a metric of exactly this name."""
-    return F.array_contains("metrics.name", name)
+def numeric_metrics() -> Column:
+    """The metrics with only the fields that storage and scoring read, so that scans can skip the others."""
+    return F.arrays_zip(*(F.col(f"metrics.{name}") for name in ("name", "type", "double_value", "float_value")))
+
+
+def feature_views() -> Column:
+    """For each ``feature``, whether it is ``present``, and the values ``stored`` and ``scored`` for it.
+
+    The first metric of a name wins the table's key, while the last one is scored.
+    """
+
+    def view(name: Column, named: Column) -> Column:
+        return F.struct(
+            name.alias("feature"),
+            (F.size(named) > 0).alias("present"),
+            stored_value(F.get(named, 0)).alias("stored"),
+            F.try_element_at(named, F.lit(-1))["double_value"].alias("scored"),
+        )
 
+    def views(metrics: Column) -> Column:
+        return F.transform(
+            F.lit(list(FEATURES)),
+            lambda name: let(F.filter(metrics, lambda metric: metric["name"] == name), partial(view, name)),
+        )
 
-def first_stored_value(name: str) -> Column:
-    """The stored value of the first metric of this name, which is the one that wins the table's key."""
-    position = (F.array_position("metrics.name", name) - 1).cast("int")
-    fields = ("type", "double_value", "float_value")
-    return stored_value(F.struct(*(F.get(f"metrics.{field}", position).alias(field) for field in fields)))
+    return let(numeric_metrics(), views)
 
 
 def last_double_value(name: str) -> Column:
     """The double slot of the last metric of this name; null if either is missing."""
-    position = (F.array_position(F.reverse("metrics.name"), name) - 1).cast("int")
-    return F.get(F.reverse("metrics.double_value"), position)
+    from_the_end = F.array_position(F.reverse("metrics.name"), name)
+    return F.get("metrics.double_value", (F.size("metrics.name") - from_the_end).cast("int"))
 
 
 def feature_columns() -> list[Column]:

@@ -68,7 +68,7 @@ def train_gateway(
 
 def release_gateway(
     lines: DataFrame,
-    outbox_folder: str,
+    outbox_folder: str | None = None,
     rejects_folder: str | None = None,
     strict: bool = False,
     show: bool = True,
@@ -92,7 +92,7 @@ def release_gateway(
             F.lit(document).alias("document"),
             "trained_lines",
         )
-        written = folders.write_part(record, outbox_folder)
+        written = folders.write_part(record, outbox_folder or folders.work_folder(spark, "model-outbox"))
         if brokers:
             kafka.write_model_record(spark.read.parquet(written), brokers)
     return document

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rotorwatch.domain import DAY_MS, FEATURES, READING_KEY
 from rotorwatch.functions.clock import device_time, floor_div, floor_to
-from rotorwatch.functions.metrics import first_stored_value, has_metric, last_double_value, stored_value
+from rotorwatch.functions.metrics import feature_views, last_double_value, numeric_metrics, stored_value
 from rotorwatch.operators.batches import newest_per_batch
 from rotorwatch.operators.debounce import BATCHES_PER_DAY
 from rotorwatch.operators.ordered import with_earlier
@@ -32,11 +32,7 @@ def chosen_payloads(payloads: DataFrame) -> DataFrame:
 
 def catalog(payloads: DataFrame) -> DataFrame:
     """Every name and type of metric that is sent, by whom and when, and how often storage would keep a null."""
-    listed = payloads.select(
-        "motor_id",
-        "arrival_ms",
-        F.arrays_zip(*(F.col(f"metrics.{name}") for name in ("name", "type", "double_value", "float_value"))).alias("all"),
-    )
+    listed = payloads.select("motor_id", "arrival_ms", numeric_metrics().alias("all"))
 
     def entry(metric: Column, occurrences: int, lost: Column) -> Column:
         named = (metric["name"].alias("name"), metric["type"].alias("type"))
@@ -62,19 +58,15 @@ def catalog(payloads: DataFrame) -> DataFrame:
 
 def feature_fates(payloads: DataFrame) -> DataFrame:
     """Per motor and feature, how many payloads lack it, score it as 0, store another value, or agree."""
-
-    def fate(name: str) -> Column:
-        scored = last_double_value(name)
-        return (
-            F.when(~has_metric(name), "missing")
-            .when(scored.isNull(), "zeroed")
-            .when(first_stored_value(name) == scored.cast("float"), "agreeing")
-            .otherwise("differing")
-        )
-
-    fates = payloads.where(F.col("motor_id").isNotNull()).select("motor_id", *(fate(name).alias(name) for name in FEATURES))
+    fate = (
+        F.when(~F.col("present"), "missing")
+        .when(F.col("scored").isNull(), "zeroed")
+        .when(F.col("stored") == F.col("scored").cast("float"), "agreeing")
+        .otherwise("differing")
+    )
+    features = payloads.where(F.col("motor_id").isNotNull()).select("motor_id", F.inline(feature_views()))
     counts = (F.count_if(F.col("fate") == name).alias(name) for name in FEATURE_FATES)
-    return fates.unpivot("motor_id", list(FEATURES), "feature", "fate").groupBy("motor_id", "feature").agg(*counts)
+    return features.withColumn("fate", fate).groupBy("motor_id", "feature").agg(*counts)
 
 
 def reconcile(topic: DataFrame, table: DataFrame) -> DataFrame:

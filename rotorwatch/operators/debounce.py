@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rotorwatch.domain import BATCH_MS, DAY_MS, DEBOUNCE_THRESHOLD, STATES
 from rotorwatch.functions.clock import floor_div
-from rotorwatch.functions.columns import integer_array
+from rotorwatch.functions.columns import integer_array, let
 from rotorwatch.operators.latch import CLEAR, RAISE, Latch
 from rotorwatch.operators.ordered import Fold, fold_blocks, pack_blocks
 
@@ -75,12 +75,19 @@ class _LatchTable:
     def fold(self) -> Fold:
         """A block's summary is where each of its threshold's latches ends up, and after how many raises."""
 
+        def move(fold_state: Column, state: Column) -> Column:
+            return fold_state + self.moves[self.number(fold_state) * len(STATES) + state]
+
         def step(fold_state: Column, item: Column) -> Column:
-            return fold_state + self.moves[self.number(fold_state) * len(STATES) + item["state"]]
+            return move(fold_state, item["state"])
 
         def summarise(items: Column) -> Column:
+            # Once a state has come as often in a row as the threshold, more of it moves no latch.
+            long_runs = "|".join(f"({state}{{{max(self.thresholds)}}}){state}+" for state in STATES)
+            digits = F.regexp_replace(F.array_join(items["state"].cast("array<string>"), ""), long_runs, "$1$2$3")
+            shortened = F.split(digits, "").cast("array<int>")
             starts = F.sequence(self.fresh(), self._by_threshold(max))
-            return F.transform(starts, lambda start: F.aggregate(items, start, step))
+            return let(shortened, lambda states: F.transform(starts, lambda start: F.aggregate(states, start, move)))
 
         def advance(fold_state: Column, ends: Column) -> Column:
             return fold_state - self.number(fold_state) + ends[self.number(fold_state) - self.fresh()]

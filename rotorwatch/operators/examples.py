@@ -17,27 +17,32 @@ FIRST_FEATURE_TOKEN = 3
 TOKENS = FIRST_FEATURE_TOKEN + len(FEATURES)
 
 # A plain decimal number. A cast alone would also let blanks, NaN, hexadecimal and type suffixes through.
-NUMBER = r"([+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+)"
-LABEL_TOKEN = rf"\A{NUMBER}\z"
-VALUE_TOKEN = rf"\A[^:]*+:{NUMBER}(?::|\z)"
-
-
-def _number(position: int, pattern: str) -> Column:
-    return F.regexp_extract(F.get("tokens", position), pattern, 1).try_cast("double")
+NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+WITH_LABEL = rf"\A{NUMBER} "
+WITH_VALUES = rf"\A(?:[^ ]*+ ){{{FIRST_FEATURE_TOKEN}}}(?:[^: ]*+:{NUMBER}(?::[^ ]*+)?+(?: |\z)){{{len(FEATURES)}}}"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add to each ``line`` its ``status`` and, if that is ok, its ``label`` and six features."""
-    values = (_number(FIRST_FEATURE_TOKEN + place, VALUE_TOKEN).alias(name) for place, name in enumerate(FEATURES))
+
+    def value(place: int) -> Column:
+        token = F.get("tokens", FIRST_FEATURE_TOKEN + place)
+        return F.substring_index(F.substring_index(token, ":", 2), ":", -1).try_cast("double")
+
     numbers = lines.withColumn("tokens", F.split("line", " ", TOKENS + 1)).select(
         *lines.columns,
-        evaluated_once(F.size("tokens").alias("token_count"), _number(0, LABEL_TOKEN).alias("label"), *values),
+        evaluated_once(
+            F.size("tokens").alias("token_count"),
+            F.col("line").rlike(WITH_VALUES).alias("plain_numbers"),
+            F.when(F.col("line").rlike(WITH_LABEL), F.get("tokens", 0).try_cast("double")).alias("label"),
+            *(value(place).alias(name) for place, name in enumerate(FEATURES)),
+        ),
     )
-    unusable = F.greatest(*(~F.coalesce(is_finite(name), F.lit(False)) for name in FEATURES))
+    usable = F.col("plain_numbers") & is_finite(F.greatest(*map(F.abs, FEATURES)))
     status = (
         F.when(F.col("line").isNull() | (F.col("token_count") < TOKENS), "too_few_tokens")
         .when(F.col("label").isNull() | ~F.col("label").isin(*STATES), "bad_label")
-        .when(unusable, "bad_value")
+        .when(~usable, "bad_value")
         .otherwise(OK)
     )
     valid = F.col("status") == OK

@@ -57,6 +57,8 @@ def pack_blocks(rows: DataFrame, keys: Sequence[str], order: str, block: Column)
     ``order`` must be unique within a key, so the width of a block bounds the length of its array.
     """
     item = F.struct(order, *(name for name in rows.columns if name not in (*keys, order)))
+    # A nullable block would get a filter in only one of the fold's two passes, and they would not share a shuffle.
+    block = F.coalesce(block, F.lit(0))
     return rows.groupBy(*keys, block.alias("block")).agg(F.sort_array(F.collect_list(item)).alias("items"))
 
 
@@ -91,7 +93,7 @@ def collapse_runs(
     totals: Mapping[str, Aggregate],
     keep: Column | None = None,
 ) -> DataFrame:
-    """Merge successive spans (``start_ms``, ``end_ms``) of a key into runs.
+    """Merge a key's successive spans (``start_ms``, ``end_ms``), no two of which start together, into runs.
 
     ``continues(previous)`` says whether a span extends the one before it, whose columns ``previous(name)``
     gives. ``totals`` names the other columns and how each merges; the test must also hold for spans that
@@ -100,14 +102,18 @@ def collapse_runs(
     """
     keep = F.lit(True) if keep is None else keep
     totals = {"start_ms": F.min, "end_ms": F.max, "opens_block": F.max, "closes_block": F.max, **totals}
+    in_order = Window.partitionBy(*keys, "block").orderBy("start_ms")
+    extends = continues(lambda name: F.lag(name).over(in_order))
+    end_before = F.lag("end_ms").over(in_order)
+    at_edge = F.col("opens_block") | F.col("closes_block")
 
-    def merge(frame: DataFrame, marks: Callable[..., dict[str, Column]], may_continue: Column) -> DataFrame:
-        in_order = Window.partitionBy(*keys, "block").orderBy("start_ms", "end_ms")
-        extends = may_continue & continues(lambda name: F.lag(name).over(in_order))
+    def merge(frame: DataFrame, joins_previous: Column, **marks: Column) -> DataFrame:
         run_no = F.count_if("opens_run").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+        alone = F.col("opens_run") & F.lead("opens_run", default=True).over(in_order)
         return (
-            frame.withColumns({**marks(in_order), "opens_run": ~F.coalesce(extends, F.lit(False))})
-            .withColumn("run_no", run_no)
+            frame.withColumns({**marks, "opens_run": ~F.coalesce(joins_previous, F.lit(False))})
+            .withColumns({"run_no": run_no, "alone": alone})
+            .where(~F.col("alone") | at_edge | keep)
             .groupBy(*keys, "block", "run_no")
             .agg(
                 F.max(F.when(F.col("opens_run"), F.col("previous_end_ms"))).alias("previous_end_ms"),
@@ -115,18 +121,17 @@ def collapse_runs(
             )
         )
 
-    def within_block(in_order) -> dict[str, Column]:
-        return {
-            "previous_end_ms": F.lag("end_ms").over(in_order),
-            "opens_block": F.lag("end_ms").over(in_order).isNull(),
-            "closes_block": F.lead("end_ms").over(in_order).isNull(),
-        }
-
-    def across_blocks(in_order) -> dict[str, Column]:
-        return {"previous_end_ms": F.coalesce("previous_end_ms", F.lag("end_ms").over(in_order))}
-
+    pieces = merge(
+        spans.withColumn("block", block),
+        extends,
+        previous_end_ms=end_before,
+        opens_block=end_before.isNull(),
+        closes_block=F.lead("end_ms").over(in_order).isNull(),
+    )
     # Only the first and the last piece of a block can reach into another, so only they meet per key.
-    at_edge = F.col("opens_block") | F.col("closes_block")
-    pieces = merge(spans.withColumn("block", block), within_block, F.lit(True)).where(at_edge | keep)
-    runs = merge(pieces.withColumn("block", F.when(~at_edge, F.col("block"))), across_blocks, F.col("opens_block"))
+    runs = merge(
+        pieces.where(at_edge | keep).withColumn("block", F.when(~at_edge, F.col("block"))),
+        F.col("opens_block") & extends,
+        previous_end_ms=F.coalesce("previous_end_ms", end_before),
+    )
     return runs.where(keep).drop("block", "run_no", "opens_block", "closes_block")

@@ -1,5 +1,7 @@
 """What a motor's sensors show: under each reported state, before an alert, together, and over the days."""
 
+from collections.abc import Callable
+from functools import partial
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +19,7 @@ from rotorwatch.operators.trailing import TrailingSpan
 
 NO_STATE = -1
 STATE_BLOCK_MS = 10 * MINUTE_MS
+MOMENTS = {"mean": F.avg, "variance": F.var_pop, "least": F.min, "greatest": F.max}
 
 
 def with_reported_state(readings: DataFrame, predictions: DataFrame, max_age_ms: int) -> DataFrame:
@@ -60,6 +63,8 @@ def profile_before_alerts(telemetry: DataFrame, alerts: DataFrame, span_ms: int
         asking.withColumn("metric", F.explode(F.lit(list(FEATURES)))), allowMissingColumns=True
     )
     count = span.sum(F.lit(1))
+    latest_older, _ = span.halves(partial(F.first, ignorenulls=True), "value")
+    _, latest_newer = span.halves(partial(F.last, ignorenulls=True), "value")
     described = together.select(
         "motor_id",
         "alert_ms",
@@ -69,31 +74,55 @@ def profile_before_alerts(telemetry: DataFrame, alerts: DataFrame, span_ms: int
         F.least(*span.halves(F.min, "value")).alias("min_value"),
         F.greatest(*span.halves(F.max, "value")).alias("max_value"),
         F.try_divide(span.sum("value"), count).alias("mean_value"),
-        F.greatest(*span.halves(F.max, F.struct("millis", "value")))["value"].alias("latest_value"),
+        F.coalesce(latest_newer, latest_older).alias("latest_value"),
     )
     return described.where(F.col("alert_ms").isNotNull())
 
 
 def correlations(telemetry: DataFrame) -> DataFrame:
-    """Per motor, the Pearson correlation of each two features over the samples where both are finite."""
+    """Per motor, the Pearson correlation of each two features over the samples where both are finite.
+
+    The moments are taken once per set of finite features, of which there are at most 64. For each two
+    features, those of the sets that hold both are then pooled.
+    """
+    pairs = list(combinations(FEATURES, 2))
+    finite = samples(telemetry.withColumn("value", F.when(is_finite("value"), F.col("value"))))
+    finite_set = sum(F.col(name).isNotNull().cast("int") * (1 << number) for number, name in enumerate(FEATURES))
+    moments = finite.groupBy("motor_id", finite_set).agg(
+        F.count("*").alias("n"),
+        *(F.struct(*(of(name).alias(moment) for moment, of in MOMENTS.items())).alias(name) for name in FEATURES),
+        *(F.covar_pop(a, b).alias(f"{a}_{b}") for a, b in pairs),
+    )
 
     def pair(a: str, b: str) -> Column:
-        both = is_finite(a) & is_finite(b)
-        values = (F.when(both, F.col(a)).alias("a"), F.when(both, F.col(b)).alias("b"))
-        return F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), *values)
-
-    pairs = F.inline(F.array(*(pair(a, b) for a, b in combinations(FEATURES, 2))))
-    both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
-    pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
-    return (
-        samples(telemetry)
-        .select("motor_id", pairs)
+        part = F.struct("n", F.col(a).alias("a"), F.col(b).alias("b"), F.col(f"{a}_{b}").alias("covariance"))
+        present = F.when(F.col(f"{a}_{b}").isNotNull(), part)
+        return F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), present.alias("part"))
+
+    def total(term: Callable[[Column], Column]) -> Column:
+        return F.aggregate("parts", F.lit(0.0), lambda so_far, part: so_far + part["n"] * term(part))
+
+    def shift(part: Column, side: str) -> Column:
+        return part[side]["mean"] - F.col(f"mean_{side}")
+
+    def spread(side: str) -> Column:
+        varies = F.array_min(f"parts.{side}.least") < F.array_max(f"parts.{side}.greatest")
+        return F.when(varies, F.sqrt(total(lambda part: part[side]["variance"] + shift(part, side) ** 2)))
+
+    size = F.sum("part.n")
+    pooled = (
+        moments.select("motor_id", F.inline(F.array(*(pair(a, b) for a, b in pairs))))
         .groupBy("motor_id", "feature_a", "feature_b")
         .agg(
-            F.count("a").alias("samples"),
-            F.when(both_vary, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson))).alias("correlation"),
+            F.coalesce(size, F.lit(0)).alias("samples"),
+            F.collect_list("part").alias("parts"),
+            *((F.sum(F.col("part.n") * F.col(f"part.{side}.mean")) / size).alias(f"mean_{side}") for side in "ab"),
         )
     )
+    products = total(lambda part: part["covariance"] + shift(part, "a") * shift(part, "b"))
+    pearson = pooled.withColumn("r", F.try_divide(products, spread("a") * spread("b")))
+    bounded = F.when(F.abs("r") > 1, F.signum("r")).otherwise(F.col("r"))
+    return pearson.select("motor_id", "feature_a", "feature_b", "samples", bounded.alias("correlation"))
 
 
 def _middle_ranks(count: Column) -> list[Column]:

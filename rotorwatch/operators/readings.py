@@ -7,19 +7,13 @@ from pyspark.sql import functions as F
 
 from rotorwatch.domain import FEATURES, READING_KEY
 from rotorwatch.functions.columns import is_finite
-from rotorwatch.functions.metrics import stored_value
-
-INSERTED, NULL_KEY, ALREADY_STORED, REPEAT = "inserted", "null_key", "already_stored", "repeat"
-
-# Over how many tasks the copies of one key can spread.
-COPY_SALTS = 4096
+from rotorwatch.functions.metrics import numeric_metrics, stored_value
 
 
 def flatten(payloads: DataFrame, message_id: str) -> DataFrame:
     """One reading per metric of each payload, with what it takes to put readings into arrival order."""
-    fields = F.arrays_zip(*(F.col(f"metrics.{name}") for name in ("name", "type", "double_value", "float_value")))
     listed = payloads.select(
-        "arrival_ms", message_id, "motor_id", "millis", F.posexplode(fields).alias("metric_pos", "listed")
+        "arrival_ms", message_id, "motor_id", "millis", F.posexplode(numeric_metrics()).alias("metric_pos", "listed")
     )
     return listed.withColumns({"metric": F.col("listed.name"), "value": stored_value(F.col("listed"))}).drop("listed")
 
@@ -46,31 +40,6 @@ def last_per_key(readings: DataFrame, message_id: str) -> DataFrame:
     return readings.where(has_key()).groupBy(*READING_KEY).agg(value.alias("value"))
 
 
-def with_outcomes(readings: DataFrame, stored: DataFrame, message_id: str) -> DataFrame:
-    """Add to every reading the ``outcome`` of inserting it into a table that holds ``stored``.
-
-    Only the contested keys, which are stored already or come more than once, are joined back to the
-    readings. A stuck device can send one key without end, so that join is salted.
-    """
-    order = F.struct(*arrival_order(message_id))
-    salted = readings.withColumn("salt", F.pmod(F.xxhash64(message_id), F.lit(COPY_SALTS)))
-    contested = (
-        salted.where(has_key())
-        .groupBy(*READING_KEY)
-        .agg(F.min(order).alias("first"), F.count("*").alias("copies"), F.collect_set("salt").alias("salts"))
-        .join(stored.select(*READING_KEY, F.lit(True).alias("stored")), list(READING_KEY), "left")
-        .where(F.col("stored") | (F.col("copies") > 1))
-        .select(*READING_KEY, F.explode("salts").alias("salt"), "first", "stored")
-    )
-    outcome = (
-        F.when(~has_key(), NULL_KEY)
-        .when(F.col("stored"), ALREADY_STORED)
-        .when(order != F.col("first"), REPEAT)
-        .otherwise(INSERTED)
-    )
-    return salted.join(contested, [*READING_KEY, "salt"], "left").select(*readings.columns, outcome.alias("outcome"))
-
-
 def finite_features(telemetry: DataFrame, names: Sequence[str] = FEATURES) -> DataFrame:
     """The finite readings of the named sensors."""
     return telemetry.where(F.col("metric").isin(*names) & is_finite("value"))

@@ -86,7 +86,11 @@ def anomalies(telemetry: DataFrame, span_ms: int = MINUTE_MS, min_readings: int
     squares = older * F.col("older_variance") + newer * F.col("newer_variance") + between
     z_score = F.try_divide(F.col("value") - mean, F.sqrt(F.try_divide(squares, count - 1)))
     return rows.where(~F.col("echo") & (count >= min_readings) & (F.abs(z_score) > max_z)).select(
-        *READING_KEY, "value", count.alias("baseline_readings"), mean.alias("baseline_mean"), z_score.alias("z_score")
+        *READING_KEY,
+        "value",
+        count.alias("baseline_readings"),
+        mean.alias("baseline_mean"),
+        z_score.alias("z_score"),
     )
 
 

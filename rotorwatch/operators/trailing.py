@@ -31,10 +31,11 @@ class TrailingSpan:
         return self.place(doubled, F.col(time) + F.when(F.col("echo"), self.span_ms).otherwise(0))
 
     def halves(self, aggregate: Callable[[Column], Column], value: Column | str) -> tuple[Column, Column]:
-        """The aggregate of a value over the older and over the newer part of each row's span."""
+        """The aggregate of a value over the older part of each row's span, read backwards, and over the newer."""
         slot = Window.partitionBy(*self.keys, "slot")
-        older = slot.orderBy(F.desc("at_ms")).rangeBetween(Window.unboundedPreceding, 0)
-        newer = slot.orderBy("at_ms").rangeBetween(Window.unboundedPreceding, -1)
+        # At equal times, the echo of the span's first moment is inside the span and a reading is not.
+        older = slot.orderBy(F.desc("at_ms"), F.desc("echo")).rowsBetween(Window.unboundedPreceding, -1)
+        newer = slot.orderBy("at_ms", "echo").rowsBetween(Window.unboundedPreceding, -1)
         return (
             aggregate(F.when(F.col("echo"), as_column(value))).over(older),
             aggregate(F.when(~F.col("echo"), as_column(value))).over(newer),

@@ -1,6 +1,7 @@
 """Jobs that debounce the states which edge gateways predicted."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rotorwatch.operators import reliability
 from rotorwatch.operators.batches import batch_states, ignored_predictions
@@ -14,6 +15,12 @@ SWEPT_THRESHOLDS = range(1, 9)
 RISK_HORIZONS = 20
 
 
+def alert_transitions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every debounced raise and recovery of the stored history; a backfill for what the stream would write."""
+    flips = debounce(gateway_states(spark, sf_dir)).where(F.col("transition").isNotNull())
+    return flips.select("motor_id", "batch_id", "transition", "state")
+
+
 def fault_episodes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Debounced fault episodes, with the rotor locks and power faults that each open alert suppressed."""
     return reliability.episodes(gateway_states(spark, sf_dir))

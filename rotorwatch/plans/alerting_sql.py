@@ -4,6 +4,8 @@ from rotorwatch.plans.shared_sql import debounced, kept_states
 
 _STEPS = debounced(kept_states())
 
+ALERT_TRANSITIONS = f"SELECT motor_id, batch_id, transition, state FROM ({_STEPS}) WHERE flipped"
+
 FAULT_EPISODES = f"""
 WITH steps AS MATERIALIZED ({_STEPS}),
 raises AS (

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rotorwatch.domain import READING_KEY
 from rotorwatch.operators import audits, sketches
 from rotorwatch.operators.decode import METRIC_FIELDS, decodable, decode
+from rotorwatch.operators.readings import flatten
 from rotorwatch.sources.folders import work_folder
 from rotorwatch.sources.payload_archive import write_decoded
 from rotorwatch.sources.tables import load, spread
@@ -32,6 +34,12 @@ def decode_typed_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     return listed.select("msg_offset", "metric_pos", "motor_id", "millis", "metric.*")
 
 
+def flatten_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One reading per metric of each archived payload, with the FLOAT value that storage would keep."""
+    readings = flatten(load(spark, sf_dir, "payload_archive"), "payload_id")
+    return readings.select("payload_id", "metric_pos", *READING_KEY, "value")
+
+
 def pivot_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each archived payload as the row of six features that the classifiers read."""
     return audits.feature_rows(load(spark, sf_dir, "payload_archive"), "payload_id", "motor_id", "millis")

@@ -1,7 +1,17 @@
 """What the jobs of :mod:`rotorwatch.plans.payloads` return, in DuckDB SQL."""
 
 from rotorwatch.domain import FEATURES
-from rotorwatch.plans.shared_sql import ARRIVAL_BATCH, FEATURE_LIST, PAYLOAD_FEATURES, narrowed, sent_value, stored_value
+from rotorwatch.plans.shared_sql import (
+    ARRIVAL_BATCH,
+    FEATURE_LIST,
+    PAYLOAD_FEATURES,
+    narrowed,
+    readings,
+    sent_value,
+    stored_value,
+)
+
+FLATTEN_METRICS = f"SELECT * EXCLUDE (arrival_ms) FROM ({readings()})"
 
 PIVOT_FEATURES = f"""
 SELECT payload_id, motor_id, millis, {PAYLOAD_FEATURES},

@@ -32,9 +32,8 @@ def insert_unique_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Backfill the archived payloads into a copy of the telemetry table, and give the fate of each reading."""
     folder = work_folder(spark, "backfill")
     table = telemetry_table.copy_telemetry(load(spark, sf_dir, "telemetry"), f"{folder}/telemetry")
-    readings = flatten(load(spark, sf_dir, "payload_archive"), "payload_id")
-    judged = telemetry_table.insert_readings(table, readings, "payload_id", f"{folder}/refused")
-    return judged.select("payload_id", "metric_pos", *READING_KEY, "value", "outcome")
+    report = telemetry_table.backfill(table, load(spark, sf_dir, "payload_archive"), "payload_id", f"{folder}/report")
+    return report.select("payload_id", "metric_pos", *READING_KEY, "value", "outcome")
 
 
 def upsert_telemetry(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -65,7 +65,8 @@ def maintenance_alert_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = folders.work_folder(spark, "alert-stream")
     replay = replay_by_arrival(load(spark, sf_dir, "ingest_messages"), f"{folder}/topic", closing=True)
     messages, outbox = replay.stream(), open_outbox(spark, f"{folder}/outbox")
-    verdicts = alerting.debounce_stream(alerting.score_messages(messages, saved_forest(spark, sf_dir)), "msg_offset")
+    states = alerting.score_messages(messages, saved_forest(spark, sf_dir))
+    verdicts = alerting.debounce_stream(states, "msg_offset", f"{folder}/checkpoint/alerts")
     replay.play(
         lambda: [
             alerting.start_outbox(verdicts, outbox, f"{folder}/checkpoint/alerts"),
@@ -113,9 +114,9 @@ def train_deploy_and_alert(spark: SparkSession, sf_dir: str) -> DataFrame:
     forest = Forest.load(spark, f"{folder}/model")
 
     replay = replay_by_arrival(load(spark, sf_dir, "ingest_messages"), f"{folder}/topic", closing=True)
-    verdicts = alerting.debounce_stream(alerting.score_messages(replay.stream(), forest), "msg_offset")
-    outbox = open_outbox(spark, f"{folder}/outbox")
-    replay.play(lambda: alerting.start_outbox(verdicts, outbox, f"{folder}/checkpoint", verdict_folder=f"{folder}/verdicts"))
+    outbox, checkpoint = open_outbox(spark, f"{folder}/outbox"), f"{folder}/checkpoint"
+    verdicts = alerting.debounce_stream(alerting.score_messages(replay.stream(), forest), "msg_offset", checkpoint)
+    replay.play(lambda: alerting.start_outbox(verdicts, outbox, checkpoint, verdict_folder=f"{folder}/verdicts"))
     return folders.read_parts(spark, f"{folder}/verdicts", alerting.VERDICT_SCHEMA).select(
         "motor_id",
         "batch_id",
@@ -146,7 +147,7 @@ def stream_debounce_with_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Debounce the stream of gateway predictions into raises and clears, keeping the counts across a restart."""
     folder = folders.work_folder(spark, "debounce")
     replay = replay_by_arrival(load(spark, sf_dir, "gateway_predictions"), f"{folder}/topic", closing=True)
-    verdicts = alerting.debounce_stream(replay.stream(), "state")
+    verdicts = alerting.debounce_stream(replay.stream(), "state", f"{folder}/checkpoint")
     start = partial(alerting.start_transitions, verdicts, f"{folder}/transitions", f"{folder}/checkpoint")
     replay.play(start, until=replay.midway())
     replay.play(start)
@@ -154,6 +155,16 @@ def stream_debounce_with_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     return written.select("motor_id", "batch_id", "transition", "state")
 
 
+def stream_motor_status(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Look into the state of the alert stream: each motor's latch and count, and the last message sent for it."""
+    folder = folders.work_folder(spark, "stream-status")
+    replay = replay_by_arrival(load(spark, sf_dir, "gateway_predictions"), f"{folder}/topic", closing=True)
+    outbox, checkpoint = open_outbox(spark, f"{folder}/outbox"), f"{folder}/checkpoint"
+    verdicts = alerting.debounce_stream(replay.stream(), "state", checkpoint)
+    replay.play(lambda: alerting.start_outbox(verdicts, outbox, checkpoint))
+    return alerting.read_status(outbox, checkpoint)
+
+
 def stream_model_swap(spark: SparkSession, sf_dir: str, swap_ms: int = SWAP_MS) -> DataFrame:
     """Restart the alert stream with the candidate model, losing no count and raising no open alert again."""
     folder = folders.work_folder(spark, "model-swap")
@@ -162,7 +173,7 @@ def stream_model_swap(spark: SparkSession, sf_dir: str, swap_ms: int = SWAP_MS)
 
     def start(model_name: str) -> StreamingQuery:
         states = alerting.score_payloads(replay.stream(), saved_forest(spark, sf_dir, model_name), "payload_id")
-        verdicts = alerting.debounce_stream(states, "payload_id", model_name)
+        verdicts = alerting.debounce_stream(states, "payload_id", f"{folder}/checkpoint", model_name)
         return alerting.start_transitions(verdicts, f"{folder}/transitions", f"{folder}/checkpoint")
 
     replay.play(partial(start, DEPLOYED), until=replay.before(swap_ms))
@@ -195,9 +206,8 @@ def stream_silent_motors(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = folders.work_folder(spark, "silence")
     arrivals = load(spark, sf_dir, "ingest_messages").select("motor_id", "arrival_ms")
     replay = replay_by_arrival(arrivals, f"{folder}/topic", closing=True)
-    events = silence.silence_events(replay.stream())
-    replay.play(lambda: queries.start_appending(events, f"{folder}/events", f"{folder}/checkpoint"))
-    return silence.silences(queries.read_appended(spark, f"{folder}/events", silence.EVENT_SCHEMA))
+    replay.play(lambda: silence.start_silence_watch(replay.stream(), f"{folder}/events", f"{folder}/checkpoint"))
+    return silence.read_silences(spark, f"{folder}/events")
 
 
 def stream_drop_redeliveries(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """What those jobs of :mod:`rotorwatch.plans.streams` return that decode nothing, in DuckDB SQL."""
 
+from rotorwatch.plans import alerting_sql
 from rotorwatch.plans.shared_sql import (
     DISTINCT_ALERTS,
     FEATURE_LIST,
@@ -7,7 +8,6 @@ from rotorwatch.plans.shared_sql import (
     debounced,
     first_readings,
     floor_to,
-    kept_states,
     newest_payloads,
     scored,
 )
@@ -17,8 +17,15 @@ SELECT DISTINCT topic, payload, strlen(payload)::INT AS payload_bytes, 0 AS qos,
 FROM ({WELL_FORMED_MESSAGES})
 """
 
-STREAM_DEBOUNCE_WITH_RESTART = f"""
-SELECT motor_id, batch_id, transition, state FROM ({debounced(kept_states())}) WHERE flipped
+STREAM_DEBOUNCE_WITH_RESTART = alerting_sql.ALERT_TRANSITIONS
+
+STREAM_MOTOR_STATUS = f"""
+WITH last_messages AS MATERIALIZED (
+    SELECT motor_id, arg_max(topic, batch_id) AS last_topic, arg_max(payload, batch_id) AS last_payload
+    FROM ({alerting_sql.ALERT_OUTBOX}) GROUP BY motor_id
+)
+SELECT motor_id, scheduled, last_state, state_count, last_topic, last_payload
+FROM ({alerting_sql.MOTOR_STATUS}) LEFT JOIN last_messages USING (motor_id)
 """
 
 _PAYLOADS_WITH_MODEL = f"""

@@ -8,7 +8,7 @@ from rotorwatch.functions.metrics import feature_columns
 from rotorwatch.models import drift, evaluation, gateway, lifetime
 from rotorwatch.models.forest import NODE_COLUMNS, VOTE_COLUMNS, Forest
 from rotorwatch.models.training import fit_core_forest, prepare_examples, success_rate, train_core
-from rotorwatch.operators.examples import OK, invalid_lines, parse_lines
+from rotorwatch.operators.examples import OK, parse_lines
 from rotorwatch.operators.readings import complete_samples
 from rotorwatch.plans.inputs import DEPLOYED, labelled_examples, past_alerts, saved_forest, stored_examples
 from rotorwatch.sources import folders
@@ -29,9 +29,8 @@ def parse_training_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Read a folder of labelled text into a table of examples, and write every unusable line with the reason."""
     folder = folders.work_folder(spark, "examples")
     parsed = parse_lines(read_text_folder(spark, _as_text_folder(spark, sf_dir, folder)))
-    examples = folders.materialize(parsed.where(F.col("status") == OK), f"{folder}/examples")
-    rejects = folders.materialize(invalid_lines(parsed), f"{folder}/rejects")
-    return examples.unionByName(rejects, allowMissingColumns=True)
+    table = F.when(F.col("status") == OK, "examples").otherwise("rejects")
+    return folders.write_routed(parsed, table, f"{folder}/parsed")
 
 
 def training_label_profile(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
-"""Spark sessions and their settings."""
+"""Spark sessions, their settings and their cache."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -13,10 +13,16 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def build_session(app_name: str = "rotorwatch", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session for the master that ``spark-submit`` or ``settings`` name."""
-    return SparkSession.builder.appName(app_name).config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
+# On a local disk, the default manager starts several processes for every checkpoint file that it renames.
+LOCAL_CHECKPOINT_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+
+
+def cluster_session(app_name: str = "rotorwatch") -> SparkSession:
+    """A session for the master that ``spark-submit`` names. Streaming state is kept off the heap."""
+    settings = {**DEFAULTS, "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE}
+    return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
 
 
 def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -27,8 +33,9 @@ def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.streaming.checkpointFileManagerClass": LOCAL_CHECKPOINT_MANAGER,
     }
-    return build_session(settings={**local, **(settings or {})})
+    return SparkSession.builder.appName("rotorwatch").config(map={**DEFAULTS, **local, **(settings or {})}).getOrCreate()
 
 
 @contextmanager
@@ -45,3 +52,12 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows for the length of a ``with`` block. Their lineage stays, so a lost executor costs only time."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

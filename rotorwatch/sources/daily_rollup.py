@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rotorwatch.domain import READING_KEY, SERIES
 from rotorwatch.operators.rollups import daily_totals
 from rotorwatch.sources.keyed_table import KeyedTable, Layout, day_of
-from rotorwatch.sources.telemetry_table import day_extents, open_telemetry, within_extents
+from rotorwatch.sources.telemetry_table import Extent, open_telemetry
 
 TOTALS = Layout(
     "motor_id STRING, metric STRING, day_ms BIGINT, is_new BOOLEAN, readings BIGINT, finite_readings BIGINT, "
@@ -37,10 +37,10 @@ class DailyRollup:
 
         Only the days that gain a reading are rewritten.
         """
-        extents = day_extents(incoming)
-        self.merged.insert_missing(incoming.join(within_extents(history, extents), list(READING_KEY), "left_anti"))
+        extent = Extent.of(incoming, F.lit(1))
+        self.merged.insert_missing(incoming.join(extent.narrow(history), list(READING_KEY), "left_anti"))
 
-        days = [extent.day for extent in extents]
+        days = list(extent.ranges)
         owed = self.merged.read(days).select(self.merged.partition_of_row().alias("day"), F.lit(1).alias("readings"))
         counted = self.totals.read(days).where("is_new").select(self.totals.partition_of_row(), -F.col("readings"))
         balances = owed.union(counted).groupBy("day").sum("readings").collect()

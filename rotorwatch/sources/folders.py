@@ -9,7 +9,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rotorwatch.sources.tables import small_table
@@ -104,6 +104,11 @@ def publish_version(spark: SparkSession, folder: str, write: Callable[[str], Non
     return publish(spark, folder, f"version-{number}", write)
 
 
+def publish_empty_version(spark: SparkSession, folder: str) -> str:
+    """Start the folder's next version with nothing in it; return its path."""
+    return publish_version(spark, folder, lambda path: make_folder(spark, path))
+
+
 def write_part(rows: DataFrame, folder: str, part: str | None = None) -> str:
     """Add rows to an append-only Parquet folder. A named part is written at most once."""
     return publish(rows.sparkSession, folder, part or f"run-{uuid.uuid4().hex}", rows.write.parquet)
@@ -116,6 +121,12 @@ def read_parts(spark: SparkSession, folder: str, schema: StructType | str) -> Da
     return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
 
 
+def write_routed(rows: DataFrame, table: Column, folder: str) -> DataFrame:
+    """In a single pass, write each row to the new Parquet table ``<folder>/table=<table>``; read all back."""
+    rows.withColumn("table", table).write.partitionBy("table").parquet(folder)
+    return read_parts(rows.sparkSession, folder, rows.schema)
+
+
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write rows as a new Parquet table and read them back, which cuts lineage and outlives executors."""
     folder = folder or work_folder(rows.sparkSession, "rows")

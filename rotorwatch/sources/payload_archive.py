@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rotorwatch.operators.decode import decode
+from rotorwatch.sources.folders import write_routed
 
 ARCHIVE, QUARANTINE = "archive", "quarantine"
 
@@ -15,12 +16,7 @@ def write_decoded(messages: DataFrame, folder: str) -> DataFrame:
     messages with their bytes and error. Each is a Parquet table of its own.
     """
     readable = F.col("error").isNull()
-    routed = decode(messages).withColumns(
-        {
-            "metrics": F.when(readable, F.col("metrics")),
-            "payload": F.when(~readable, F.col("payload")),
-            "table": F.when(readable, ARCHIVE).otherwise(QUARANTINE),
-        }
+    decoded = decode(messages).withColumns(
+        {"metrics": F.when(readable, F.col("metrics")), "payload": F.when(~readable, F.col("payload"))}
     )
-    routed.write.partitionBy("table").parquet(folder)
-    return messages.sparkSession.read.schema(routed.schema).parquet(folder)
+    return write_routed(decoded, F.when(readable, ARCHIVE).otherwise(QUARANTINE), folder)

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from rotorwatch.functions.clock import floor_div
 
-LINE_IDS_PER_PIECE = 2_000_000
-BYTE_ORDER_MARK = "﻿"
+LINE_IDS_PER_STRETCH = 20_000
+PIECES_PER_CORE = 2
+PIECES_PREFIX = "file_name="
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def write_text_folder(lines: DataFrame, folder: str) -> None:
@@ -14,23 +16,33 @@ def write_text_folder(lines: DataFrame, folder: str) -> None:
 
     A file is written in pieces, each in line order, so that a huge one does not go through one task.
     """
-    pieces = max(1, -(-lines.count() // LINE_IDS_PER_PIECE))
+    pieces = PIECES_PER_CORE * lines.sparkSession.sparkContext.defaultParallelism
     piece = ["file_name", "piece"]
     # Readers drop a byte order mark at the start of a file, so a first line that has one needs another.
     is_first = F.row_number().over(Window.partitionBy(*piece).orderBy("line_id")) == 1
     mark = F.when(is_first & F.col("line").startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK).otherwise("")
-    pieced = lines.withColumn("piece", F.pmod(F.xxhash64(floor_div("line_id", LINE_IDS_PER_PIECE)), F.lit(pieces)))
+    pieced = lines.withColumn("piece", F.pmod(F.xxhash64(floor_div("line_id", LINE_IDS_PER_STRETCH)), F.lit(pieces)))
     pieced.select(*piece, F.concat(mark, "line")).write.partitionBy(*piece).text(folder)
 
 
-def _unescaped(path_part: Column) -> Column:
-    return F.url_decode(F.replace(path_part, F.lit("+"), F.lit("%2B")))
+def _unescaped(name: str) -> Column:
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.when(F.col(name).contains("%"), decoded).otherwise(F.col(name))
 
 
 def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_name`` and ``line`` of every line below a folder, be it of plain files or of pieces."""
-    pieces_of = F.regexp_extract("_metadata.file_path", r"/file_name=([^/]*)/piece=[^/]*/[^/]*$", 1)
-    # A subfolder's name is escaped twice: once as a partition value and once as part of a URI.
-    file_name = _unescaped(F.when(pieces_of != "", _unescaped(pieces_of)).otherwise(F.col("_metadata.file_name")))
     text = spark.read.option("recursiveFileLookup", "true").text(folder)
-    return text.select(file_name.alias("file_name"), F.col("value").alias("line"))
+    grandparent = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 1)
+    is_piece = F.col("grandparent").startswith(PIECES_PREFIX)
+    name = F.when(is_piece, F.substr("grandparent", F.lit(len(PIECES_PREFIX) + 1))).otherwise(F.col("file_name"))
+    # Every name is escaped as part of a URI, and that of a subfolder once more as a partition value.
+    lines = (
+        text.select("_metadata.file_name", grandparent.alias("grandparent"), F.col("value").alias("line"))
+        .withColumn("file_name", name)
+        .withColumn("file_name", _unescaped("file_name"))
+        .select(F.when(is_piece, _unescaped("file_name")).otherwise(F.col("file_name")).alias("file_name"), "line")
+    )
+    # Spark packs small files into tasks by their number, so a scan of a single wave can be very uneven.
+    cores = spark.sparkContext.defaultParallelism
+    return lines.repartition(cores) if text.rdd.getNumPartitions() <= cores else lines

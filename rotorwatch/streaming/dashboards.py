@@ -7,10 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from rotorwatch.domain import FEATURES, HOUR_MS, MINUTE_MS, SERIES
 from rotorwatch.functions.clock import floor_to
 from rotorwatch.functions.columns import is_finite
-from rotorwatch.functions.metrics import first_stored_value, has_metric
+from rotorwatch.functions.metrics import feature_views, numeric_metrics
 from rotorwatch.operators.decode import GZIP, PLAIN, UNDECODABLE, decode
-from rotorwatch.operators.readings import flatten, has_key
+from rotorwatch.operators.readings import arrival_order, flatten, has_key
 from rotorwatch.operators.rollups import value_statistics
+from rotorwatch.session import cached
 from rotorwatch.sources.keyed_table import KeyedTable, Layout, day_of
 from rotorwatch.sources.tables import SCHEMAS
 from rotorwatch.streaming import queries
@@ -43,17 +44,15 @@ def start_current_readings(
     """Keep the newest reading of each series in a table. Only a strictly later device time replaces one."""
 
     def handle(batch: DataFrame, part: str) -> None:
-        newest_then_first = F.struct(F.bitwise_not("millis"), "arrival_ms", "payload_id", "metric_pos")
-        newest = (
-            flatten(batch, "payload_id")
-            .groupBy(*SERIES)
-            .agg(F.max("millis").alias("millis"), F.min_by("value", newest_then_first).alias("value"))
-        )
-        stored = table.read().select(*SERIES, F.col("millis").alias("stored_millis"))
-        is_newer = F.col("stored_millis").isNull() | (F.col("millis") > F.col("stored_millis"))
-        table.upsert(newest.join(stored, list(SERIES), "left").where(is_newer))
-
-    usable = payloads.where(has_key()).select("payload_id", "arrival_ms", "motor_id", "millis", "metrics")
+        # A stored row has no arrival time, so of equally new readings it is the first and stays.
+        newest_then_first = F.struct(F.bitwise_not("millis"), *arrival_order("payload_id"))
+        rivals = flatten(batch, "payload_id").unionByName(table.read(), allowMissingColumns=True)
+        winner = F.min_by(F.struct("millis", "value", "arrival_ms"), newest_then_first)
+        newest = rivals.groupBy(*SERIES).agg(winner.alias("winner")).select(*SERIES, "winner.*")
+        with cached(newest.where(F.col("arrival_ms").isNotNull())) as changed:
+            table.upsert(changed)
+
+    usable = payloads.where(has_key()).select("payload_id", "arrival_ms", "motor_id", "millis", numeric_metrics().alias("metrics"))
     return queries.start_batches(usable, handle, checkpoint, interval)
 
 
@@ -81,11 +80,10 @@ def start_minute_stats(
     once. Payloads whose device time is off by more than the tolerance go to ``rejects_folder``.
     """
     accepted = queries.where_keeping_end(payloads, clock_defect(tolerance_ms).isNull())
-    minutes = accepted.withColumn("minute_ms", floor_to("millis", MINUTE_MS))
-    firsts = (
-        F.min_by(first_stored_value(name), F.when(has_metric(name), F.struct("arrival_ms", "payload_id"))).alias(name)
-        for name in FEATURES
-    )
+    minutes = accepted.select("*", floor_to("millis", MINUTE_MS).alias("minute_ms"), feature_views().alias("views"))
+    views = {name: F.col("views")[number] for number, name in enumerate(FEATURES)}
+    arrival = F.struct("arrival_ms", "payload_id")
+    firsts = (F.min_by(view["stored"], F.when(view["present"], arrival)).alias(name) for name, view in views.items())
     # The fastest accepted clock leads the slowest by two tolerances.
     stats = (
         queries.with_clock(minutes, "minute_ms", 2 * tolerance_ms + MINUTE_MS)

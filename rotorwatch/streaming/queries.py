@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rotorwatch.session import cached
+
 # A stream that ends, such as a replay, says so with rows that have only this column set.
 END_OF_INPUT = "end_of_input"
 
@@ -75,12 +77,9 @@ def start_batches(
 
     def run(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        batch.persist()
-        try:
+        with cached(batch):
             # State is saved only if the whole batch is computed, even when a repeat has nothing left to write.
             batch.count()
             handle(batch, f"batch-{query_id}-{batch_id}")
-        finally:
-            batch.unpersist()
 
     return _writer(stream, checkpoint, interval).outputMode(output_mode).foreachBatch(run).start()

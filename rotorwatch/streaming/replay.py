@@ -5,6 +5,7 @@ the job reads as a file stream, so each becomes a micro-batch that all executors
 """
 
 import json
+import threading
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
@@ -20,9 +21,12 @@ from rotorwatch.streaming.queries import END_OF_INPUT
 
 MIN_SLICES = 2
 SLICE_ROWS_PER_CORE = 250_000
-SLICE_ROWS_PER_STATE_PARTITION = 10_000
+SLICE_ROWS_PER_STATE_PARTITION = 25_000
 POLL_SECONDS = 0.02
 
+# A query copies the session's settings as it starts, so replays in different threads start in turn.
+_STARTING = threading.Lock()
+
 
 def even_cuts(times: DataFrame, rows: int) -> list[int]:
     """Times that cut a one-column table into slices of about equal and bounded size."""
@@ -97,7 +101,7 @@ class Replay:
 
         A later call goes on from there, and a job that keeps a checkpoint resumes.
         """
-        with temporary_settings(self.spark, self._settings()):
+        with _STARTING, temporary_settings(self.spark, self._settings()):
             started = start()
         queries = started if isinstance(started, Sequence) else [started]
         try:

@@ -1,83 +1,78 @@
 """Noticing motors that have stopped sending, which no fault alert could ever tell."""
 
-from collections.abc import Iterable, Iterator
 from functools import partial
 
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
 from rotorwatch.domain import MINUTE_MS
 from rotorwatch.functions.clock import floor_div
 from rotorwatch.streaming import queries
+from rotorwatch.streaming.motor_state import Outcome, condense, has_passed, run_per_motor
 
 SILENT, RESUMED = "silent", "resumed"
-EVENT_COLUMNS = ["motor_id", "last_seen_ms", "event", "at_ms"]
-EVENT_SCHEMA = "motor_id STRING, last_seen_ms BIGINT, event STRING, at_ms BIGINT"
-STRETCH_SCHEMA = "motor_id STRING, first_ms BIGINT, last_ms BIGINT"
-STATE_SCHEMA = "last_seen_ms BIGINT, noticed BOOLEAN"
+EVENT_FIELDS = "last_seen_ms BIGINT, event STRING, at_ms BIGINT"
+STATE_FIELDS = "last_seen_ms BIGINT, noticed BOOLEAN"
 
 
-def _stretches(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """No silence fits into a slot, so a motor's first and last arrival in each are all that is shuffled."""
-    for chunk in chunks:
-        grouped = pa.Table.from_batches([chunk]).group_by(["motor_id", "slot"], use_threads=False)
-        ends = grouped.aggregate([("arrival_ms", "min"), ("arrival_ms", "max")])
-        renamed = ends.rename_columns({"arrival_ms_min": "first_ms", "arrival_ms_max": "last_ms"})
-        yield from renamed.select(["motor_id", "first_ms", "last_ms"]).to_batches()
+def _stretches(arrivals: pa.Table) -> pa.Table:
+    """No silence fits into a slot, so a motor's first and last arrival in each are all that matters."""
+    ends = arrivals.group_by(["motor_id", "slot"], use_threads=False).aggregate([("first", "min"), ("last", "max")])
+    return ends.rename_columns({"first_min": "first", "last_max": "last"}).select(arrivals.column_names)
 
 
-def _watch(limit_ms: int, key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def watch_motor(limit_ms: int, saved: tuple | None, stretches: list[tuple], watermark_ms: int) -> Outcome:
     """Report a motor's new silences and returns, and set the alarm for its next silence."""
-    arrivals = () if state.hasTimedOut else chunks
-    stretches = sorted(pair for chunk in arrivals for pair in zip(chunk["first_ms"].tolist(), chunk["last_ms"].tolist()))
-    if key[0] is None:
-        return
-    last_seen, noticed = state.get if state.exists else (stretches[0][0], False)
+    last_seen, noticed = saved or (stretches[0][0], False)
     events = []
     for first, last in stretches:
         if last <= last_seen:
             continue
         if first - last_seen > limit_ms and not noticed:
-            events.append((*key, last_seen, SILENT, last_seen + limit_ms))
+            events.append((last_seen, SILENT, last_seen + limit_ms))
             noticed = True
         if noticed:
-            events.append((*key, last_seen, RESUMED, first))
+            events.append((last_seen, RESUMED, first))
         last_seen, noticed = last, False
 
     # The watermark trails the stream by a millisecond, so that messages of the same moment are never late.
     alarm = last_seen + limit_ms - 1
-    if not noticed and max(alarm, 0) < state.getCurrentWatermarkMs():
-        events.append((*key, last_seen, SILENT, last_seen + limit_ms))
+    if not noticed and has_passed(alarm, watermark_ms):
+        events.append((last_seen, SILENT, last_seen + limit_ms))
         noticed = True
-    state.update((last_seen, noticed))
-    if not noticed:
-        state.setTimeoutTimestamp(max(alarm, queries.FIRST_CLOCK_MS))
-    if events:
-        yield pd.DataFrame(events, columns=EVENT_COLUMNS)
+    return Outcome((last_seen, noticed), events, None if noticed else alarm)
 
 
-def silence_events(messages: DataFrame, limit_ms: int = MINUTE_MS, lateness_ms: int = 0) -> DataFrame:
-    """A stream of the moments at which motors are found ``silent`` for over ``limit_ms`` and have ``resumed``.
+def start_silence_watch(
+    messages: DataFrame,
+    event_folder: str,
+    checkpoint: str,
+    interval: str | None = None,
+    limit_ms: int = MINUTE_MS,
+    lateness_ms: int = 0,
+) -> StreamingQuery:
+    """Write an event when a motor has been ``silent`` for over ``limit_ms``, and another when it has ``resumed``.
 
     Time is that of the stream, which messages without a motor also move on. A notice waits a further
     ``lateness_ms`` for partitions that lag behind.
     """
-    arrivals = messages.where(~queries.is_end_of_input(messages))
-    slotted = arrivals.select("motor_id", floor_div("arrival_ms", limit_ms).alias("slot"), "arrival_ms")
-    return (
-        queries.with_clock(slotted.mapInArrow(_stretches, STRETCH_SCHEMA), "last_ms", lateness_ms + 1)
-        .groupBy("motor_id")
-        .applyInPandasWithState(
-            partial(_watch, limit_ms), EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-        )
+    arrivals = messages.where(~queries.is_end_of_input(messages)).select(
+        "motor_id",
+        floor_div("arrival_ms", limit_ms).alias("slot"),
+        F.col("arrival_ms").alias("first"),
+        F.col("arrival_ms").alias("last"),
     )
+    stretches = condense(arrivals, ["motor_id", "slot"], _stretches).drop("slot")
+    clocked = queries.with_clock(stretches, "last", lateness_ms + 1)
+    events = run_per_motor(clocked, partial(watch_motor, limit_ms), STATE_FIELDS, EVENT_FIELDS, checkpoint)
+    return queries.start_appending(events, event_folder, checkpoint, interval)
 
 
-def silences(events: DataFrame) -> DataFrame:
-    """One row per silence among written events, with when it was noticed and, if it has, when it ended."""
+def read_silences(spark: SparkSession, event_folder: str) -> DataFrame:
+    """One row per silence among the written events, with when it was noticed and, if it has, when it ended."""
+    events = queries.read_appended(spark, event_folder, f"motor_id STRING, {EVENT_FIELDS}")
     moments = {SILENT: "noticed_ms", RESUMED: "resumed_ms"}
     columns = (F.max(F.when(F.col("event") == event, F.col("at_ms"))).alias(name) for event, name in moments.items())
     return events.groupBy("motor_id", "last_seen_ms").agg(*columns)

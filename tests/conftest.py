@@ -1,15 +1,16 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from rotorwatch.session import local_session
-from tests.support.odd_fleet import write_odd_fleet
+from tests.support.odd_fleet import small_forests, write_odd_fleet
 from tests.support.tables import write_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=4)
+    session = local_session(cores=8, settings={"spark.default.parallelism": "3", "spark.sql.shuffle.partitions": "3"})
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -36,3 +37,20 @@ def odd_tables(tmp_path_factory):
 def tables_of(tmp_path_factory):
     """Write the given rows as input tables, the others empty, and return their folder."""
     return lambda **rows: write_tables(tmp_path_factory.mktemp("tables"), **rows)
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory):
+    """A folder of tables without rows, but for the saved forests."""
+    return write_tables(tmp_path_factory.mktemp("empty"), saved_forests=small_forests())
+
+
+@pytest.fixture(scope="session")
+def run_on_each(spark):
+    """Run a job on several folders side by side, as most of its time goes into planning; return Arrow tables."""
+
+    def run(job, *folders):
+        with ThreadPoolExecutor(len(folders)) as pool:
+            return list(pool.map(lambda folder: job(spark, folder).toArrow(), folders))
+
+    return run

@@ -105,7 +105,7 @@ def _telemetry(draw):
 def _training_lines(draw):
     spellings = ["{}", "{}", "{}.0", "+{}.", "{}e0"]
     odd_values = ["", "NaN", "1,5", "1e999", "0x10", "1d", "1\t", ".", "1e", "٣", ".5", "-0", "7.:V", "1E+2"]
-    lines = ["﻿0 a b 3:1 4:1 5:1 6:1 7:1 8:1", "", "label a b c d e f g h", "0 a b 3:1 4:1 5:1 6:1 7:1 1"]
+    lines = ["\N{BYTE ORDER MARK}0 a b 3:1 4:1 5:1 6:1 7:1 8:1", "", "label a b c d e f g h", "0 a b 3:1 4:1 5:1 6:1 7:1 1"]
     while len(lines) < 900:
         state = draw.choice([0, 0, 1, 2, 2, 2])
         values = _values(draw, state)

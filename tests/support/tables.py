@@ -101,12 +101,13 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected), f"found {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(frame, connection, sql):
-    """A DataFrame has the columns, types and rows of a DuckDB query. Returns the number of rows."""
+def assert_matches_sql(result, connection, sql):
+    """A DataFrame or Arrow table has the columns, types and rows of a DuckDB query. Returns the number of rows."""
+    table = result if isinstance(result, pa.Table) else result.toArrow()
     expected = connection.sql(sql)
-    spark_names = {"VARCHAR": "string", "INTEGER": "int", "BLOB": "binary"}
-    types = [spark_names.get(str(each), str(each).lower()) for each in expected.types]
-    assert frame.dtypes == list(zip(expected.columns, types))
+    aliases = {"VARCHAR": "string", "INTEGER": "int32", "BIGINT": "int64", "BLOB": "binary"}
+    types = [pa.type_for_alias(aliases.get(str(each), str(each))) for each in expected.types]
+    assert [(field.name, field.type) for field in table.schema] == list(zip(expected.columns, types))
     rows = expected.fetchall()
-    assert_same_rows(frame.collect(), rows)
+    assert_same_rows(zip(*table.to_pydict().values()), rows)
     return len(rows)

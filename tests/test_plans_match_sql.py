@@ -5,8 +5,7 @@ from importlib import import_module
 import pytest
 
 from rotorwatch.plans import shared_sql
-from tests.support.odd_fleet import small_forests
-from tests.support.tables import assert_matches_sql, connect, write_tables
+from tests.support.tables import assert_matches_sql, connect
 
 SUBJECTS = ("payloads", "storage", "scoring", "alerting", "maintenance", "sensors", "training", "streams")
 STATED_JOBS = [
@@ -17,21 +16,9 @@ STATED_JOBS = [
 ]
 
 
-@pytest.fixture(scope="module")
-def empty_tables(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), saved_forests=small_forests())
-
-
-@pytest.mark.parametrize(("job", "sql"), STATED_JOBS)
-def test_on_the_sample_fleet(spark, sample_tables, job, sql):
-    assert assert_matches_sql(job(spark, sample_tables), connect(sample_tables), sql) > 0
-
-
-@pytest.mark.parametrize(("job", "sql"), STATED_JOBS)
-def test_on_odd_rows(spark, odd_tables, job, sql):
-    assert assert_matches_sql(job(spark, odd_tables), connect(odd_tables), sql) > 0
-
-
 @pytest.mark.parametrize(("job", "sql"), STATED_JOBS)
-def test_on_empty_tables(spark, empty_tables, job, sql):
-    assert_matches_sql(job(spark, empty_tables), connect(empty_tables), sql)
+def test_on_sample_odd_and_empty_tables(run_on_each, sample_tables, odd_tables, empty_tables, job, sql):
+    sample, odd, empty = run_on_each(job, sample_tables, odd_tables, empty_tables)
+    assert assert_matches_sql(sample, connect(sample_tables), sql) > 0
+    assert assert_matches_sql(odd, connect(odd_tables), sql) > 0
+    assert_matches_sql(empty, connect(empty_tables), sql)

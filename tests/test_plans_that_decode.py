@@ -8,7 +8,6 @@ import pytest
 from rotorwatch.plans import payloads, storage, streams
 from rotorwatch.plans.shared_sql import debounced, first_readings, floor_to, newest_payloads, scored
 from tests.support import wire
-from tests.support.odd_fleet import small_forests
 from tests.support.tables import arrow_table, assert_matches_sql, connect
 
 READINGS = first_readings("decoded")
@@ -59,7 +58,6 @@ EXPECTED = {
                coalesce(sum(len(metrics)), 0)::BIGINT AS metrics
         FROM ({ALL_MESSAGES}) GROUP BY 1""",
 }
-each_job = pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
 
 
 @cache
@@ -76,20 +74,12 @@ def connect_decoded(folder):
     return connection
 
 
-@each_job
-def test_on_the_sample_fleet(spark, sample_tables, job):
-    assert assert_matches_sql(job(spark, sample_tables), connect_decoded(sample_tables), EXPECTED[job]) > 0
-
-
-@each_job
-def test_on_odd_rows(spark, odd_tables, job):
-    assert assert_matches_sql(job(spark, odd_tables), connect_decoded(odd_tables), EXPECTED[job]) > 0
-
-
-@each_job
-def test_on_empty_tables(spark, tables_of, job):
-    folder = tables_of(saved_forests=small_forests())
-    assert assert_matches_sql(job(spark, folder), connect_decoded(folder), EXPECTED[job]) == 0
+@pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
+def test_on_sample_odd_and_empty_tables(run_on_each, sample_tables, odd_tables, empty_tables, job):
+    sample, odd, empty = run_on_each(job, sample_tables, odd_tables, empty_tables)
+    assert assert_matches_sql(sample, connect_decoded(sample_tables), EXPECTED[job]) > 0
+    assert assert_matches_sql(odd, connect_decoded(odd_tables), EXPECTED[job]) > 0
+    assert assert_matches_sql(empty, connect_decoded(empty_tables), EXPECTED[job]) == 0
 
 
 def test_a_newly_trained_model_judges_and_debounces_the_stream(spark, odd_tables):
