@@ -11,6 +11,7 @@ from rotorwatch.plans.catalog import JOBS
 from rotorwatch.session import cluster_session
 from rotorwatch.sources import kafka
 from rotorwatch.sources.broker import Broker
+from rotorwatch.sources.mqtt import MqttClient
 from rotorwatch.sources.telemetry_table import HASH_BUCKETS, recreate_database
 from rotorwatch.sources.text_files import read_text_folder
 from rotorwatch.streaming.alerting import LATENESS_MS
@@ -59,9 +60,9 @@ def _monitor(options: Namespace) -> None:
     messages = kafka.read_messages(cluster_session("rotorwatch-monitor"), options.kafka, options.topic)
     locations = Locations.below(options.home, model=options.model, table=options.table, table_name=options.table_name)
     broker = None
-    if options.client:
-        password = os.environ.get(PASSWORD_VARIABLE, "")
-        broker = Broker(resolve_name(options.client), options.broker, options.user, password)
+    if options.broker:
+        connect = resolve_name(options.client) if options.client else MqttClient
+        broker = Broker(connect, options.broker, options.user, os.environ.get(PASSWORD_VARIABLE, ""))
     run_monitoring(messages, locations, broker, lateness_ms=options.lateness_ms)
 
 
@@ -105,8 +106,8 @@ def build_parser() -> ArgumentParser:
     monitor.add_argument("--table", help="location of the telemetry table, if not <home>/table")
     monitor.add_argument("--table-name", help="name of the telemetry table in the catalog")
     monitor.add_argument("--lateness-ms", type=int, default=LATENESS_MS, help="how far partitions may lag each other")
-    monitor.add_argument("--client", help="module:callable that connects to the alert broker; without it none is sent")
-    monitor.add_argument("--broker", default="", help="address of the alert broker")
+    monitor.add_argument("--broker", help="address of the alert broker; without it, alerts stay in the outbox")
+    monitor.add_argument("--client", help="module:callable that connects to the broker, if not by MQTT")
     monitor.add_argument("--user", default="", help=f"broker user; the password is read from ${PASSWORD_VARIABLE}")
     return parser
 

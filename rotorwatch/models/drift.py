@@ -124,7 +124,8 @@ def with_distance_from_healthy(samples: DataFrame, examples: DataFrame) -> DataF
     """
     baseline = _healthy_baseline(examples)
     if baseline is None:
-        return samples.withColumns({"distance": F.lit(None).cast("double"), "worst_feature": F.lit(None).cast("string")})
+        unknown = F.lit(None)
+        return samples.withColumns({"distance": unknown.cast("double"), "worst_feature": unknown.cast("string")})
     means, deviations, whitening = (part.tolist() for part in baseline)
     scores = {f"{name}_score": (F.col(name) - mean) / sd for name, mean, sd in zip(FEATURES, means, deviations)}
     axes = (F.expr(" + ".join(f"{weight!r}D * {score}" for weight, score in zip(row, scores))) for row in whitening)

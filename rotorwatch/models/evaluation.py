@@ -80,7 +80,8 @@ def challenge_deployed(examples: DataFrame, held_out: Column, model_folder: str,
     promoted = lines > 0 and new_success > deployed_success
     if promoted:
         new.save(spark, model_folder, "deployed")
-    folders.write_part(small_table(spark, [(lines, deployed_success, new_success, promoted)], PROMOTION_SCHEMA), log_folder)
+    record = small_table(spark, [(lines, deployed_success, new_success, promoted)], PROMOTION_SCHEMA)
+    folders.write_part(record, log_folder)
     return scored.withColumn("promoted", F.lit(promoted))
 
 

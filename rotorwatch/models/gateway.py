@@ -39,7 +39,8 @@ def fit_gateway_pipeline(examples: DataFrame, seed: int = SEED) -> PipelineModel
     )
     restore = IndexToString(inputCol="predicted_index", outputCol="predicted_label", labels=indexer.labels)
     # The formula comes first, or the label's index would be taken for a feature.
-    return Pipeline(stages=[RFormula(formula="label ~ .", handleInvalid="keep"), indexer, forest, restore]).fit(training)
+    formula = RFormula(formula="label ~ .", handleInvalid="keep")
+    return Pipeline(stages=[formula, indexer, forest, restore]).fit(training)
 
 
 def apply_gateway(model: PipelineModel, rows: DataFrame) -> DataFrame:

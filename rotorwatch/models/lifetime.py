@@ -21,7 +21,8 @@ def with_time_to_alert(samples: DataFrame, alerts: DataFrame) -> DataFrame:
     alarms = alerts.select("motor_id", "alert_ms").distinct().withColumn("countdown", -1 - F.col("alert_ms"))
     together = samples.withColumn("countdown", -F.col("millis")).unionByName(alarms, allowMissingColumns=True)
     together = together.withColumn("order", F.struct("countdown", F.col("alert_ms").isNotNull()))
-    followed = with_earlier(together, ["motor_id"], "order", floor_div("countdown", HOUR_MS), next_ms=(F.min, "alert_ms"))
+    hour = floor_div("countdown", HOUR_MS)
+    followed = with_earlier(together, ["motor_id"], "order", hour, next_ms=(F.min, "alert_ms"))
     observed = (F.col("next_ms") - F.col("millis")).alias("observed_ttf_ms")
     return followed.where(F.col("alert_ms").isNull()).select(*samples.columns, observed)
 
@@ -54,7 +55,8 @@ def learn(samples: DataFrame, alerts: DataFrame, model_folder: str, seed: int =
     ``baseline_error`` that of always guessing the train side's geometric mean. Without any sample to
     learn from, estimates and errors are null.
     """
-    labelled = folders.materialize(with_time_to_alert(samples, alerts).withColumn("side", random_side("motor_id", seed=seed)))
+    side = random_side("motor_id", seed=seed)
+    labelled = folders.materialize(with_time_to_alert(samples, alerts).withColumn("side", side))
     observed = F.log1p("observed_ttf_ms")
     train = labelled.where((F.col("side") == TRAIN) & observed.isNotNull())
     guess = train.agg(F.avg(observed)).first()[0]

@@ -16,7 +16,8 @@ CENTRE_SCHEMA = f"mode_no INT, samples BIGINT, {', '.join(f'`{name}` DOUBLE' for
 
 
 def _squared_distance(centre: np.ndarray, weights: np.ndarray) -> Column:
-    terms = (f"((`{name}` - {at!r}D) * {weight!r}D)" for name, at, weight in zip(FEATURES, centre.tolist(), weights.tolist()))
+    axes = zip(FEATURES, centre.tolist(), weights.tolist())
+    terms = (f"((`{name}` - {at!r}D) * {weight!r}D)" for name, at, weight in axes)
     return F.expr(" + ".join(f"{term} * {term}" for term in terms))
 
 

@@ -48,7 +48,8 @@ def fit_classifier(
 ) -> RandomForestClassificationModel:
     """A random forest for ``label``, which knows all three states even if the examples lack one."""
     require_examples(examples)
-    label = F.col("label").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(STATES)}})
+    three_classes = {"ml_attr": {"type": "nominal", "num_vals": len(STATES)}}
+    label = F.col("label").cast("double").alias("label", metadata=three_classes)
     classifier = RandomForestClassifier(
         numTrees=trees, maxDepth=max_depth, maxBins=BINS, impurity="gini", featureSubsetStrategy="sqrt", seed=seed
     )

@@ -6,6 +6,8 @@ cohort that is linked and counted as a whole, and motors meet one by one only in
 The result is exact either way.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,13 @@ SALTS = 1024
 COHORTS_PER_TILE = 2000
 
 
+class Links(NamedTuple):
+    """Enough ``edges`` (a, b) to connect all linked motors, and ``counts`` that add up to each motor's links."""
+
+    edges: DataFrame
+    counts: DataFrame
+
+
 def _salted(rows: DataFrame) -> DataFrame:
     return rows.withColumn("salt", F.pmod(F.xxhash64("motor_id"), F.lit(SALTS)))
 
@@ -30,20 +39,10 @@ def _common_crowds() -> Column:
     return F.array_intersect("a_crowds.slot", "b_crowds.slot")
 
 
-def _motor_links(small: DataFrame, crowds: DataFrame, min_shared: int) -> DataFrame:
-    """The links that need at least one small slot, each worth one partner to both ends."""
-    return (
-        _as_side(small, "a")
-        .join(_as_side(small, "b"), "slot")
-        .where(F.col("a") < F.col("b"))
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("in_small"))
-        .join(_as_side(crowds, "a", "crowds"), "a", "left")
-        .join(_as_side(crowds, "b", "crowds"), "b", "left")
-        .withColumn("in_crowds", F.coalesce(F.array_size(_common_crowds()), F.lit(0)))
-        .where((F.col("in_crowds") < min_shared) & (F.col("in_crowds") + F.col("in_small") >= min_shared))
-        .select("a", "b", F.lit(1).alias("a_motors"), F.lit(1).alias("b_motors"))
-    )
+def _pairs_in_small_slots(small: DataFrame) -> DataFrame:
+    """The pairs of motors (``a``, ``b``) that meet in slots of bounded size, and in how many they are ``together``."""
+    met = _as_side(small, "a").join(_as_side(small, "b"), "slot").where(F.col("a") < F.col("b"))
+    return met.groupBy("a", "b").agg(F.count("*").alias("together"))
 
 
 def _cohort_links(cohorts: DataFrame, min_shared: int) -> DataFrame:
@@ -65,6 +64,51 @@ def _cohort_links(cohorts: DataFrame, min_shared: int) -> DataFrame:
     )
 
 
+def _links_by_crowds(crowds: DataFrame, min_shared: int) -> Links:
+    """The links that crowded slots make on their own. A cohort's edges form a star around its least motor."""
+    often = crowds.where(F.size("crowds") >= min_shared)
+    cohorts = often.groupBy("crowds").agg(F.min("motor_id").alias("motor_id"), F.count("*").alias("motors"))
+    members = materialize(look_up(_salted(often), _as_side(cohorts, "cohort"), "crowds", "salt").drop("crowds"))
+    between = materialize(_cohort_links(cohorts, min_shared))
+    outside = (
+        between.select(F.stack(F.lit(2), "a", "b_motors", "b", "a_motors").alias("cohort", "motors"))
+        .groupBy("cohort")
+        .agg(F.sum("motors").alias("outside"))
+    )
+    partners = F.col("motors") - 1 + F.coalesce("outside", F.lit(0))
+    return Links(
+        between.select("a", "b").union(members.select("motor_id", "cohort")),
+        look_up(members, outside, "cohort", "salt").select("motor_id", partners.alias("links")),
+    )
+
+
+def _links_of_pairs(pairs: DataFrame) -> Links:
+    edges = materialize(pairs.select("a", "b"))
+    return Links(edges, edges.select(F.explode(F.array("a", "b")).alias("motor_id"), F.lit(1).alias("links")))
+
+
+def _find_links(sightings: DataFrame, min_shared: int, crowd: int) -> Links:
+    crowded = sightings.groupBy("slot").agg(F.count("*").alias("size")).where(F.col("size") > crowd)
+    if crowded.isEmpty():
+        return _links_of_pairs(_pairs_in_small_slots(sightings).where(F.col("together") >= min_shared))
+
+    sized = materialize(look_up(_salted(sightings), crowded, "slot", "salt"))
+    crowds = materialize(
+        sized.where(F.col("size").isNotNull())
+        .groupBy("motor_id")
+        .agg(F.sort_array(F.collect_list(F.struct("size", "slot"))).alias("crowds"))
+    )
+    in_crowds = F.coalesce(F.array_size(_common_crowds()), F.lit(0))
+    by_pairs = _links_of_pairs(
+        _pairs_in_small_slots(sized.where(F.col("size").isNull()).select("motor_id", "slot"))
+        .join(_as_side(crowds, "a", "crowds"), "a", "left")
+        .join(_as_side(crowds, "b", "crowds"), "b", "left")
+        .where((in_crowds < min_shared) & (in_crowds + F.col("together") >= min_shared))
+    )
+    by_crowds = _links_by_crowds(crowds, min_shared)
+    return Links(by_pairs.edges.union(by_crowds.edges), by_pairs.counts.union(by_crowds.counts))
+
+
 def coincidence_groups(sightings: DataFrame, min_shared: int, crowd: int = CROWD) -> DataFrame:
     """Link motors that share ``min_shared`` distinct values of ``slot``, and group them through their links.
 
@@ -72,38 +116,14 @@ def coincidence_groups(sightings: DataFrame, min_shared: int, crowd: int = CROWD
     of direct ``links``. A slot is crowded if it holds more than ``crowd`` motors.
     """
     distinct = materialize(sightings.select("motor_id", "slot").distinct())
-    sizes = distinct.groupBy("slot").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    shared = materialize(look_up(_salted(distinct), sizes, "slot", "salt").where(F.col("size").isNotNull()))
-    crowds = (
-        shared.where(F.col("size") > crowd)
+    links = _find_links(distinct, min_shared, crowd)
+    grouped = materialize(
+        distinct.select("motor_id", F.col("motor_id").alias("group_id"), F.lit(0).alias("links"))
+        .unionByName(links.counts, allowMissingColumns=True)
+        .unionByName(component_roots(links.edges).toDF("motor_id", "group_id"), allowMissingColumns=True)
         .groupBy("motor_id")
-        .agg(F.sort_array(F.collect_list(F.struct("size", "slot"))).alias("crowds"))
-    )
-    in_cohorts = crowds.where(F.size("crowds") >= min_shared)
-    cohorts = in_cohorts.groupBy("crowds").agg(F.min("motor_id").alias("motor_id"), F.count("*").alias("motors"))
-    members = look_up(_salted(in_cohorts), _as_side(cohorts, "cohort"), "crowds", "salt")
-
-    small = shared.where(F.col("size") <= crowd).select("motor_id", "slot")
-    links = materialize(
-        _motor_links(small, crowds, min_shared)
-        .withColumn("of_cohorts", F.lit(False))
-        .unionByName(_cohort_links(cohorts, min_shared).withColumn("of_cohorts", F.lit(True)))
+        .agg(F.min("group_id").alias("group_id"), F.sum("links").alias("links"))
     )
-    ends = links.select("of_cohorts", F.stack(F.lit(2), "a", "b_motors", "b", "a_motors").alias("motor_id", "links"))
-    by_cohort = ends.where("of_cohorts").groupBy(F.col("motor_id").alias("cohort")).agg(F.sum("links").alias("links"))
-    members = look_up(members, by_cohort, "cohort", "salt")
-    edges = links.select("a", "b").union(members.select("motor_id", "cohort"))
-
-    facts = [
-        ends.where(~F.col("of_cohorts")).select("motor_id", "links"),
-        members.select("motor_id", (F.col("motors") - 1 + F.coalesce("links", F.lit(0))).alias("links")),
-        component_roots(edges).toDF("motor_id", "group_id"),
-    ]
-    motors = distinct.select("motor_id", F.col("motor_id").alias("group_id"), F.lit(0).alias("links"))
-    for fact in facts:
-        motors = motors.unionByName(fact, allowMissingColumns=True)
-    grouped = motors.groupBy("motor_id").agg(F.min("group_id").alias("group_id"), F.sum("links").alias("links"))
-    grouped = materialize(grouped)
     group_sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
     sized = look_up(_salted(grouped), group_sizes, "group_id", "salt")
     return sized.select("motor_id", "group_id", "group_size", "links")

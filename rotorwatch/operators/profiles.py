@@ -144,4 +144,5 @@ def wear_trend(telemetry: DataFrame, metric: str = "vibration") -> DataFrame:
         F.median("level").alias("median_level"),
         F.sort_array(F.collect_list(F.struct("day", "level"))).alias("history"),
     )
-    return histories.withColumn("slope_per_day", median_slope(F.col("history.day"), F.col("history.level"))).drop("history")
+    slope = median_slope(F.col("history.day"), F.col("history.level"))
+    return histories.withColumn("slope_per_day", slope).drop("history")

@@ -144,7 +144,9 @@ def lock_risk(states: DataFrame, horizons: int) -> DataFrame:
 
     def step(mass: Column, _: Column) -> Column:
         """The mass that has reached a rotor lock stays there."""
-        moved = [sum(mass[source] * F.col(f"from_{source}_to_{target}") for source in running_states) for target in STATES]
+        moved = [
+            sum(mass[source] * F.col(f"from_{source}_to_{target}") for source in running_states) for target in STATES
+        ]
         moved[ROTOR_LOCK] += mass[ROTOR_LOCK]
         return F.array(*moved)
 

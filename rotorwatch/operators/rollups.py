@@ -60,4 +60,5 @@ def heavy_series(telemetry: DataFrame, share: float) -> DataFrame:
     """
     total = telemetry.count()
     counted = telemetry.groupBy(*SERIES).agg(F.count("*").alias("readings"))
-    return counted.where(F.col("readings") / max(total, 1) >= share).withColumn("total_readings", F.lit(total).cast("long"))
+    heavy = counted.where(F.col("readings") / max(total, 1) >= share)
+    return heavy.withColumn("total_readings", F.lit(total).cast("long"))

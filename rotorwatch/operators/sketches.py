@@ -43,7 +43,8 @@ def arrival_delays(payloads: DataFrame) -> DataFrame:
 
 def daily_activity(telemetry: DataFrame) -> DataFrame:
     """Per day, the number of readings and sketches of the distinct motors, series and samples."""
-    sketches = (F.hll_sketch_agg(F.xxhash64(*key), DISTINCT_PRECISION).alias(name) for name, key in DISTINCT_COUNTS.items())
+    hashes = {name: F.xxhash64(*key) for name, key in DISTINCT_COUNTS.items()}
+    sketches = (F.hll_sketch_agg(hashed, DISTINCT_PRECISION).alias(name) for name, hashed in hashes.items())
     return telemetry.groupBy(floor_to("millis", DAY_MS).alias("day_ms")).agg(F.count("*").alias("readings"), *sketches)
 
 

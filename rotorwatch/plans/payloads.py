@@ -13,7 +13,7 @@ from rotorwatch.sources.tables import load, spread
 
 
 def decode_payloads(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Archive the raw messages decoded, quarantine the unreadable ones, and list every message's header and position."""
+    """Archive the raw messages decoded, quarantine the unreadable ones, and list each one's header and position."""
     written = write_decoded(spread(load(spark, sf_dir, "ingest_messages")), work_folder(spark, "decoded"))
     headers = written.select(
         "msg_offset",

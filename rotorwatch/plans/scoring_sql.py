@@ -32,7 +32,9 @@ SELECT motor_id, payload_id, state, {_TIME_TO_FAILURE} AS ttf_ms, (batch_id + 1)
 FROM ({scored(_LAST_PAYLOADS)}) LEFT JOIN positions USING (motor_id)
 """
 
-_SAMPLE_FEATURES = ", ".join(f"coalesce(max(value::DOUBLE) FILTER (metric = '{name}'), 0) AS \"{name}\"" for name in FEATURES)
+_SAMPLE_FEATURES = ", ".join(
+    f"coalesce(max(value::DOUBLE) FILTER (metric = '{name}'), 0) AS \"{name}\"" for name in FEATURES
+)
 _NEWEST_SAMPLES = f"""
     SELECT motor_id, millis, {floor_div("millis", 3000)} AS batch_id, {_SAMPLE_FEATURES}
     FROM telemetry GROUP BY motor_id, millis QUALIFY millis = max(millis) OVER (PARTITION BY motor_id, batch_id)"""

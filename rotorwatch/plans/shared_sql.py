@@ -61,7 +61,8 @@ def newest_payloads(payloads: str = "payload_archive") -> str:
     return f"""
     SELECT motor_id, {ARRIVAL_BATCH} AS batch_id, payload_id, arrival_ms, millis, {PAYLOAD_FEATURES}
     FROM {payloads} WHERE motor_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY motor_id, batch_id ORDER BY coalesce(millis, 0) DESC, payload_id DESC) = 1"""
+    WINDOW newest_first AS (PARTITION BY motor_id, batch_id ORDER BY coalesce(millis, 0) DESC, payload_id DESC)
+    QUALIFY row_number() OVER newest_first = 1"""
 
 
 def kept_states(predictions: str = "gateway_predictions") -> str:
@@ -116,7 +117,8 @@ def debounced(states: str, threshold: int = 4, start: str = "false, 0, 0") -> st
 
 
 def _json_integer(path: str) -> str:
-    return f"CASE WHEN json_type(body, '{path}') IN ('BIGINT', 'UBIGINT') THEN try_cast(body ->> '{path}' AS BIGINT) END"
+    is_integer = f"json_type(body, '{path}') IN ('BIGINT', 'UBIGINT')"
+    return f"CASE WHEN {is_integer} THEN try_cast(body ->> '{path}' AS BIGINT) END"
 
 
 WELL_FORMED_MESSAGES = f"""

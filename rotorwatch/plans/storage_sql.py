@@ -5,7 +5,9 @@ from rotorwatch.plans.shared_sql import first_readings, floor_to, readings
 INSERT_UNIQUE_READINGS = f"""
 SELECT payload_id, metric_pos, motor_id, metric, millis, r.value,
        CASE WHEN motor_id IS NULL OR millis IS NULL THEN 'null_key' WHEN t.stored THEN 'already_stored'
-            WHEN row_number() OVER (PARTITION BY motor_id, metric, millis ORDER BY arrival_ms, payload_id, metric_pos) > 1
+            WHEN row_number() OVER (
+                PARTITION BY motor_id, metric, millis ORDER BY arrival_ms, payload_id, metric_pos
+            ) > 1
             THEN 'repeat' ELSE 'inserted' END AS outcome
 FROM ({readings()}) r LEFT JOIN (SELECT *, true AS stored FROM telemetry) t USING (motor_id, metric, millis)
 """

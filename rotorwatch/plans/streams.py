@@ -133,7 +133,8 @@ def deliver_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     replay = Replay({"alerts": (load(spark, sf_dir, "alert_log"), F.xxhash64("topic"))}, f"{folder}/outgoing")
     broker = Broker(RecordingClient, folders.qualified(spark, f"{folder}/broker"))
     receipts = open_receipts(spark, f"{folder}/receipts")
-    replay.play(lambda: start_delivery(replay.stream(), broker, receipts, f"{folder}/quarantine", f"{folder}/checkpoint"))
+    quarantine, checkpoint = f"{folder}/quarantine", f"{folder}/checkpoint"
+    replay.play(lambda: start_delivery(replay.stream(), broker, receipts, quarantine, checkpoint))
     return RecordingClient.recorded(spark, broker.address).select(
         "topic",
         F.col("payload").cast("string"),

@@ -20,7 +20,8 @@ WITH lines AS (
 SELECT label, feature, (rank() OVER (PARTITION BY feature ORDER BY count(*) DESC, label) - 1)::INT AS label_index,
        count(*) AS lines, count(*) / (SELECT count(*) FROM lines) AS share, min(value) AS min_value,
        max(value) AS max_value, avg(value) AS mean_value,
-       if(min(value) = max(value), 0, stddev_pop(value)) AS stddev_value, count(*) FILTER (conflicts) AS conflicting_lines
+       if(min(value) = max(value), 0, stddev_pop(value)) AS stddev_value,
+       count(*) FILTER (conflicts) AS conflicting_lines
 FROM (SELECT label, conflicts, {_EACH_FEATURE} FROM lines)
 GROUP BY label, feature
 """

@@ -35,7 +35,8 @@ def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.streaming.checkpointFileManagerClass": LOCAL_CHECKPOINT_MANAGER,
     }
-    return SparkSession.builder.appName("rotorwatch").config(map={**DEFAULTS, **local, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName("rotorwatch")
+    return builder.config(map={**DEFAULTS, **local, **(settings or {})}).getOrCreate()
 
 
 @contextmanager

@@ -18,7 +18,8 @@ def _verdicts(slots: DataFrame, span: TrailingSpan, min_agreeing: int) -> DataFr
     """The verdicts on the alerts in complete slots, from running counts of the predictions around them."""
     counted = slots.groupBy("motor_id", "slot", "at_ms", "echo", "alert_ms", "state").agg(F.count("*").alias("rows"))
     state = F.col("state")
-    agreeing = F.coalesce(*(F.when(state == fault, span.sum(F.when(state == fault, F.col("rows")))) for fault in FAULTS))
+    of_fault = {fault: span.sum(F.when(state == fault, F.col("rows"))) for fault in FAULTS}
+    agreeing = F.coalesce(*(F.when(state == fault, count) for fault, count in of_fault.items()))
     verdict = (
         F.when(F.col("predictions") == 0, "no_data")
         .when(F.col("agreeing") >= min_agreeing, "confirmed")
@@ -46,7 +47,8 @@ def start_confirmation(
     aggregation, which also removes repeats, until the slower of them has passed their slot of time.
     """
     span = TrailingSpan(["motor_id"], 2 * reach_ms + 1)
-    asking = span.place(queries.select_keeping_end(alerts, "motor_id", "alert_ms", "state"), F.col("alert_ms") + reach_ms + 1)
+    alerts = queries.select_keeping_end(alerts, "motor_id", "alert_ms", "state")
+    asking = span.place(alerts, F.col("alert_ms") + reach_ms + 1)
     answering = span.with_echoes(queries.where_keeping_end(predictions, prediction_defect().isNull()), "arrival_ms")
     # Echoes run one slot ahead of the stream, and one more is allowed for partitions that lag behind.
     slot_start, delay_ms = F.col("slot") * span.span_ms, 2 * span.span_ms + 1

@@ -52,7 +52,8 @@ def start_current_readings(
         with cached(newest.where(F.col("arrival_ms").isNotNull())) as changed:
             table.upsert(changed)
 
-    usable = payloads.where(has_key()).select("payload_id", "arrival_ms", "motor_id", "millis", numeric_metrics().alias("metrics"))
+    metrics = numeric_metrics().alias("metrics")
+    usable = payloads.where(has_key()).select("payload_id", "arrival_ms", "motor_id", "millis", metrics)
     return queries.start_batches(usable, handle, checkpoint, interval)
 
 

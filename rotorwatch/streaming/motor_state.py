@@ -13,13 +13,13 @@ from typing import NamedTuple
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from rotorwatch.sources import folders
-from rotorwatch.streaming.queries import FIRST_CLOCK_MS, LAST_CLOCK_MS
+from rotorwatch.streaming.queries import END_OF_INPUT, FIRST_CLOCK_MS, LAST_CLOCK_MS, clock_of
 
 SHARDS_PER_CORE = 4
 CONDENSE_BUFFER_ROWS = 1_000_000
@@ -100,18 +100,36 @@ def _step_shard(
         yield pd.DataFrame(emitted, columns=outputs)
 
 
-def run_per_motor(clocked: DataFrame, step: Step, state_fields: str, output_fields: str, checkpoint: str) -> DataFrame:
-    """Call ``step`` for every motor that has new rows or a due alarm, and return what it emits.
+def _with_watermark_only(stream: DataFrame, time_ms: Column | str, delay_ms: int) -> DataFrame:
+    """Let the rows move the watermark, without Spark dropping those that are behind it.
 
-    ``clocked`` has ``motor_id``, the watermarked ``clock``, and the columns that a step gets. Rows without
-    a motor only move the clock. Both lists of fields follow ``motor_id``. ``checkpoint`` is that
-    of the query which will write the result.
+    Each row's time is shown to the watermark on a copy, and the row itself goes on without one.
     """
-    inputs = [name for name in clocked.columns if name not in ("motor_id", "clock")]
+    both = stream.withColumn("clock", F.explode(F.array(clock_of(stream, time_ms), F.lit(None))))
+    return both.drop(END_OF_INPUT).withWatermark("clock", f"{delay_ms} milliseconds").where(F.col("clock").isNull())
+
+
+def run_per_motor(
+    stream: DataFrame,
+    time_ms: Column | str,
+    delay_ms: int,
+    step: Step,
+    state_fields: str,
+    output_fields: str,
+    checkpoint: str,
+) -> DataFrame:
+    """Call ``step`` for every motor that has new rows, however late, or a due alarm; return what it emits.
+
+    A step gets the columns other than ``motor_id``, and both lists of fields follow ``motor_id``. The
+    watermark trails the greatest ``time_ms`` by ``delay_ms``; rows without a motor only move it on.
+    ``checkpoint`` is that of the query which will write the result.
+    """
+    inputs = [name for name in stream.columns if name not in ("motor_id", END_OF_INPUT)]
     output = StructType.fromDDL(f"motor_id STRING, {output_fields}")
-    shard = F.pmod(F.xxhash64("motor_id"), F.lit(_shard_count(clocked.sparkSession, checkpoint)))
+    shard = F.pmod(F.xxhash64("motor_id"), F.lit(_shard_count(stream.sparkSession, checkpoint)))
     return (
-        clocked.withColumn("shard", shard)
+        _with_watermark_only(stream, time_ms, delay_ms)
+        .withColumn("shard", shard)
         .groupBy("shard")
         .applyInPandasWithState(
             partial(_step_shard, step, inputs, output.names),

@@ -23,18 +23,18 @@ def is_end_of_input(stream: DataFrame) -> Column:
     return F.col(END_OF_INPUT).isNotNull() if END_OF_INPUT in stream.columns else F.lit(False)
 
 
-def clock_time(time_ms: Column | str) -> Column:
-    """Epoch milliseconds as a timestamp that a watermark can follow."""
-    return F.timestamp_millis(F.least(F.greatest(time_ms, F.lit(FIRST_CLOCK_MS)), F.lit(LAST_CLOCK_MS)))
+def clock_of(stream: DataFrame, time_ms: Column | str) -> Column:
+    """A row's time as a timestamp that a watermark can follow. The end of the input comes after all others."""
+    pinned = F.least(F.greatest(time_ms, F.lit(FIRST_CLOCK_MS)), F.lit(LAST_CLOCK_MS))
+    return F.timestamp_millis(F.when(is_end_of_input(stream), END_OF_TIME_MS).otherwise(pinned))
 
 
 def with_clock(stream: DataFrame, time_ms: Column | str, delay_ms: int) -> DataFrame:
-    """Add the watermarked column ``clock``. The end of the input moves the watermark past everything."""
-    end_of_time = F.timestamp_millis(F.lit(END_OF_TIME_MS))
-    clocked = stream.withColumn("clock", F.when(is_end_of_input(stream), end_of_time).otherwise(clock_time(time_ms)))
+    """Add the watermarked column ``clock``. The end of the input moves the watermark and is then left out."""
+    clocked = stream.withColumn("clock", clock_of(stream, time_ms)).drop(END_OF_INPUT)
     # Only a filter on the clock itself stays behind the watermark; others would be pushed ahead of it.
-    watermarked = clocked.drop(END_OF_INPUT).withWatermark("clock", f"{delay_ms} milliseconds")
-    return watermarked.where(F.col("clock") < end_of_time)
+    is_data = F.col("clock") < F.timestamp_millis(F.lit(END_OF_TIME_MS))
+    return clocked.withWatermark("clock", f"{delay_ms} milliseconds").where(is_data)
 
 
 def select_keeping_end(stream: DataFrame, *columns: Column | str) -> DataFrame:

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from rotorwatch.functions.columns import as_column
 from rotorwatch.session import temporary_settings
@@ -22,7 +23,7 @@ from rotorwatch.streaming.queries import END_OF_INPUT
 MIN_SLICES = 2
 SLICE_ROWS_PER_CORE = 250_000
 SLICE_ROWS_PER_STATE_PARTITION = 25_000
-POLL_SECONDS = 0.02
+POLL_SECONDS = 0.03
 
 # A query copies the session's settings as it starts, so replays in different threads start in turn.
 _STARTING = threading.Lock()
@@ -71,7 +72,7 @@ class Replay:
         self.schemas = {name: self._stage(name, rows, time, closing) for name, (rows, time) in tables.items()}
         self.arrivals = dict.fromkeys(tables, 0)
 
-    def _stage(self, name: str, rows: DataFrame, time: Column | str, closing: bool):
+    def _stage(self, name: str, rows: DataFrame, time: Column | str, closing: bool) -> StructType:
         sliced = spread(rows.withColumn("slice", _slice_of(as_column(time), self.cuts)))
         if closing:
             # The mark in the last slice moves the watermark; the one behind it starts the batch that acts on that.
@@ -86,7 +87,8 @@ class Replay:
         """The stream of one of the tables, by default the first."""
         name = name or next(iter(self.schemas))
         options = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
-        return self.spark.readStream.schema(self.schemas[name]).options(**options).parquet(f"{self.folder}/{name}/arrived")
+        reader = self.spark.readStream.schema(self.schemas[name]).options(**options)
+        return reader.parquet(f"{self.folder}/{name}/arrived")
 
     def midway(self) -> int:
         """The number of slices in the first half."""
@@ -139,10 +141,15 @@ class Replay:
 
         ``processAllAvailable`` would not do, as it can return on a listing made just before a slice arrived.
         """
-        while self._slices_read(query, name) < self.arrivals[name]:
+        while self._is_busy(query) or self._slices_read(query, name) < self.arrivals[name]:
             if query.awaitTermination(POLL_SECONDS):
                 raise RuntimeError("the query was stopped before the replay had ended")
 
+    @staticmethod
+    def _is_busy(query: StreamingQuery) -> bool:
+        status = query.status
+        return status["isTriggerActive"] and status["isDataAvailable"]
+
     @staticmethod
     def _slices_read(query: StreamingQuery, name: str) -> int:
         progress = query.lastProgress

@@ -37,10 +37,9 @@ def watch_motor(limit_ms: int, saved: tuple | None, stretches: list[tuple], wate
             events.append((last_seen, RESUMED, first))
         last_seen, noticed = last, False
 
-    # The watermark trails the stream by a millisecond, so that messages of the same moment are never late.
-    alarm = last_seen + limit_ms - 1
+    alarm = last_seen + limit_ms
     if not noticed and has_passed(alarm, watermark_ms):
-        events.append((last_seen, SILENT, last_seen + limit_ms))
+        events.append((last_seen, SILENT, alarm))
         noticed = True
     return Outcome((last_seen, noticed), events, None if noticed else alarm)
 
@@ -65,8 +64,8 @@ def start_silence_watch(
         F.col("arrival_ms").alias("last"),
     )
     stretches = condense(arrivals, ["motor_id", "slot"], _stretches).drop("slot")
-    clocked = queries.with_clock(stretches, "last", lateness_ms + 1)
-    events = run_per_motor(clocked, partial(watch_motor, limit_ms), STATE_FIELDS, EVENT_FIELDS, checkpoint)
+    step = partial(watch_motor, limit_ms)
+    events = run_per_motor(stretches, "last", lateness_ms, step, STATE_FIELDS, EVENT_FIELDS, checkpoint)
     return queries.start_appending(events, event_folder, checkpoint, interval)
 
 

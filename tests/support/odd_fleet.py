@@ -105,7 +105,9 @@ def _telemetry(draw):
 def _training_lines(draw):
     spellings = ["{}", "{}", "{}.0", "+{}.", "{}e0"]
     odd_values = ["", "NaN", "1,5", "1e999", "0x10", "1d", "1\t", ".", "1e", "٣", ".5", "-0", "7.:V", "1E+2"]
-    lines = ["\N{BYTE ORDER MARK}0 a b 3:1 4:1 5:1 6:1 7:1 8:1", "", "label a b c d e f g h", "0 a b 3:1 4:1 5:1 6:1 7:1 1"]
+    # The damaged lines are made up for the test.
+    lines = ["\N{BYTE ORDER MARK}0 a b 3:1 4:1 5:1 6:1 7:1 8:1", "0 a b 3:1 4:1 5:1 6:1 7:1 1"]
+    lines += ["", "label a b c d e f g h"]
     while len(lines) < 900:
         state = draw.choice([0, 0, 1, 2, 2, 2])
         values = _values(draw, state)
@@ -125,7 +127,8 @@ def _predictions(draw):
     for _ in range(3000):
         motor, arrival = draw.choice([*MOTORS, None]), _time(draw)
         state = draw.choice([None, -1, 3]) if draw.random() < 0.03 else _state(draw, motor, arrival)
-        rows += [(motor, arrival, draw.choice([arrival, arrival, arrival - 1000, None, -5]), state)] * draw.choice([1, 1, 2])
+        millis = draw.choice([arrival, arrival, arrival - 1000, None, -5])
+        rows += [(motor, arrival, millis, state)] * draw.choice([1, 1, 2])
     return rows
 
 
@@ -142,7 +145,9 @@ def _alert_log(draw):
         time = _time(draw, 200)
         start = time - time % 600_000 + 600_000 * draw.randint(-150, 150)
         length = 600_000 * draw.choice([1, 2, 3, 6, 12, 30])
-        topic, payload = alert_message(draw.choice([*MOTORS, "x/alerts"]), time, draw.choice([1, 2]), start, start + length)
+        motor, state = draw.choice([*MOTORS, "x/alerts"]), draw.choice([1, 2])
+        topic, payload = alert_message(motor, time, state, start, start + length)
+        # The damaged messages are made up for the test.
         damaged = [
             None,
             "",
@@ -167,7 +172,8 @@ def _alert_log(draw):
         rows += [(topic, payload)] * draw.choice([1, 1, 2])
         rows += [(draw.choice([topic] * 6 + ["alerts", topic + " "]), draw.choice(damaged))] * (draw.random() < 0.4)
     for link in range(12):
-        rows += [alert_message(f"chain-{(link + end) * 5 % 13}", (10 * link + slot) * 10_000) for end in (0, 1) for slot in range(3)]
+        neighbours = [f"chain-{(link + end) * 5 % 13}" for end in (0, 1)]
+        rows += [alert_message(motor, (10 * link + slot) * 10_000) for motor in neighbours for slot in range(3)]
     return [*rows, alert_message("hot", 2**62), alert_message("hot", -(2**62))]
 
 
@@ -176,7 +182,8 @@ def small_forests():
     rows = []
     for model, shift in (("deployed", 0), ("candidate", 1.5)):
         for tree in range(9):
-            nodes = [(1, 0, 700.0, 0), (2, -1, 0.0, 2), (3, 1, 174.375 + 1.40625 * tree + 3 * shift, 0), (6, -1, 0.0, 1)]
+            low_voltage = 174.375 + 1.40625 * tree + 3 * shift
+            nodes = [(1, 0, 700.0, 0), (2, -1, 0.0, 2), (3, 1, low_voltage, 0), (6, -1, 0.0, 1)]
             nodes += [(7, 2 + tree % 4, float(TYPICAL[1][2 + tree % 4]), 0), (14, -1, 0.0, 0), (15, -1, 0.0, 1)]
             rows += [(model, tree, *node) for node in nodes]
         rows.append((model, 9, 1, -1, 0.0, 1))

@@ -71,7 +71,7 @@ def test_counts_carry_across_blocks_for_every_threshold(spark):
 def test_days_that_are_completely_full(spark):
     batches = 3 * BATCHES_PER_DAY
     state = F.when(F.col("id") < BATCHES_PER_DAY, 0).otherwise(F.floor(F.col("id") / 4) % 2)
-    states = spark.range(batches).select(F.lit("m").alias("motor_id"), F.col("id").alias("batch_id"), state.alias("state"))
+    states = spark.range(batches).select(F.lit("m"), "id", state).toDF("motor_id", "batch_id", "state")
     assert debounce(states).agg(F.max("episode_no"), F.count("*")).first() == (2 * BATCHES_PER_DAY // 8, batches)
 
 

@@ -15,7 +15,14 @@ from rotorwatch.models.forest import NODE_COLUMNS, Forest
 from rotorwatch.plans import scoring, scoring_sql, sensors
 from rotorwatch.plans import training as jobs
 from rotorwatch.plans.inputs import stored_examples
-from rotorwatch.plans.shared_sql import DISTINCT_ALERTS, FEATURE_COLUMNS, FEATURE_LIST, FINITE_FEATURES, VALID_LINES, scored
+from rotorwatch.plans.shared_sql import (
+    DISTINCT_ALERTS,
+    FEATURE_COLUMNS,
+    FEATURE_LIST,
+    FINITE_FEATURES,
+    VALID_LINES,
+    scored,
+)
 from rotorwatch.sources import folders
 from rotorwatch.sources.tables import load, small_table
 from rotorwatch.sources.text_files import read_text_folder
@@ -79,7 +86,7 @@ def test_a_saved_forest_votes_as_the_fitted_trees_do(spark, tiny_tables, tmp_pat
     Forest.from_nodes(training.exported_nodes(spark, model)).save(spark, str(tmp_path))
     rows = training.with_feature_vector(Forest.load(spark, str(tmp_path)).with_votes(examples))
     for number, tree in enumerate(model.trees):
-        rows = tree.transform(rows).withColumnRenamed("prediction", f"tree_{number}").drop("rawPrediction", "probability")
+        rows = tree.transform(rows).select(*rows.columns, F.col("prediction").alias(f"tree_{number}"))
     for row in rows.collect():
         votes = Counter(row[f"tree_{number}"] for number in range(10))
         assert [row.votes_0, row.votes_1, row.votes_2] == [votes[state] for state in range(3)]
@@ -131,7 +138,10 @@ def evaluate_pmml(document, inputs):
     assert len(trees) == 10
 
     def holds(predicate, values):
-        return predicate.tag.endswith("True") or values[names.index(predicate.get("field"))] <= float(predicate.get("value"))
+        if predicate.tag.endswith("True"):
+            return True
+        assert predicate.get("operator") == "lessOrEqual"
+        return values[names.index(predicate.get("field"))] <= float(predicate.get("value"))
 
     for values in inputs:
         shares = {value.get("value"): 0.0 for value in root.iterfind("{*}DataDictionary/{*}DataField/{*}Value")}
@@ -149,7 +159,8 @@ def test_the_pmml_document_predicts_as_the_reloaded_pipeline_does(spark, odd_tab
     draw, columns = random.Random(6), query(odd_tables, VALID_LINES)[list(FEATURES)].to_numpy().T.tolist()
     inputs = [[draw.choice([*column[:30], float("nan")]) for column in columns] for _ in range(500)]
     predicted = gateway.apply_gateway(model, small_table(spark, inputs, FEATURE_SCHEMA)).collect()
-    assert [row.predicted_label for row in predicted] == list(evaluate_pmml(gateway.gateway_document(spark, model), inputs))
+    document = gateway.gateway_document(spark, model)
+    assert [row.predicted_label for row in predicted] == list(evaluate_pmml(document, inputs))
 
 
 def test_the_published_record_scores_the_lines(spark, tables):
@@ -222,7 +233,8 @@ def test_only_a_better_model_is_promoted_and_the_earlier_one_is_kept(spark, odd_
     Forest.from_nodes(pd.DataFrame([(0, 1, -1, 0.0, 0)], columns=NODE_COLUMNS)).save(spark, model_folder)
     examples = stored_examples(spark, odd_tables)
     for promoted in (True, False):
-        assert evaluation.challenge_deployed(examples, F.col("line_id") < 0, model_folder, log).first().promoted == promoted
+        judged = evaluation.challenge_deployed(examples, F.col("line_id") < 0, model_folder, log)
+        assert judged.first().promoted == promoted
         assert len(folders.versions(spark, model_folder)) == 2
     assert len(Forest.load(spark, model_folder).node_no) > 10
     assert folders.read_parts(spark, log, evaluation.PROMOTION_SCHEMA).where("new_success > 0.9").count() == 2
@@ -250,7 +262,8 @@ def test_every_sample_gets_the_time_to_its_next_alert(spark, tables):
     learned = jobs.learn_time_to_failure(spark, tables)
     expected = f"""
         SELECT s.motor_id, millis, alert_ms - millis AS observed_ttf_ms
-        FROM ({COMPLETE_SAMPLES}) s ASOF LEFT JOIN ({DISTINCT_ALERTS}) a ON a.motor_id = s.motor_id AND millis <= alert_ms"""
+        FROM ({COMPLETE_SAMPLES}) s
+        ASOF LEFT JOIN ({DISTINCT_ALERTS}) a ON a.motor_id = s.motor_id AND millis <= alert_ms"""
     assert_matches_sql(learned.select("motor_id", "millis", "observed_ttf_ms"), connect(tables), expected)
     assert learned.where("predicted_ttf_ms IS NULL OR predicted_ttf_ms < 0").isEmpty()
 
@@ -266,7 +279,8 @@ def test_wear_that_shows_in_a_sensor_is_learned_for_unseen_motors(spark, tmp_pat
     alerts = small_table(spark, alerts, "motor_id STRING, alert_ms BIGINT")
     row = lifetime.learn(samples, alerts, f"{tmp_path}/model").first()
     assert row.test_error < row.baseline_error / 2
-    assert lifetime.learn(samples, alerts.limit(0), f"{tmp_path}/none").where("predicted_ttf_ms IS NULL").count() == 2000
+    without_alerts = lifetime.learn(samples, alerts.limit(0), f"{tmp_path}/none")
+    assert without_alerts.where("predicted_ttf_ms IS NULL").count() == 2000
 
 
 def test_distances_from_healthy(spark, tables):

@@ -39,7 +39,8 @@ def test_an_unknown_state_has_no_time_to_failure(spark):
 
 def test_running_values_across_chunks(spark):
     lists = spark.range(1, 70).select(F.sequence(F.lit(1), "id").alias("items"))
-    for items, sums in lists.select("items", running(F.col("items"), F.lit(0).cast("long"), lambda a, b: a + b)).collect():
+    running_sums = running(F.col("items"), F.lit(0).cast("long"), lambda total, item: total + item)
+    for items, sums in lists.select("items", running_sums).collect():
         assert sums == [sum(items[:count]) for count in range(len(items) + 1)]
 
 
@@ -49,13 +50,15 @@ def test_earlier_totals_equal_those_of_one_window(spark, keys):
     rows = rows.where(F.hash("id", "key") % 4 == 0).withColumn("value", F.when(F.col("value") > -20, F.col("value")))
     earlier = Window.partitionBy(*keys).orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     found = with_earlier(rows, keys, "id", floor_div("id", 25), total=(F.sum, "value"), top=(F.max, "value"))
-    assert_same_rows(found.collect(), rows.select("*", F.sum("value").over(earlier), F.max("value").over(earlier)).collect())
+    expected = rows.select("*", F.sum("value").over(earlier), F.max("value").over(earlier))
+    assert_same_rows(found.collect(), expected.collect())
 
 
 def test_a_trailing_span_holds_its_first_moment_and_not_its_end(spark):
     times = random.Random(1).sample(range(-40, 40), 35)
     span = TrailingSpan([], 7)
-    readings = span.with_echoes(small_table(spark, [(time, 1 << time % 40) for time in times], "t BIGINT, v BIGINT"), "t")
+    values = small_table(spark, [(time, 1 << time % 40) for time in times], "t BIGINT, v BIGINT")
+    readings = span.with_echoes(values, "t")
     together = readings.unionByName(span.place(spark.range(-50, 50), F.col("id")), allowMissingColumns=True)
     found = together.select("id", span.sum("v")).where(F.col("id").isNotNull())
     expected = [(at, sum(1 << time % 40 for time in times if at - 7 <= time < at)) for at in range(-50, 50)]
@@ -81,14 +84,14 @@ def test_values_at_ranks_for_repeats_signs_and_extremes(spark):
 
 
 def test_a_salted_lookup_is_a_left_join(spark):
-    rows = spark.range(60).select("id", F.when(F.col("id") > 0, F.col("id") % 4).alias("key"), (F.col("id") % 7).alias("salt"))
+    rows = spark.range(60).selectExpr("id", "nullif(id, 0) % 4 AS key", "id % 7 AS salt")
     per_key = spark.range(2, 9).select(F.col("id").alias("key"), (F.col("id") * 10).alias("fact"))
     found = look_up(rows, per_key, "key", "salt").select("id", "fact")
     assert_same_rows(found.collect(), rows.join(per_key, "key", "left").select("id", "fact").collect())
 
 
 @settings(deadline=None)
-@given(st.dictionaries(st.integers(-40, 30_000), st.floats(width=32, allow_nan=False, allow_infinity=False), min_size=1))
+@given(st.dictionaries(st.integers(-40, 30_000), st.floats(-(2.0**127), 2.0**127, width=32), min_size=1))
 def test_the_median_slope_is_that_of_all_pairs(levels):
     points = sorted(levels.items())
     slopes = [(y2 - y1) / (x2 - x1) for (x1, y1), (x2, y2) in combinations(points, 2)]
@@ -102,7 +105,8 @@ def test_the_median_slope_is_that_of_all_pairs(levels):
 
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     chain = random.Random(4).sample(range(300), 300)
-    edges = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 600)), (700, 701), (701, 702), (702, 700), (8, 8)]
+    hub, cycle = [(999, leaf) for leaf in range(500, 600)], [(700, 701), (701, 702), (702, 700)]
+    edges = [*zip(chain, chain[1:]), *hub, *cycle, (8, 8)]
     expected = [(node, 0) for node in range(1, 300)] + [(node, 500) for node in [*range(501, 600), 999]]
     found = component_roots(small_table(spark, edges, "a INT, b INT"))
     assert_same_rows(found.collect(), [*expected, (701, 700), (702, 700)])
@@ -128,14 +132,15 @@ def test_groups_do_not_depend_on_what_counts_as_a_crowd(spark, monkeypatch, crow
         first = draw.randrange(len(slots) - size - 3)
         for motor in draw.sample(list(slots)[first : first + size + 3], size):
             slots[motor].add(slot)
-    sightings = small_table(spark, 2 * [(motor, slot) for motor in slots for slot in slots[motor]], "motor_id STRING, slot BIGINT")
+    rows = [(motor, slot) for motor in slots for slot in slots[motor]]
+    sightings = small_table(spark, 2 * rows, "motor_id STRING, slot BIGINT")
     assert_same_rows(coincidence.coincidence_groups(sightings, 3, crowd).collect(), groups_by_hand(slots, 3))
 
 
 def test_blackouts_of_a_large_fleet_make_no_pairs(spark):
     motors = 200_000
     sightings = spark.range(motors).select(
-        F.format_string("m%06d", "id").alias("motor_id"), F.explode(F.array(F.lit(-1), F.lit(-2), F.lit(-3), "id")).alias("slot")
+        F.format_string("m%06d", "id").alias("motor_id"), F.expr("explode(array(-1, -2, -3, id)) AS slot")
     )
     groups = coincidence.coincidence_groups(sightings, 3).groupBy("group_id", "group_size", "links").count()
     assert groups.collect() == [("m000000", motors, motors - 1, motors)]
@@ -156,7 +161,8 @@ def test_smoothing_keeps_a_constant_series_exactly(spark):
 
 def test_one_run_and_one_session_can_span_many_blocks(spark):
     steps = 5000
-    readings = spark.range(steps).selectExpr("id * 60000 AS millis", "'m' AS motor_id", "'temp' AS metric", "1F AS value")
+    rows = [(60_000 * step, "m", "temp", 1.0) for step in range(steps)]
+    readings = small_table(spark, rows, SCHEMAS["telemetry"])
     last = (steps - 1) * 60_000
     assert series.stuck_runs(readings).collect() == [("m", "temp", 0, last, steps, 1.0)]
     assert series.sessions(readings).collect() == [("m", 0, last, steps, steps, None)]

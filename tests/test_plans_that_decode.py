@@ -16,8 +16,9 @@ ALL_MESSAGES = """
     SELECT m.*, coalesce(encoding, 'undecodable') AS encoding, millis, gps, metrics, body
     FROM ingest_messages m LEFT JOIN decoded ON payload_id = msg_offset"""
 FLEET_REPORT = f"""
-    SELECT motor_id, coalesce(any_value(stored), 0) AS stored_readings, count(*) FILTER (transition = 'raise') AS alerts,
-           arg_max(scheduled, step) AS scheduled, max((batch_id + 1) * 3000) FILTER (transition = 'raise') AS last_alert_ms
+    SELECT motor_id, coalesce(any_value(stored), 0) AS stored_readings,
+           count(*) FILTER (transition = 'raise') AS alerts, arg_max(scheduled, step) AS scheduled,
+           max((batch_id + 1) * 3000) FILTER (transition = 'raise') AS last_alert_ms
     FROM ({STEPS}) LEFT JOIN (SELECT motor_id, count(*) AS stored FROM ({READINGS}) GROUP BY ALL) USING (motor_id)
     GROUP BY motor_id"""
 
@@ -68,7 +69,7 @@ def connect_decoded(folder):
     for offset, arrival, motor, data in connection.sql("SELECT * FROM ingest_messages").fetchall():
         encoding, payload = wire.decode(data)
         if payload is not None:
-            rows.append({"payload_id": offset, "arrival_ms": arrival, "motor_id": motor, "encoding": encoding, **payload})
+            rows.append(dict(payload, payload_id=offset, arrival_ms=arrival, motor_id=motor, encoding=encoding))
     encodings = pa.array([row["encoding"] for row in rows], pa.string())
     connection.from_arrow(arrow_table("payload_archive", rows).append_column("encoding", encodings)).to_table("decoded")
     return connection
@@ -86,8 +87,12 @@ def test_a_newly_trained_model_judges_and_debounces_the_stream(spark, odd_tables
     verdicts = streams.train_deploy_and_alert(spark, odd_tables)
     connection = connect_decoded(odd_tables)
     connection.register("verdicts", verdicts.toArrow())
-    judged = f"SELECT p.*, state, training_success FROM ({newest_payloads('decoded')}) p LEFT JOIN verdicts USING (motor_id, batch_id)"
-    expected = f"SELECT motor_id, batch_id, payload_id AS msg_offset, state, transition, training_success FROM ({debounced(judged)})"
+    judged = f"""
+        SELECT p.*, state, training_success
+        FROM ({newest_payloads("decoded")}) p LEFT JOIN verdicts USING (motor_id, batch_id)"""
+    expected = f"""
+        SELECT motor_id, batch_id, payload_id AS msg_offset, state, transition, training_success
+        FROM ({debounced(judged)})"""
     assert_matches_sql(verdicts, connection, expected)
     assert verdicts.first().training_success >= 0.95
     assert verdicts.where("transition = 'raise'").count() > 10

@@ -1,7 +1,9 @@
 import logging
 import random
+import sys
 from functools import partial
 from pathlib import Path
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,6 +13,7 @@ from rotorwatch.plans import streams, streams_sql
 from rotorwatch.session import ROCKSDB_STATE, temporary_settings
 from rotorwatch.sources import broker, folders
 from rotorwatch.sources.broker import Broker, RecordingClient
+from rotorwatch.sources.mqtt import MqttClient
 from rotorwatch.sources.tables import SCHEMAS, load, small_table
 from rotorwatch.sources.telemetry_table import open_telemetry
 from rotorwatch.streaming import alerting, confirmation, dashboards, motor_state, queries, replay, silence
@@ -37,7 +40,8 @@ def many_cuts(monkeypatch):
 
 @pytest.mark.parametrize("name", [name for name in vars(streams_sql) if name.startswith("STREAM_")])
 def test_results_do_not_depend_on_the_cuts(spark, odd_tables, many_cuts, name):
-    assert_matches_sql(getattr(streams, name.lower())(spark, odd_tables), connect(odd_tables), getattr(streams_sql, name))
+    job, sql = getattr(streams, name.lower()), getattr(streams_sql, name)
+    assert_matches_sql(job(spark, odd_tables), connect(odd_tables), sql)
 
 
 @pytest.mark.parametrize("job", [streams.monitor_fleet_with_restart, streams.stream_ingest_health])
@@ -126,9 +130,20 @@ def test_a_count_in_progress_survives_a_restart_on_a_cluster_of_another_size(spa
     assert spark.read.parquet(f"{tmp_path}/out").where("batch_id = 4 AND transition = 'raise'").count() == 20
 
 
+def test_the_motors_of_a_lagging_partition_still_raise_alerts(spark, tmp_path):
+    punctual = [(turn, "punctual", 900_000 + 3000 * turn, 0, 0) for turn in range(4)]
+    lagging = [(turn, "lagging", 3000 * turn, 0, 2) for turn in range(4)]
+    table = small_table(spark, punctual + lagging, f"turn BIGINT, {SCHEMAS['gateway_predictions']}")
+    topic = Replay({"rows": (table, "turn")}, f"{tmp_path}/topic", cuts=[1, 2, 3])
+    verdicts = alerting.debounce_stream(topic.stream(), "state", f"{tmp_path}/cp")
+    topic.play(lambda: alerting.start_transitions(verdicts, f"{tmp_path}/out", f"{tmp_path}/cp"))
+    assert spark.read.parquet(f"{tmp_path}/out").select("motor_id", "batch_id").collect() == [("lagging", 3)]
+
+
 def test_a_silence_is_noticed_without_waiting_for_the_motor(spark, tmp_path):
     rows = [(1000, "gone", b""), (1001, "just in time", b""), (61_001, None, None), (61_001, "just in time", b"")]
-    topic = message_replay(spark, tmp_path, [*rows, (61_002, None, None), (90_000, "gone", None)], cuts=[61_002, 90_000])
+    rows += [(61_002, None, None), (90_000, "gone", None)]
+    topic = message_replay(spark, tmp_path, rows, cuts=[61_002, 90_000])
     start = partial(silence.start_silence_watch, topic.stream(), f"{tmp_path}/events", f"{tmp_path}/cp")
     topic.play(start, until=2)
     assert silence.read_silences(spark, f"{tmp_path}/events").collect() == [("gone", 1000, 61_000, None)]
@@ -167,9 +182,10 @@ def test_a_minute_is_written_and_forgotten_while_the_stream_runs(spark, tmp_path
 
 def test_a_verdict_waits_for_the_slower_stream(spark, tmp_path):
     alerts = [("m", 100_000, 1, 0), ("m", 900_000, 1, 0), ("m", 900_001, 1, 800_000)]
-    predictions = [("m", time, None, 1) for time in (69_999, 70_000, 99_000, 129_000, 130_000, 130_001, 800_000, 800_001)]
+    times = (69_999, 70_000, 99_000, 129_000, 130_000, 130_001, 800_000, 800_001)
+    predictions = [("m", time, None, 1) for time in times]
     tables = {
-        "alerts": (small_table(spark, alerts, "motor_id STRING, alert_ms BIGINT, state INT, sent_ms BIGINT"), "sent_ms"),
+        "alerts": (small_table(spark, alerts, "motor_id STRING, alert_ms BIGINT, state INT, sent BIGINT"), "sent"),
         "predictions": (small_table(spark, predictions, SCHEMAS["gateway_predictions"]), "arrival_ms"),
     }
     both = Replay(tables, f"{tmp_path}/topics", cuts=[99_000, 129_000, 800_001])
@@ -194,7 +210,9 @@ def test_failed_sends_are_recorded_and_nothing_is_sent_twice(spark, tmp_path):
                 raise ConnectionError(f"rejected with {password}")
             super().publish(topic, payload, qos, retained)
 
-    log = [alert_message(motor, 5) for motor in ("a", "unreachable", "b", "a", "b")] + [("a/alerts", "{"), ("a/status", "{}")]
+    log = [alert_message(motor, 5) for motor in ("a", "unreachable", "b", "a", "b")]
+    # These broken messages are made up for the test.
+    log += [("a/alerts", "{"), ("a/status", "{}")]
     table = small_table(spark, [(turn, *row) for turn, row in enumerate(log)], f"turn BIGINT, {SCHEMAS['alert_log']}")
     outgoing = Replay({"log": (table, "turn")}, f"{tmp_path}/log", cuts=[3])
     target = Broker(Flaky, f"{tmp_path}/broker", "crew", PASSWORD)
@@ -203,8 +221,10 @@ def test_failed_sends_are_recorded_and_nothing_is_sent_twice(spark, tmp_path):
         paths = (f"{tmp_path}/{checkpoint}/{name}" for name in ("quarantine", "checkpoint"))
         outgoing.play(partial(start_delivery, outgoing.stream(), target, receipts, *paths))
 
-    assert sorted(row.topic for row in RecordingClient.recorded(spark, target.address).collect()) == ["a/alerts", "b/alerts"]
-    assert receipts.read().where("error IS NOT NULL").select("topic", "error").collect() == [("unreachable/alerts", "ConnectionError")]
+    recorded = RecordingClient.recorded(spark, target.address)
+    assert sorted(row.topic for row in recorded.collect()) == ["a/alerts", "b/alerts"]
+    failed = receipts.read().where("error IS NOT NULL").select("topic", "error")
+    assert failed.collect() == [("unreachable/alerts", "ConnectionError")]
     quarantined = folders.read_parts(spark, f"{tmp_path}/first/quarantine", "reason STRING")
     assert_same_rows(quarantined.collect(), [("not_an_event",), ("not_an_alert_topic",)])
     assert PASSWORD not in repr(target)
@@ -216,5 +236,19 @@ def test_a_failed_send_is_logged_without_credentials(caplog):
         raise PermissionError(f"{user}:{password}")
 
     with caplog.at_level(logging.ERROR):
-        assert broker.Connection(Broker(refuse, "nowhere", "crew", PASSWORD)).send("m/alerts", "{}") == "PermissionError"
+        connection = broker.Connection(Broker(refuse, "nowhere", "crew", PASSWORD))
+        assert connection.send("m/alerts", "{}") == "PermissionError"
     assert "m/alerts" in caplog.text and PASSWORD not in caplog.text
+
+
+def test_the_mqtt_client_sends_utf8_unretained_at_qos_0(monkeypatch):
+    paho = MagicMock()
+    monkeypatch.setitem(sys.modules, "paho.mqtt.client", paho)
+    connection = broker.Connection(Broker(MqttClient, "ssl://broker.example", "crew", PASSWORD))
+    assert connection.send("m/alerts", "ü") is None
+    connection.close()
+    client = paho.Client.return_value
+    client.username_pw_set.assert_called_once_with("crew", PASSWORD)
+    client.connect.assert_called_once_with("broker.example", 8883)
+    client.publish.assert_called_once_with("m/alerts", b"\xc3\xbc", qos=0, retain=False)
+    client.disconnect.assert_called_once()

@@ -173,4 +173,5 @@ def test_posting_alerts_again_adds_only_the_new_ones(spark, odd_tables, tmp_path
         post_alerts(outbox, posted)
     raises = verdicts.where("transition = 'raise'")
     assert_same_rows(*(rows.select("motor_id", "batch_id").collect() for rows in (outbox.read(), raises)))
-    assert {row.reason for row in ignored_predictions(predictions).collect()} == {"no_motor", "no_state", "unknown_state"}
+    reasons = {row.reason for row in ignored_predictions(predictions).collect()}
+    assert reasons == {"no_motor", "no_state", "unknown_state"}
