@@ -84,7 +84,6 @@ def _step_shard(
     for chunk in () if shard.hasTimedOut else chunks:
         for motor, row in zip(chunk["motor_id"].tolist(), zip(*(chunk[name].tolist() for name in inputs))):
             due[motor].append(row)
-    due.pop(None, None)
 
     emitted = []
     for motor, rows in due.items():
@@ -103,9 +102,11 @@ def _step_shard(
 def _with_watermark_only(stream: DataFrame, time_ms: Column | str, delay_ms: int) -> DataFrame:
     """Let the rows move the watermark, without Spark dropping those that are behind it.
 
-    Each row's time is shown to the watermark on a copy, and the row itself goes on without one.
+    Each row is shown to the watermark with its time. If it names a motor, a copy goes on without one.
     """
-    both = stream.withColumn("clock", F.explode(F.array(clock_of(stream, time_ms), F.lit(None))))
+    clock = clock_of(stream, time_ms)
+    copies = F.when(F.col("motor_id").isNull(), F.array(clock)).otherwise(F.array(clock, F.lit(None)))
+    both = stream.withColumn("clock", F.explode(copies))
     return both.drop(END_OF_INPUT).withWatermark("clock", f"{delay_ms} milliseconds").where(F.col("clock").isNull())
 
 
@@ -120,8 +121,8 @@ def run_per_motor(
 ) -> DataFrame:
     """Call ``step`` for every motor that has new rows, however late, or a due alarm; return what it emits.
 
-    A step gets the columns other than ``motor_id``, and both lists of fields follow ``motor_id``. The
-    watermark trails the greatest ``time_ms`` by ``delay_ms``; rows without a motor only move it on.
+    A step gets the other columns, none of which may be null. Both lists of fields follow ``motor_id``.
+    The watermark trails the greatest ``time_ms`` by ``delay_ms``; rows without a motor only move it on.
     ``checkpoint`` is that of the query which will write the result.
     """
     inputs = [name for name in stream.columns if name not in ("motor_id", END_OF_INPUT)]
