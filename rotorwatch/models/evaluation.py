@@ -1,23 +1,23 @@
 """Measuring, tuning and promoting classifiers on labelled examples (``line_id``, ``label``, six features)."""
 
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 from itertools import product
 
 import numpy as np
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rotorwatch.domain import FEATURES, STATES
 from rotorwatch.models.forest import Forest
-from rotorwatch.models.training import SEED, exported_nodes, fit_classifier, fit_core_forest, success_rate
+from rotorwatch.models.training import SEED, exported_nodes, fit_classifier, fit_core_forest, success
 from rotorwatch.operators.grids import with_all_cells
+from rotorwatch.session import side_by_side
 from rotorwatch.sources import folders
 from rotorwatch.sources.tables import small_table
 
 TRAIN, TEST = "train", "test"
+NOTHING = "nothing"
 DRAWS = 1_000_000
 PROMOTION_SCHEMA = "held_out_lines BIGINT, deployed_success DOUBLE, new_success DOUBLE, promoted BOOLEAN"
 TUNING_SCHEMA = "max_depth INT, trees INT, fold INT, test_lines BIGINT, correct BIGINT, success DOUBLE, best BOOLEAN"
@@ -33,8 +33,8 @@ def holdout_evaluation(examples: DataFrame, train_share: float = 0.7, seed: int
     sided = examples.withColumn("side", random_side("line_id", train_share, seed))
     forest = fit_core_forest(sided.where(F.col("side") == TRAIN), seed=seed)
     scored = folders.materialize(forest.predict(sided).select("line_id", "label", "side", "state"))
-    success = F.lit(success_rate(scored.where(F.col("side") == TEST))).cast("double")
-    return scored.withColumns({"test_error": 1 - success, "test_success": success})
+    share_right = F.lit(scored.where(F.col("side") == TEST).agg(success()).first()[0]).cast("double")
+    return scored.withColumns({"test_error": 1 - share_right, "test_success": share_right})
 
 
 def cross_validate(
@@ -55,8 +55,7 @@ def cross_validate(
         correct = (F.count_if(F.col("states")[place] == F.col("label")) for place in range(len(settings)))
         return tuple(examples.where(held_out).select("label", states).agg(F.count("*"), *correct).first())
 
-    with ThreadPoolExecutor(folds) as pool:
-        tested = list(pool.map(inheritable_thread_target(spark)(test_fold), range(folds)))
+    tested = side_by_side(spark, *(partial(test_fold, fold) for fold in range(folds)))
     best = settings[np.sum([correct for _, *correct in tested], axis=0).argmax()]
     rows = [
         (*setting, fold, lines, right, right / lines if lines else None, setting == best)
@@ -75,7 +74,7 @@ def challenge_deployed(examples: DataFrame, held_out: Column, model_folder: str,
     deployed, new = Forest.load(spark, model_folder), fit_core_forest(examples.where(~held_out))
     scored = new.predict(deployed.predict(examples.where(held_out), "deployed_state"), "new_state")
     scored = folders.materialize(scored.select("line_id", "label", "deployed_state", "new_state"))
-    rates = (F.avg((F.col(name) == F.col("label")).cast("double")) for name in ("deployed_state", "new_state"))
+    rates = map(success, ("deployed_state", "new_state"))
     lines, deployed_success, new_success = scored.agg(F.count("*"), *rates).first()
     promoted = lines > 0 and new_success > deployed_success
     if promoted:
@@ -119,11 +118,10 @@ def feature_importance(examples: DataFrame, seed: int = SEED) -> DataFrame:
     model = fit_classifier(train, seed=seed)
     forest = Forest.from_nodes(exported_nodes(spark, model))
     means = train.agg(*map(F.avg, FEATURES)).first()
-    pinned = test.withColumn("pinned", F.explode(F.lit(["", *FEATURES]))).withColumns(
+    pinned = test.withColumn("pinned", F.explode(F.lit([NOTHING, *FEATURES]))).withColumns(
         {name: F.when(F.col("pinned") == name, mean).otherwise(F.col(name)) for name, mean in zip(FEATURES, means)}
     )
-    is_right = (F.col("state") == F.col("label")).cast("double")
-    success = dict(forest.predict(pinned).groupBy("pinned").agg(F.avg(is_right)).collect())
+    rates = dict(forest.predict(pinned).groupBy("pinned").agg(success()).collect())
 
     importances = model.featureImportances.toArray()
     rows = [
@@ -132,8 +130,8 @@ def feature_importance(examples: DataFrame, seed: int = SEED) -> DataFrame:
             place,
             float(importances[number]),
             int((forest.feature_no == number).sum()),
-            success.get(""),
-            success[""] - success[FEATURES[number]] if success else None,
+            rates.get(NOTHING),
+            rates[NOTHING] - rates[FEATURES[number]] if rates else None,
         )
         for place, number in enumerate(np.argsort(-importances, kind="stable"), start=1)
     ]

@@ -27,7 +27,10 @@ def fit_gateway_pipeline(examples: DataFrame, seed: int = SEED) -> PipelineModel
     """One model from the six features to the original label. Inside, labels are indexed by falling frequency."""
     require_examples(examples)
     training = _with_double_label(examples.select("label", *FEATURES))
-    indexer = StringIndexer(inputCol="label", outputCol="label_index", stringOrderType="frequencyDesc").fit(training)
+    # Keeping an index for unseen labels also gives the forest the two classes it needs if only one occurs.
+    indexer = StringIndexer(
+        inputCol="label", outputCol="label_index", stringOrderType="frequencyDesc", handleInvalid="keep"
+    ).fit(training)
     forest = RandomForestClassifier(
         labelCol="label_index",
         predictionCol="predicted_index",

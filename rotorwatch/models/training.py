@@ -3,7 +3,7 @@
 import pandas as pd
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorwatch.domain import FEATURES, STATES
@@ -97,6 +97,6 @@ def train_core(
     return forest
 
 
-def success_rate(scored: DataFrame, prediction: str = "state") -> float | None:
-    """The share of rows whose prediction equals their ``label``; None without rows."""
-    return scored.agg(F.avg((F.col(prediction) == F.col("label")).cast("double"))).first()[0]
+def success(prediction: str = "state") -> Column:
+    """The aggregate share of rows whose prediction equals their ``label``."""
+    return F.avg((F.col(prediction) == F.col("label")).cast("double"))

@@ -139,7 +139,9 @@ def wear_trend(telemetry: DataFrame, metric: str = "vibration") -> DataFrame:
     )
     middles = values_at_ranks(values, ["motor_id", "day"], _middle_ranks, bands_per_octave=16)
     levels = middles.groupBy("motor_id", "day").agg(F.avg("value").alias("level"))
-    histories = levels.groupBy("motor_id").agg(
+    # The levels are few bytes but much work, so they are kept from being coalesced into one task.
+    by_motor = levels.repartition(telemetry.sparkSession.sparkContext.defaultParallelism, "motor_id")
+    histories = by_motor.groupBy("motor_id").agg(
         F.count("*").alias("days"),
         F.median("level").alias("median_level"),
         F.sort_array(F.collect_list(F.struct("day", "level"))).alias("history"),

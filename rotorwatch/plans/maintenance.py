@@ -32,7 +32,7 @@ def readings_before_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def merge_maintenance_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each motor's overlapping maintenance windows, merged into single visits."""
-    return alerts.merge_windows(past_alerts(spark, sf_dir))
+    return alerts.merge_windows(materialize(past_alerts(spark, sf_dir)))
 
 
 def maintenance_load(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from rotorwatch.domain import READING_KEY, SERIES
 from rotorwatch.operators.audits import reconcile
 from rotorwatch.operators.decode import STORAGE_FIELDS, decodable, decode
 from rotorwatch.operators.readings import first_per_key, flatten, has_key, last_per_key
+from rotorwatch.session import side_by_side
 from rotorwatch.sources import telemetry_table
 from rotorwatch.sources.daily_rollup import DailyRollup
 from rotorwatch.sources.folders import materialize, work_folder, write_part
@@ -39,9 +40,12 @@ def insert_unique_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def upsert_telemetry(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the archived payloads into a copy of the telemetry table, the latest arrival of a key winning."""
     folder = work_folder(spark, "upsert")
-    table = telemetry_table.copy_telemetry(load(spark, sf_dir, "telemetry"), f"{folder}/telemetry")
     readings = flatten(load(spark, sf_dir, "payload_archive"), "payload_id")
-    write_part(readings.where(~has_key()), f"{folder}/null_keys")
+    table, _ = side_by_side(
+        spark,
+        lambda: telemetry_table.copy_telemetry(load(spark, sf_dir, "telemetry"), f"{folder}/telemetry"),
+        lambda: write_part(readings.where(~has_key()), f"{folder}/null_keys"),
+    )
     changes = telemetry_table.merge_readings(table, last_per_key(readings, "payload_id"), f"{folder}/changes")
     merged = table.read().join(changes.drop("value"), list(READING_KEY), "left")
     return merged.select(*table.columns, F.coalesce("action", F.lit("unchanged")).alias("action"))
@@ -78,7 +82,7 @@ def refresh_daily_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Roll the stored readings up by day, then merge in the archived payloads without counting any reading twice."""
     history = load(spark, sf_dir, "telemetry")
     rollup = DailyRollup(spark, work_folder(spark, "daily-rollup"))
-    rollup.build(history)
-    incoming = first_per_key(flatten(load(spark, sf_dir, "payload_archive"), "payload_id"), "payload_id")
-    rollup.refresh(materialize(incoming), history)
+    firsts = first_per_key(flatten(load(spark, sf_dir, "payload_archive"), "payload_id"), "payload_id")
+    incoming, _ = side_by_side(spark, lambda: materialize(firsts), lambda: rollup.build(history))
+    rollup.refresh(incoming, history)
     return rollup.read()

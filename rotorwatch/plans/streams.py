@@ -9,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rotorwatch.domain import READING_KEY
 from rotorwatch.models.forest import Forest
-from rotorwatch.models.training import fit_core_forest, success_rate
+from rotorwatch.models.training import fit_core_forest, success
 from rotorwatch.operators.alerts import logged_alerts
 from rotorwatch.plans.inputs import CANDIDATE, DEPLOYED, past_alerts, saved_forest, stored_examples
+from rotorwatch.session import side_by_side
 from rotorwatch.sources import folders
 from rotorwatch.sources.broker import Broker, RecordingClient
 from rotorwatch.sources.keyed_table import KeyedTable
@@ -48,8 +49,11 @@ def ingest_telemetry_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 def resume_ingest_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ingest into a copy of the filled table, crash between a write and its checkpoint, and carry on."""
     folder = folders.work_folder(spark, "ingest-recovery")
-    replay = replay_by_arrival(load(spark, sf_dir, "ingest_messages"), f"{folder}/topic")
-    table = copy_telemetry(load(spark, sf_dir, "telemetry"), f"{folder}/telemetry")
+    replay, table = side_by_side(
+        spark,
+        lambda: replay_by_arrival(load(spark, sf_dir, "ingest_messages"), f"{folder}/topic"),
+        lambda: copy_telemetry(load(spark, sf_dir, "telemetry"), f"{folder}/telemetry"),
+    )
     start = partial(start_ingest, replay.stream(), table, f"{folder}/rejects", f"{folder}/checkpoint")
     try:
         replay.play(partial(start, after_batch=_crash))
@@ -123,7 +127,7 @@ def train_deploy_and_alert(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.col("tie_break").alias("msg_offset"),
         "state",
         "transition",
-        F.lit(success_rate(forest.predict(examples))).alias("training_success"),
+        F.lit(forest.predict(examples).agg(success()).first()[0]).alias("training_success"),
     )
 
 

@@ -7,10 +7,11 @@ from rotorwatch.domain import FEATURES
 from rotorwatch.functions.metrics import feature_columns
 from rotorwatch.models import drift, evaluation, gateway, lifetime
 from rotorwatch.models.forest import NODE_COLUMNS, VOTE_COLUMNS, Forest
-from rotorwatch.models.training import fit_core_forest, prepare_examples, success_rate, train_core
+from rotorwatch.models.training import fit_core_forest, prepare_examples, success, train_core
 from rotorwatch.operators.examples import OK, parse_lines
 from rotorwatch.operators.readings import complete_samples
 from rotorwatch.plans.inputs import DEPLOYED, labelled_examples, past_alerts, saved_forest, stored_examples
+from rotorwatch.session import side_by_side
 from rotorwatch.sources import folders
 from rotorwatch.sources.tables import load, spread
 from rotorwatch.sources.text_files import read_text_folder, write_text_folder
@@ -103,12 +104,12 @@ def retrain_and_promote(spark: SparkSession, sf_dir: str) -> DataFrame:
 def core_vs_gateway_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether the small gateway model and the core model would judge the archived payloads alike."""
     examples = stored_examples(spark, sf_dir)
-    core, edge = fit_core_forest(examples), gateway.fit_gateway_pipeline(examples)
+    core, edge = side_by_side(spark, lambda: fit_core_forest(examples), lambda: gateway.fit_gateway_pipeline(examples))
 
     def judge(rows: DataFrame) -> DataFrame:
         return gateway.apply_gateway(edge, core.predict(rows, "core_state"))
 
-    labelled = judge(examples)
+    core_success, gateway_success = judge(examples).agg(success("core_state"), success("gateway_state")).first()
     scored = judge(load(spark, sf_dir, "payload_archive").select("payload_id", "motor_id", *feature_columns()))
     return scored.select(
         "payload_id",
@@ -116,8 +117,8 @@ def core_vs_gateway_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
         "core_state",
         "gateway_state",
         (F.col("core_state") == F.col("gateway_state")).alias("agree"),
-        F.lit(success_rate(labelled, "core_state")).alias("core_success"),
-        F.lit(success_rate(labelled, "gateway_state")).alias("gateway_success"),
+        F.lit(core_success).alias("core_success"),
+        F.lit(gateway_success).alias("gateway_success"),
     )
 
 

@@ -112,6 +112,12 @@ def test_training_without_examples_says_so(spark, tables_of):
         jobs.train_core_model(spark, tables_of(training_lines=[(1, "a.txt", "")]))
 
 
+def test_a_single_label_with_constant_features_can_be_learned(spark, tables_of):
+    lines = [(number, "a.txt", "2 a b" + " k:1" * 6) for number in range(12)]
+    folder = tables_of(training_lines=lines, payload_archive=[(1, 0, "m", 0, None, [], None)])
+    assert jobs.core_vs_gateway_scoring(spark, folder).collect() == [(1, "m", 2, 2, True, 1.0, 1.0)]
+
+
 def test_the_core_model_fits_its_lines(spark, tables):
     rows = with_lines(jobs.train_core_model(spark, tables), tables)
     votes = rows[["votes_0", "votes_1", "votes_2"]].to_numpy()
