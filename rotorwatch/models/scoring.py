@@ -15,6 +15,7 @@ from rotorwatch.operators.latch import RAISE
 from rotorwatch.operators.readings import samples
 
 VALID_GPS_FIX = 4
+DEVICE_DAYS_PER_GROUP = 4096
 
 
 def payload_verdicts(payloads: DataFrame, forest: Forest, *keep: str) -> DataFrame:
@@ -48,7 +49,7 @@ def backtest(telemetry: DataFrame, forest: Forest) -> DataFrame:
     newest = (F.coalesce(F.max_by(name, "millis"), F.lit(0.0)).alias(name) for name in FEATURES)
     batches = samples(telemetry).groupBy("motor_id", batch_of("millis").alias("batch_id"))
     states = forest.predict(batches.agg(F.max("millis").alias("millis"), *newest)).drop(*FEATURES)
-    flips = debounce(states).where(F.col("transition").isNotNull())
+    flips = debounce(states, fan_ins=[DEVICE_DAYS_PER_GROUP]).where(F.col("transition").isNotNull())
     return flips.select("motor_id", "batch_id", "millis", "transition", "state")
 
 

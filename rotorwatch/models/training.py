@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rotorwatch.domain import FEATURES, STATES
 from rotorwatch.models.forest import LEAF, Forest, collect_nodes
-from rotorwatch.operators.examples import invalid_lines, parse_lines, valid_lines
+from rotorwatch.operators.examples import OK, invalid_lines, parse_lines, valid_lines
 from rotorwatch.sources import folders
 from rotorwatch.sources.text_files import read_text_folder
 
@@ -23,7 +23,8 @@ def prepare_examples(lines: DataFrame, rejects_folder: str | None = None, strict
 
     Invalid lines go to ``rejects_folder`` with their status, or fail the job if ``strict`` is set.
     """
-    parsed = folders.materialize(parse_lines(lines))
+    text_if_invalid = F.when(F.col("status") != OK, F.col("line"))
+    parsed = folders.materialize(parse_lines(lines).withColumn("line", text_if_invalid))
     if rejects_folder:
         folders.write_part(invalid_lines(parsed), rejects_folder)
     offender = invalid_lines(parsed).first() if strict else None

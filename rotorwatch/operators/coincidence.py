@@ -8,7 +8,9 @@ The result is exact either way.
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rotorwatch.operators.components import component_roots
@@ -17,7 +19,8 @@ from rotorwatch.sources.folders import materialize
 
 CROWD = 32
 SALTS = 1024
-COHORTS_PER_TILE = 2000
+COHORTS_PER_TILE = 1000
+SLOTS_PER_PRODUCT = 4096
 
 
 class Links(NamedTuple):
@@ -35,49 +38,87 @@ def _as_side(rows: DataFrame, side: str, *columns: str) -> DataFrame:
     return rows.withColumnsRenamed({"motor_id": side, **{name: f"{side}_{name}" for name in columns}})
 
 
-def _common_crowds() -> Column:
-    return F.array_intersect("a_crowds.slot", "b_crowds.slot")
-
-
 def _pairs_in_small_slots(small: DataFrame) -> DataFrame:
     """The pairs of motors (``a``, ``b``) that meet in slots of bounded size, and in how many they are ``together``."""
     met = _as_side(small, "a").join(_as_side(small, "b"), "slot").where(F.col("a") < F.col("b"))
     return met.groupBy("a", "b").agg(F.count("*").alias("together"))
 
 
-def _cohort_links(cohorts: DataFrame, min_shared: int) -> DataFrame:
-    """The links between cohorts, each named by its least motor.
+def _overlaps(slot_lists: pa.ChunkedArray) -> np.ndarray:
+    """How many slots each two of the lists have in common."""
+    lists = slot_lists.combine_chunks()
+    owner = lists.value_parent_indices().to_numpy()
+    slots, column = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    common = np.zeros((len(lists), len(lists)), np.float32)
+    for first in range(0, len(slots), SLOTS_PER_PRODUCT):
+        chosen = (first <= column) & (column < first + SLOTS_PER_PRODUCT)
+        holds = np.zeros((len(lists), min(SLOTS_PER_PRODUCT, len(slots))), np.float32)
+        holds[owner[chosen], column[chosen] - first] = 1
+        common += holds @ holds.T
+    return common
+
+
+def _compare_tiles(cohorts: pa.Table, min_shared: int) -> pa.Table:
+    """Within two tiles of a slot, each cohort's linked motors and the root of what it is connected to.
+
+    A link counts in the smallest slot that its ends share, and so only once.
+    """
+    tile = cohorts["tile"].to_numpy()
+    within_one = cohorts["low_tile"][0] == cohorts["high_tile"][0]
+    linked = ~np.eye(len(tile), dtype=bool) if within_one else tile[:, None] != tile
+    linked &= (_overlaps(cohorts["smaller"]) == 0) & (_overlaps(cohorts["larger"]) >= min_shared - 1)
+
+    root = np.full(len(tile), -1)
+    involved = np.flatnonzero(linked.any(axis=1))
+    for start in involved:
+        frontier = [start] if root[start] < 0 else []
+        while len(frontier):
+            root[frontier] = start
+            frontier = np.flatnonzero(linked[frontier].any(axis=0) & (root < 0))
+    names, partners = cohorts["motor_id"], linked[involved] @ cohorts["motors"].to_numpy()
+    return pa.table({"cohort": names.take(involved), "root": names.take(root[involved]), "partners": partners})
+
+
+def _compare_cohorts(cohorts: DataFrame, min_shared: int) -> DataFrame:
+    """Rows of ``cohort``, ``root`` and ``partners`` that connect linked cohorts and add up their linked motors.
 
     Cohorts that share enough slots share one that is not among the ``min_shared - 1`` largest of either
-    (prefix filtering), so those largest are never joined on. The other slots are split into tiles.
+    (prefix filtering), so those largest are skipped. The others are split into tiles, and two tiles are
+    compared by a matrix product that yields one row per cohort, not one per link.
     """
-    prefix = F.slice("crowds", 1, F.size("crowds") - min_shared + 1)
-    entries = cohorts.select("*", F.inline(prefix)).withColumn("tiles", F.ceil(F.col("size") / COHORTS_PER_TILE))
-    in_one_tile = entries.withColumn("tile", F.pmod(F.xxhash64("motor_id"), "tiles"))
-    in_all_tiles = entries.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    common = _common_crowds()
-    return (
-        _as_side(in_one_tile, "a", "crowds", "motors")
-        .join(_as_side(in_all_tiles, "b", "crowds", "motors").hint("shuffle_hash"), ["slot", "tile"])
-        .where((F.col("a") < F.col("b")) & (F.size(common) >= min_shared) & (F.get(common, 0) == F.col("slot")))
-        .select("a", "b", "a_motors", "b_motors")
+    prefix = F.slice("crowds.slot", 1, F.size("crowds") - min_shared + 1)
+    entries = cohorts.select("*", F.posexplode(prefix).alias("place", "slot"))
+    tiles = entries.groupBy("slot").agg(F.ceil(F.count("*") / COHORTS_PER_TILE).alias("tiles"))
+    tiled = (
+        look_up(_salted(entries), tiles, "slot", "salt")
+        .withColumn("tile", F.pmod(F.hash("motor_id"), "tiles"))
+        .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .select(
+            "slot",
+            F.least("tile", "other_tile").alias("low_tile"),
+            F.greatest("tile", "other_tile").alias("high_tile"),
+            "tile",
+            "motor_id",
+            "motors",
+            F.slice("crowds.slot", 1, F.col("place")).alias("smaller"),
+            F.slice("crowds.slot", F.col("place") + 2, F.size("crowds")).alias("larger"),
+        )
+    )
+    return tiled.groupBy("slot", "low_tile", "high_tile").applyInArrow(
+        lambda group: _compare_tiles(group, min_shared), "cohort STRING, root STRING, partners BIGINT"
     )
 
 
 def _links_by_crowds(crowds: DataFrame, min_shared: int) -> Links:
-    """The links that crowded slots make on their own. A cohort's edges form a star around its least motor."""
+    """The links that crowded slots make on their own. A cohort is named by its least motor."""
     often = crowds.where(F.size("crowds") >= min_shared)
     cohorts = often.groupBy("crowds").agg(F.min("motor_id").alias("motor_id"), F.count("*").alias("motors"))
     members = materialize(look_up(_salted(often), _as_side(cohorts, "cohort"), "crowds", "salt").drop("crowds"))
-    between = materialize(_cohort_links(cohorts, min_shared))
-    outside = (
-        between.select(F.stack(F.lit(2), "a", "b_motors", "b", "a_motors").alias("cohort", "motors"))
-        .groupBy("cohort")
-        .agg(F.sum("motors").alias("outside"))
-    )
+    compared = materialize(_compare_cohorts(cohorts, min_shared))
+    outside = compared.groupBy("cohort").agg(F.sum("partners").alias("outside"))
     partners = F.col("motors") - 1 + F.coalesce("outside", F.lit(0))
     return Links(
-        between.select("a", "b").union(members.select("motor_id", "cohort")),
+        compared.select("cohort", "root").union(members.select("motor_id", "cohort")).toDF("a", "b"),
         look_up(members, outside, "cohort", "salt").select("motor_id", partners.alias("links")),
     )
 
@@ -98,7 +139,7 @@ def _find_links(sightings: DataFrame, min_shared: int, crowd: int) -> Links:
         .groupBy("motor_id")
         .agg(F.sort_array(F.collect_list(F.struct("size", "slot"))).alias("crowds"))
     )
-    in_crowds = F.coalesce(F.array_size(_common_crowds()), F.lit(0))
+    in_crowds = F.coalesce(F.array_size(F.array_intersect("a_crowds.slot", "b_crowds.slot")), F.lit(0))
     by_pairs = _links_of_pairs(
         _pairs_in_small_slots(sized.where(F.col("size").isNull()).select("motor_id", "slot"))
         .join(_as_side(crowds, "a", "crowds"), "a", "left")

@@ -92,7 +92,10 @@ class _LatchTable:
         def advance(fold_state: Column, ends: Column) -> Column:
             return fold_state - self.number(fold_state) + ends[self.number(fold_state) - self.fresh()]
 
-        return Fold(step, summarise, advance)
+        def chain(first: Column, second: Column) -> Column:
+            return F.transform(first, lambda end: advance(end, second))
+
+        return Fold(step, summarise, advance, chain)
 
 
 def _saved_latch_number(threshold: int) -> Column:
@@ -103,12 +106,15 @@ def _saved_latch_number(threshold: int) -> Column:
     return F.when(fits, number).otherwise(F.raise_error("a saved latch does not fit the debounce threshold"))
 
 
-def _debounce(states: DataFrame, keys: Sequence[str], thresholds: Sequence[int], resumed: bool) -> DataFrame:
+def _debounce(
+    states: DataFrame, keys: Sequence[str], thresholds: Sequence[int], resumed: bool, fan_ins: Sequence[int] = ()
+) -> DataFrame:
     table = _LatchTable(thresholds, resumed)
     known = F.when(F.col("state").isin(*STATES), F.col("state")).otherwise(F.raise_error("unknown motor state"))
     days = pack_blocks(states.withColumn("state", known), keys, "batch_id", floor_div("batch_id", BATCHES_PER_DAY))
     days = days.withColumn("threshold", F.explode(integer_array(thresholds).cast("array<int>")))
-    steps = fold_blocks(days, [*keys, "threshold"], F.col("start") if resumed else table.fresh(), table.fold())
+    start = F.col("start") if resumed else table.fresh()
+    steps = fold_blocks(days, [*keys, "threshold"], start, table.fold(), fan_ins)
 
     after = {name: table.field(F.col("after"), name) for name in Latch._fields}
     flips = after["scheduled"] != table.field(F.col("before"), "scheduled")
@@ -119,13 +125,19 @@ def _debounce(states: DataFrame, keys: Sequence[str], thresholds: Sequence[int],
     return steps.withColumns({**outcome, **after}).drop("before", "after")
 
 
-def debounce(states: DataFrame, keys: Sequence[str] = ("motor_id",), threshold: int = DEBOUNCE_THRESHOLD) -> DataFrame:
+def debounce(
+    states: DataFrame,
+    keys: Sequence[str] = ("motor_id",),
+    threshold: int = DEBOUNCE_THRESHOLD,
+    fan_ins: Sequence[int] = (),
+) -> DataFrame:
     """Run the latch over rows of ``state``, one per non-null key and ``batch_id``.
 
     Every row is returned with its ``transition`` (raise, clear or null), the number ``episode_no`` of
-    raises up to and including it, and the three fields of the latch after it.
+    raises up to and including it, and the three fields of the latch after it. ``fan_ins`` groups days as
+    in :func:`fold_blocks`, for batches by a clock that may scatter them over any number of days.
     """
-    return _debounce(states, keys, [threshold], resumed=False).drop("threshold")
+    return _debounce(states, keys, [threshold], resumed=False, fan_ins=fan_ins).drop("threshold")
 
 
 def debounce_resumed(states: DataFrame, threshold: int = DEBOUNCE_THRESHOLD) -> DataFrame:

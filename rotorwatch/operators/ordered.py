@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rotorwatch.functions.clock import floor_div
 from rotorwatch.functions.columns import as_column, running
 
 Aggregate = Callable[[str], Column]
@@ -43,12 +44,14 @@ class Fold(NamedTuple):
     """A left fold that can skip over a block without seeing its items.
 
     ``step(state, item)`` is the fold itself. ``summarise(items)`` describes the effect of a whole block,
-    such that ``advance(state, summary)`` equals folding its items from ``state``.
+    such that ``advance(state, summary)`` equals folding its items from ``state``. ``chain(first, second)``
+    is the summary of two successive blocks.
     """
 
     step: Callable[[Column, Column], Column]
     summarise: Callable[[Column], Column]
     advance: Callable[[Column, Column], Column]
+    chain: Callable[[Column, Column], Column]
 
 
 def pack_blocks(rows: DataFrame, keys: Sequence[str], order: str, block: Column) -> DataFrame:
@@ -73,15 +76,28 @@ def _scan(lists: DataFrame, keys: Sequence[str], start: Column, step: Callable[[
     return scanned.select(*keys, F.inline(steps)).select(*keys, "items.*", "before", "after")
 
 
-def fold_blocks(blocks: DataFrame, keys: Sequence[str], start: Column, fold: Fold) -> DataFrame:
+def fold_blocks(
+    blocks: DataFrame, keys: Sequence[str], start: Column, fold: Fold, fan_ins: Sequence[int] = ()
+) -> DataFrame:
     """Fold each key's packed rows in order from ``start``, which may depend on the keys.
 
-    Returns the rows with the fold's state ``before`` and ``after`` each.
+    Returns the rows with the fold's state ``before`` and ``after`` each. A key's summaries are chained in
+    one list. Where blocks are short, each of ``fan_ins`` first groups that many into a longer one.
     """
-    summaries = blocks.select(*keys, "block", fold.summarise(F.col("items")).alias("summary"))
-    histories = summaries.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("block", "summary"))).alias("items"))
-    entries = _scan(histories, keys, start, lambda state, item: fold.advance(state, item["summary"]))
-    entries = entries.select(*keys, "block", F.col("before").alias("entry"))
+
+    def skip(state: Column, block: Column) -> Column:
+        return fold.advance(state, block["summary"])
+
+    def chain_all(items: Column) -> Column:
+        return F.aggregate(F.slice(items["summary"], 2, F.size(items)), items[0]["summary"], fold.chain)
+
+    summaries = blocks.select(*keys, F.col("block").alias("number"), fold.summarise(F.col("items")).alias("summary"))
+    if fan_ins:
+        longer = pack_blocks(summaries, keys, "number", floor_div("number", fan_ins[0]))
+        entries = fold_blocks(longer, keys, start, fold._replace(step=skip, summarise=chain_all), fan_ins[1:])
+    else:
+        entries = _scan(pack_blocks(summaries, keys, "number", F.lit(0)), keys, start, skip)
+    entries = entries.select(*keys, F.col("number").alias("block"), F.col("before").alias("entry"))
     return _scan(blocks.join(entries.hint("shuffle_hash"), [*keys, "block"]), keys, F.col("entry"), fold.step)
 
 

@@ -14,6 +14,7 @@ STEPS_PER_BLOCK = 10_000
 
 # A series has at most one reading per millisecond, so a block that is smoothed in memory has under a million.
 SMOOTHING_BLOCK_MS = 15 * MINUTE_MS
+SMOOTHING_BLOCKS_PER_GROUP = 4096
 
 
 def resample(telemetry: DataFrame, step_ms: int = BATCH_MS, fresh_steps: int = 10) -> DataFrame:
@@ -54,17 +55,23 @@ def smooth(telemetry: DataFrame, weight: float = 0.2) -> DataFrame:
         value = reading["value"].cast("double")
         return F.coalesce(level + weight * (value - level), value)
 
+    def summary(first: Column, end: Column, decay: Column) -> Column:
+        return F.struct(first.alias("first"), end.alias("end"), decay.alias("decay"))
+
     def summarise(readings: Column) -> Column:
         first = readings[0]["value"].cast("double")
-        decay = F.pow(F.lit(1 - weight), F.size(readings))
-        return F.struct(first.alias("first"), F.aggregate(readings, first, step).alias("end"), decay.alias("decay"))
+        return summary(first, F.aggregate(readings, first, step), F.pow(F.lit(1 - weight), F.size(readings)))
 
     def advance(level: Column, block: Column) -> Column:
         return F.coalesce(block["end"] + block["decay"] * (level - block["first"]), block["end"])
 
+    def chain(earlier: Column, later: Column) -> Column:
+        return summary(earlier["first"], advance(earlier["end"], later), earlier["decay"] * later["decay"])
+
     finite = telemetry.where(is_finite("value")).select(*READING_KEY, "value")
     blocks = pack_blocks(finite, SERIES, "millis", floor_div("millis", SMOOTHING_BLOCK_MS))
-    folded = fold_blocks(blocks, SERIES, F.lit(None).cast("double"), Fold(step, summarise, advance))
+    fold = Fold(step, summarise, advance, chain)
+    folded = fold_blocks(blocks, SERIES, F.lit(None).cast("double"), fold, [SMOOTHING_BLOCKS_PER_GROUP])
     return folded.select(*READING_KEY, "value", F.col("after").alias("smoothed"))
 
 

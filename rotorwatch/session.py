@@ -7,14 +7,10 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording the Python call site of every column expression slows down the planning of each micro-batch.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-}
+# Recording the Python call site of every column expression slows down the planning of each micro-batch.
+DEFAULTS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # On a local disk, the default manager starts several processes for every checkpoint file that it renames.
@@ -22,9 +18,11 @@ LOCAL_CHECKPOINT_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointi
 
 
 def cluster_session(app_name: str = "rotorwatch") -> SparkSession:
-    """A session for the master that ``spark-submit`` names. Streaming state is kept off the heap."""
-    settings = {**DEFAULTS, "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE}
-    return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+    """A session for the master that ``spark-submit`` names. Unless it says otherwise, state is kept in RocksDB."""
+    spark = SparkSession.builder.appName(app_name).config(map=DEFAULTS).getOrCreate()
+    if not spark.sparkContext.getConf().contains(STATE_STORE_SETTING):
+        spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE)
+    return spark
 
 
 def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -141,7 +141,7 @@ class Replay:
 
         ``processAllAvailable`` would not do, as it can return on a listing made just before a slice arrived.
         """
-        while self._is_busy(query) or self._slices_read(query, name) < self.arrivals[name]:
+        while self._is_busy(query) or self._lags(query, name):
             if query.awaitTermination(POLL_SECONDS):
                 raise RuntimeError("the query was stopped before the replay had ended")
 
@@ -150,13 +150,13 @@ class Replay:
         status = query.status
         return status["isTriggerActive"] and status["isDataAvailable"]
 
-    @staticmethod
-    def _slices_read(query: StreamingQuery, name: str) -> int:
+    def _lags(self, query: StreamingQuery, name: str) -> bool:
         progress = query.lastProgress
-        for source in json.loads(progress.json)["sources"] if progress else ():
-            if source["description"].endswith(f"/{name}/arrived]") and source["endOffset"]:
-                return source["endOffset"]["logOffset"] + 1
-        return 0
+        if progress is None:
+            return True
+        sources = json.loads(progress.json)["sources"]
+        offsets = [source["endOffset"] for source in sources if source["description"].endswith(f"/{name}/arrived]")]
+        return any(not offset or offset["logOffset"] + 1 < self.arrivals[name] for offset in offsets)
 
 
 def replay_by_arrival(rows: DataFrame, folder: str, **options) -> Replay:

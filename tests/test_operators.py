@@ -125,7 +125,8 @@ def groups_by_hand(slots, min_shared):
 
 @pytest.mark.parametrize("crowd", [1, 5, 1000])
 def test_groups_do_not_depend_on_what_counts_as_a_crowd(spark, monkeypatch, crowd):
-    monkeypatch.setattr(coincidence, "COHORTS_PER_TILE", 7)
+    monkeypatch.setattr(coincidence, "COHORTS_PER_TILE", 4)
+    monkeypatch.setattr(coincidence, "SLOTS_PER_PRODUCT", 3)
     draw = random.Random(5)
     slots = {f"m{number:02}": {-1 - number} for number in range(70)}
     for slot, size in enumerate([50, 30, 25, 20, 8, 7] + [2, 3, 4, 5] * 12):

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from rotorwatch.operators.decode import QUARANTINE_SCHEMA
 from rotorwatch.plans import streams, streams_sql
-from rotorwatch.session import ROCKSDB_STATE, temporary_settings
+from rotorwatch.session import ROCKSDB_STATE, STATE_STORE_SETTING, temporary_settings
 from rotorwatch.sources import broker, folders
 from rotorwatch.sources.broker import Broker, RecordingClient
 from rotorwatch.sources.mqtt import MqttClient
@@ -50,7 +50,7 @@ def test_results_from_raw_messages_do_not_depend_on_the_cuts(spark, odd_tables,
 
 
 def test_state_can_be_kept_in_rocksdb(spark, odd_tables):
-    with temporary_settings(spark, {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE}):
+    with temporary_settings(spark, {STATE_STORE_SETTING: ROCKSDB_STATE}):
         status = streams.stream_motor_status(spark, odd_tables)
         assert_matches_sql(status, connect(odd_tables), streams_sql.STREAM_MOTOR_STATUS)
 
