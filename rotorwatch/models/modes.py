@@ -12,6 +12,10 @@ from rotorwatch.domain import FEATURES
 from rotorwatch.models.training import SEED
 from rotorwatch.sources.tables import small_table
 
+# K-means stops once no centre moves by more than this many standard deviations.
+SETTLED_WITHIN = 0.005
+MAX_ITERATIONS = 100
+
 CENTRE_SCHEMA = f"mode_no INT, samples BIGINT, {', '.join(f'`{name}` DOUBLE' for name in FEATURES)}"
 
 
@@ -76,7 +80,7 @@ def fit_modes(samples: DataFrame, count: int, seed: int = SEED) -> Modes:
         return Modes(np.zeros(len(FEATURES)), nothing, [], nothing, [])
     weights = [1 / deviation if varying else 0.0 for deviation, varying in zip(deviations, varies)]
     standardised = F.array(*((F.col(name) - mean) * weight for name, mean, weight in zip(FEATURES, means, weights)))
-    kmeans = KMeans(k=count, seed=seed, maxIter=100, tol=5e-3)
+    kmeans = KMeans(k=count, seed=seed, maxIter=MAX_ITERATIONS, tol=SETTLED_WITHIN)
     found = kmeans.fit(samples.select(array_to_vector(standardised).alias("features"))).clusterCenters()
     modes = _measure(samples, np.array(means) + np.array(found) * deviations, np.array(weights))
 

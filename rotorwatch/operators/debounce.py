@@ -7,7 +7,7 @@ A task holds at most one day of one motor (28,800 states) or one outcome per day
 on a lookup table that is generated from :class:`Latch`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +28,7 @@ LATCH_BITS = 16
 def _possible_latches(threshold: int, resumed: bool) -> list[Latch]:
     """The latches that a run can meet, the fresh one first. A resumed run may start from any."""
     latches = [Latch(*values) for values in product((False, True), STATES, range(threshold))] if resumed else [Latch()]
+    # The list grows as it is walked, until no latch leads to a new one.
     for latch in latches:
         latches.extend(sorted({latch.after(state, threshold) for state in STATES}.difference(latches)))
     return latches
@@ -51,7 +52,8 @@ class _LatchTable:
             moves.append(number[threshold, target] - number[threshold, latch] + (raises << LATCH_BITS))
         self.moves = integer_array(moves)
 
-    def _by_threshold(self, choose) -> Column:
+    def _by_threshold(self, choose: Callable[[Iterable[int]], int]) -> Column:
+        """One of the numbers of the latches that belong to a row's ``threshold``."""
         numbers = [
             choose(position for position, entry in enumerate(self.entries) if entry[0] == threshold)
             for threshold in self.thresholds

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rotorwatch.functions.metrics import numeric_metrics
 from rotorwatch.models.forest import Forest
 from rotorwatch.models.training import prepare_examples
 from rotorwatch.operators.alerts import logged_alerts
@@ -17,6 +18,11 @@ def saved_forest(spark: SparkSession, sf_dir: str, model_name: str = DEPLOYED) -
     return Forest.from_table(load(spark, sf_dir, "saved_forests"), model_name)
 
 
+def sensor_payloads(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The archived payloads without the fields that neither storage nor scoring reads."""
+    return load(spark, sf_dir, "payload_archive").drop("gps", "body").withColumn("metrics", numeric_metrics())
+
+
 def labelled_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The valid training lines, for a job that reads them once."""
     return valid_lines(parse_lines(load(spark, sf_dir, "training_lines")))

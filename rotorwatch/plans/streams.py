@@ -11,7 +11,7 @@ from rotorwatch.domain import READING_KEY
 from rotorwatch.models.forest import Forest
 from rotorwatch.models.training import fit_core_forest, success
 from rotorwatch.operators.alerts import logged_alerts
-from rotorwatch.plans.inputs import CANDIDATE, DEPLOYED, past_alerts, saved_forest, stored_examples
+from rotorwatch.plans.inputs import CANDIDATE, DEPLOYED, past_alerts, saved_forest, sensor_payloads, stored_examples
 from rotorwatch.session import side_by_side
 from rotorwatch.sources import folders
 from rotorwatch.sources.broker import Broker, RecordingClient
@@ -173,8 +173,7 @@ def stream_motor_status(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_model_swap(spark: SparkSession, sf_dir: str, swap_ms: int = SWAP_MS) -> DataFrame:
     """Restart the alert stream with the candidate model, losing no count and raising no open alert again."""
     folder = folders.work_folder(spark, "model-swap")
-    payloads = load(spark, sf_dir, "payload_archive").drop("gps", "body")
-    replay = replay_by_arrival(payloads, f"{folder}/topic", extra_cuts=[swap_ms], closing=True)
+    replay = replay_by_arrival(sensor_payloads(spark, sf_dir), f"{folder}/topic", extra_cuts=[swap_ms], closing=True)
 
     def start(model_name: str) -> StreamingQuery:
         states = alerting.score_payloads(replay.stream(), saved_forest(spark, sf_dir, model_name), "payload_id")
@@ -192,7 +191,7 @@ def stream_current_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = folders.work_folder(spark, "current-readings")
     table = KeyedTable.open(spark, f"{folder}/current", dashboards.CURRENT_READINGS)
     table.append(dashboards.latest_readings(load(spark, sf_dir, "telemetry")))
-    replay = replay_by_arrival(load(spark, sf_dir, "payload_archive").drop("gps", "body"), f"{folder}/topic")
+    replay = replay_by_arrival(sensor_payloads(spark, sf_dir), f"{folder}/topic")
     replay.play(lambda: dashboards.start_current_readings(replay.stream(), table, f"{folder}/checkpoint"))
     return table.read().select(*READING_KEY, "value")
 

@@ -29,11 +29,12 @@ def drop_redeliveries(messages: DataFrame, within_ms: int = REDELIVERY_MS) -> Da
         with_clock(slotted, F.col("slot") * within_ms, 2 * within_ms + 1)
         .groupBy("clock", "slot", "motor_id", "payload")
         .agg(
-            F.min(F.when(own, F.struct("micro_batch", "arrival_ms", "msg_offset"))).alias("first"),
+            F.min(F.when(own, F.struct("arrival_ms", "msg_offset", "micro_batch"))).alias("first"),
             F.max(F.when(~own, F.col("arrival_ms"))).alias("previous_ms"),
         )
     )
-    # A later copy updates its slot's row, which must not let the first one pass again.
+    # A later copy updates its slot's row, which must not let the first one pass again. On a stream the
+    # current timestamp names the micro-batch, and stays the same when that is repeated.
     just_arrived = F.col("first.micro_batch") == F.current_timestamp()
     far_enough = F.col("previous_ms").isNull() | (F.col("first.arrival_ms") - F.col("previous_ms") > within_ms)
     return firsts.where(just_arrived & far_enough).select("first.msg_offset", "first.arrival_ms", "motor_id", "payload")

@@ -121,8 +121,9 @@ class Replay:
     def _settings(self) -> dict[str, str]:
         # State partitions are not coalesced adaptively, and each costs files in every micro-batch.
         needed = 1 + self.slice_rows // SLICE_ROWS_PER_STATE_PARTITION
+        most = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), self.spark.sparkContext.defaultParallelism)
         return {
-            "spark.sql.shuffle.partitions": str(min(needed, int(self.spark.conf.get("spark.sql.shuffle.partitions")))),
+            "spark.sql.shuffle.partitions": str(min(needed, most)),
             "spark.sql.streaming.noDataMicroBatches.enabled": "false",
         }
 

@@ -10,14 +10,14 @@ from pyspark.errors import StreamingQueryException
 
 from rotorwatch.operators.decode import QUARANTINE_SCHEMA
 from rotorwatch.plans import streams, streams_sql
-from rotorwatch.session import ROCKSDB_STATE, STATE_STORE_SETTING, temporary_settings
+from rotorwatch.session import ROCKSDB_STATE, STATE_STORE_SETTING, side_by_side, temporary_settings
 from rotorwatch.sources import broker, folders
 from rotorwatch.sources.broker import Broker, RecordingClient
 from rotorwatch.sources.mqtt import MqttClient
 from rotorwatch.sources.tables import SCHEMAS, load, small_table
 from rotorwatch.sources.telemetry_table import open_telemetry
 from rotorwatch.streaming import alerting, confirmation, dashboards, motor_state, queries, replay, silence
-from rotorwatch.streaming.delivery import open_receipts, start_delivery
+from rotorwatch.streaming.delivery import open_receipts, retry_failed, start_delivery
 from rotorwatch.streaming.ingest import start_ingest
 from rotorwatch.streaming.redeliveries import start_dropping_redeliveries
 from rotorwatch.streaming.replay import Replay, replay_by_arrival
@@ -38,15 +38,13 @@ def many_cuts(monkeypatch):
     monkeypatch.setattr(replay, "even_cuts", lambda *_: [*cuts, cuts[-1] + 1, cuts[-1] + 2, MIDNIGHTS[2] + 500_000])
 
 
-@pytest.mark.parametrize("name", [name for name in vars(streams_sql) if name.startswith("STREAM_")])
-def test_results_do_not_depend_on_the_cuts(spark, odd_tables, many_cuts, name):
-    job, sql = getattr(streams, name.lower()), getattr(streams_sql, name)
-    assert_matches_sql(job(spark, odd_tables), connect(odd_tables), sql)
-
-
-@pytest.mark.parametrize("job", [streams.monitor_fleet_with_restart, streams.stream_ingest_health])
-def test_results_from_raw_messages_do_not_depend_on_the_cuts(spark, odd_tables, many_cuts, job):
-    assert_matches_sql(job(spark, odd_tables), connect_decoded(odd_tables), EXPECTED[job])
+def test_results_do_not_depend_on_the_cuts(spark, odd_tables, many_cuts):
+    stated = {name: sql for name, sql in vars(streams_sql).items() if name.startswith("STREAM_")}
+    expected = {getattr(streams, name.lower()): sql for name, sql in stated.items()}
+    expected |= {job: EXPECTED[job] for job in (streams.monitor_fleet_with_restart, streams.stream_ingest_health)}
+    results = side_by_side(spark, *(partial(job, spark, odd_tables) for job in expected))
+    for result, sql in zip(results, expected.values(), strict=True):
+        assert_matches_sql(result, connect_decoded(odd_tables), sql)
 
 
 def test_state_can_be_kept_in_rocksdb(spark, odd_tables):
@@ -227,6 +225,13 @@ def test_failed_sends_are_recorded_and_nothing_is_sent_twice(spark, tmp_path):
     assert failed.collect() == [("unreachable/alerts", "ConnectionError")]
     quarantined = folders.read_parts(spark, f"{tmp_path}/first/quarantine", "reason STRING")
     assert_same_rows(quarantined.collect(), [("not_an_event",), ("not_an_alert_topic",)])
+
+    repaired = Broker(RecordingClient, folders.qualified(spark, f"{tmp_path}/repaired broker"))
+    for _ in range(2):
+        retry_failed(repaired, receipts)
+    assert [row.topic for row in RecordingClient.recorded(spark, repaired.address).collect()] == ["unreachable/alerts"]
+    assert receipts.read().where("error IS NULL").count() == 3
+
     assert PASSWORD not in repr(target)
     assert not [path for path in Path(tmp_path).rglob("*") if path.is_file() and PASSWORD.encode() in path.read_bytes()]
 
