@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from rotorwatch.domain import BATCH_MS
 from rotorwatch.functions.columns import as_column
 
+FAR_AWAY_MS = 1 << 62
+
 
 def floor_to(value: Column | str, width: int) -> Column:
     """The greatest multiple of ``width`` that is not above ``value``."""
@@ -14,7 +16,13 @@ def floor_to(value: Column | str, width: int) -> Column:
 
 def floor_div(value: Column | str, width: int) -> Column:
     """The number of the interval of length ``width`` that holds ``value``."""
-    return F.call_function("div", floor_to(value, width), F.lit(width))
+    value = as_column(value)
+    return F.call_function("div", value, F.lit(width)) - (value % width < 0).cast("long")
+
+
+def shifted(time: Column | str, by_ms: int) -> Column:
+    """A time moved by a little. One that lies beyond any reading is pulled in first, so that it cannot overflow."""
+    return F.least(F.greatest(time, F.lit(-FAR_AWAY_MS)), F.lit(FAR_AWAY_MS)) + by_ms
 
 
 def batch_of(time: Column | str = "arrival_ms") -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rotorwatch.domain import HOUR_MS
-from rotorwatch.functions.clock import floor_div
+from rotorwatch.functions.clock import floor_div, shifted
 from rotorwatch.models.evaluation import TEST, TRAIN, random_side
 from rotorwatch.models.training import BINS, SEED, TREES, with_feature_vector
 from rotorwatch.operators.ordered import with_earlier
@@ -18,7 +18,8 @@ MIN_SAMPLES_PER_LEAF = 20
 def with_time_to_alert(samples: DataFrame, alerts: DataFrame) -> DataFrame:
     """Add ``observed_ttf_ms``, the time from a sample to its motor's next alert; null if none has come yet."""
     # Time runs backwards here, so that the next alert is among the earlier rows.
-    alarms = alerts.select("motor_id", "alert_ms").distinct().withColumn("countdown", -1 - F.col("alert_ms"))
+    alarms = alerts.select("motor_id", shifted("alert_ms", 0).alias("alert_ms")).distinct()
+    alarms = alarms.withColumn("countdown", -1 - F.col("alert_ms"))
     together = samples.withColumn("countdown", -F.col("millis")).unionByName(alarms, allowMissingColumns=True)
     together = together.withColumn("order", F.struct("countdown", F.col("alert_ms").isNotNull()))
     hour = floor_div("countdown", HOUR_MS)

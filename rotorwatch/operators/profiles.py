@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rotorwatch.domain import DAY_MS, FEATURES, MINUTE_MS, SECOND_MS, SERIES
-from rotorwatch.functions.clock import floor_div
+from rotorwatch.functions.clock import floor_div, shifted
 from rotorwatch.functions.columns import is_finite
 from rotorwatch.operators.batches import usable_predictions
 from rotorwatch.operators.ranks import values_at_ranks
@@ -57,7 +57,7 @@ def profile_by_state(telemetry: DataFrame, predictions: DataFrame, max_age_ms: i
 def profile_before_alerts(telemetry: DataFrame, alerts: DataFrame, span_ms: int = MINUTE_MS) -> DataFrame:
     """For each distinct alert and feature, the statistics of the span that ends with the alert."""
     span = TrailingSpan(SERIES, span_ms)
-    asking = span.place(alerts.select("motor_id", "alert_ms", "state").distinct(), F.col("alert_ms") + 1)
+    asking = span.place(alerts.select("motor_id", "alert_ms", "state").distinct(), shifted("alert_ms", 1))
     readings = span.with_echoes(finite_features(telemetry), "millis").join(asking, ["motor_id", "slot"], "left_semi")
     together = readings.unionByName(
         asking.withColumn("metric", F.explode(F.lit(list(FEATURES)))), allowMissingColumns=True

@@ -1,48 +1,53 @@
 """Folders of labelled text files."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rotorwatch.functions.clock import floor_div
+from rotorwatch.sources import folders
 
 LINE_IDS_PER_STRETCH = 20_000
 PIECES_PER_CORE = 2
 PIECES_PREFIX = "file_name="
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+# Other names may not survive as a folder's. They go by their hash, and this table says what each stands for.
+PORTABLE_NAME = r"\A(?!.*_COPYING_)[A-Za-z0-9_.-]{1,60}\z"
+ALIASES = "_aliases/table"
+
 
 def write_text_folder(lines: DataFrame, folder: str) -> None:
     """Lay a table of (``line_id``, ``file_name``, ``line``) out as text, in a subfolder per file name.
 
     A file is written in pieces, each in line order, so that a huge one does not go through one task.
     """
+    portable, alias = F.col("file_name").rlike(PORTABLE_NAME), F.sha2("file_name", 256)
     pieces = PIECES_PER_CORE * lines.sparkSession.sparkContext.defaultParallelism
-    piece = ["file_name", "piece"]
+    piece = {
+        "file_name": F.when(portable, F.col("file_name")).otherwise(alias),
+        "piece": F.pmod(F.xxhash64(floor_div("line_id", LINE_IDS_PER_STRETCH)), F.lit(pieces)),
+    }
     # Readers drop a byte order mark at the start of a file, so a first line that has one needs another.
     is_first = F.row_number().over(Window.partitionBy(*piece).orderBy("line_id")) == 1
     mark = F.when(is_first & F.col("line").startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK).otherwise("")
-    pieced = lines.withColumn("piece", F.pmod(F.xxhash64(floor_div("line_id", LINE_IDS_PER_STRETCH)), F.lit(pieces)))
-    pieced.select(*piece, F.concat(mark, "line")).write.partitionBy(*piece).text(folder)
-
+    lines.withColumns(piece).select(*piece, F.concat(mark, "line")).write.partitionBy(*piece).text(folder)
 
-def _unescaped(name: str) -> Column:
-    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return F.when(F.col(name).contains("%"), decoded).otherwise(F.col(name))
+    aliased = lines.where(~portable).select(alias.alias("alias"), F.col("file_name").alias("real_name"))
+    if not aliased.isEmpty():
+        aliased.distinct().write.parquet(f"{folder}/{ALIASES}")
 
 
 def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_name`` and ``line`` of every line below a folder, be it of plain files or of pieces."""
     text = spark.read.option("recursiveFileLookup", "true").text(folder)
     grandparent = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 1)
-    is_piece = F.col("grandparent").startswith(PIECES_PREFIX)
-    name = F.when(is_piece, F.substr("grandparent", F.lit(len(PIECES_PREFIX) + 1))).otherwise(F.col("file_name"))
-    # Every name is escaped as part of a URI, and that of a subfolder once more as a partition value.
-    lines = (
-        text.select("_metadata.file_name", grandparent.alias("grandparent"), F.col("value").alias("line"))
-        .withColumn("file_name", name)
-        .withColumn("file_name", _unescaped("file_name"))
-        .select(F.when(is_piece, _unescaped("file_name")).otherwise(F.col("file_name")).alias("file_name"), "line")
-    )
+    own_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    name = F.when(grandparent.startswith(PIECES_PREFIX), F.substring_index(grandparent, "=", -1)).otherwise(own_name)
+    lines = text.select(name.alias("file_name"), F.col("value").alias("line"))
+    if folders.exists(spark, f"{folder}/{ALIASES}"):
+        named = lines.join(spark.read.parquet(f"{folder}/{ALIASES}"), F.col("file_name") == F.col("alias"), "left")
+        lines = named.select(F.coalesce("real_name", "file_name").alias("file_name"), "line")
+
     # Spark packs small files into tasks by their number, so a scan of a single wave can be very uneven.
     cores = spark.sparkContext.defaultParallelism
     return lines.repartition(cores) if text.rdd.getNumPartitions() <= cores else lines

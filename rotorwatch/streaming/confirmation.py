@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rotorwatch.domain import DEBOUNCE_THRESHOLD, FAULTS, SECOND_MS
+from rotorwatch.functions.clock import shifted
 from rotorwatch.operators.batches import prediction_defect
 from rotorwatch.operators.trailing import TrailingSpan
 from rotorwatch.sources import folders
@@ -48,7 +49,7 @@ def start_confirmation(
     """
     span = TrailingSpan(["motor_id"], 2 * reach_ms + 1)
     alerts = queries.select_keeping_end(alerts, "motor_id", "alert_ms", "state")
-    asking = span.place(alerts, F.col("alert_ms") + reach_ms + 1)
+    asking = span.place(alerts, shifted("alert_ms", reach_ms + 1))
     answering = span.with_echoes(queries.where_keeping_end(predictions, prediction_defect().isNull()), "arrival_ms")
     # Echoes run one slot ahead of the stream, and one more is allowed for partitions that lag behind.
     slot_start, delay_ms = F.col("slot") * span.span_ms, 2 * span.span_ms + 1

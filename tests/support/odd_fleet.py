@@ -118,7 +118,7 @@ def _training_lines(draw):
         lines.append(draw.choice(damaged) if draw.random() < 0.06 else line)
         if draw.random() < 0.02:
             lines.append(draw.choice("012") + line[line.index(" ") :])
-    files = ["a.txt", "_hidden", "007", "x=y +%20ü#?*.gz"]
+    files = ["a.txt", "_hidden", "007", "x=y +%20ü#?*.gz", "long" * 100, "a._COPYING_", "..", "b.gz"]
     return [(7 * number - 500, draw.choice(files), line) for number, line in enumerate(lines)]
 
 
@@ -174,7 +174,8 @@ def _alert_log(draw):
     for link in range(12):
         neighbours = [f"chain-{(link + end) * 5 % 13}" for end in (0, 1)]
         rows += [alert_message(motor, (10 * link + slot) * 10_000) for motor in neighbours for slot in range(3)]
-    return [*rows, alert_message("hot", 2**62), alert_message("hot", -(2**62))]
+    rows += [alert_message("hot", time) for time in (2**62, -(2**62), -(2**63))]
+    return [*rows, alert_message("hot", 2**63 - 1, 1, 2**63 - 2, 2**63 - 1)]
 
 
 def small_forests():
