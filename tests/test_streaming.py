@@ -10,13 +10,14 @@ from pyspark.errors import StreamingQueryException
 
 from rotorwatch.operators.decode import QUARANTINE_SCHEMA
 from rotorwatch.plans import streams, streams_sql
+from rotorwatch.plans.inputs import saved_forest
 from rotorwatch.session import ROCKSDB_STATE, STATE_STORE_SETTING, side_by_side, temporary_settings
 from rotorwatch.sources import broker, folders
 from rotorwatch.sources.broker import Broker, RecordingClient
 from rotorwatch.sources.mqtt import MqttClient
 from rotorwatch.sources.tables import SCHEMAS, load, small_table
 from rotorwatch.sources.telemetry_table import open_telemetry
-from rotorwatch.streaming import alerting, confirmation, dashboards, motor_state, queries, replay, silence
+from rotorwatch.streaming import alerting, confirmation, dashboards, monitor, motor_state, queries, replay, silence
 from rotorwatch.streaming.delivery import open_receipts, retry_failed, start_delivery
 from rotorwatch.streaming.ingest import start_ingest
 from rotorwatch.streaming.redeliveries import start_dropping_redeliveries
@@ -47,6 +48,29 @@ def test_results_do_not_depend_on_the_cuts(spark, odd_tables, many_cuts):
         assert_matches_sql(result, connect_decoded(odd_tables), sql)
 
 
+def test_a_large_table_is_played_in_slices_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(replay, "SLICE_ROWS_PER_CORE", 100)
+    limit, batches = 100 * spark.sparkContext.defaultParallelism, []
+    topic = replay_by_arrival(spark.range(5 * limit).selectExpr("id * id AS arrival_ms"), f"{tmp_path}/topic")
+
+    def note(batch, part):
+        batches.append(sorted(row.arrival_ms for row in batch.collect()))
+
+    topic.play(lambda: queries.start_batches(topic.stream(), note, f"{tmp_path}/cp"))
+    assert sum(batches, []) == [number * number for number in range(5 * limit)]
+    assert len(batches) == 5 and max(map(len, batches)) < 1.05 * limit
+
+
+def test_the_service_stops_as_a_whole_when_one_half_fails(spark, odd_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(monitor, "start_ingest", partial(start_ingest, strict=True))
+    locations = monitor.Locations.below(str(tmp_path))
+    saved_forest(spark, odd_tables).save(spark, locations.model)
+    messages = spark.readStream.schema(SCHEMAS["ingest_messages"]).parquet(f"{odd_tables}/ingest_messages*")
+    with pytest.raises(StreamingQueryException, match="was not accepted"):
+        monitor.run_monitoring(messages, locations)
+    assert not spark.streams.active
+
+
 def test_state_can_be_kept_in_rocksdb(spark, odd_tables):
     with temporary_settings(spark, {STATE_STORE_SETTING: ROCKSDB_STATE}):
         status = streams.stream_motor_status(spark, odd_tables)
