@@ -5,6 +5,7 @@ Their words are made up, so that the model depends on no language.
 """
 
 import random
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +35,11 @@ class _PageWriter:
 
     def __init__(self, seed: int) -> None:
         self.random, self.blocks = random.Random(seed), []
-        self.style = self.random.choice(["tags", "tags", "classes", "classes", "mixed", "bare"])
+        self.style = self.one_of("tags", "tags", "classes", "classes", "mixed", "bare", "bare")
+        self.plain_tag = self.one_of("div", "td") if self.style == "bare" else "div"
+
+    def one_of(self, *choices):
+        return self.random.choice(choices)
 
     def words(self, fewest: int, most: int) -> str:
         sizes = self.random.choices(range(2, 9), k=self.random.randint(fewest, most))
@@ -43,33 +48,38 @@ class _PageWriter:
     def prose(self, most_sentences: int) -> str:
         return " ".join(f"{self.words(2, 18).capitalize()}." for _ in range(self.random.randint(1, most_sentences)))
 
-    def some(self, write, fewest: int, most: int) -> str:
+    def some(self, write: Callable[[], str], fewest: int, most: int) -> str:
         return "".join(write() for _ in range(self.random.randint(fewest, most)))
 
     def part(self, name: str, inner: str, always_named: bool = False) -> str:
         tag, classes = PARTS[name]
-        style = self.random.choice(["tags", "classes", "bare"]) if self.style == "mixed" else self.style
+        style = self.one_of("tags", "classes", "bare") if self.style == "mixed" else self.style
         if style == "tags":
             return f"<{tag}>{inner}</{tag.split()[0]}>"
         if style == "classes" or always_named:
-            return f'<div class="{self.random.choice(classes)}">{inner}</div>'
-        return f"<div>{inner}</div>"
+            tag = "div" if "<" in inner else self.one_of("div", "p", "span")
+            return f'<{tag} class="{self.one_of(*classes)}">{inner}</{tag}>'
+        return f"<{self.plain_tag}>{inner}</{self.plain_tag}>"
 
     def links(self) -> str:
         if self.random.random() < 0.3:
             return self.some(lambda: f'<a href="/">{self.words(1, 3)}</a> | ', 2, 7)
         return "<ul>" + self.some(lambda: f'<li><a href="/">{self.words(1, 6)}</a></li>', 2, 7) + "</ul>"
 
+    def remark(self) -> str:
+        return f"<p>{self.prose(5)}</p>"
+
     def furniture(self, name: str, always_named: bool = False) -> str:
+        button = f"<button>{self.words(1, 2)}</button>"
         inner = {
-            "advert": lambda: self.random.choice(["{}", "<p>{}</p>", '<a href="/">{}</a>']).format(self.prose(3)),
-            "comments": lambda: self.some(lambda: f"<div><b>{self.words(1, 2)}</b><p>{self.prose(6)}</p></div>", 1, 9),
-            "footer": lambda: self.some(self.links, 0, 1) + self.random.choice(["&copy; ", ""]) + self.prose(2),
-            "form": lambda: f"<p>{self.prose(1)}</p><label>{self.words(1, 2)}</label><button>{self.words(1, 2)}</button>",
-            "header": lambda: self.random.choice(["<h1>{}</h1>", "<p>{}</p>"]).format(self.words(1, 4)) + self.links(),
+            "advert": lambda: self.one_of("{}", "{}", "<p>{}</p>", '<a href="/">{}</a>').format(self.prose(5)),
+            "comments": lambda: self.some(lambda: f"<div><b>{self.words(1, 2)}</b>{self.remark()}</div>", 1, 9),
+            "footer": lambda: self.some(self.links, 0, 1) + self.one_of("&copy; ", "") + self.prose(2),
+            "form": lambda: f"<p>{self.prose(2)}</p><label>{self.words(1, 2)}</label>{button}",
+            "header": lambda: self.one_of("<h1>{}</h1>", "<p>{}</p>").format(self.words(1, 4)) + self.links(),
             "menu": self.links,
-            "notice": lambda: f"<p>{self.words(2, 8)} cookies {self.prose(2)}</p><button>{self.words(1, 1)}</button>",
-            "sidebar": lambda: f"<h3>{self.words(1, 3)}</h3>{self.some(lambda: f'<p>{self.prose(4)}</p>', 0, 2)}{self.links()}",
+            "notice": lambda: f"{self.words(2, 8)} cookies {self.prose(2)}{self.one_of('', button)}",
+            "sidebar": lambda: f"<h3>{self.words(1, 3)}</h3>{self.some(self.remark, 0, 2)}{self.links()}",
         }[name]()
         return self.part(name, inner, always_named or name == "comments")
 
@@ -84,24 +94,25 @@ class _PageWriter:
     def passage(self) -> str:
         writers = [
             lambda: self.block("p", self.prose(7)),
-            lambda: self.block("p", self.words(1, self.random.choice([2, 60])) + self.random.choice(["", "."])),
-            lambda: self.block(self.random.choice(["div", "blockquote", "pre"]), self.prose(4)),
+            lambda: self.block("p", self.words(1, self.one_of(2, 60)) + self.one_of("", ".")),
+            lambda: self.block(self.one_of("div", "blockquote", "pre"), self.prose(4)),
             lambda: self.block("h2", self.words(1, 7)),
             lambda: f"<ul>{self.some(lambda: self.block('li', self.words(1, 12)), 2, 4)}</ul>",
             lambda: f"<table><tr>{self.some(lambda: self.block('td', self.words(1, 4)), 2, 4)}</tr></table>",
             lambda: f"<section>{self.some(lambda: self.block('p', self.prose(5)), 1, 3)}</section>",
         ]
         written = self.random.choices(writers, [12, 3, 2, 2, 1, 1, 1])[0]()
-        return written + self.maybe(0.04, "advert", "menu", "form", "sidebar", always_named=True)
+        return written + self.maybe(0.04, "advert", "advert", "menu", "form", "sidebar", always_named=True)
 
     def page(self) -> tuple[str, str]:
-        title, body = self.block("h1", self.words(1, 10)), self.some(self.passage, 1, self.random.choice([2, 12]))
+        title, body = self.block("h1", self.words(1, 10)), self.some(self.passage, 1, self.one_of(2, 12))
         body += self.maybe(0.15, "footer", "comments", always_named=True)
-        article = self.part("article", title + body) if self.random.random() < 0.8 else title + self.part("article", body)
-        middle = article + self.maybe(0.4, "comments", "sidebar")
+        outside, inside = (title, body) if self.random.random() < 0.2 else ("", title + body)
+        middle = outside + self.part("article", inside) + self.maybe(0.4, "comments", "sidebar")
         middle = self.part("main", middle) if self.random.random() < 0.4 else middle
-        before, after = self.maybe(0.6, "notice", "header", "menu", "advert"), self.maybe(0.5, "sidebar", "form", "footer")
-        return f"<html><body>{before}{middle}{after}</body></html>", " ".join(self.blocks)
+        parts = self.maybe(0.6, "notice", "header", "menu", "advert") + middle
+        parts += self.maybe(0.5, "sidebar", "form", "footer")
+        return f"<table><tr>{parts}</table>" if self.plain_tag == "td" else parts, " ".join(self.blocks)
 
 
 def starter_pages(spark: SparkSession, count: int = STARTER_PAGES, first: int = 0) -> DataFrame:

@@ -31,7 +31,7 @@ def _selected(found: Column, model: SpanModel, thresholds: Mapping[str, float])
         generator, proven = span["generator"], span["proven"]
         return F.struct(
             span["start"].alias("start"),
-            F.struct(-span["end"], ~proven, -generator).alias("rank"),
+            F.struct(-span["end"], ~proven, generator).alias("rank"),
             *(span[name].alias(name) for name in ("end", "byte_start", "byte_end", "proven", "generator")),
             F.when(proven, proven_kinds[generator]).otherwise(kinds[generator]).alias("kind"),
             F.when(proven, 1.0).otherwise(let(features(span), model.probability)).alias("probability"),

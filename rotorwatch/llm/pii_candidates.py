@@ -30,6 +30,9 @@ COUNTER_CUES = (
 UNITS = r"^ ?(?:(?:bytes|dollars|euros|km|kg|ms|people|units)\b|[€£])"
 DATE = r"^(?:(?:19|20)\d\d[-./ ](?:[01]\d[-./ ][0-3]\d|(?:19|20)\d\d)|[0-3]\d[-./ ][0-3]\d[-./ ](?:19|20)\d\d)(?!\d)"
 
+# The classes of characters that are counted in a span.
+COUNTED_CHARACTERS = ("0-9", "A-Z", "a-f", "g-z", " ", ".", ":", "_-", "()", r"@\[")
+
 
 def _only(characters: str, value: Column) -> Column:
     return F.regexp_replace(value, f"[^{characters}]+", "")
@@ -37,7 +40,8 @@ def _only(characters: str, value: Column) -> Column:
 
 def _passes_luhn(digits: Column) -> Column:
     def weighted(digit: Column, place: Column) -> Column:
-        return F.ascii(F.when(place % 2 == 1, F.translate(digit, "0123456789", "0246813579")).otherwise(digit)) - ord("0")
+        doubled = F.translate(digit, "0123456789", "0246813579")
+        return F.ascii(F.when(place % 2 == 1, doubled).otherwise(digit)) - ord("0")
 
     terms = F.transform(F.split(F.reverse(digits), ""), weighted)
     return F.aggregate(terms, F.lit(0), lambda total, term: total + term) % 10 == 0
@@ -48,6 +52,10 @@ def _is_card(value: Column, fewest_digits: int = 16) -> Column:
     return F.length(digits).between(fewest_digits, 19) & _passes_luhn(digits)
 
 
+def _is_phone(value: Column) -> Column:
+    return F.length(_only("0-9", value)).between(8, 15)
+
+
 def _is_address(value: Column) -> Column:
     return F.forall(F.split(value, r"\."), lambda part: part.rlike("^0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])?$"))
 
@@ -71,7 +79,7 @@ GENERATORS = (
     ),
     Generator("host", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", "ip", _is_address),
     Generator("account", r"[0-9](?:[ -]?[0-9])++", "card", _is_card),
-    Generator("telephone", r"\+[0-9][ ().0-9-]+[0-9]", "phone", lambda value: F.length(_only("0-9", value)).between(8, 15)),
+    Generator("telephone", r"\+[0-9][ ().0-9-]+[0-9]", "phone", _is_phone),
     Generator(
         "mailbox",
         r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]++(?:@| ?[\[(]at[\])] ?)[\p{L}0-9-]++"
@@ -80,7 +88,7 @@ GENERATORS = (
     Generator("host", r"(?<![0-9A-Za-z:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![0-9A-Za-z:])"),
     Generator("account", r"(?<![0-9])[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])"),
     Generator("account", r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?(?![0-9A-Za-z])"),
-    Generator("telephone", r"(?<![0-9])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])[0-9]{2,8}(?:[ .-][0-9]{2,4}){0,3}(?![0-9])"),
+    Generator("telephone", r"(?<!\d)(?:\(\d{2,5}\) ?|\d{2,5}[ ./-])\d{2,8}(?:[ .-]\d{2,4}){0,3}(?!\d)"),
     Generator("identity", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"),
     Generator("secret", r"(?<![0-9A-Za-z_+-])(?=[A-Za-z_+-]*+[0-9])[0-9A-Za-z_+-]{20,}+={0,2}"),
 )
@@ -91,9 +99,9 @@ PROPOSAL = (
 )
 
 
-def _located(text: Column, values: Column, number: int) -> Column:
-    """One generator's matches with their places, which follow from the lengths of matches and gaps."""
-    generator = GENERATORS[number]
+def _located(found: Column) -> Column:
+    """One generator's matches with their places, which follow from the lengths of the matches and the gaps."""
+    values, gaps = found["values"], found["gaps"]
 
     def place(characters: Column, octets: Column) -> Column:
         return F.struct(characters.alias("characters"), octets.alias("octets"))
@@ -101,9 +109,10 @@ def _located(text: Column, values: Column, number: int) -> Column:
     def advance(at: Column, text_read: Column) -> Column:
         return place(at["characters"] + F.length(text_read), at["octets"] + F.octet_length(text_read))
 
-    def proposal(gaps: Column, at: Column, value: Column, position: Column) -> Column:
+    def proposal(at: Column, value: Column, position: Column) -> Column:
+        proofs = [(number, generator.proof) for number, generator in enumerate(GENERATORS) if generator.proof]
         return F.struct(
-            F.lit(number),
+            found["generator"],
             value,
             F.right(gaps[position], F.lit(CONTEXT)),
             F.left(gaps[position + 1], F.lit(CONTEXT)),
@@ -111,27 +120,27 @@ def _located(text: Column, values: Column, number: int) -> Column:
             at["characters"],
             at["octets"] - F.octet_length(value),
             at["octets"],
-            generator.proof(value) if generator.proof else F.lit(False),
+            F.coalesce(*(F.when(found["generator"] == number, proof(value)) for number, proof in proofs), F.lit(False)),
         ).cast(PROPOSAL)
 
-    def between(gaps: Column) -> Column:
-        stretches = F.transform(values, lambda value, position: F.concat(gaps[position], value))
-        return let(
-            running(stretches, place(F.lit(0), F.lit(0)), advance),
-            lambda ends: F.transform(values, lambda value, position: proposal(gaps, ends[position + 1], value, position)),
-        )
-
-    return F.when(F.size(values) > 0, let(F.split(text, generator.pattern), between)).otherwise(F.array())
+    stretches = F.transform(values, lambda value, position: F.concat(gaps[position], value))
+    ends = running(stretches, place(F.lit(0), F.lit(0)), advance)
+    return let(ends, lambda ends: F.transform(values, lambda value, at: proposal(ends[at + 1], value, at)))
 
 
 def proposals(text: Column) -> Column:
     """The matches of all generators in a text that is not null; each generator's are leftmost and do not overlap."""
 
-    def of_generator(number: int) -> Column:
-        values = F.regexp_extract_all(text, F.lit(GENERATORS[number].pattern), 0)
-        return let(values, lambda found: _located(text, found, number))
+    def matched(number: int, pattern: str) -> Column:
+        def with_gaps(values: Column) -> Column:
+            gaps = F.when(F.size(values) > 0, F.split(text, pattern))
+            return F.struct(F.lit(number).alias("generator"), values.alias("values"), gaps.alias("gaps"))
+
+        return let(F.regexp_extract_all(text, F.lit(pattern), 0), with_gaps)
 
-    return F.when(text.rlike(TRIGGER), F.concat(*map(of_generator, range(len(GENERATORS))))).otherwise(F.array())
+    by_generator = F.array(*(matched(number, generator.pattern) for number, generator in enumerate(GENERATORS)))
+    located = F.transform(F.filter(by_generator, lambda found: found["gaps"].isNotNull()), _located)
+    return F.when(text.rlike(TRIGGER), F.flatten(located)).otherwise(F.array())
 
 
 def features(proposal: Column) -> Column:
@@ -140,7 +149,7 @@ def features(proposal: Column) -> Column:
     form = [
         proposal["generator"],
         F.length(value),
-        *(F.length(_only(characters, value)) for characters in ("0-9", "A-Z", "g-z", " ", ".", ":", "_-", "()")),
+        *(F.length(_only(characters, value)) for characters in COUNTED_CHARACTERS),
         F.length(F.regexp_extract(value, "[0-9]+", 0)),
         _is_card(value, fewest_digits=13),
         value.rlike(DATE),
@@ -150,7 +159,8 @@ def features(proposal: Column) -> Column:
         before.rlike(f"(?<![a-z])(?:{CUES})"),
         before.rlike(f"(?<![a-z])(?:{COUNTER_CUES})s?(?![a-z])"),
         before.rlike("[=:] ?[\"']?$"),
-        before.rlike(r"(?:[\p{L}0-9/#]|[0-9][.,:-]|(?<![$])[$€£])\z"),
+        before.rlike(r"\p{L}\z"),
+        before.rlike(r"(?:[0-9/#]|[0-9][.,:-]|(?<![$])[$€£])\z"),
         after.rlike(r"^(?:[\p{L}0-9/]|[.,:-][\p{L}0-9])"),
         after.rlike(UNITS),
     ]

@@ -53,7 +53,7 @@ def _tree(nodes: Mapping[int, Row], weight: float, number: int = 0) -> Tree:
 
 
 def _examples(labelled: DataFrame, max_texts: int) -> DataFrame:
-    """The unproven proposals of a sample. One is positive if it and a labelled span are mostly the same."""
+    """The unproven proposals of a sample. One is positive if it and a labelled span are all but the same."""
     texts = labelled.select(whole_text("text").alias("text"), F.coalesce("spans", F.array()).alias("spans"))
     sample = texts.withColumn("lot", F.xxhash64("text")).orderBy("lot").limit(max_texts)
     found = materialize(sample).select("lot", "spans", F.explode(proposals(F.col("text"))).alias("found"))
@@ -61,7 +61,7 @@ def _examples(labelled: DataFrame, max_texts: int) -> DataFrame:
 
     def matches(span: Column) -> Column:
         shared = F.least(end, span["end"]) - F.greatest(start, span["start"])
-        return shared >= 0.8 * F.greatest(end - start, span["end"] - span["start"])
+        return shared >= 0.95 * F.greatest(end - start, span["end"] - span["start"])
 
     return found.where("NOT found.proven").select(
         array_to_vector(features(F.col("found"))).alias("features"),

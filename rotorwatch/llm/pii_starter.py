@@ -20,32 +20,38 @@ PLACEHOLDERS = {
     "*": string.ascii_letters + string.digits,
 }
 
-# Words that say nothing about what stands between them.
-PLAIN_LEADS = ("", "??? ????? ", "?????. ?? ", "????,\n", "^????? ?? (", "????!! ", "??? | ", "???$$$ ")
-PLAIN_ENDS = ("", " ????? ???", ". ^???", ", ?? ????", "\n^???? ??", ") ???", "!! ????", '" ????')
-
-# Whether it is personal data, the forms of the value, and what may lead up to it.
+# What may lead up to a value and follow it. Plain words say nothing about the value between them.
+PLAIN = ("", "??? ????? ", "?????. ?? ", "????,\n", "^????? ?? (", "????!! ", "??? | ", "???$$$ ")
+ENDS = ("", " ????? ???", ". ^???", ", ?? ????", "\n^???? ??", ") ???", "!! ????", '" ????')
+OF_ACCOUNTS = ("card ", "Visa: ", "account no. ", "IBAN: ")
+OF_PHONES = ("phone: ", "Tel. ", "call me on ", "fax ")
+OF_SECRETS = ('??? token = "', "api_key=", "password: ", "Bearer ")
+OF_THINGS = ("order ", "tracking no. ", "serial: ", "part ", "total ", "price: €", "version ")
+
+# Whether it is personal data, what may lead up to it, and the forms of the value.
 FORMS = (
-    (True, ("????ü??.##@?????.com", "é????@????#.example.org", "???? [at] ????? [dot] com", "???.????(at)????.de"), PLAIN_LEADS),
-    (True, ("#" * 16, "#### #### #### ####", "####-####-####-####"), (*PLAIN_LEADS, "card ", "Visa: ", "account no. ")),
-    (True, ("3### ###### #####", "3" + "#" * 14, "#" * 10, "#" * 12), ("card ", "Amex: ", "account number ")),
-    (True, ("DE## #### #### #### #### ##", "GB##^^^^" + "#" * 14, "FR## #### #### #### #### #### ###"), (*PLAIN_LEADS, "IBAN: ")),
-    (True, ("(###) ###-####", "###-###-####", "###.###.####", "0# ## ## ## ##", "0## #### ####"), (*PLAIN_LEADS, "call ")),
-    (True, ("###-####", "0###/#######", "### ### ###", "0#########", "+# ######"), ("phone: ", "Tel. ", "call me on ", "fax ")),
-    (True, ("###-##-####",), (*PLAIN_LEADS, "SSN ", "social security number: ")),
-    (True, ("2001:db8:%%%%:%%%::%%%%", ":".join(["%%%%"] * 8), ":".join(["%%"] * 6)), (*PLAIN_LEADS, "address ")),
-    (True, ("%" * 40, "%" * 32, "#" + "*" * 23, "#" + "*" * 42 + "="), ('??? token = "', "api_key=", "password: ", "Bearer ")),
-    (True, ("AKIA^^#^^^^#^^^^^#^^", "ghp_#" + "*" * 35, "sk-#" + "*" * 39), (*PLAIN_LEADS, "key ", 'secret = "')),
-    (False, ("##", "###", "19##", "20##", "#####", "#######", "## ###", "# ### ###", "##-##", "###-###"), PLAIN_LEADS),
-    (False, ("##.##", "###.###", "####.##", "3.##############", "0.################", "##/##", "+#.##", "+## ##"), PLAIN_LEADS),
-    (False, ("20##-0#-1#", "1#.0#.19##", "0#/2#/20##", "19##-20##", "20##-1#-2# 1#:3#:4#", "0#:1#:5#"), (*PLAIN_LEADS, "call on ")),
-    (False, ("19## 19## 20## 20##", "# # # # # # # #", "1# ## ## ## ## ## ##", "978-#-###-#####-#", "17" + "#" * 11), PLAIN_LEADS),
-    (False, ("##", "###", "20##", "##.##"), ("card ", "call at ", "key ", "account of ")),
-    (False, ("#" * 16, "#" * 10, "####-####-####-####", "###-###-####", "###-##-####"), ("order ", "tracking no. ", "serial: ")),
-    (False, ("#.#.3###.##", "1#.0.1####.#", "3##.4##.5##.6##"), (*PLAIN_LEADS, "version ", "build ")),
-    (False, ("%" * 40, "%" * 32, "%" * 64, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%"), (*PLAIN_LEADS, "commit ", "sha256: ", "md5=")),
-    (False, ("?????-???-??????-20##-????", "??????_?????_????_v#", "^^^_20##0#1#_######_???"), (*PLAIN_LEADS, "???.org/", "name = ")),
-    (False, ("^^##^^^^####", "### ### ###", "#########"), ("part ", "model ", "total ", "$", "price: €")),
+    (True, PLAIN, "????ü??.##@?????.com", "é????.#@????.example.org", "?ö????.???????@???????.????.de"),
+    (True, PLAIN, "?? [at] ????? [dot] com", "???.????(at)????.de", "?ñ?@??.es"),
+    (True, PLAIN + OF_ACCOUNTS, "#" * 16, "#### #### #### ####", "####-####-####-####"),
+    (True, PLAIN + OF_ACCOUNTS, "DE## #### #### #### #### ##", "GB##^^^^" + "#" * 14, "FR" + "#" * 25),
+    (True, OF_ACCOUNTS, "3### ###### #####", "3" + "#" * 14, "#" * 10, "#" * 12),
+    (True, PLAIN + OF_PHONES, "(###) ###-####", "###-###-####", "###.###.####", "0# ## ## ## ##", "0## #### ####"),
+    (True, OF_PHONES, "###-####", "0###/#######", "### ### ###", "0#########", "+# ######"),
+    (True, (*PLAIN, "SSN ", "social security number: "), "###-##-####"),
+    (True, (*PLAIN, "address "), "2001:db8:%%%%:%%%::%%%%", ":".join(["%%%%"] * 8), ":".join(["%%"] * 6)),
+    (True, OF_SECRETS, "%" * 40, "%" * 32, "#" + "*" * 23, "#" + "*" * 42 + "="),
+    (True, PLAIN + OF_SECRETS, "AKIA^^#^^^^#^^^^^#^^", "ghp_#" + "*" * 35, "sk-#" + "*" * 39),
+    (False, PLAIN, "##", "###", "19##", "20##", "#####", "#######", "## ###", "# ### ###", "##-##", "###-###"),
+    (False, PLAIN, "##.##", "###.###", "####.##", "3." + "#" * 14, "0." + "#" * 16, "##/##", "+#.##", "+## ##"),
+    (False, PLAIN + OF_PHONES, "20##-0#-1#", "1#.0#.19##", "0#/2#/20##", "19##-20##", "20##-1#-2# 1#:3#:4#"),
+    (False, PLAIN, "19## 19## 20## 20##", "# # # # # # # #", "## " * 7, "978-#-###-#####-#", "17" + "#" * 11),
+    (False, PLAIN, "#" * 24, "#" * 40, "#" * 90, "# " * 20, "### " * 25, "#.#.#." + "#" * 22),
+    (False, OF_ACCOUNTS + OF_PHONES, "##", "###", "20##", "##.##"),
+    (False, OF_THINGS, "#" * 16, "#" * 10, "####-####-####-####", "###-###-####", "###-##-####"),
+    (False, OF_THINGS, "^^##^^^^####", "### ### ###", "#########"),
+    (False, PLAIN + OF_THINGS, "#.#.3###.##", "1#.0.1####.#", "3##.4##.5##.6##"),
+    (False, (*PLAIN, "commit ", "sha256: ", "md5="), "%" * 40, "%" * 64, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%"),
+    (False, (*PLAIN, "???.org/", "name = "), "?????-???-??????-20##-????", "??????_?????_????_v#"),
 )
 
 STARTER_TEXTS = 8000
@@ -67,13 +73,14 @@ def _filled(forms: Column, part: str) -> Column:
 
 def starter_texts(spark: SparkSession, count: int = STARTER_TEXTS, first: int = 0) -> DataFrame:
     """Sentences with one value each, as ``text`` and labelled ``spans``. Another ``first`` gives other sentences."""
-    rows = [F.struct(F.lit(personal), F.lit(list(values)), F.lit(list(leads))) for personal, values, leads in FORMS]
-    forms = F.array(*rows).cast("ARRAY<STRUCT<personal: BOOLEAN, values: ARRAY<STRING>, leads: ARRAY<STRING>>>")
+    rows = [F.struct(F.lit(personal), F.lit(list(leads)), F.lit(values)) for personal, leads, *values in FORMS]
+    forms = F.array(*rows).cast("ARRAY<STRUCT<personal: BOOLEAN, leads: ARRAY<STRING>, values: ARRAY<STRING>>>")
     chosen = spark.range(first, first + count, numPartitions=1).select("id", F.inline(F.array(_drawn(forms))))
-    filled = _filled(F.col("leads"), "lead"), _filled(F.col("values"), "value"), _filled(F.lit(list(PLAIN_ENDS)), "rest")
+    parts = {"lead": F.col("leads"), "value": F.col("values"), "rest": F.lit(list(ENDS))}
+    filled = chosen.select("personal", *(_filled(choices, name) for name, choices in parts.items()))
     span = F.struct(F.length("lead").alias("start"), F.length(F.concat("lead", "value")).alias("end"))
     spans = F.when(F.col("personal"), F.array(span)).otherwise(F.array())
-    return chosen.select("personal", *filled).select(F.concat("lead", "value", "rest").alias("text"), spans.alias("spans"))
+    return filled.select(F.concat(*parts).alias("text"), spans.alias("spans"))
 
 
 @cache
