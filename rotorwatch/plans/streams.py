@@ -15,11 +15,10 @@ from rotorwatch.plans.inputs import CANDIDATE, DEPLOYED, past_alerts, saved_fore
 from rotorwatch.session import side_by_side
 from rotorwatch.sources import folders
 from rotorwatch.sources.broker import Broker, RecordingClient
-from rotorwatch.sources.keyed_table import KeyedTable
 from rotorwatch.sources.outbox import open_outbox
 from rotorwatch.sources.tables import SCHEMAS, load
 from rotorwatch.sources.telemetry_table import copy_telemetry, open_telemetry
-from rotorwatch.streaming import alerting, confirmation, dashboards, monitor, queries, silence
+from rotorwatch.streaming import alerting, confirmation, dashboards, monitor, silence
 from rotorwatch.streaming.delivery import open_receipts, start_delivery
 from rotorwatch.streaming.ingest import start_ingest
 from rotorwatch.streaming.redeliveries import start_dropping_redeliveries
@@ -37,18 +36,18 @@ def _crash() -> None:
     raise PlannedCrash
 
 
-def ingest_telemetry_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+def ingest_telemetry_stream(spark: SparkSession, sf_dir: str, home: str | None = None) -> DataFrame:
     """Decode the stream of motor messages into an empty telemetry table, one row per reading."""
-    folder = folders.work_folder(spark, "ingest")
+    folder = home or folders.work_folder(spark, "ingest")
     replay = replay_by_arrival(load(spark, sf_dir, "ingest_messages"), f"{folder}/topic")
     table = open_telemetry(spark, f"{folder}/telemetry")
     replay.play(lambda: start_ingest(replay.stream(), table, f"{folder}/rejects", f"{folder}/checkpoint"))
     return table.read()
 
 
-def resume_ingest_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
+def resume_ingest_after_stop(spark: SparkSession, sf_dir: str, home: str | None = None) -> DataFrame:
     """Ingest into a copy of the filled table, crash between a write and its checkpoint, and carry on."""
-    folder = folders.work_folder(spark, "ingest-recovery")
+    folder = home or folders.work_folder(spark, "ingest-recovery")
     replay, table = side_by_side(
         spark,
         lambda: replay_by_arrival(load(spark, sf_dir, "ingest_messages"), f"{folder}/topic"),
@@ -64,19 +63,17 @@ def resume_ingest_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
     return table.read()
 
 
-def maintenance_alert_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+def _alert_on(replay: Replay, forest: Forest, sink: alerting.AlertSink, folder: str) -> None:
+    quarantine = partial(alerting.quarantine, f"{folder}/quarantine")
+    replay.play(lambda: alerting.start_alerting(replay.stream(), forest, sink, quarantine, f"{folder}/checkpoint"))
+
+
+def maintenance_alert_stream(spark: SparkSession, sf_dir: str, home: str | None = None) -> DataFrame:
     """Score each motor's newest message with the deployed forest, debounce, and put the alerts into an outbox."""
-    folder = folders.work_folder(spark, "alert-stream")
+    folder = home or folders.work_folder(spark, "alert-stream")
     replay = replay_by_arrival(load(spark, sf_dir, "ingest_messages"), f"{folder}/topic", closing=True)
-    messages, outbox = replay.stream(), open_outbox(spark, f"{folder}/outbox")
-    states = alerting.score_messages(messages, saved_forest(spark, sf_dir))
-    verdicts = alerting.debounce_stream(states, "msg_offset", f"{folder}/checkpoint/alerts")
-    replay.play(
-        lambda: [
-            alerting.start_outbox(verdicts, outbox, f"{folder}/checkpoint/alerts"),
-            alerting.start_quarantine(messages, f"{folder}/quarantine", f"{folder}/checkpoint/quarantine"),
-        ]
-    )
+    outbox = open_outbox(spark, f"{folder}/outbox")
+    _alert_on(replay, saved_forest(spark, sf_dir), alerting.AlertSink(outbox, f"{folder}/late"), folder)
     return outbox.read().select("motor_id", "batch_id", "state", "topic", "alert_ms", "start_ms", "end_ms")
 
 
@@ -86,22 +83,23 @@ def _monitored_replay(spark: SparkSession, sf_dir: str, folder: str) -> tuple[Re
     return replay_by_arrival(load(spark, sf_dir, "ingest_messages"), f"{folder}/topic", closing=True), locations
 
 
-def monitor_fleet_with_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
+def monitor_fleet_with_restart(spark: SparkSession, sf_dir: str, home: str | None = None) -> DataFrame:
     """Run storage and alerting together, stop midway and restart, and report what was written for each motor."""
-    replay, locations = _monitored_replay(spark, sf_dir, folders.work_folder(spark, "monitor"))
+    folder = home or folders.work_folder(spark, "monitor")
+    replay, locations = _monitored_replay(spark, sf_dir, folder)
     start = partial(monitor.start_monitoring, replay.stream(), locations, interval=None)
     replay.play(start, until=replay.midway())
     replay.play(start)
     return monitor.fleet_report(spark, locations)
 
 
-def live_monitoring_service(spark: SparkSession, sf_dir: str) -> DataFrame:
+def live_monitoring_service(spark: SparkSession, sf_dir: str, home: str | None = None) -> DataFrame:
     """Rehearse the live service, three-second trigger and broker client included, and report on each motor.
 
     The stored messages stand in for the topic and a recording client for the broker. For the endless run on
     Kafka, see ``python -m rotorwatch monitor``.
     """
-    folder = folders.work_folder(spark, "service")
+    folder = home or folders.work_folder(spark, "service")
     replay, locations = _monitored_replay(spark, sf_dir, folder)
     broker = Broker(RecordingClient, folders.qualified(spark, f"{folder}/broker"))
     replay.play(lambda: monitor.start_monitoring(replay.stream(), locations, broker))
@@ -110,17 +108,16 @@ def live_monitoring_service(spark: SparkSession, sf_dir: str) -> DataFrame:
     return monitor.fleet_report(spark, locations).join(delivered, "motor_id", "left").fillna(0, "delivered_alerts")
 
 
-def train_deploy_and_alert(spark: SparkSession, sf_dir: str) -> DataFrame:
+def train_deploy_and_alert(spark: SparkSession, sf_dir: str, home: str | None = None) -> DataFrame:
     """From labelled text to alerts: train and save the core model, then load it in the message stream."""
-    folder = folders.work_folder(spark, "train-and-alert")
+    folder = home or folders.work_folder(spark, "train-and-alert")
     examples = stored_examples(spark, sf_dir)
     fit_core_forest(examples).save(spark, f"{folder}/model")
     forest = Forest.load(spark, f"{folder}/model")
 
     replay = replay_by_arrival(load(spark, sf_dir, "ingest_messages"), f"{folder}/topic", closing=True)
-    outbox, checkpoint = open_outbox(spark, f"{folder}/outbox"), f"{folder}/checkpoint"
-    verdicts = alerting.debounce_stream(alerting.score_messages(replay.stream(), forest), "msg_offset", checkpoint)
-    replay.play(lambda: alerting.start_outbox(verdicts, outbox, checkpoint, verdict_folder=f"{folder}/verdicts"))
+    sink = alerting.AlertSink(open_outbox(spark, f"{folder}/outbox"), f"{folder}/verdicts", keep_all=True)
+    _alert_on(replay, forest, sink, folder)
     return folders.read_parts(spark, f"{folder}/verdicts", alerting.VERDICT_SCHEMA).select(
         "motor_id",
         "batch_id",
@@ -131,9 +128,9 @@ def train_deploy_and_alert(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def deliver_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def deliver_alerts(spark: SparkSession, sf_dir: str, home: str | None = None) -> DataFrame:
     """Hand each distinct well-formed alert message to a broker client once, and return what the client got."""
-    folder = folders.work_folder(spark, "delivery")
+    folder = home or folders.work_folder(spark, "delivery")
     replay = Replay({"alerts": (load(spark, sf_dir, "alert_log"), F.xxhash64("topic"))}, f"{folder}/outgoing")
     broker = Broker(RecordingClient, folders.qualified(spark, f"{folder}/broker"))
     receipts = open_receipts(spark, f"{folder}/receipts")
@@ -148,97 +145,99 @@ def deliver_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def stream_debounce_with_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_debounce_with_restart(spark: SparkSession, sf_dir: str, home: str | None = None) -> DataFrame:
     """Debounce the stream of gateway predictions into raises and clears, keeping the counts across a restart."""
-    folder = folders.work_folder(spark, "debounce")
+    folder = home or folders.work_folder(spark, "debounce")
     replay = replay_by_arrival(load(spark, sf_dir, "gateway_predictions"), f"{folder}/topic", closing=True)
-    verdicts = alerting.debounce_stream(replay.stream(), "state", f"{folder}/checkpoint")
+    verdicts = alerting.debounce_stream(replay.stream(), "state")
     start = partial(alerting.start_transitions, verdicts, f"{folder}/transitions", f"{folder}/checkpoint")
     replay.play(start, until=replay.midway())
     replay.play(start)
-    written = queries.read_appended(spark, f"{folder}/transitions", alerting.VERDICT_SCHEMA)
+    written = alerting.read_transitions(spark, f"{folder}/transitions")
     return written.select("motor_id", "batch_id", "transition", "state")
 
 
-def stream_motor_status(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_motor_status(spark: SparkSession, sf_dir: str, home: str | None = None) -> DataFrame:
     """Look into the state of the alert stream: each motor's latch and count, and the last message sent for it."""
-    folder = folders.work_folder(spark, "stream-status")
+    folder = home or folders.work_folder(spark, "stream-status")
     replay = replay_by_arrival(load(spark, sf_dir, "gateway_predictions"), f"{folder}/topic", closing=True)
     outbox, checkpoint = open_outbox(spark, f"{folder}/outbox"), f"{folder}/checkpoint"
-    verdicts = alerting.debounce_stream(replay.stream(), "state", checkpoint)
-    replay.play(lambda: alerting.start_outbox(verdicts, outbox, checkpoint))
+    verdicts = alerting.debounce_stream(replay.stream(), "state")
+    replay.play(lambda: alerting.start_outbox(verdicts, alerting.AlertSink(outbox, f"{folder}/late"), checkpoint))
     return alerting.read_status(outbox, checkpoint)
 
 
-def stream_model_swap(spark: SparkSession, sf_dir: str, swap_ms: int = SWAP_MS) -> DataFrame:
+def stream_model_swap(spark: SparkSession, sf_dir: str, swap_ms: int = SWAP_MS, home: str | None = None) -> DataFrame:
     """Restart the alert stream with the candidate model, losing no count and raising no open alert again."""
-    folder = folders.work_folder(spark, "model-swap")
+    folder = home or folders.work_folder(spark, "model-swap")
     replay = replay_by_arrival(sensor_payloads(spark, sf_dir), f"{folder}/topic", extra_cuts=[swap_ms], closing=True)
 
     def start(model_name: str) -> StreamingQuery:
         states = alerting.score_payloads(replay.stream(), saved_forest(spark, sf_dir, model_name), "payload_id")
-        verdicts = alerting.debounce_stream(states, "payload_id", f"{folder}/checkpoint", model_name)
+        verdicts = alerting.debounce_stream(states, "payload_id", model_name)
         return alerting.start_transitions(verdicts, f"{folder}/transitions", f"{folder}/checkpoint")
 
     replay.play(partial(start, DEPLOYED), until=replay.before(swap_ms))
     replay.play(partial(start, CANDIDATE))
-    written = queries.read_appended(spark, f"{folder}/transitions", alerting.VERDICT_SCHEMA)
+    written = alerting.read_transitions(spark, f"{folder}/transitions")
     return written.select("motor_id", "batch_id", "transition", "state", "model_name")
 
 
-def stream_current_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_current_readings(spark: SparkSession, sf_dir: str, home: str | None = None) -> DataFrame:
     """Keep a table of every sensor's current value up to date from the stream, unharmed by late messages."""
-    folder = folders.work_folder(spark, "current-readings")
-    table = KeyedTable.open(spark, f"{folder}/current", dashboards.CURRENT_READINGS)
-    table.append(dashboards.latest_readings(load(spark, sf_dir, "telemetry")))
+    folder = home or folders.work_folder(spark, "current-readings")
+    table = dashboards.current_readings_table(spark, f"{folder}/current")
+    table.replace(dashboards.latest_readings(load(spark, sf_dir, "telemetry")))
     replay = replay_by_arrival(sensor_payloads(spark, sf_dir), f"{folder}/topic")
     replay.play(lambda: dashboards.start_current_readings(replay.stream(), table, f"{folder}/checkpoint"))
     return table.read().select(*READING_KEY, "value")
 
 
-def stream_minute_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_minute_stats(spark: SparkSession, sf_dir: str, home: str | None = None) -> DataFrame:
     """Per-minute sensor figures by device time, with messages that are too late or too early set aside."""
-    folder = folders.work_folder(spark, "minute-stats")
+    folder = home or folders.work_folder(spark, "minute-stats")
     replay = replay_by_arrival(load(spark, sf_dir, "payload_archive"), f"{folder}/topic", closing=True)
     outputs = (f"{folder}/{name}" for name in ("stats", "rejects", "checkpoint"))
     replay.play(partial(dashboards.start_minute_stats, replay.stream(), *outputs))
     return queries.read_appended(spark, f"{folder}/stats", dashboards.MINUTE_STATS_SCHEMA)
 
 
-def stream_silent_motors(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_silent_motors(spark: SparkSession, sf_dir: str, home: str | None = None) -> DataFrame:
     """Write a notice when a motor has not sent for over a minute, and another when it is back."""
-    folder = folders.work_folder(spark, "silence")
+    folder = home or folders.work_folder(spark, "silence")
     arrivals = load(spark, sf_dir, "ingest_messages").select("motor_id", "arrival_ms")
     replay = replay_by_arrival(arrivals, f"{folder}/topic", closing=True)
     replay.play(lambda: silence.start_silence_watch(replay.stream(), f"{folder}/events", f"{folder}/checkpoint"))
     return silence.read_silences(spark, f"{folder}/events")
 
 
-def stream_drop_redeliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_drop_redeliveries(spark: SparkSession, sf_dir: str, home: str | None = None) -> DataFrame:
     """Remove redelivered messages from the raw stream, so that one sample cannot count twice towards an alert."""
-    folder = folders.work_folder(spark, "redeliveries")
+    folder = home or folders.work_folder(spark, "redeliveries")
     replay = replay_by_arrival(load(spark, sf_dir, "ingest_messages"), f"{folder}/topic")
-    replay.play(lambda: start_dropping_redeliveries(replay.stream(), f"{folder}/kept", f"{folder}/checkpoint"))
+    outputs = (f"{folder}/{name}" for name in ("kept", "late", "checkpoint"))
+    replay.play(partial(start_dropping_redeliveries, replay.stream(), *outputs))
     return folders.read_parts(spark, f"{folder}/kept", SCHEMAS["ingest_messages"])
 
 
-def stream_ingest_health(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_ingest_health(spark: SparkSession, sf_dir: str, home: str | None = None) -> DataFrame:
     """The ingest stream's volume and quality hour by hour: encodings, broken messages, missing keys, late arrivals."""
-    folder = folders.work_folder(spark, "ingest-health")
-    table = KeyedTable.open(spark, f"{folder}/health", dashboards.INGEST_HEALTH)
+    folder = home or folders.work_folder(spark, "ingest-health")
+    table = dashboards.ingest_health_table(spark, f"{folder}/health")
     replay = replay_by_arrival(load(spark, sf_dir, "ingest_messages"), f"{folder}/topic")
     replay.play(lambda: dashboards.start_ingest_health(replay.stream(), table, f"{folder}/checkpoint"))
     return table.read()
 
 
-def stream_confirm_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_confirm_alerts(spark: SparkSession, sf_dir: str, home: str | None = None) -> DataFrame:
     """Match the alert stream with the gateways' prediction stream, to see which alerts the edge confirms."""
-    folder = folders.work_folder(spark, "confirmation")
+    folder = home or folders.work_folder(spark, "confirmation")
     tables = {
         "alerts": (folders.materialize(past_alerts(spark, sf_dir)), "alert_ms"),
         "predictions": (load(spark, sf_dir, "gateway_predictions"), "arrival_ms"),
     }
     replay = Replay(tables, f"{folder}/topics", closing=True)
     streams = map(replay.stream, tables)
-    replay.play(partial(confirmation.start_confirmation, *streams, f"{folder}/verdicts", f"{folder}/checkpoint"))
+    outputs = (f"{folder}/{name}" for name in ("verdicts", "late", "checkpoint"))
+    replay.play(partial(confirmation.start_confirmation, *streams, *outputs))
     return folders.read_parts(spark, f"{folder}/verdicts", confirmation.VERDICT_SCHEMA)

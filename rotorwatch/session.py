@@ -67,8 +67,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+def side_by_side(spark: SparkSession, *steps: Callable[[], object], at_once: int = 32) -> list:
     """Run steps that do not depend on each other at the same time, and return their results in order."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -40,7 +40,7 @@ class DailyRollup:
         extent = Extent.of(incoming, F.lit(1))
         self.merged.insert_missing(incoming.join(extent.narrow(history), list(READING_KEY), "left_anti"))
 
-        days = list(extent.ranges)
+        days = extent.days
         owed = self.merged.read(days).select(self.merged.partition_of_row().alias("day"), F.lit(1).alias("readings"))
         counted = self.totals.read(days).where("is_new").select(self.totals.partition_of_row(), -F.col("readings"))
         balances = owed.union(counted).groupBy("day").sum("readings").collect()

@@ -8,6 +8,7 @@ checkpoints, this needs a file system whose renames are atomic.
 import tempfile
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -90,18 +91,49 @@ def versions(spark: SparkSession, folder: str) -> list[str]:
     return [f"{folder}/version-{number}" for number in numbered(spark, folder, "version-")]
 
 
+def read_mark(spark: SparkSession, folder: str, name: str, default: int) -> int:
+    """The number that :func:`set_mark` gave a name last."""
+    return max(numbered(spark, f"{folder}/_marks", f"{name}-"), default=default)
+
+
+def set_mark(spark: SparkSession, folder: str, name: str, number: int) -> None:
+    """Note a number in a folder. However often it changes, it takes up a single entry."""
+    before = read_mark(spark, folder, name, -1)
+    if before < 0:
+        make_folder(spark, f"{folder}/_marks/{name}-{number}")
+    elif before != number:
+        rename(spark, f"{folder}/_marks/{name}-{before}", f"{folder}/_marks/{name}-{number}")
+
+
+def read_small_file(spark: SparkSession, path: str) -> str:
+    """The text of a file."""
+    file_system, hadoop_path = _locate(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def version_count(spark: SparkSession, folder: str) -> int:
+    """How many versions a folder has had, found without listing them."""
+    number = read_mark(spark, folder, "version", 0)
+    while exists(spark, f"{folder}/version-{number + 1}"):
+        number += 1
+    return number
+
+
 def latest_version(spark: SparkSession, folder: str) -> str:
     """The path of a folder's newest version."""
-    published = versions(spark, folder)
-    if not published:
+    number = version_count(spark, folder)
+    if not number:
         raise FileNotFoundError(f"nothing has been published in {folder}")
-    return published[-1]
+    return f"{folder}/version-{number}"
 
 
 def publish_version(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
     """Let ``write`` fill the folder's next version, keeping the earlier ones; return its path."""
-    number = max(numbered(spark, folder, "version-"), default=0) + 1
-    return publish(spark, folder, f"version-{number}", write)
+    number = version_count(spark, folder) + 1
+    path = publish(spark, folder, f"version-{number}", write)
+    set_mark(spark, folder, "version", number)
+    return path
 
 
 def publish_empty_version(spark: SparkSession, folder: str) -> str:
@@ -114,6 +146,12 @@ def write_part(rows: DataFrame, folder: str, part: str | None = None) -> str:
     return publish(rows.sparkSession, folder, part or f"run-{uuid.uuid4().hex}", rows.write.parquet)
 
 
+def write_part_if_any(rows: DataFrame, folder: str, part: str) -> None:
+    """Like :func:`write_part`, but no rows leave no part."""
+    if not rows.isEmpty():
+        write_part(rows, folder, part)
+
+
 def read_parts(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """All rows that :func:`write_part` has added to a folder."""
     if not exists(spark, folder):

@@ -8,15 +8,22 @@ from pyspark.sql import functions as F
 INGEST_TOPIC = "ingest"
 MODEL_TOPIC = "model"
 
+# The ``timestampType`` of a record that the broker stamped, rather than its sender.
+LOG_APPEND_TIME = 1
+
 
 def as_messages(records: DataFrame) -> DataFrame:
     """Kafka records in the shape of ``ingest_messages``.
 
-    Offsets order only one partition. That is enough, as all messages of a motor share a key.
+    No sender can move a batch: a message arrives when the broker stamped it, or else when it is read, and
+    never in the future. Offsets order only one partition. That is enough, as a motor's messages share a key.
     """
+    now = F.unix_millis(F.current_timestamp())
+    stamp = F.unix_millis("timestamp")
+    trusted = (F.col("timestampType") == LOG_APPEND_TIME) & stamp.between(1, now)
     return records.select(
         F.col("offset").alias("msg_offset"),
-        F.unix_millis("timestamp").alias("arrival_ms"),
+        F.when(trusted, stamp).otherwise(now).alias("arrival_ms"),
         F.make_valid_utf8(F.col("key").cast("string")).alias("motor_id"),
         F.col("value").alias("payload"),
     )
@@ -25,9 +32,10 @@ def as_messages(records: DataFrame) -> DataFrame:
 def read_messages(
     spark: SparkSession, brokers: str, topic: str = INGEST_TOPIC, options: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """The stream of motor messages. The topic should stamp them itself (``LogAppendTime``).
+    """The stream of motor messages.
 
-    Even a topic with one partition is read by every core, and a backlog is worked off in bounded batches.
+    Even a topic with one partition is read by every core, and a backlog is worked off in bounded batches. If the
+    topic stamps messages itself (``LogAppendTime``), a backlog gives the alerts that live traffic would have.
     """
     cores = spark.sparkContext.defaultParallelism
     settings = {

@@ -29,6 +29,7 @@ SCHEMAS = {
     "alert_log": "topic STRING, payload STRING",
     "saved_forests": "model_name STRING, tree_no BIGINT, node_no BIGINT, feature_no INT, threshold DOUBLE, state INT",
 }
+SCHEMAS |= {"wear_telemetry": SCHEMAS["telemetry"], "wear_alerts": SCHEMAS["alert_log"]}
 
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rotorwatch.domain import DEBOUNCE_THRESHOLD, FAULTS, SECOND_MS
+from rotorwatch.domain import DEBOUNCE_THRESHOLD, FAULTS, MINUTE_MS, SECOND_MS
 from rotorwatch.functions.clock import shifted
 from rotorwatch.operators.batches import prediction_defect
 from rotorwatch.operators.trailing import TrailingSpan
@@ -12,6 +12,7 @@ from rotorwatch.sources import folders
 from rotorwatch.streaming import queries
 
 REACH_MS = 30 * SECOND_MS
+LATENESS_MS = 5 * MINUTE_MS
 VERDICT_SCHEMA = "motor_id STRING, alert_ms BIGINT, state INT, predictions BIGINT, agreeing BIGINT, verdict STRING"
 
 
@@ -37,28 +38,37 @@ def start_confirmation(
     alerts: DataFrame,
     predictions: DataFrame,
     verdict_folder: str,
+    late_folder: str,
     checkpoint: str,
     interval: str | None = None,
     reach_ms: int = REACH_MS,
     min_agreeing: int = DEBOUNCE_THRESHOLD,
+    lateness_ms: int = LATENESS_MS,
 ) -> StreamingQuery:
     """Write for each distinct alert how many distinct predictions lie within ``reach_ms`` of it, and agree.
 
     A stream-to-stream join would pair every alert with every such prediction. Here both streams wait in one
-    aggregation, which also removes repeats, until the slower of them has passed their slot of time.
+    aggregation, which also removes repeats, until their slot of time has passed. Only predictions move the
+    clock, as alerts are rare and carry any time that their sender wrote. Either may trail it by ``lateness_ms``;
+    rows that come later still go to ``late_folder``.
     """
     span = TrailingSpan(["motor_id"], 2 * reach_ms + 1)
-    alerts = queries.select_keeping_end(alerts, "motor_id", "alert_ms", "state")
+    alerts = queries.without_end(alerts).select("motor_id", "alert_ms", "state")
     asking = span.place(alerts, shifted("alert_ms", reach_ms + 1))
     answering = span.with_echoes(queries.where_keeping_end(predictions, prediction_defect().isNull()), "arrival_ms")
-    # Echoes run one slot ahead of the stream, and one more is allowed for partitions that lag behind.
-    slot_start, delay_ms = F.col("slot") * span.span_ms, 2 * span.span_ms + 1
-    both = queries.with_clock(asking, slot_start, delay_ms).unionByName(
-        queries.with_clock(answering, slot_start, delay_ms), allowMissingColumns=True
+    # Echoes run one slot ahead of the stream, and the clock moves in whole slots.
+    slot_start, delay_ms = F.col("slot") * span.span_ms, 2 * span.span_ms + lateness_ms
+    both = queries.with_clock(answering, slot_start, delay_ms).unionByName(
+        asking.withColumn("clock", queries.clock_of(asking, slot_start)), allowMissingColumns=True
     )
     complete = both.groupBy("clock", "motor_id", "slot", "at_ms", "echo", "alert_ms", "state", "millis").count()
+    arrivals = queries.without_end(answering).where(~F.col("echo")).unionByName(asking, allowMissingColumns=True)
 
-    def handle(slots: DataFrame, part: str) -> None:
-        folders.write_part(_verdicts(slots, span, min_agreeing), verdict_folder, part)
+    def handle(slots: DataFrame, arrived: DataFrame, part: str) -> None:
+        if not slots.where(F.col("alert_ms").isNotNull()).isEmpty():
+            folders.write_part(_verdicts(slots, span, min_agreeing), verdict_folder, part)
+        late = arrived.where(queries.is_behind_watermark(arrived, slot_start, checkpoint, part))
+        reported = late.drop("echo", "at_ms", "slot").withColumn("reason", F.lit(queries.BEHIND_WATERMARK))
+        folders.write_part_if_any(reported, late_folder, part)
 
-    return queries.start_batches(complete, handle, checkpoint, interval)
+    return queries.start_branches([complete, arrivals], handle, checkpoint, interval)

@@ -1,6 +1,9 @@
 """Tables that streams keep up to date for dashboards."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,8 +14,7 @@ from rotorwatch.functions.metrics import feature_views, numeric_metrics
 from rotorwatch.operators.decode import GZIP, PLAIN, UNDECODABLE, decode
 from rotorwatch.operators.readings import arrival_order, flatten, has_key
 from rotorwatch.operators.rollups import value_statistics
-from rotorwatch.session import cached
-from rotorwatch.sources.keyed_table import KeyedTable, Layout, day_of
+from rotorwatch.sources import folders
 from rotorwatch.sources.tables import SCHEMAS
 from rotorwatch.streaming import queries
 
@@ -23,38 +25,77 @@ MINUTE_STATS_SCHEMA = (
     "motor_id STRING, metric STRING, minute_ms BIGINT, readings BIGINT, "
     "min_value FLOAT, max_value FLOAT, mean_value DOUBLE"
 )
-CURRENT_READINGS = Layout(SCHEMAS["telemetry"], SERIES, "shard", "pmod(hash(motor_id), 4)")
-INGEST_HEALTH = Layout(
-    "hour_ms BIGINT, messages BIGINT, payload_bytes BIGINT, keyless BIGINT, gzipped BIGINT, plain BIGINT, "
-    "undecodable BIGINT, timeless BIGINT, late BIGINT, metrics BIGINT",
-    ("hour_ms",),
-    "day",
-    day_of("hour_ms"),
+CANDIDATE_READINGS_SCHEMA = f"{SCHEMAS['telemetry']}, arrival_ms BIGINT, payload_id BIGINT, metric_pos INT"
+HEALTH_COUNTS = (
+    "messages",
+    "payload_bytes",
+    "keyless",
+    "gzipped",
+    "plain",
+    "undecodable",
+    "timeless",
+    "late",
+    "metrics",
 )
 
+# After this many micro-batches, their parts are merged into one.
+MAX_PARTS = 200
+
+
+@dataclass(frozen=True)
+class RunningTable:
+    """An aggregate to which each micro-batch adds a part with just its own rows. Readers ``merge`` the parts."""
+
+    spark: SparkSession
+    folder: str
+    schema: str
+    merge: Callable[[DataFrame], DataFrame]
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        folders.publish_version(self.spark, self.folder, lambda path: rows.write.parquet(f"{path}/merged"))
+
+    def add(self, rows: DataFrame, part: str) -> None:
+        """Merge the rows of a micro-batch in, unless an earlier attempt has."""
+        if not folders.version_count(self.spark, self.folder):
+            folders.publish_empty_version(self.spark, self.folder)
+        _, batch_id = queries.split_part(part)
+        if batch_id % MAX_PARTS == MAX_PARTS - 1 and not folders.exists(self.spark, f"{self._current()}/{part}"):
+            self.replace(self.read())
+        folders.write_part(self.merge(rows), self._current(), part)
+
+    def read(self) -> DataFrame:
+        """The table as it is now."""
+        return self.merge(folders.read_parts(self.spark, self._current(), self.schema))
+
+    def _current(self) -> str:
+        return f"{self.folder}/version-{folders.version_count(self.spark, self.folder)}"
+
 
 def latest_readings(telemetry: DataFrame) -> DataFrame:
     """The newest row of each series."""
     return telemetry.groupBy(*SERIES).agg(F.max("millis").alias("millis"), F.max_by("value", "millis").alias("value"))
 
 
-def start_current_readings(
-    payloads: DataFrame, table: KeyedTable, checkpoint: str, interval: str | None = None
-) -> StreamingQuery:
-    """Keep the newest reading of each series in a table. Only a strictly later device time replaces one."""
+def _newest_then_first(readings: DataFrame) -> DataFrame:
+    # A row that the table started with has no arrival time, so of equally new readings it is the first and stays.
+    rank = F.struct(F.bitwise_not("millis"), *arrival_order("payload_id"))
+    winner = F.min_by(F.struct("millis", "value", *arrival_order("payload_id")), rank)
+    return readings.groupBy(*SERIES).agg(winner.alias("winner")).select(*SERIES, "winner.*")
+
 
-    def handle(batch: DataFrame, part: str) -> None:
-        # A stored row has no arrival time, so of equally new readings it is the first and stays.
-        newest_then_first = F.struct(F.bitwise_not("millis"), *arrival_order("payload_id"))
-        rivals = flatten(batch, "payload_id").unionByName(table.read(), allowMissingColumns=True)
-        winner = F.min_by(F.struct("millis", "value", "arrival_ms"), newest_then_first)
-        newest = rivals.groupBy(*SERIES).agg(winner.alias("winner")).select(*SERIES, "winner.*")
-        with cached(newest.where(F.col("arrival_ms").isNotNull())) as changed:
-            table.upsert(changed)
+def current_readings_table(spark: SparkSession, folder: str) -> RunningTable:
+    """The table of each series' newest reading. Only a strictly later device time replaces one."""
+    return RunningTable(spark, folder, CANDIDATE_READINGS_SCHEMA, _newest_then_first)
 
+
+def start_current_readings(
+    payloads: DataFrame, table: RunningTable, checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
+    """Keep a :func:`current_readings_table` up to date."""
     metrics = numeric_metrics().alias("metrics")
     usable = payloads.where(has_key()).select("payload_id", "arrival_ms", "motor_id", "millis", metrics)
-    return queries.start_batches(usable, handle, checkpoint, interval)
+    return queries.start_batches(flatten(usable, "payload_id"), table.add, checkpoint, interval)
 
 
 def clock_defect(tolerance_ms: int = CLOCK_TOLERANCE_MS) -> Column:
@@ -74,11 +115,12 @@ def start_minute_stats(
     checkpoint: str,
     interval: str | None = None,
     tolerance_ms: int = CLOCK_TOLERANCE_MS,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Write each sensor's figures for a minute of device time as soon as that minute can no longer change.
 
     The state holds the first value of each feature per sample, and lets go of a minute's samples all at
-    once. Payloads whose device time is off by more than the tolerance go to ``rejects_folder``.
+    once. Payloads whose device time is off by more than the tolerance go to ``rejects_folder`` with a reason,
+    and so do those that come after their minute was written.
     """
     accepted = queries.where_keeping_end(payloads, clock_defect(tolerance_ms).isNull())
     minutes = accepted.select("*", floor_to("millis", MINUTE_MS).alias("minute_ms"), feature_views().alias("views"))
@@ -96,38 +138,43 @@ def start_minute_stats(
         .agg(F.count("*").alias("readings"), *value_statistics("value"))
         .drop("clock")
     )
-    rejected = (
-        payloads.where(~queries.is_end_of_input(payloads))
-        .drop(queries.END_OF_INPUT)
-        .withColumn("reason", clock_defect(tolerance_ms))
-        .where(F.col("reason").isNotNull())
-    )
-    return [
-        queries.start_appending(stats, stats_folder, f"{checkpoint}/stats", interval),
-        queries.start_appending(rejected, rejects_folder, f"{checkpoint}/rejects", interval),
-    ]
+
+    def handle(finished: DataFrame, arrived: DataFrame, part: str) -> None:
+        is_late = queries.is_behind_watermark(arrived, floor_to("millis", MINUTE_MS), checkpoint, part)
+        reason = F.coalesce(clock_defect(tolerance_ms), F.when(is_late, queries.BEHIND_WATERMARK))
+        folders.write_part_if_any(finished, stats_folder, part)
+        folders.write_part_if_any(arrived.withColumn("reason", reason).where(reason.isNotNull()), rejects_folder, part)
+
+    return queries.start_branches([stats, queries.without_end(payloads)], handle, checkpoint, interval)
+
+
+def _hourly_sums(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("hour_ms").agg(*(F.sum(name).alias(name) for name in HEALTH_COUNTS))
+
+
+def ingest_health_table(spark: SparkSession, folder: str) -> RunningTable:
+    """The table of the volume and quality of each hour's messages, the running hour included."""
+    return RunningTable(spark, folder, ", ".join(f"{name} BIGINT" for name in ("hour_ms", *HEALTH_COUNTS)), _hourly_sums)
 
 
 def start_ingest_health(
-    messages: DataFrame, table: KeyedTable, checkpoint: str, interval: str | None = None
+    messages: DataFrame, table: RunningTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the volume and quality of each hour's messages in a table, the running hour included."""
-    decoded = decode(messages, frozenset({"millis", "metrics", "type"}))
-    hours = decoded.withColumn("hour_ms", floor_to("arrival_ms", HOUR_MS))
+    """Keep an :func:`ingest_health_table` up to date. There is no state, so a message counts however late it is."""
     encoding = F.col("encoding")
-    health = (
-        queries.with_clock(hours, "hour_ms", 2 * HOUR_MS)
-        .groupBy("clock", "hour_ms")
-        .agg(
-            F.count("*").alias("messages"),
-            F.sum(F.coalesce(F.octet_length("payload"), F.lit(0))).alias("payload_bytes"),
-            F.count_if(F.col("motor_id").isNull()).alias("keyless"),
-            F.count_if(encoding == GZIP).alias("gzipped"),
-            F.count_if(encoding == PLAIN).alias("plain"),
-            F.count_if(encoding == UNDECODABLE).alias("undecodable"),
-            F.count_if((encoding != UNDECODABLE) & F.col("millis").isNull()).alias("timeless"),
-            F.count_if(F.col("millis") < F.col("arrival_ms") - LATE_AFTER_MS).alias("late"),
-            F.sum(F.size("metrics")).alias("metrics"),
-        )
+    counts = {
+        "messages": F.lit(1),
+        "payload_bytes": F.octet_length("payload"),
+        "keyless": F.col("motor_id").isNull(),
+        "gzipped": encoding == GZIP,
+        "plain": encoding == PLAIN,
+        "undecodable": encoding == UNDECODABLE,
+        "timeless": (encoding != UNDECODABLE) & F.col("millis").isNull(),
+        "late": F.col("millis") < F.col("arrival_ms") - LATE_AFTER_MS,
+        "metrics": F.size("metrics"),
+    }
+    per_message = decode(messages, frozenset({"millis", "metrics", "type"})).select(
+        floor_to("arrival_ms", HOUR_MS).alias("hour_ms"),
+        *(F.coalesce(count.cast("long"), F.lit(0)).alias(name) for name, count in counts.items()),
     )
-    return queries.start_batches(health, lambda changed, part: table.upsert(changed), checkpoint, interval, "update")
+    return queries.start_batches(per_message, table.add, checkpoint, interval)

@@ -1,27 +1,35 @@
 """Custom state per motor on a stream.
 
-Two things keep this cheap. Rows are condensed before they meet by motor, so a motor that floods the
-stream brings no more rows than the micro-batch has slots of time. And the state is kept per shard of
-motors: Spark spends milliseconds on handing one group to Python, which a fleet of single motors could
-not afford every three seconds.
+Each motor has an entry and at most one timer in Spark's state store, so a micro-batch costs what its own
+motors cost, however large the fleet. Rows are condensed before they meet by motor, so a motor that floods
+the stream brings no more rows than the micro-batch has slots of time.
 """
 
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import (
+    ExpiredTimerInfo,
+    StatefulProcessor,
+    StatefulProcessorHandle,
+    TimerValues,
+)
 from pyspark.sql.types import StructType
 
-from rotorwatch.sources import folders
+from rotorwatch.session import ROCKSDB_STATE, STATE_STORE_SETTING
 from rotorwatch.streaming.queries import END_OF_INPUT, FIRST_CLOCK_MS, LAST_CLOCK_MS, clock_of
 
-SHARDS_PER_CORE = 4
+# What a query with state per motor is started with: a store that indexes timers and saves only what changed.
+STATE_SETTINGS = {
+    STATE_STORE_SETTING: ROCKSDB_STATE,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+STATE_NAME = "motor"
+
 CONDENSE_BUFFER_ROWS = 1_000_000
 
 
@@ -67,36 +75,34 @@ def condense(stream: DataFrame, keys: Sequence[str], reduce: Callable[[pa.Table]
     return stream.mapInArrow(each_partition, stream.schema).repartition(*keys).mapInArrow(each_partition, stream.schema)
 
 
-def _shard_count(spark: SparkSession, checkpoint: str) -> int:
-    """Sized for the cluster on the first start, and noted in the checkpoint, as it must never change."""
-    noted = folders.numbered(spark, checkpoint, "shards-")
-    shards = noted[0] if noted else SHARDS_PER_CORE * spark.sparkContext.defaultParallelism
-    folders.make_folder(spark, f"{checkpoint}/shards-{shards}")
-    return shards
+class _MotorProcessor(StatefulProcessor):
+    """Runs a step for one motor, and keeps its state and its timer in line with the outcome."""
+
+    def __init__(self, step: Step, inputs: list[str], state: StructType, output: StructType):
+        self.step, self.inputs, self.state_schema, self.outputs = step, inputs, state, output.names
 
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle, self.state = handle, handle.getValueState(STATE_NAME, self.state_schema)
 
-def _step_shard(
-    step: Step, inputs: list[str], outputs: list[str], key: tuple, chunks: Iterable[pd.DataFrame], shard: GroupState
-) -> Iterator[pd.DataFrame]:
-    watermark = shard.getCurrentWatermarkMs()
-    motors = {motor: (tuple(state), alarm) for motor, alarm, *state in (shard.get[0] if shard.exists else ())}
-    due = defaultdict(list, {motor: [] for motor, (_, alarm) in motors.items() if alarm and alarm < watermark})
-    for chunk in () if shard.hasTimedOut else chunks:
-        for motor, row in zip(chunk["motor_id"].tolist(), zip(*(chunk[name].tolist() for name in inputs))):
-            due[motor].append(row)
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
+        return self._advance(key, sorted(tuple(row[name] for name in self.inputs) for row in rows), timerValues)
 
-    emitted = []
-    for motor, rows in due.items():
-        outcome = step(motors[motor][0] if motor in motors else None, sorted(rows), watermark)
-        motors[motor] = (outcome.state, None if outcome.alarm_ms is None else _on_clock(outcome.alarm_ms))
-        emitted += [(motor, *row) for row in outcome.emitted]
+    def handleExpiredTimer(
+        self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
+    ) -> Iterator[Row]:
+        return self._advance(key, [], timerValues)
 
-    shard.update(([(motor, alarm, *state) for motor, (state, alarm) in motors.items()],))
-    alarms = [alarm for _, alarm in motors.values() if alarm]
-    if alarms:
-        shard.setTimeoutTimestamp(min(alarms))
-    if emitted:
-        yield pd.DataFrame(emitted, columns=outputs)
+    def _advance(self, key: tuple, rows: list[tuple], times: TimerValues) -> Iterator[Row]:
+        old_timer, *saved = self.state.get() or (None,)
+        outcome = self.step(tuple(saved) or None, rows, times.getCurrentWatermarkInMs())
+        timer = None if outcome.alarm_ms is None else _on_clock(outcome.alarm_ms) + 1
+        self.state.update((timer, *outcome.state))
+        # Spark itself removes a timer that has just expired.
+        if rows and old_timer and old_timer != timer:
+            self.handle.deleteTimer(old_timer)
+        if timer and timer != old_timer:
+            self.handle.registerTimer(timer)
+        return iter([Row(*self.outputs)(*key, *row) for row in outcome.emitted])
 
 
 def _with_watermark_only(stream: DataFrame, time_ms: Column | str, delay_ms: int) -> DataFrame:
@@ -111,37 +117,20 @@ def _with_watermark_only(stream: DataFrame, time_ms: Column | str, delay_ms: int
 
 
 def run_per_motor(
-    stream: DataFrame,
-    time_ms: Column | str,
-    delay_ms: int,
-    step: Step,
-    state_fields: str,
-    output_fields: str,
-    checkpoint: str,
+    stream: DataFrame, time_ms: Column | str, delay_ms: int, step: Step, state_fields: str, output_fields: str
 ) -> DataFrame:
     """Call ``step`` for every motor that has new rows, however late, or a due alarm; return what it emits.
 
-    A step gets the other columns, none of which may be null. Both lists of fields follow ``motor_id``.
+    A step gets the other columns, none of which may be null. The output fields follow ``motor_id``.
     The watermark trails the greatest ``time_ms`` by ``delay_ms``; rows without a motor only move it on.
-    ``checkpoint`` is that of the query which will write the result.
+    The query that writes the result needs ``STATE_SETTINGS``.
     """
     inputs = [name for name in stream.columns if name not in ("motor_id", END_OF_INPUT)]
-    output = StructType.fromDDL(f"motor_id STRING, {output_fields}")
-    shard = F.pmod(F.xxhash64("motor_id"), F.lit(_shard_count(stream.sparkSession, checkpoint)))
-    return (
-        _with_watermark_only(stream, time_ms, delay_ms)
-        .withColumn("shard", shard)
-        .groupBy("shard")
-        .applyInPandasWithState(
-            partial(_step_shard, step, inputs, output.names),
-            output,
-            f"motors ARRAY<STRUCT<motor_id STRING, alarm_ms BIGINT, {state_fields}>>",
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
-    )
+    state, output = map(StructType.fromDDL, (f"timer_ms BIGINT, {state_fields}", f"motor_id STRING, {output_fields}"))
+    by_motor = _with_watermark_only(stream, time_ms, delay_ms).groupBy("motor_id")
+    return by_motor.transformWithState(_MotorProcessor(step, inputs, state, output), output, "Append", "EventTime")
 
 
 def read_motor_states(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Every motor's state as the checkpoint of a running or stopped query has it."""
-    return spark.read.format("statestore").load(checkpoint).select(F.inline("value.groupState.motors"))
+    return spark.read.format("statestore").option("stateVarName", STATE_NAME).load(checkpoint).select("key.*", "value.*")

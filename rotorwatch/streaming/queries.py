@@ -1,12 +1,23 @@
 """Starting streaming queries, and the clock by which they close what is open."""
 
-from collections.abc import Callable
+import json
+import threading
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from rotorwatch.session import cached
+from rotorwatch.functions.columns import evaluated_once
+from rotorwatch.session import cached, temporary_settings
+from rotorwatch.sources import folders
+
+# A query copies the session's settings as it starts, so queries in different threads start in turn.
+STARTING = threading.RLock()
+
+# The reason given for a row that came after the stream had closed its time.
+BEHIND_WATERMARK = "behind_watermark"
 
 # A stream that ends, such as a replay, says so with rows that have only this column set.
 END_OF_INPUT = "end_of_input"
@@ -47,14 +58,50 @@ def where_keeping_end(stream: DataFrame, condition: Column) -> DataFrame:
     return stream.where(condition | is_end_of_input(stream))
 
 
-def _writer(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
-    writer = stream.writeStream.option("checkpointLocation", checkpoint)
-    return writer.trigger(processingTime=interval) if interval else writer
+def without_end(stream: DataFrame) -> DataFrame:
+    """Only the rows that are data."""
+    return stream.where(~is_end_of_input(stream)).drop(END_OF_INPUT)
+
+
+def is_behind_watermark(rows: DataFrame, time_ms: Column | str, checkpoint: str, part: str) -> Column:
+    """Whether an aggregation left a row of this micro-batch out, which it does by the watermark of the one before."""
+    _, batch_id = split_part(part)
+    if not batch_id:
+        return F.lit(False)
+    planned = folders.read_small_file(rows.sparkSession, f"{checkpoint}/offsets/{batch_id - 1}").splitlines()[1]
+    return F.unix_millis(clock_of(rows, time_ms)) <= json.loads(planned)["batchWatermarkMs"]
+
+
+def split_part(part: str) -> tuple[str, int]:
+    """The name of a micro-batch as the name of its query and its number."""
+    query, _, batch_id = part.rpartition("-")
+    return query, int(batch_id)
+
+
+def computed_once(stream: DataFrame, spread_by: str) -> DataFrame:
+    """A stream that the branches of one query read from the same shuffle, rather than each computing it."""
+    shuffled = stream.repartition(stream.sparkSession.sparkContext.defaultParallelism, spread_by)
+    return shuffled.select(evaluated_once(*map(F.col, stream.columns)))
+
+
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None, settings: Mapping | None
+) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint)
+    with STARTING, temporary_settings(spark, settings or {}):
+        return (writer.trigger(processingTime=interval) if interval else writer).start()
 
 
-def start_appending(stream: DataFrame, folder: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
-    """Append a stream to a Parquet folder, exactly once."""
-    return _writer(stream, checkpoint, interval).format("parquet").start(folder)
+def start_appending(
+    stream: DataFrame,
+    folder: str,
+    checkpoint: str,
+    interval: str | None = None,
+    settings: Mapping[str, str] | None = None,
+) -> StreamingQuery:
+    """Append a stream to a Parquet folder, exactly once. ``settings`` hold for this query alone."""
+    writer = stream.writeStream.format("parquet").option("path", folder)
+    return _start(stream.sparkSession, writer, checkpoint, interval, settings)
 
 
 def read_appended(spark: SparkSession, folder: str, schema: str) -> DataFrame:
@@ -68,6 +115,7 @@ def start_batches(
     checkpoint: str,
     interval: str | None = None,
     output_mode: str = "append",
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Call ``handle(rows, part)`` for each micro-batch, whose rows are computed only once.
 
@@ -82,4 +130,19 @@ def start_batches(
             batch.count()
             handle(batch, f"batch-{query_id}-{batch_id}")
 
-    return _writer(stream, checkpoint, interval).outputMode(output_mode).foreachBatch(run).start()
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(run)
+    return _start(stream.sparkSession, writer, checkpoint, interval, settings)
+
+
+def start_branches(
+    branches: Sequence[DataFrame], handle: Callable[..., None], checkpoint: str, interval: str | None = None, **options
+) -> StreamingQuery:
+    """Like :func:`start_batches` for several streams in one query: ``handle`` gets the rows of each, then ``part``."""
+    tagged = (stream.withColumn("branch", F.lit(number)) for number, stream in enumerate(branches))
+    together = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), tagged)
+    columns = [stream.columns for stream in branches]
+
+    def split(batch: DataFrame, part: str) -> None:
+        handle(*(batch.where(f"branch = {number}").select(names) for number, names in enumerate(columns)), part)
+
+    return start_batches(together, split, checkpoint, interval, **options)

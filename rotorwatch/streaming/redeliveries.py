@@ -1,51 +1,67 @@
 """Dropping redelivered messages from the raw stream."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rotorwatch.domain import MINUTE_MS
-from rotorwatch.functions.clock import floor_div
+from rotorwatch.functions.clock import floor_div, floor_to
 from rotorwatch.sources import folders
-from rotorwatch.streaming.queries import start_batches, with_clock
+from rotorwatch.streaming import queries
 
 REDELIVERY_MS = 10 * MINUTE_MS
 
 
-def drop_redeliveries(messages: DataFrame, within_ms: int = REDELIVERY_MS) -> DataFrame:
-    """The messages that no copy precedes by ``within_ms`` or less, as a stream for update mode.
+def _digest() -> Column:
+    """The same for two messages just if they are copies."""
+    parts = (F.coalesce(F.sha2(F.col(name).cast("binary"), 256), F.lit("null")) for name in ("motor_id", "payload"))
+    return F.unhex(F.sha2(F.concat(*parts), 256))
+
+
+def _originals(messages: DataFrame, within_ms: int) -> DataFrame:
+    """The ``digest``, ``arrival_ms`` and ``msg_offset`` of messages that no copy precedes closely, for update mode.
 
     Every copy renews the wait, which ``dropDuplicatesWithinWatermark`` cannot express. So time is cut into
     slots of that length. Of the copies in a slot only the first can stay, and it does unless the last copy
     of the slot before is too near. Both facts are aggregates, so floods of copies shrink before the shuffle,
-    a message passes in the micro-batch it came in, and the watermark forgets old slots.
+    the state holds only digests and times, and the watermark forgets old slots.
     """
     echoed = messages.withColumn("echo", F.explode(F.array(F.lit(0), F.lit(1))))
-    slotted = echoed.withColumns(
-        {"slot": floor_div("arrival_ms", within_ms) + F.col("echo"), "micro_batch": F.current_timestamp()}
-    )
+    slotted = echoed.withColumn("slot", floor_div("arrival_ms", within_ms) + F.col("echo"))
     own = F.col("echo") == 0
     firsts = (
-        with_clock(slotted, F.col("slot") * within_ms, 2 * within_ms + 1)
-        .groupBy("clock", "slot", "motor_id", "payload")
+        queries.with_clock(slotted, F.col("slot") * within_ms, 2 * within_ms + 1)
+        .groupBy("clock", "slot", "digest")
         .agg(
-            F.min(F.when(own, F.struct("arrival_ms", "msg_offset", "micro_batch"))).alias("first"),
+            F.min(F.when(own, F.struct("arrival_ms", "msg_offset"))).alias("first"),
             F.max(F.when(~own, F.col("arrival_ms"))).alias("previous_ms"),
         )
     )
-    # A later copy updates its slot's row, which must not let the first one pass again. On a stream the
-    # current timestamp names the micro-batch, and stays the same when that is repeated.
-    just_arrived = F.col("first.micro_batch") == F.current_timestamp()
     far_enough = F.col("previous_ms").isNull() | (F.col("first.arrival_ms") - F.col("previous_ms") > within_ms)
-    return firsts.where(just_arrived & far_enough).select("first.msg_offset", "first.arrival_ms", "motor_id", "payload")
+    return firsts.where(far_enough).select("digest", "first.*")
 
 
 def start_dropping_redeliveries(
-    messages: DataFrame, folder: str, checkpoint: str, interval: str | None = None, within_ms: int = REDELIVERY_MS
+    messages: DataFrame,
+    folder: str,
+    late_folder: str,
+    checkpoint: str,
+    interval: str | None = None,
+    within_ms: int = REDELIVERY_MS,
 ) -> StreamingQuery:
-    """Append the messages that are not redeliveries to a folder."""
+    """Append the messages that no copy precedes by ``within_ms`` or less to a folder, in the batch they came in.
+
+    A message that trails the stream by more than ``within_ms`` may come after its copies were forgotten. It is
+    then kept unchecked, and also noted in ``late_folder``.
+    """
+    digested = messages.withColumn("digest", _digest())
 
-    def handle(kept: DataFrame, part: str) -> None:
-        folders.write_part(kept, folder, part)
+    def handle(originals: DataFrame, arrived: DataFrame, part: str) -> None:
+        is_late = queries.is_behind_watermark(arrived, floor_to("arrival_ms", within_ms), checkpoint, part)
+        late = arrived.where(is_late).drop("digest")
+        kept = arrived.where(~is_late).join(originals, originals.columns, "semi").select(late.columns)
+        folders.write_part(kept.union(late), folder, part)
+        folders.write_part_if_any(late.withColumn("reason", F.lit(queries.BEHIND_WATERMARK)), late_folder, part)
 
-    return start_batches(drop_redeliveries(messages, within_ms), handle, checkpoint, interval, "update")
+    branches = _originals(digested, within_ms), queries.without_end(digested)
+    return queries.start_branches(branches, handle, checkpoint, interval, output_mode="update")

@@ -5,7 +5,6 @@ the job reads as a file stream, so each becomes a micro-batch that all executors
 """
 
 import json
-import threading
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
@@ -18,16 +17,13 @@ from rotorwatch.functions.columns import as_column
 from rotorwatch.session import temporary_settings
 from rotorwatch.sources import folders
 from rotorwatch.sources.tables import spread
-from rotorwatch.streaming.queries import END_OF_INPUT
+from rotorwatch.streaming.queries import END_OF_INPUT, STARTING
 
 MIN_SLICES = 2
 SLICE_ROWS_PER_CORE = 250_000
 SLICE_ROWS_PER_STATE_PARTITION = 25_000
 POLL_SECONDS = 0.03
 
-# A query copies the session's settings as it starts, so replays in different threads start in turn.
-_STARTING = threading.Lock()
-
 
 def even_cuts(times: DataFrame, rows: int) -> list[int]:
     """Times that cut a one-column table into slices of about equal and bounded size."""
@@ -103,7 +99,7 @@ class Replay:
 
         A later call goes on from there, and a job that keeps a checkpoint resumes.
         """
-        with _STARTING, temporary_settings(self.spark, self._settings()):
+        with STARTING, temporary_settings(self.spark, self._settings()):
             started = start()
         queries = started if isinstance(started, Sequence) else [started]
         try:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rotorwatch.domain import MINUTE_MS
 from rotorwatch.functions.clock import floor_div
 from rotorwatch.streaming import queries
-from rotorwatch.streaming.motor_state import Outcome, condense, has_passed, run_per_motor
+from rotorwatch.streaming.motor_state import STATE_SETTINGS, Outcome, condense, has_passed, run_per_motor
 
 SILENT, RESUMED = "silent", "resumed"
 EVENT_FIELDS = "last_seen_ms BIGINT, event STRING, at_ms BIGINT"
@@ -65,8 +65,8 @@ def start_silence_watch(
     )
     stretches = condense(arrivals, ["motor_id", "slot"], _stretches).drop("slot")
     step = partial(watch_motor, limit_ms)
-    events = run_per_motor(stretches, "last", lateness_ms, step, STATE_FIELDS, EVENT_FIELDS, checkpoint)
-    return queries.start_appending(events, event_folder, checkpoint, interval)
+    events = run_per_motor(stretches, "last", lateness_ms, step, STATE_FIELDS, EVENT_FIELDS)
+    return queries.start_appending(events, event_folder, checkpoint, interval, STATE_SETTINGS)
 
 
 def read_silences(spark: SparkSession, event_folder: str) -> DataFrame:

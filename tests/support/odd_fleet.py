@@ -210,4 +210,5 @@ def write_odd_fleet(folder, seed=1):
         ],
         alert_log=_alert_log(draw),
         saved_forests=small_forests(),
+        wear_alerts=_alert_log(draw),
     )

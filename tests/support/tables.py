@@ -60,6 +60,7 @@ COLUMNS = {
         "state": INT,
     },
 }
+COLUMNS |= {"wear_telemetry": COLUMNS["telemetry"], "wear_alerts": COLUMNS["alert_log"]}
 
 
 def arrow_table(name, rows):

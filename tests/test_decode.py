@@ -2,7 +2,6 @@ import gzip
 from math import inf
 
 import pytest
-from pyspark.sql import functions as F
 
 from rotorwatch.functions.metrics import feature_columns
 from rotorwatch.operators.decode import SCORING_FIELDS, decodable, decode
@@ -93,6 +92,6 @@ def test_storage_and_scoring_read_a_metric_differently(spark, metrics, stored, s
 
 def test_kafka_records_become_messages(spark):
     records = small_table(spark, [(b"m\xc3\xbc", b"x", 7), (None, None, 8)], "key BINARY, value BINARY, offset BIGINT")
-    converted = kafka.as_messages(records.withColumn("timestamp", F.timestamp_millis(F.lit(1234))))
+    converted = kafka.as_messages(records.selectExpr("*", "timestamp_millis(1234) AS timestamp", "1 AS timestampType"))
     assert converted.dtypes == small_table(spark, [], SCHEMAS["ingest_messages"]).dtypes
     assert [tuple(row) for row in converted.collect()] == [(7, 1234, "mü", b"x"), (8, 1234, None, None)]

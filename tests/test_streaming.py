@@ -8,6 +8,7 @@ from unittest.mock import MagicMock
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rotorwatch.operators import decode
 from rotorwatch.operators.decode import QUARANTINE_SCHEMA
 from rotorwatch.plans import streams, streams_sql
 from rotorwatch.plans.inputs import saved_forest
@@ -15,11 +16,12 @@ from rotorwatch.session import ROCKSDB_STATE, STATE_STORE_SETTING, side_by_side,
 from rotorwatch.sources import broker, folders
 from rotorwatch.sources.broker import Broker, RecordingClient
 from rotorwatch.sources.mqtt import MqttClient
+from rotorwatch.sources.outbox import open_outbox
 from rotorwatch.sources.tables import SCHEMAS, load, small_table
 from rotorwatch.sources.telemetry_table import open_telemetry
-from rotorwatch.streaming import alerting, confirmation, dashboards, monitor, motor_state, queries, replay, silence
-from rotorwatch.streaming.delivery import open_receipts, retry_failed, start_delivery
-from rotorwatch.streaming.ingest import start_ingest
+from rotorwatch.streaming import alerting, confirmation, dashboards, monitor, queries, replay, silence
+from rotorwatch.streaming.delivery import deliver_new, open_receipts, retry_failed, start_delivery
+from rotorwatch.streaming.ingest import start_ingest, store_batch
 from rotorwatch.streaming.redeliveries import start_dropping_redeliveries
 from rotorwatch.streaming.replay import Replay, replay_by_arrival
 from tests.support import wire
@@ -62,7 +64,7 @@ def test_a_large_table_is_played_in_slices_of_bounded_size(spark, tmp_path, monk
 
 
 def test_the_service_stops_as_a_whole_when_one_half_fails(spark, odd_tables, tmp_path, monkeypatch):
-    monkeypatch.setattr(monitor, "start_ingest", partial(start_ingest, strict=True))
+    monkeypatch.setattr(monitor, "store_batch", partial(store_batch, strict=True))
     locations = monitor.Locations.below(str(tmp_path))
     saved_forest(spark, odd_tables).save(spark, locations.model)
     messages = spark.readStream.schema(SCHEMAS["ingest_messages"]).parquet(f"{odd_tables}/ingest_messages*")
@@ -91,6 +93,16 @@ def crash():
     raise RuntimeError("power cut")
 
 
+def paths(folder, *names):
+    return [f"{folder}/{name}" for name in names]
+
+
+def in_turns(spark, folder, schema, *turns, **options):
+    """A replay with one micro-batch per list of rows, whatever their times."""
+    table = small_table(spark, [(turn, *row) for turn, rows in enumerate(turns) for row in rows], f"turn INT, {schema}")
+    return Replay({"rows": (table, "turn")}, f"{folder}/topic", cuts=range(1, len(turns)), **options)
+
+
 def state_rows(spark, checkpoint):
     return spark.read.format("statestore").load(checkpoint).count()
 
@@ -136,18 +148,17 @@ def test_strict_ingest_accepts_the_replay_of_its_own_batch(spark, tmp_path):
     assert table.read().count() == 1
 
 
-def test_a_count_in_progress_survives_a_restart_on_a_cluster_of_another_size(spark, tmp_path, monkeypatch):
+def test_a_count_in_progress_survives_a_restart(spark, tmp_path):
     rows = [(f"m{motor}", 3000 * batch, 0, 1) for motor in range(20) for batch in range(1, 5)]
     table = small_table(spark, rows, SCHEMAS["gateway_predictions"])
     topic = replay_by_arrival(table, f"{tmp_path}/topic", cuts=[10_000], closing=True)
 
     def start():
-        verdicts = alerting.debounce_stream(topic.stream(), "state", f"{tmp_path}/cp")
+        verdicts = alerting.debounce_stream(topic.stream(), "state", lateness_ms=0)
         return alerting.start_transitions(verdicts, f"{tmp_path}/out", f"{tmp_path}/cp")
 
     topic.play(start, until=1)
     assert {row[1:] for row in alerting.read_latches(spark, f"{tmp_path}/cp").collect()} == {(False, 1, 2)}
-    monkeypatch.setattr(motor_state, "SHARDS_PER_CORE", 7)
     topic.play(start)
     assert spark.read.parquet(f"{tmp_path}/out").where("batch_id = 4 AND transition = 'raise'").count() == 20
 
@@ -157,11 +168,54 @@ def test_the_motors_of_a_lagging_partition_still_raise_alerts(spark, tmp_path):
     lagging = [(turn, "lagging", 3000 * turn, 0, 2) for turn in range(4)]
     table = small_table(spark, punctual + lagging, f"turn BIGINT, {SCHEMAS['gateway_predictions']}")
     topic = Replay({"rows": (table, "turn")}, f"{tmp_path}/topic", cuts=[1, 2, 3])
-    verdicts = alerting.debounce_stream(topic.stream(), "state", f"{tmp_path}/cp")
+    verdicts = alerting.debounce_stream(topic.stream(), "state")
     topic.play(lambda: alerting.start_transitions(verdicts, f"{tmp_path}/out", f"{tmp_path}/cp"))
     assert spark.read.parquet(f"{tmp_path}/out").select("motor_id", "batch_id").collect() == [("lagging", 3)]
 
 
+def test_messages_from_the_future_silence_no_motor_and_late_rows_are_reported(spark, tmp_path):
+    year = 31_536_000_000
+    future = [("m", year + 9000 * number, 0, 0) for number in range(2)]
+    faults = [[("m", 3000 * batch, 0, 2) for batch in pair] for pair in ((1, 2), (3, 4), (4,))]
+    topic = in_turns(spark, tmp_path, SCHEMAS["gateway_predictions"], future, *faults)
+    sink = alerting.AlertSink(open_outbox(spark, f"{tmp_path}/outbox"), f"{tmp_path}/late")
+    topic.play(lambda: alerting.start_outbox(alerting.debounce_stream(topic.stream(), "state"), sink, f"{tmp_path}/cp"))
+    assert sink.outbox.read().select("motor_id", "batch_id").collect() == [("m", 4)]
+    late = folders.read_parts(spark, sink.verdict_folder, "batch_id BIGINT, lateness STRING")
+    assert_same_rows(late.collect(), [*((batch, "out_of_order") for batch in (1, 2, 3, 4)), (4, "already_judged")])
+
+
+def test_a_row_that_was_overtaken_within_the_lateness_still_speaks_for_its_batch():
+    step = partial(alerting.advance_motor, 4, 6000)
+    first = step(None, [(1, 10, 0, 0, ""), (2, 20, 0, 0, "")], 0)
+    second = step(first.state, [(1, 11, 0, 2, "")], 0)
+    last = step(second.state, [], 9000)
+    assert not first.emitted and not second.emitted and last.alarm_ms is None
+    assert last.emitted == [(1, 11, 0, 2, "", None, None), (2, 20, 0, 0, "", None, None)]
+
+
+def test_a_micro_batch_saves_only_the_state_of_its_own_motors(spark, tmp_path):
+    fleet = [(f"m{motor}", 0, 0, 0) for motor in range(1500)]
+    few = [[(f"m{motor}", 9000 * turn, 0, 0) for motor in range(5)] for turn in (1, 2, 3)]
+    topic = in_turns(spark, tmp_path, SCHEMAS["gateway_predictions"], fleet, *few)
+    verdicts = alerting.debounce_stream(topic.stream(), "state")
+    topic.play(lambda: alerting.start_transitions(verdicts, *paths(tmp_path, "out", "cp")))
+    first, last = (sum(path.stat().st_size for path in tmp_path.rglob(f"{version}.changelog")) for version in (1, 4))
+    assert 0 < last < first / 30
+    assert alerting.read_latches(spark, f"{tmp_path}/cp").count() == 1500
+
+
+def test_the_service_decodes_each_message_once_and_leaves_no_empty_rejects(spark, odd_tables, tmp_path, monkeypatch):
+    parsed, parse = spark.sparkContext.accumulator(0), decode._parse
+    monkeypatch.setattr(decode, "_parse", lambda *arguments: parsed.add(1) or parse(*arguments))
+    locations = monitor.Locations.below(str(tmp_path))
+    saved_forest(spark, odd_tables).save(spark, locations.model)
+    topic = message_replay(spark, tmp_path, [(3000 * turn, "m", temp(turn, 1.0)) for turn in range(10)], cuts=[9000])
+    topic.play(lambda: monitor.start_monitoring(topic.stream(), locations, interval=None))
+    assert parsed.value == monitor.fleet_report(spark, locations).first().stored_readings == 10
+    assert [path.name for path in tmp_path.glob("rejects/*")] == ["_marks"]
+
+
 def test_a_silence_is_noticed_without_waiting_for_the_motor(spark, tmp_path):
     rows = [(1000, "gone", b""), (1001, "just in time", b""), (61_001, None, None), (61_001, "just in time", b"")]
     rows += [(61_002, None, None), (90_000, "gone", None)]
@@ -182,12 +236,55 @@ def test_redeliveries_renew_the_wait_and_are_forgotten_in_time(spark, tmp_path):
     times = [0, 600_000, 1_200_000, 1_800_001, 9_000_000, 9_000_001]
     rows = [(time, "m", b"x") for time in times] + [(0, "m", b""), (1, "m", None), (2, "m", None), (3, None, None)]
     topic = message_replay(spark, tmp_path, rows, cuts=[2, *times[1:]])
-    topic.play(lambda: start_dropping_redeliveries(topic.stream(), f"{tmp_path}/kept", f"{tmp_path}/cp"))
+    topic.play(lambda: start_dropping_redeliveries(topic.stream(), *paths(tmp_path, "kept", "late", "cp")))
     kept = folders.read_parts(spark, f"{tmp_path}/kept", SCHEMAS["ingest_messages"])
     assert sorted(row.msg_offset for row in kept.collect()) == [0, 3, 4, 6, 7, 9]
     assert state_rows(spark, f"{tmp_path}/cp") == 2
 
 
+def test_every_message_of_a_lagging_partition_is_kept_and_counted(spark, tmp_path):
+    day = 86_400_000
+    turns = [(0, day, "m", b"a")], [(1, day + 1, "m", b"a")], [(2, 5, "m", b"b"), (3, day - 500_000, "m", b"c")]
+    topic = in_turns(spark, tmp_path, SCHEMAS["ingest_messages"], *turns)
+    health = dashboards.ingest_health_table(spark, f"{tmp_path}/health")
+    topic.play(
+        lambda: [
+            start_dropping_redeliveries(topic.stream(), *paths(tmp_path, "kept", "late", "cp")),
+            dashboards.start_ingest_health(topic.stream(), health, f"{tmp_path}/health-cp"),
+        ]
+    )
+    assert_same_rows(folders.read_parts(spark, f"{tmp_path}/kept", "msg_offset BIGINT").collect(), [(0,), (2,), (3,)])
+    late = folders.read_parts(spark, f"{tmp_path}/late", "msg_offset BIGINT, reason STRING")
+    assert late.collect() == [(2, "behind_watermark")]
+    assert dict(health.read().select("hour_ms", "messages").collect()) == {0: 1, day - 3_600_000: 1, day: 2}
+
+
+def test_a_running_table_writes_only_a_batch_and_keeps_few_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(dashboards, "MAX_PARTS", 3)
+    schema = "key INT, total BIGINT"
+    table = dashboards.RunningTable(spark, str(tmp_path), schema, lambda rows: rows.groupBy("key").sum("total").toDF("key", "total"))
+    assert table.read().isEmpty()
+    table.replace(small_table(spark, [(key, 0) for key in range(100)], schema))
+    for batch in (0, 1, 2, 2, 3, 3):
+        table.add(small_table(spark, [(7, 1)], schema), f"batch-query-{batch}")
+    assert dict(table.read().collect()) == dict.fromkeys(range(100), 0) | {7: 4}
+    assert sorted(path.name for path in tmp_path.glob("version-2/[bm]*")) == ["batch-query-2", "batch-query-3", "merged"]
+    assert spark.read.parquet(f"{tmp_path}/version-2/batch-query-3").count() == 1
+
+
+def test_a_payload_that_comes_after_its_minute_was_written_is_set_aside(spark, tmp_path):
+    metrics = [{"name": "temp", "type": "FLOAT", "float_value": 2.0}]
+    # The watermark stops at the start of the minute that the third payload lies in.
+    times = [[6_000_000], [6_000_001], [4_799_999, 4_800_000]]
+    turns = [[(time, time, "m", time, None, metrics, None) for time in turn] for turn in times]
+    topic = in_turns(spark, tmp_path, SCHEMAS["payload_archive"], *turns, closing=True)
+    topic.play(lambda: dashboards.start_minute_stats(topic.stream(), *paths(tmp_path, "stats", "rejects", "cp")))
+    stats = folders.read_parts(spark, f"{tmp_path}/stats", "minute_ms BIGINT, readings BIGINT")
+    assert dict(stats.collect()) == {4_800_000: 1, 6_000_000: 2}
+    rejects = folders.read_parts(spark, f"{tmp_path}/rejects", "payload_id BIGINT, reason STRING")
+    assert rejects.collect() == [(4_799_999, "behind_watermark")]
+
+
 def test_a_minute_is_written_and_forgotten_while_the_stream_runs(spark, tmp_path, tables_of):
     metrics = [{"name": "temp", "type": "FLOAT", "float_value": 2.0}]
     times = [(60_000, 60_000), (61_000, 661_001), (62_000, None), (5_000_000, 5_000_000), (5_001_000, 4_400_999)]
@@ -196,27 +293,32 @@ def test_a_minute_is_written_and_forgotten_while_the_stream_runs(spark, tmp_path
     topic = replay_by_arrival(table, f"{tmp_path}/topic", cuts=[5_001_000])
     stats, rejects, checkpoint = (f"{tmp_path}/{name}" for name in ("stats", "rejects", "cp"))
     topic.play(lambda: dashboards.start_minute_stats(topic.stream(), stats, rejects, checkpoint))
-    assert spark.read.parquet(stats).collect() == [("m", "temp", 60_000, 1, 2.0, 2.0, 2.0)]
-    reasons = queries.read_appended(spark, rejects, "payload_id BIGINT, reason STRING")
+    assert spark.read.parquet(f"{stats}/batch-*").collect() == [("m", "temp", 60_000, 1, 2.0, 2.0, 2.0)]
+    reasons = folders.read_parts(spark, rejects, "payload_id BIGINT, reason STRING")
     assert_same_rows(reasons.collect(), [(1, "too_early"), (2, "no_time"), (4, "too_late")])
-    assert spark.read.format("statestore").option("operatorId", 1).load(f"{checkpoint}/stats").count() == 1
+    assert spark.read.format("statestore").option("operatorId", 1).load(checkpoint).count() == 1
 
 
-def test_a_verdict_waits_for_the_slower_stream(spark, tmp_path):
-    alerts = [("m", 100_000, 1, 0), ("m", 900_000, 1, 0), ("m", 900_001, 1, 800_000)]
-    times = (69_999, 70_000, 99_000, 129_000, 130_000, 130_001, 800_000, 800_001)
-    predictions = [("m", time, None, 1) for time in times]
+def test_predictions_alone_bring_the_verdict_of_a_lone_alert(spark, tmp_path):
+    alerts = [(0, "m", 100_000, 1), (0, "m", 10**14, 1), (4, "m", 3_400_000, 1), (4, "m", 200_000, 1)]
+    near = [(0, "m", time, None, 1) for time in (69_999, 70_000, 99_000, 129_000, 130_000, 130_001)]
+    quiet = [(time // 1_200_000 + 1, "m", time, None, 0) for time in range(300_000, 7_200_000, 3000)]
+    predictions = [*near, *quiet, (5, "m", 100_001, None, 1)]
     tables = {
-        "alerts": (small_table(spark, alerts, "motor_id STRING, alert_ms BIGINT, state INT, sent BIGINT"), "sent"),
-        "predictions": (small_table(spark, predictions, SCHEMAS["gateway_predictions"]), "arrival_ms"),
+        "alerts": (small_table(spark, alerts, "turn INT, motor_id STRING, alert_ms BIGINT, state INT"), "turn"),
+        "predictions": (small_table(spark, predictions, f"turn INT, {SCHEMAS['gateway_predictions']}"), "turn"),
     }
-    both = Replay(tables, f"{tmp_path}/topics", cuts=[99_000, 129_000, 800_001])
-    start = partial(confirmation.start_confirmation, *map(both.stream, tables), f"{tmp_path}/out", f"{tmp_path}/cp")
+    both = Replay(tables, f"{tmp_path}/topics", cuts=range(1, 7))
+    start = partial(confirmation.start_confirmation, *map(both.stream, tables), *paths(tmp_path, "out", "late", "cp"))
     verdicts = partial(folders.read_parts, spark, f"{tmp_path}/out", confirmation.VERDICT_SCHEMA)
-    both.play(start, until=2)
+    both.play(start, until=1)
     assert verdicts().isEmpty()
     both.play(start)
-    assert verdicts().collect() == [("m", 100_000, 1, 4, 4, "confirmed")]
+    assert sorted(verdicts().collect()) == [("m", 100_000, 1, 4, 4, "confirmed"), ("m", 3_400_000, 1, 20, 0, "unconfirmed")]
+    late = folders.read_parts(spark, f"{tmp_path}/late", "alert_ms BIGINT, arrival_ms BIGINT")
+    assert_same_rows(late.collect(), [(200_000, None), (None, 100_001)])
+    # The state holds the last micro-batch and the allowed lateness, each prediction with its echo.
+    assert state_rows(spark, f"{tmp_path}/cp") < 2 * (1_200_000 + 500_000) // 3000
 
 
 def test_failed_sends_are_recorded_and_nothing_is_sent_twice(spark, tmp_path):
@@ -240,8 +342,8 @@ def test_failed_sends_are_recorded_and_nothing_is_sent_twice(spark, tmp_path):
     target = Broker(Flaky, f"{tmp_path}/broker", "crew", PASSWORD)
     receipts = open_receipts(spark, f"{tmp_path}/receipts")
     for checkpoint in ("first", "first", "second"):
-        paths = (f"{tmp_path}/{checkpoint}/{name}" for name in ("quarantine", "checkpoint"))
-        outgoing.play(partial(start_delivery, outgoing.stream(), target, receipts, *paths))
+        outputs = paths(tmp_path / checkpoint, "quarantine", "checkpoint")
+        outgoing.play(partial(start_delivery, outgoing.stream(), target, receipts, *outputs))
 
     recorded = RecordingClient.recorded(spark, target.address)
     assert sorted(row.topic for row in recorded.collect()) == ["a/alerts", "b/alerts"]
@@ -260,13 +362,24 @@ def test_failed_sends_are_recorded_and_nothing_is_sent_twice(spark, tmp_path):
     assert not [path for path in Path(tmp_path).rglob("*") if path.is_file() and PASSWORD.encode() in path.read_bytes()]
 
 
+def test_messages_whose_flush_fails_get_error_receipts_and_are_sent_again(spark, tmp_path):
+    (tmp_path / "occupied").touch()
+    messages = small_table(spark, [("a/alerts", "1", 5), ("b/alerts", "2", 5)], "topic STRING, payload STRING, alert_ms LONG")
+    receipts = open_receipts(spark, f"{tmp_path}/receipts")
+    deliver_new(messages, Broker(RecordingClient, f"{tmp_path}/occupied/broker"), receipts)
+    assert receipts.read().where("error IS NOT NULL").count() == 2
+    retry_failed(Broker(RecordingClient, f"{tmp_path}/broker"), receipts)
+    assert RecordingClient.recorded(spark, f"{tmp_path}/broker").count() == receipts.read().where("error IS NULL").count() == 2
+
+
 def test_a_failed_send_is_logged_without_credentials(caplog):
     def refuse(address, user, password):
         raise PermissionError(f"{user}:{password}")
 
     with caplog.at_level(logging.ERROR):
         connection = broker.Connection(Broker(refuse, "nowhere", "crew", PASSWORD))
-        assert connection.send("m/alerts", "{}") == "PermissionError"
+        connection.send("m/alerts", "{}")
+        assert connection.flush() == ["PermissionError"]
     assert "m/alerts" in caplog.text and PASSWORD not in caplog.text
 
 
@@ -274,8 +387,8 @@ def test_the_mqtt_client_sends_utf8_unretained_at_qos_0(monkeypatch):
     paho = MagicMock()
     monkeypatch.setitem(sys.modules, "paho.mqtt.client", paho)
     connection = broker.Connection(Broker(MqttClient, "ssl://broker.example", "crew", PASSWORD))
-    assert connection.send("m/alerts", "ü") is None
-    connection.close()
+    connection.send("m/alerts", "ü")
+    assert connection.flush() == [None]
     client = paho.Client.return_value
     client.username_pw_set.assert_called_once_with("crew", PASSWORD)
     client.connect.assert_called_once_with("broker.example", 8883)

@@ -3,6 +3,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyarrow import parquet
 from pyspark.sql import functions as F
 
 from rotorwatch.operators import inserts
@@ -175,3 +176,37 @@ def test_posting_alerts_again_adds_only_the_new_ones(spark, odd_tables, tmp_path
     assert_same_rows(*(rows.select("motor_id", "batch_id").collect() for rows in (outbox.read(), raises)))
     reasons = {row.reason for row in ignored_predictions(predictions).collect()}
     assert reasons == {"no_motor", "no_state", "unknown_state"}
+
+
+def payloads_at(spark, times):
+    return small_table(spark, [(time, [("temp",)]) for time in times], "millis BIGINT, metrics ARRAY<STRUCT<name: STRING>>")
+
+
+@pytest.mark.parametrize("buckets", [0, 2])
+def test_a_late_message_makes_an_insert_read_little_of_its_day(spark, tmp_path, buckets):
+    folders.make_folder(spark, f"{tmp_path}/table/{telemetry_table.BUCKETS_MARK}{buckets}")
+    columns = f"{MONDAY} + id * 7919 % 86400 * 1000 AS millis", "'a' AS motor_id", "'temp' AS metric", "1F AS value"
+    table = telemetry_table.copy_telemetry(spark.range(86_400).selectExpr(*columns), f"{tmp_path}/table")
+    for path in tmp_path.rglob("*.parquet"):
+        stored_times = parquet.ParquetFile(path).read()["millis"].to_pylist()
+        assert stored_times == sorted(stored_times)
+
+    stored, size = telemetry_table.within_reach(table, payloads_at(spark, [MONDAY + 5, TUESDAY - 1, None]))
+    assert (stored.count(), size) == (20, 3)
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(millis" in stored._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_scan_is_narrowed_for_any_number_of_days(spark):
+    times = [MONDAY + day * day * DAY + minute * 60_000 for day in range(100) for minute in range(70)] + [-(2**63), 2**63 - 1]
+    extent = telemetry_table.Extent.of(payloads_at(spark, times), F.lit(1))
+    between = [MONDAY + (day * day + 1) * DAY for day in range(50, 100)]
+    assert len(extent.days) == 102 and len(extent.ranges) == telemetry_table.MAX_TIME_RANGES
+    assert sorted(row.millis for row in extent.narrow(payloads_at(spark, times + between)).collect()) == sorted(times)
+
+
+def test_the_newest_version_is_found_after_a_crash_before_its_mark(spark, tmp_path):
+    for _ in range(3):
+        folders.publish_empty_version(spark, str(tmp_path))
+    folders.make_folder(spark, f"{tmp_path}/version-4")
+    assert folders.latest_version(spark, str(tmp_path)).endswith("version-4")
+    assert [path.name for path in tmp_path.glob("_marks/*")] == ["version-3"]
