@@ -59,14 +59,11 @@ def _overlaps(slot_lists: pa.ChunkedArray) -> np.ndarray:
 
 
 def _compare_tiles(cohorts: pa.Table, min_shared: int) -> pa.Table:
-    """Within two tiles of a slot, each cohort's linked motors and the root of what it is connected to.
-
-    A link counts in the smallest slot that its ends share, and so only once.
-    """
+    """Within two tiles, each cohort's linked motors and the root of what it is connected to."""
     tile = cohorts["tile"].to_numpy()
     within_one = cohorts["low_tile"][0] == cohorts["high_tile"][0]
     linked = ~np.eye(len(tile), dtype=bool) if within_one else tile[:, None] != tile
-    linked &= (_overlaps(cohorts["smaller"]) == 0) & (_overlaps(cohorts["larger"]) >= min_shared - 1)
+    linked &= _overlaps(cohorts["slots"]) >= min_shared
 
     root = np.full(len(tile), -1)
     involved = np.flatnonzero(linked.any(axis=1))
@@ -79,32 +76,47 @@ def _compare_tiles(cohorts: pa.Table, min_shared: int) -> pa.Table:
     return pa.table({"cohort": names.take(involved), "root": names.take(root[involved]), "partners": partners})
 
 
-def _compare_cohorts(cohorts: DataFrame, min_shared: int) -> DataFrame:
-    """Rows of ``cohort``, ``root`` and ``partners`` that connect linked cohorts and add up their linked motors.
+def _with_district(cohorts: DataFrame, min_shared: int) -> DataFrame:
+    """Add a ``district``, such that cohorts of different districts cannot be linked.
 
     Cohorts that share enough slots share one that is not among the ``min_shared - 1`` largest of either
-    (prefix filtering), so those largest are skipped. The others are split into tiles, and two tiles are
-    compared by a matrix product that yields one row per cohort, not one per link.
+    (prefix filtering). A district is all that such slots connect.
     """
     prefix = F.slice("crowds.slot", 1, F.size("crowds") - min_shared + 1)
-    entries = cohorts.select("*", F.posexplode(prefix).alias("place", "slot"))
-    tiles = entries.groupBy("slot").agg(F.ceil(F.count("*") / COHORTS_PER_TILE).alias("tiles"))
-    tiled = (
-        look_up(_salted(entries), tiles, "slot", "salt")
+    entries = cohorts.select("motor_id", F.explode(prefix).alias("slot"))
+    firsts = entries.groupBy("slot").agg(F.min("motor_id").alias("b"))
+    edges = _as_side(look_up(_salted(entries), firsts, "slot", "salt"), "a")
+    roots = component_roots(edges).toDF("motor_id", "district")
+    return cohorts.join(roots, "motor_id", "left").withColumn("district", F.coalesce("district", "motor_id"))
+
+
+def tile_pairs(cohorts: DataFrame, min_shared: int) -> DataFrame:
+    """Each cohort with its ``slots``, once for every tile of its district, however many slots it has."""
+    placed = materialize(_with_district(cohorts, min_shared))
+    tiles = placed.groupBy("district").agg(F.ceil(F.count("*") / COHORTS_PER_TILE).alias("tiles"))
+    return (
+        look_up(_salted(placed), tiles, "district", "salt")
         .withColumn("tile", F.pmod(F.hash("motor_id"), "tiles"))
         .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .select(
-            "slot",
+            "district",
             F.least("tile", "other_tile").alias("low_tile"),
             F.greatest("tile", "other_tile").alias("high_tile"),
             "tile",
             "motor_id",
             "motors",
-            F.slice("crowds.slot", 1, F.col("place")).alias("smaller"),
-            F.slice("crowds.slot", F.col("place") + 2, F.size("crowds")).alias("larger"),
+            F.col("crowds.slot").alias("slots"),
         )
     )
-    return tiled.groupBy("slot", "low_tile", "high_tile").applyInArrow(
+
+
+def _compare_cohorts(cohorts: DataFrame, min_shared: int) -> DataFrame:
+    """Rows of ``cohort``, ``root`` and ``partners`` that connect linked cohorts and add up their linked motors.
+
+    Two tiles are compared by a matrix product that yields one row per cohort, not one per link.
+    """
+    by_tiles = tile_pairs(cohorts, min_shared).groupBy("district", "low_tile", "high_tile")
+    return by_tiles.applyInArrow(
         lambda group: _compare_tiles(group, min_shared), "cohort STRING, root STRING, partners BIGINT"
     )
 
@@ -140,12 +152,11 @@ def _find_links(sightings: DataFrame, min_shared: int, crowd: int) -> Links:
         .agg(F.sort_array(F.collect_list(F.struct("size", "slot"))).alias("crowds"))
     )
     in_crowds = F.coalesce(F.array_size(F.array_intersect("a_crowds.slot", "b_crowds.slot")), F.lit(0))
-    by_pairs = _links_of_pairs(
-        _pairs_in_small_slots(sized.where(F.col("size").isNull()).select("motor_id", "slot"))
-        .join(_as_side(crowds, "a", "crowds"), "a", "left")
-        .join(_as_side(crowds, "b", "crowds"), "b", "left")
-        .where((in_crowds < min_shared) & (in_crowds + F.col("together") >= min_shared))
-    )
+    pairs = _pairs_in_small_slots(sized.where(F.col("size").isNull()).select("motor_id", "slot"))
+    pairs = materialize(pairs.withColumn("salt", F.pmod(F.xxhash64("a", "b"), F.lit(SALTS))))
+    for side in ("a", "b"):
+        pairs = look_up(pairs, _as_side(crowds, side, "crowds"), side, "salt")
+    by_pairs = _links_of_pairs(pairs.where((in_crowds < min_shared) & (in_crowds + F.col("together") >= min_shared)))
     by_crowds = _links_by_crowds(crowds, min_shared)
     return Links(by_pairs.edges.union(by_crowds.edges), by_pairs.counts.union(by_crowds.counts))
 

@@ -14,8 +14,9 @@ from rotorwatch.operators.batches import usable_predictions
 from rotorwatch.operators.ranks import values_at_ranks
 from rotorwatch.operators.readings import finite_features, samples
 from rotorwatch.operators.rollups import value_statistics
-from rotorwatch.operators.slopes import median_slope
+from rotorwatch.operators.slopes import median_slopes
 from rotorwatch.operators.trailing import TrailingSpan
+from rotorwatch.sources.folders import materialize
 
 NO_STATE = -1
 STATE_BLOCK_MS = 10 * MINUTE_MS
@@ -130,21 +131,14 @@ def _middle_ranks(count: Column) -> list[Column]:
 
 
 def wear_trend(telemetry: DataFrame, metric: str = "vibration") -> DataFrame:
-    """Per motor, the median of a metric's daily medians and their Theil-Sen slope per day.
-
-    Only one number per motor and day is gathered, however many readings the day has.
-    """
+    """Per motor, the median of a metric's daily medians and their Theil-Sen slope per day."""
     values = finite_features(telemetry, [metric]).select(
         "motor_id", floor_div("millis", DAY_MS).alias("day"), F.col("value").cast("double")
     )
     middles = values_at_ranks(values, ["motor_id", "day"], _middle_ranks, bands_per_octave=16)
-    levels = middles.groupBy("motor_id", "day").agg(F.avg("value").alias("level"))
-    # The levels are few bytes but much work, so they are kept from being coalesced into one task.
-    by_motor = levels.repartition(telemetry.sparkSession.sparkContext.defaultParallelism, "motor_id")
-    histories = by_motor.groupBy("motor_id").agg(
-        F.count("*").alias("days"),
-        F.median("level").alias("median_level"),
-        F.sort_array(F.collect_list(F.struct("day", "level"))).alias("history"),
-    )
-    slope = median_slope(F.col("history.day"), F.col("history.level"))
-    return histories.withColumn("slope_per_day", slope).drop("history")
+    levels = materialize(middles.groupBy("motor_id", "day").agg(F.avg("value").alias("level")))
+    middle_levels = values_at_ranks(levels.withColumnRenamed("level", "value"), ["motor_id"], _middle_ranks, 16)
+    medians = middle_levels.groupBy("motor_id").agg(F.avg("value").alias("median_level"))
+    slopes = median_slopes(levels.toDF("key", "x", "y")).toDF("motor_id", "slope_per_day")
+    days = levels.groupBy("motor_id").agg(F.count("*").alias("days"))
+    return days.join(medians, "motor_id").join(slopes, "motor_id", "left")

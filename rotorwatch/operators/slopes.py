@@ -1,58 +1,80 @@
-"""The Theil-Sen estimator: the median slope over all pairs of points, found without listing the pairs.
+"""The Theil-Sen estimator: per key, the exact median slope over all pairs of points.
 
-A pair has a slope of at most t exactly when its later point has the lower or equal residual
-``y - t * x``. Counting such pairs is counting inversions, so the median can be found by bisecting on t
-(Cole, Salowe, Steiger and Szemeredi, 1989). Whole numbers keep every step exact.
+A key's points are cut into blocks, and each pair of blocks is a tile whose slopes one task computes as an
+array. In a first pass a tile reports only a few of its quantiles, from which Spark finds narrow bounds on
+the median. In the second, slopes beyond the bounds are merely counted, and Spark ranks those within.
 """
 
-from bisect import bisect_left
-from collections.abc import Sequence
-from fractions import Fraction
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rotorwatch.operators.lookup import look_up
+from rotorwatch.sources.folders import materialize
 
-def _slope_of_rank(xs: Sequence[int], ys: Sequence[int], rank: int) -> Fraction:
-    # Different slopes are at least 1 / span^2 apart, so on this grid the nearest one is beyond doubt.
-    span = xs[-1] - xs[0]
-    grid = 2 * span * span
-
-    def pairs_up_to(step: int) -> int:
-        earlier: list[int] = []
-        pairs = 0
-        for x, y in zip(xs, ys):
-            residual = y * grid - step * x
-            place = bisect_left(earlier, residual)
-            pairs += len(earlier) - place
-            earlier.insert(place, residual)
-        return pairs
-
-    high = (max(ys) - min(ys)) * grid
-    low = -high
-    while low < high:
-        middle = (low + high) // 2
-        low, high = (low, middle) if pairs_up_to(middle) >= rank else (middle + 1, high)
-    return Fraction(low, grid).limit_denominator(span)
-
-
-def theil_sen(xs: Sequence[int], ys: Sequence[float]) -> float | None:
-    """The median slope of finite ``ys`` over strictly rising ``xs``; None for a single point."""
-    pairs = len(xs) * (len(xs) - 1) // 2
-    if not pairs:
-        return None
-    scale = max(Fraction(y).denominator for y in ys)
-    whole = [int(Fraction(y) * scale) for y in ys]
-    middle = [_slope_of_rank(xs, whole, rank) for rank in {(pairs + 1) // 2, pairs // 2 + 1}]
-    return float(sum(middle) / (len(middle) * scale))
-
-
-def median_slope(xs: Column, ys: Column) -> Column:
-    """:func:`theil_sen` for two array columns."""
-
-    @F.arrow_udf("double")
-    def theil_sen_slope(x_lists: pa.Array, y_lists: pa.Array) -> pa.Array:
-        return pa.array(list(map(theil_sen, x_lists.to_pylist(), y_lists.to_pylist())), pa.float64())
-
-    return theil_sen_slope(xs, ys)
+POINTS_PER_BLOCK = 1024
+QUANTILES_PER_TILE = 256
+SALTS = 64
+
+
+def _tiles(points: DataFrame) -> DataFrame:
+    counts = points.groupBy("key").agg(F.ceil(F.count("*") / POINTS_PER_BLOCK).alias("blocks"))
+    placed = look_up(points.withColumn("salt", F.pmod(F.hash("x"), F.lit(SALTS))), counts, "key", "salt")
+    members = F.collect_list(F.struct("x", "y")).alias("points")
+    blocks = placed.groupBy("key", "blocks", F.pmod(F.hash("x"), "blocks").alias("block")).agg(members)
+    paired = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    low, high = F.least("block", "other"), F.greatest("block", "other")
+    sides = (F.first(F.when(F.col("block") == side, F.col("points")), ignorenulls=True) for side in (low, high))
+    tiles = paired.groupBy("key", low, high).agg(*sides).toDF("key", "low", "high", "lefts", "rights")
+    return tiles.dropna(subset=["lefts", "rights"])
+
+
+def _slopes(tile: pa.StructScalar) -> np.ndarray:
+    left_x, left_y, right_x, right_y = (
+        tile[side].values.field(axis).to_numpy() for side in ("lefts", "rights") for axis in "xy"
+    )
+    run = right_x - left_x[:, None]
+    counted = run > 0 if tile["low"] == tile["high"] else run != 0
+    return (right_y - left_y[:, None])[counted] / run[counted]
+
+
+def _quantiles(tile: pa.StructScalar) -> tuple[np.ndarray, ...]:
+    """The sorted slopes in runs of equal length: the least, the greatest and the size of each."""
+    slopes = np.sort(_slopes(tile))
+    cuts = np.unique(np.linspace(0, len(slopes), QUANTILES_PER_TILE + 1).astype(np.int64))
+    return slopes[cuts[:-1]], slopes[cuts[1:] - 1], np.diff(cuts)
+
+
+def _within_bounds(tile: pa.StructScalar) -> tuple[np.ndarray, ...]:
+    """The slopes in runs of equal values, after moving those beyond the bounds onto them."""
+    bounded = np.clip(_slopes(tile), tile["least"].as_py(), tile["greatest"].as_py())
+    values, sizes = np.unique(bounded, return_counts=True)
+    return values, values, sizes
+
+
+def _middle(tiles: DataFrame, runs_of: Callable[[pa.StructScalar], tuple[np.ndarray, ...]]) -> DataFrame:
+    """Per key, a ``least`` and a ``greatest`` value that enclose the middle slopes, as tightly as the runs allow."""
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for tile in batch.to_struct_array():
+                runs = runs_of(tile)
+                yield pa.record_batch([pa.repeat(tile["key"], len(runs[0])), *runs], ["key", "least", "greatest", "size"])
+
+    def reaches(name: str, rank: Column) -> Column:
+        return F.when(2 * F.sum("size").over(Window.partitionBy("key").orderBy(name)) >= rank, F.col(name)).alias(name)
+
+    schema = f"key {tiles.schema['key'].dataType.simpleString()}, least DOUBLE, greatest DOUBLE, size BIGINT"
+    total = F.sum("size").over(Window.partitionBy("key"))
+    past_half = tiles.mapInArrow(summarise, schema).select("key", reaches("least", total), reaches("greatest", total + 1))
+    return past_half.groupBy("key").agg(*(F.min(name).alias(name) for name in ("least", "greatest")))
+
+
+def median_slopes(points: DataFrame) -> DataFrame:
+    """For finite points (``key``, ``x``, ``y``) whose x differ within a key: the ``slope`` of each key with two or more."""
+    tiles = materialize(_tiles(points))
+    exact = _middle(tiles.join(_middle(tiles, _quantiles), "key").repartition("key", "low", "high"), _within_bounds)
+    return exact.select("key", ((F.col("least") + F.col("greatest")) / 2).alias("slope"))

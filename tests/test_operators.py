@@ -5,20 +5,17 @@ import statistics
 from itertools import combinations
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rotorwatch.functions.clock import floor_div, floor_to
 from rotorwatch.functions.columns import running
 from rotorwatch.functions.events import time_to_failure_ms
-from rotorwatch.operators import coincidence, series
+from rotorwatch.operators import coincidence, series, slopes
 from rotorwatch.operators.components import component_roots
 from rotorwatch.operators.lookup import look_up
 from rotorwatch.operators.ordered import with_earlier
 from rotorwatch.operators.ranks import values_at_ranks
-from rotorwatch.operators.slopes import theil_sen
 from rotorwatch.operators.trailing import TrailingSpan
 from rotorwatch.sources.tables import SCHEMAS, small_table
 from tests.support.tables import assert_same_rows
@@ -90,17 +87,21 @@ def test_a_salted_lookup_is_a_left_join(spark):
     assert_same_rows(found.collect(), rows.join(per_key, "key", "left").select("id", "fact").collect())
 
 
-@settings(deadline=None)
-@given(st.dictionaries(st.integers(-40, 30_000), st.floats(-(2.0**127), 2.0**127, width=32), min_size=1))
-def test_the_median_slope_is_that_of_all_pairs(levels):
-    points = sorted(levels.items())
-    slopes = [(y2 - y1) / (x2 - x1) for (x1, y1), (x2, y2) in combinations(points, 2)]
-    found = theil_sen(*zip(*points))
-    if not slopes:
-        assert found is None
-    else:
-        rounding = 1e-15 * (abs(statistics.median_low(slopes)) + abs(statistics.median_high(slopes)))
-        assert abs(found - statistics.median(slopes)) <= rounding
+def test_the_median_slope_is_that_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(slopes, "POINTS_PER_BLOCK", 9)
+    monkeypatch.setattr(slopes, "QUANTILES_PER_TILE", 5)
+    draw = random.Random(6)
+    kinds = draw.random, lambda: float(draw.randrange(3)), lambda: draw.uniform(-1, 1) * 2.0 ** draw.randint(-127, 127)
+    histories = {
+        key: [(x, kinds[key % 3]()) for x in sorted(draw.sample(range(-40, 30_000), 1 + key // 2))] for key in range(120)
+    }
+    rows = [(key, *point) for key, points in histories.items() for point in points]
+    found = dict(slopes.median_slopes(small_table(spark, rows, "key INT, x BIGINT, y DOUBLE")).collect())
+    assert found == {
+        key: statistics.median((y2 - y1) / (x2 - x1) for (x1, y1), (x2, y2) in combinations(points, 2))
+        for key, points in histories.items()
+        if len(points) > 1
+    }
 
 
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
@@ -138,6 +139,16 @@ def test_groups_do_not_depend_on_what_counts_as_a_crowd(spark, monkeypatch, crow
     assert_same_rows(coincidence.coincidence_groups(sightings, 3, crowd).collect(), groups_by_hand(slots, 3))
 
 
+def test_twice_the_crowded_slots_send_twice_the_data_to_the_tiles(spark):
+    def cells(slots):
+        draw = random.Random(slots)
+        rows = [(f"m{motor}", 1, [(50, slot) for slot in sorted(draw.sample(range(slots), slots // 2))]) for motor in range(60)]
+        cohorts = small_table(spark, rows, "motor_id STRING, motors BIGINT, crowds ARRAY<STRUCT<size: INT, slot: INT>>")
+        return coincidence.tile_pairs(cohorts, 3).agg(F.sum(F.size("slots"))).first()[0]
+
+    assert cells(1000) == 2 * cells(500) == 60 * 500
+
+
 def test_blackouts_of_a_large_fleet_make_no_pairs(spark):
     motors = 200_000
     sightings = spark.range(motors).select(
