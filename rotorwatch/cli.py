@@ -3,10 +3,12 @@
 import os
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
+from inspect import signature
 from pkgutil import resolve_name
 
+from rotorwatch.models.evaluation import train_with_report
 from rotorwatch.models.gateway import release_gateway
-from rotorwatch.models.training import train_core
+from rotorwatch.models.training import prepare_examples, train_core
 from rotorwatch.plans.catalog import JOBS
 from rotorwatch.session import cluster_session
 from rotorwatch.sources import kafka
@@ -29,7 +31,10 @@ def _list(options: Namespace) -> None:
 
 def _run(options: Namespace) -> None:
     """Run a ready-made job on a folder of input tables."""
-    result = JOBS[options.job](cluster_session(options.job), options.tables)
+    given = {name: value for name in ("home", "lifetime_model") if (value := getattr(options, name))}
+    for name in given.keys() - signature(JOBS[options.job]).parameters.keys():
+        raise SystemExit(f"{options.job} has no use for --{name.replace('_', '-')}")
+    result = JOBS[options.job](cluster_session(options.job), options.tables, **given)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -44,8 +49,13 @@ def _create_table(options: Namespace) -> None:
 
 def _train_core(options: Namespace) -> None:
     """Train the stream's classifier on a folder of labelled text and save it."""
-    forest = train_core(cluster_session(), options.text, options.model, options.rejects, options.strict)
-    print(f"saved a forest of {len(forest.node_no)} nodes to {options.model}")
+    if options.holdout:
+        examples = prepare_examples(read_text_folder(cluster_session(), options.text), options.rejects, options.strict)
+        rates = train_with_report(examples, options.model, 1 - options.holdout).first()
+        print(f"saved a forest and its report to {options.model}: error {rates.test_error}, success {rates.test_success}")
+    else:
+        forest = train_core(cluster_session(), options.text, options.model, options.rejects, options.strict)
+        print(f"saved a forest of {len(forest.node_no)} nodes to {options.model}")
 
 
 def _train_gateway(options: Namespace) -> None:
@@ -82,6 +92,8 @@ def build_parser() -> ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("--tables", required=True, help="folder of the input tables")
     run.add_argument("--output", help="new Parquet folder for the result; without it, the first rows are shown")
+    run.add_argument("--home", help="folder for what the job keeps: tables, models, outbox, rejects, checkpoints")
+    run.add_argument("--lifetime-model", help="folder of a learned model, to use in place of the fixed times to failure")
 
     create = command("create-table", _create_table)
     create.add_argument("--database", required=True)
@@ -94,6 +106,7 @@ def build_parser() -> ArgumentParser:
         training.add_argument("--rejects", help="folder for the invalid lines")
         training.add_argument("--strict", action="store_true", help="fail on an invalid line")
     core.add_argument("--model", required=True, help="folder that scoring loads the model from")
+    core.add_argument("--holdout", type=float, nargs="?", const=0.3, help="hold this share out and report the errors")
     gateway.add_argument("--print", action=BooleanOptionalAction, default=True, help="print the document")
     gateway.add_argument("--outbox", help="publish the document as a record in this folder")
     gateway.add_argument("--kafka", help="publish it to the model topic of these bootstrap servers")

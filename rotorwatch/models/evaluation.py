@@ -19,11 +19,13 @@ from rotorwatch.sources.tables import small_table
 TRAIN, TEST = "train", "test"
 NOTHING = "nothing"
 DRAWS = 1_000_000
+COPIES_PER_RUN = 100_000
+FITS_AT_ONCE = 6
 PROMOTION_SCHEMA = "held_out_lines BIGINT, deployed_success DOUBLE, new_success DOUBLE, promoted BOOLEAN"
 TUNING_SCHEMA = "max_depth INT, trees INT, fold INT, test_lines BIGINT, correct BIGINT, success DOUBLE, best BOOLEAN"
 
 
-def random_side(key: str, train_share: float = 0.7, seed: int = SEED) -> Column:
+def random_side(key: Column | str, train_share: float = 0.7, seed: int = SEED) -> Column:
     """Train or test, drawn from a hash of the key, so that neither row order nor retries change it."""
     return F.when(F.pmod(F.xxhash64(F.lit(seed), key), F.lit(DRAWS)) < train_share * DRAWS, TRAIN).otherwise(TEST)
 
@@ -37,30 +39,56 @@ def holdout_evaluation(examples: DataFrame, train_share: float = 0.7, seed: int
     return scored.withColumns({"test_error": 1 - share_right, "test_success": share_right})
 
 
+def _numbered_copies(examples: DataFrame) -> DataFrame:
+    """Add a ``copy`` number that tells equal rows apart, however they are ordered and however many they are."""
+    counted = examples.groupBy(examples.columns).count()
+    runs = counted.withColumn("run", F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(COPIES_PER_RUN))))
+    numbers = F.sequence("run", F.least("count", F.col("run") + COPIES_PER_RUN) - 1)
+    return runs.repartition(*examples.columns, "run").select(*examples.columns, F.explode(numbers).alias("copy"))
+
+
+def train_with_report(examples: DataFrame, model_folder: str, train_share: float = 0.7, seed: int = SEED) -> DataFrame:
+    """Fit the core forest on a random share of examples that have a ``file_name``, and save it with a report.
+
+    The report, which is also returned, counts per file and label the ``lines``, the held-out ``test_lines`` and
+    the ``correct`` ones among those. The same examples and seed give the same split, and need no ids.
+    """
+    side = random_side(F.struct(*examples.columns, "copy"), train_share, seed)
+    sided = folders.materialize(_numbered_copies(examples).withColumn("side", side))
+    forest = fit_core_forest(sided.where(F.col("side") == TRAIN), seed=seed)
+    held_out = F.col("side") == TEST
+    counts = (
+        F.count("*").alias("lines"),
+        F.count_if(held_out).alias("test_lines"),
+        F.count_if(held_out & (F.col("state") == F.col("label"))).alias("correct"),
+    )
+    counted = folders.materialize(forest.predict(sided).groupBy("file_name", "label").agg(*counts))
+    share_right = F.lit(counted.agg(F.try_divide(F.sum("correct"), F.sum("test_lines"))).first()[0]).cast("double")
+    report = counted.withColumns({"test_error": 1 - share_right, "test_success": share_right})
+
+    spark = examples.sparkSession
+    forest.save(spark, model_folder)
+    return folders.materialize(report, f"{model_folder}/report-{folders.version_count(spark, model_folder)}")
+
+
 def cross_validate(
     examples: DataFrame, depths: Sequence[int], sizes: Sequence[int], folds: int
 ) -> tuple[DataFrame, tuple[int, int]]:
-    """The success of each depth and number of trees on each fold, and the best (depth, trees).
-
-    Trees are grown independently and from the top down, so the first trees of a large forest, cut off at
-    some depth, are a forest of that size and depth. One fit per fold therefore serves all settings.
-    """
+    """Fit a forest for each depth, number of trees and fold. Returns their success, and the best (depth, trees)."""
     spark = examples.sparkSession
-    settings = sorted(product(depths, sizes))
 
-    def test_fold(fold: int) -> tuple[int, ...]:
+    def trial(max_depth: int, trees: int, fold: int) -> tuple[int, int]:
         held_out = F.pmod("line_id", F.lit(folds)) == fold
-        largest = fit_core_forest(examples.where(~held_out), max(sizes), max(depths))
-        states = largest.truncated_states(settings).alias("states")
-        correct = (F.count_if(F.col("states")[place] == F.col("label")) for place in range(len(settings)))
-        return tuple(examples.where(held_out).select("label", states).agg(F.count("*"), *correct).first())
+        scored = fit_core_forest(examples.where(~held_out), trees, max_depth).predict(examples.where(held_out))
+        return tuple(scored.agg(F.count("*"), F.count_if(F.col("state") == F.col("label"))).first())
 
-    tested = side_by_side(spark, *(partial(test_fold, fold) for fold in range(folds)))
-    best = settings[np.sum([correct for _, *correct in tested], axis=0).argmax()]
+    cases = sorted(product(depths, sizes, range(folds)))
+    tested = dict(zip(cases, side_by_side(spark, *(partial(trial, *case) for case in cases), at_once=FITS_AT_ONCE)))
+    settings = sorted(product(depths, sizes))
+    best = max(settings, key=lambda setting: sum(tested[*setting, fold][1] for fold in range(folds)))
     rows = [
-        (*setting, fold, lines, right, right / lines if lines else None, setting == best)
-        for fold, (lines, *correct) in enumerate(tested)
-        for setting, right in zip(settings, correct)
+        (*case, lines, right, right / lines if lines else None, case[:2] == best)
+        for case, (lines, right) in tested.items()
     ]
     return small_table(spark, rows, TUNING_SCHEMA), best
 

@@ -4,7 +4,6 @@ Nodes are numbered like a heap: from node ``n`` a row goes to ``2n`` if its feat
 threshold, and otherwise (NaN too) to ``2n + 1``. Leaves have feature number -1.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -94,12 +93,6 @@ class Forest:
         nodes = self.nodes().assign(model_name=model_name)[["model_name", *NODE_COLUMNS]]
         return spark.createDataFrame(pa.Table.from_pandas(nodes), SCHEMAS["saved_forests"])
 
-    def truncated(self, trees: int, max_depth: int) -> Self:
-        """The first ``trees`` trees, each cut off at ``max_depth``."""
-        nodes = self.nodes()[(self.tree_no < trees) & (self.node_no < 2 << max_depth)].copy()
-        nodes.loc[nodes["node_no"] >= 1 << max_depth, ["feature_no", "threshold"]] = [LEAF, 0.0]
-        return self.from_nodes(nodes)
-
     def _walk(self, columns: tuple[pa.Array, ...]) -> np.ndarray:
         """For each tree and row, the array position of the leaf reached. All rows descend a level at a time."""
         rows = np.arange(len(columns[0]))
@@ -148,18 +141,6 @@ class Forest:
         """Add as ``name`` the state that most trees vote for."""
         return self.with_votes(rows, name).drop(*VOTE_COLUMNS)
 
-    def truncated_states(self, settings: Sequence[tuple[int, int]]) -> Column:
-        """An array with the state that this forest predicts when truncated to each (depth, trees)."""
-        smaller = [self.truncated(trees, max_depth) for max_depth, trees in settings]
-
-        @F.arrow_udf("ARRAY<BIGINT>")
-        def forest_states(*columns: pa.Array) -> pa.Array:
-            ballots = (forest.state[forest._walk(columns)] for forest in smaller)
-            winners = [np.argmax([(voted == state).sum(axis=0) for state in STATES], axis=0) for voted in ballots]
-            return _row_lists(pa.array(np.column_stack(winners).ravel()), len(smaller))
-
-        return forest_states(*FEATURES)
-
     def leaves(self) -> Column:
         """An array with the ``tree_no`` and ``node_no`` of the leaf that a row reaches in each tree."""
 

@@ -1,13 +1,16 @@
 """Learning the time to failure from sensor history and the alerts that followed it."""
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rotorwatch.domain import HOUR_MS
+from rotorwatch.domain import FEATURES, HOUR_MS
 from rotorwatch.functions.clock import floor_div, shifted
+from rotorwatch.functions.columns import is_finite
+from rotorwatch.functions.events import time_to_failure_ms
 from rotorwatch.models.evaluation import TEST, TRAIN, random_side
-from rotorwatch.models.training import BINS, SEED, TREES, with_feature_vector
+from rotorwatch.models.training import BINS, SEED, TREES
 from rotorwatch.operators.ordered import with_earlier
 from rotorwatch.sources import folders
 
@@ -28,6 +31,12 @@ def with_time_to_alert(samples: DataFrame, alerts: DataFrame) -> DataFrame:
     return followed.where(F.col("alert_ms").isNull()).select(*samples.columns, observed)
 
 
+def _with_usable_features(rows: DataFrame) -> DataFrame:
+    """Add the vector ``features``, in which a value that is missing or not finite counts as 0."""
+    values = (F.when(is_finite(name), F.col(name)).otherwise(0.0) for name in FEATURES)
+    return rows.withColumn("features", array_to_vector(F.array(*values)))
+
+
 def fit_lifetime_model(observed: DataFrame, seed: int = SEED) -> RandomForestRegressionModel:
     """A regression forest for the logarithm of ``observed_ttf_ms``, which spans seconds to weeks."""
     regressor = RandomForestRegressor(
@@ -38,13 +47,21 @@ def fit_lifetime_model(observed: DataFrame, seed: int = SEED) -> RandomForestReg
         featureSubsetStrategy="sqrt",
         seed=seed,
     )
-    return regressor.fit(with_feature_vector(observed).select(F.log1p("observed_ttf_ms").alias("label"), "features"))
+    return regressor.fit(_with_usable_features(observed).select(F.log1p("observed_ttf_ms").alias("label"), "features"))
 
 
 def with_predicted_ttf(model: RandomForestRegressionModel, samples: DataFrame) -> DataFrame:
     """Add the model's ``predicted_ttf_ms`` to rows of the six features."""
     predicted = F.rint(F.expm1("prediction")).cast("long").alias("predicted_ttf_ms")
-    return model.transform(with_feature_vector(samples)).select(*samples.columns, predicted)
+    return model.transform(_with_usable_features(samples)).select(*samples.columns, predicted)
+
+
+def with_time_to_failure(scored: DataFrame, model_folder: str | None = None) -> DataFrame:
+    """Add ``ttf_ms`` to scored features: the estimate of a model that :func:`learn` saved, or the state's fixed time."""
+    if not model_folder:
+        return scored.withColumn("ttf_ms", time_to_failure_ms())
+    model = RandomForestRegressionModel.load(folders.latest_version(scored.sparkSession, model_folder))
+    return with_predicted_ttf(model, scored).withColumnRenamed("predicted_ttf_ms", "ttf_ms")
 
 
 def learn(samples: DataFrame, alerts: DataFrame, model_folder: str, seed: int = SEED) -> DataFrame:

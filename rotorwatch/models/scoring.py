@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from rotorwatch.domain import FEATURES, HEALTHY, STATES
 from rotorwatch.functions.clock import batch_end_ms, batch_of, device_time
-from rotorwatch.functions.events import time_to_failure_ms
 from rotorwatch.functions.metrics import feature_columns
 from rotorwatch.models.forest import Forest
+from rotorwatch.models.lifetime import with_time_to_failure
 from rotorwatch.operators.batches import newest_features, newest_per_batch
 from rotorwatch.operators.debounce import debounce
 from rotorwatch.operators.grids import with_all_cells
@@ -18,13 +18,13 @@ VALID_GPS_FIX = 4
 DEVICE_DAYS_PER_GROUP = 4096
 
 
-def payload_verdicts(payloads: DataFrame, forest: Forest, *keep: str) -> DataFrame:
-    """Each payload's votes, its ``state`` and the time to failure ``ttf_ms`` that goes with it."""
+def payload_verdicts(payloads: DataFrame, forest: Forest, *keep: str, lifetime_model: str | None = None) -> DataFrame:
+    """Each payload's votes, its ``state`` and its time to failure ``ttf_ms``: the state's, or a saved model's."""
     scored = forest.with_votes(payloads.select(*keep, *feature_columns()))
-    return scored.drop(*FEATURES).withColumn("ttf_ms", time_to_failure_ms())
+    return with_time_to_failure(scored, lifetime_model).drop(*FEATURES)
 
 
-def service_schedule(payloads: DataFrame, forest: Forest) -> DataFrame:
+def service_schedule(payloads: DataFrame, forest: Forest, lifetime_model: str | None = None) -> DataFrame:
     """Each motor's state by its newest payload, when it is expected to fail, and its last valid position."""
     keyed = payloads.where(F.col("motor_id").isNotNull()).select("*", *feature_columns())
     by_arrival = F.when(F.col("gps.status") == VALID_GPS_FIX, F.struct("arrival_ms", "payload_id"))
@@ -33,12 +33,13 @@ def service_schedule(payloads: DataFrame, forest: Forest) -> DataFrame:
         F.max_by(F.struct("payload_id", *FEATURES), F.struct(batch_of(), device_time(), "payload_id")).alias("newest"),
         F.max_by(F.struct("gps.latitude", "gps.longitude"), by_arrival).alias("position"),
     )
-    return forest.predict(motors.select("motor_id", "batch_id", "newest.*", "position.*")).select(
+    scored = forest.predict(motors.select("motor_id", "batch_id", "newest.*", "position.*"))
+    return with_time_to_failure(scored, lifetime_model).select(
         "motor_id",
         "payload_id",
         "state",
-        time_to_failure_ms().alias("ttf_ms"),
-        (batch_end_ms() + time_to_failure_ms()).alias("due_ms"),
+        "ttf_ms",
+        (batch_end_ms() + F.col("ttf_ms")).alias("due_ms"),
         "latitude",
         "longitude",
     )

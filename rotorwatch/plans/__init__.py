@@ -1,4 +1,5 @@
 """Ready-made jobs. Each takes a session and the folder of the input tables, and returns a DataFrame.
 
-Jobs that write do so in a new folder below ``spark.checkpoint.dir`` and never change their input.
+Jobs never change their input. Those that keep tables, models or messages put them in the folder ``home``, or
+without one in a new folder below ``spark.checkpoint.dir``.
 """

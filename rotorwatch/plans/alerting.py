@@ -31,18 +31,19 @@ def motor_status(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reliability.status(gateway_states(spark, sf_dir))
 
 
-def resume_from_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
+def resume_from_snapshots(spark: SparkSession, sf_dir: str, home: str | None = None) -> DataFrame:
     """Continue the alert logic from saved state, so that open alerts are not raised again, and save the new state."""
+    folder = home or work_folder(spark, "snapshots")
     resumed = reliability.resume(load(spark, sf_dir, "gateway_predictions"), load(spark, sf_dir, "scheduler_snapshots"))
-    return materialize(resumed, work_folder(spark, "snapshots")).drop("saved_ms")
+    return materialize(resumed, f"{folder}/snapshots").drop("saved_ms")
 
 
-def alert_outbox(spark: SparkSession, sf_dir: str) -> DataFrame:
+def alert_outbox(spark: SparkSession, sf_dir: str, home: str | None = None) -> DataFrame:
     """Put a JSON maintenance event for every debounced fault into an outbox, addressed to the motor's topic."""
-    folder = work_folder(spark, "outbox")
+    folder = home or work_folder(spark, "outbox")
     predictions = load(spark, sf_dir, "gateway_predictions")
     write_part(ignored_predictions(predictions), f"{folder}/ignored")
-    outbox = open_outbox(spark, f"{folder}/messages")
+    outbox = open_outbox(spark, f"{folder}/outbox")
     post_alerts(outbox, debounce(batch_states(predictions)))
     return outbox.read().select("motor_id", "batch_id", "topic", "payload", "qos", "retained")
 

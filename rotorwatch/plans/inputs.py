@@ -38,6 +38,6 @@ def gateway_states(spark: SparkSession, sf_dir: str) -> DataFrame:
     return batch_states(load(spark, sf_dir, "gateway_predictions"))
 
 
-def past_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The alerts of the well-formed messages in the alert log, repeats included."""
-    return logged_alerts(load(spark, sf_dir, "alert_log"))
+def past_alerts(spark: SparkSession, sf_dir: str, log: str = "alert_log") -> DataFrame:
+    """The alerts of the well-formed messages in a log, repeats included."""
+    return logged_alerts(load(spark, sf_dir, log))

@@ -8,6 +8,7 @@ from rotorwatch.functions.clock import floor_div
 from rotorwatch.operators import alerts
 from rotorwatch.operators.coincidence import coincidence_groups
 from rotorwatch.operators.profiles import profile_before_alerts
+from rotorwatch.operators.survival import survival_curves, waits_for_lock
 from rotorwatch.plans.inputs import past_alerts
 from rotorwatch.sources.folders import materialize, work_folder, write_part
 from rotorwatch.sources.tables import load
@@ -16,9 +17,9 @@ COINCIDENCE_SLOT_MS = 10 * SECOND_MS
 COINCIDENCES_FOR_LINK = 3
 
 
-def parse_alert_log(spark: SparkSession, sf_dir: str) -> DataFrame:
+def parse_alert_log(spark: SparkSession, sf_dir: str, home: str | None = None) -> DataFrame:
     """Read the published JSON alerts back into a typed table without repeats, and quarantine broken messages."""
-    folder = work_folder(spark, "alert-log")
+    folder = home or work_folder(spark, "alert-log")
     parsed = alerts.parse_messages(load(spark, sf_dir, "alert_log"))
     write_part(alerts.malformed(parsed), f"{folder}/quarantine")
     distinct = alerts.well_formed(parsed).groupBy(*alerts.ALERT_COLUMNS).agg(F.count("*").alias("copies"))
@@ -45,3 +46,8 @@ def shared_supply_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     power_alerts = past_alerts(spark, sf_dir).where(F.col("state") == BAD_POWER_SUPPLY)
     sightings = power_alerts.select("motor_id", floor_div("alert_ms", COINCIDENCE_SLOT_MS).alias("slot"))
     return coincidence_groups(sightings, COINCIDENCES_FOR_LINK)
+
+
+def survival_after_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How long motors really last after a power alert or a rotor lock, to set service intervals by."""
+    return survival_curves(waits_for_lock(past_alerts(spark, sf_dir, "wear_alerts")))

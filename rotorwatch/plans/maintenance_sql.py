@@ -1,6 +1,13 @@
 """What the jobs of :mod:`rotorwatch.plans.maintenance` return, in DuckDB SQL."""
 
-from rotorwatch.plans.shared_sql import DISTINCT_ALERTS, FEATURE_LIST, FINITE_FEATURES, WELL_FORMED_MESSAGES, floor_div
+from rotorwatch.plans.shared_sql import (
+    DISTINCT_ALERTS,
+    FEATURE_LIST,
+    FINITE_FEATURES,
+    WELL_FORMED_MESSAGES,
+    floor_div,
+    well_formed_messages,
+)
 
 PARSE_ALERT_LOG = f"""
 SELECT motor_id, alert_ms, state, start_ms, end_ms, count(*) AS copies FROM ({WELL_FORMED_MESSAGES}) GROUP BY ALL
@@ -57,3 +64,20 @@ SELECT motor_id, min(other) AS group_id, count(*) AS group_size,
        (SELECT count(*) FROM linked l WHERE l.motor_id = r.motor_id) AS links
 FROM reached r GROUP BY motor_id
 """
+
+SURVIVAL_AFTER_ALERTS = f"""
+WITH alerts AS (SELECT DISTINCT motor_id, alert_ms, state FROM ({well_formed_messages("wear_alerts")})),
+waits AS (
+    SELECT a.state, lock.alert_ms IS NOT NULL AS failed,
+           least(coalesce(lock.alert_ms, (SELECT max(alert_ms) FROM alerts))::HUGEINT - a.alert_ms,
+                 9223372036854775807)::BIGINT AS elapsed_ms
+    FROM alerts a ASOF LEFT JOIN (FROM alerts WHERE state = 2) lock
+      ON lock.motor_id = a.motor_id AND a.alert_ms < lock.alert_ms
+),
+steps AS (
+    SELECT state, elapsed_ms, (sum(count(*)) OVER (PARTITION BY state ORDER BY elapsed_ms DESC))::BIGINT AS at_risk,
+           count(*) FILTER (failed) AS failures, count(*) FILTER (NOT failed) AS cut_off
+    FROM waits GROUP BY state, elapsed_ms
+)
+SELECT *, product(1 - failures / at_risk) OVER (PARTITION BY state ORDER BY elapsed_ms) AS survival FROM steps
+"""

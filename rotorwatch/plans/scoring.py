@@ -7,15 +7,15 @@ from rotorwatch.plans.inputs import CANDIDATE, DEPLOYED, labelled_examples, save
 from rotorwatch.sources.tables import load
 
 
-def score_payloads(spark: SparkSession, sf_dir: str) -> DataFrame:
+def score_payloads(spark: SparkSession, sf_dir: str, lifetime_model: str | None = None) -> DataFrame:
     """Classify every archived payload with the deployed forest, and give its time to failure."""
-    payloads = load(spark, sf_dir, "payload_archive")
-    return scoring.payload_verdicts(payloads, saved_forest(spark, sf_dir), "payload_id", "motor_id", "millis")
+    payloads, forest = load(spark, sf_dir, "payload_archive"), saved_forest(spark, sf_dir)
+    return scoring.payload_verdicts(payloads, forest, "payload_id", "motor_id", "millis", lifetime_model=lifetime_model)
 
 
-def motors_due_for_service(spark: SparkSession, sf_dir: str) -> DataFrame:
+def motors_due_for_service(spark: SparkSession, sf_dir: str, lifetime_model: str | None = None) -> DataFrame:
     """For the crews: each motor's latest state, when it is expected to fail, and where it stands."""
-    return scoring.service_schedule(load(spark, sf_dir, "payload_archive"), saved_forest(spark, sf_dir))
+    return scoring.service_schedule(load(spark, sf_dir, "payload_archive"), saved_forest(spark, sf_dir), lifetime_model)
 
 
 def backtest_alerts_on_history(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -121,18 +121,22 @@ def _json_integer(path: str) -> str:
     return f"CASE WHEN {is_integer} THEN try_cast(body ->> '{path}' AS BIGINT) END"
 
 
-WELL_FORMED_MESSAGES = f"""
+def well_formed_messages(log: str) -> str:
+    """The well-formed messages of a log of alerts, with their fields."""
+    return f"""
     SELECT topic, payload, topic[:-8] AS motor_id, alert_ms, if(contains(reason, 'ROTOR_LOCK'), 2, 1) AS state,
            start_ms, end_ms
     FROM (
         SELECT *, {_json_integer("$.timestamp")} AS alert_ms, {_json_integer("$.details.start")} AS start_ms,
                {_json_integer("$.details.end")} AS end_ms,
                CASE WHEN json_type(body, '$.details.reason') = 'VARCHAR' THEN body ->> '$.details.reason' END AS reason
-        FROM (SELECT *, CASE WHEN json_valid(payload) THEN payload END AS body FROM alert_log)
+        FROM (SELECT *, CASE WHEN json_valid(payload) THEN payload END AS body FROM {log})
     )
     WHERE ends_with(topic, '/alerts') AND alert_ms IS NOT NULL AND start_ms < end_ms
       AND contains(reason, 'BAD_POWER_SUPPLY') <> contains(reason, 'ROTOR_LOCK')"""
 
+
+WELL_FORMED_MESSAGES = well_formed_messages("alert_log")
 DISTINCT_ALERTS = f"SELECT DISTINCT motor_id, alert_ms, state, start_ms, end_ms FROM ({WELL_FORMED_MESSAGES})"
 
 

@@ -20,26 +20,29 @@ RETENTION_CUTOFF_MS = 1_741_392_000_000
 APPENDS = 3
 
 
-def create_telemetry_table(spark: SparkSession, sf_dir: str, database: str = DATABASE) -> DataFrame:
+def create_telemetry_table(
+    spark: SparkSession, sf_dir: str, database: str = DATABASE, home: str | None = None
+) -> DataFrame:
     """Recreate the telemetry database with a table of nine hash buckets, load the history, and list its series."""
+    folder = home or work_folder(spark, "database")
     history = load(spark, sf_dir, "telemetry")
     telemetry_table.check_keys(history)
-    table = telemetry_table.recreate_database(spark, database, work_folder(spark, "database"))
+    table = telemetry_table.recreate_database(spark, database, f"{folder}/database")
     table.append(history)
     return materialize(telemetry_table.bucketed_series(table))
 
 
-def insert_unique_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
+def insert_unique_readings(spark: SparkSession, sf_dir: str, home: str | None = None) -> DataFrame:
     """Backfill the archived payloads into a copy of the telemetry table, and give the fate of each reading."""
-    folder = work_folder(spark, "backfill")
+    folder = home or work_folder(spark, "backfill")
     table = telemetry_table.copy_telemetry(load(spark, sf_dir, "telemetry"), f"{folder}/telemetry")
     report = telemetry_table.backfill(table, load(spark, sf_dir, "payload_archive"), "payload_id", f"{folder}/report")
     return report.select("payload_id", "metric_pos", *READING_KEY, "value", "outcome")
 
 
-def upsert_telemetry(spark: SparkSession, sf_dir: str) -> DataFrame:
+def upsert_telemetry(spark: SparkSession, sf_dir: str, home: str | None = None) -> DataFrame:
     """Merge the archived payloads into a copy of the telemetry table, the latest arrival of a key winning."""
-    folder = work_folder(spark, "upsert")
+    folder = home or work_folder(spark, "upsert")
     readings = flatten(load(spark, sf_dir, "payload_archive"), "payload_id")
     table, _ = side_by_side(
         spark,
@@ -57,9 +60,11 @@ def reconcile_topic_with_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reconcile(first_per_key(flatten(payloads, "msg_offset"), "msg_offset"), load(spark, sf_dir, "telemetry"))
 
 
-def expire_and_compact_telemetry(spark: SparkSession, sf_dir: str, cutoff_ms: int = RETENTION_CUTOFF_MS) -> DataFrame:
+def expire_and_compact_telemetry(
+    spark: SparkSession, sf_dir: str, cutoff_ms: int = RETENTION_CUTOFF_MS, home: str | None = None
+) -> DataFrame:
     """Move old readings from a copy of the telemetry table to an archive, compact the rest, and count both."""
-    folder = work_folder(spark, "retention")
+    folder = home or work_folder(spark, "retention")
     live, archive = (telemetry_table.open_telemetry(spark, f"{folder}/{name}") for name in ("live", "archive"))
     # Every row goes into one of several appends, which leaves each day in pieces as micro-batches do.
     history = load(spark, sf_dir, "telemetry")
@@ -78,10 +83,11 @@ def expire_and_compact_telemetry(spark: SparkSession, sf_dir: str, cutoff_ms: in
     )
 
 
-def refresh_daily_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
+def refresh_daily_rollup(spark: SparkSession, sf_dir: str, home: str | None = None) -> DataFrame:
     """Roll the stored readings up by day, then merge in the archived payloads without counting any reading twice."""
+    folder = home or work_folder(spark, "daily-rollup")
     history = load(spark, sf_dir, "telemetry")
-    rollup = DailyRollup(spark, work_folder(spark, "daily-rollup"))
+    rollup = DailyRollup(spark, f"{folder}/rollup")
     firsts = first_per_key(flatten(load(spark, sf_dir, "payload_archive"), "payload_id"), "payload_id")
     incoming, _ = side_by_side(spark, lambda: materialize(firsts), lambda: rollup.build(history))
     rollup.refresh(incoming, history)

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotorwatch.domain import FEATURES
+from rotorwatch.domain import FEATURES, ROTOR_LOCK
 from rotorwatch.functions.metrics import feature_columns
 from rotorwatch.models import drift, evaluation, gateway, lifetime
 from rotorwatch.models.forest import NODE_COLUMNS, VOTE_COLUMNS, Forest
 from rotorwatch.models.training import fit_core_forest, prepare_examples, success, train_core
 from rotorwatch.operators.examples import OK, parse_lines
-from rotorwatch.operators.readings import complete_samples
+from rotorwatch.operators.readings import complete_samples, samples
 from rotorwatch.plans.inputs import DEPLOYED, labelled_examples, past_alerts, saved_forest, stored_examples
 from rotorwatch.session import side_by_side
 from rotorwatch.sources import folders
@@ -21,15 +21,16 @@ TUNED_SIZES = (10, 20)
 FOLDS = 3
 
 
-def _as_text_folder(spark: SparkSession, sf_dir: str, folder: str) -> str:
-    write_text_folder(load(spark, sf_dir, "training_lines"), f"{folder}/text")
-    return f"{folder}/text"
+def _as_text_folder(spark: SparkSession, sf_dir: str) -> str:
+    text_folder = folders.work_folder(spark, "text")
+    write_text_folder(load(spark, sf_dir, "training_lines"), text_folder)
+    return text_folder
 
 
-def parse_training_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+def parse_training_lines(spark: SparkSession, sf_dir: str, home: str | None = None) -> DataFrame:
     """Read a folder of labelled text into a table of examples, and write every unusable line with the reason."""
-    folder = folders.work_folder(spark, "examples")
-    parsed = parse_lines(read_text_folder(spark, _as_text_folder(spark, sf_dir, folder)))
+    folder = home or folders.work_folder(spark, "examples")
+    parsed = parse_lines(read_text_folder(spark, _as_text_folder(spark, sf_dir)))
     table = F.when(F.col("status") == OK, "examples").otherwise("rejects")
     return folders.write_routed(parsed, table, f"{folder}/parsed")
 
@@ -39,18 +40,25 @@ def training_label_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     return drift.label_profile(labelled_examples(spark, sf_dir))
 
 
-def train_core_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+def train_core_model(spark: SparkSession, sf_dir: str, home: str | None = None) -> DataFrame:
     """Train the stream's classifier from a folder of text, save it, and score the lines with the reloaded model."""
-    folder = folders.work_folder(spark, "core-model")
-    train_core(spark, _as_text_folder(spark, sf_dir, folder), f"{folder}/model", f"{folder}/rejects")
+    folder = home or folders.work_folder(spark, "core-model")
+    train_core(spark, _as_text_folder(spark, sf_dir), f"{folder}/model", f"{folder}/rejects")
     scored = Forest.load(spark, f"{folder}/model").with_votes(labelled_examples(spark, sf_dir))
     return scored.select("line_id", "label", *VOTE_COLUMNS, "state")
 
 
-def train_gateway_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+def train_core_with_report(spark: SparkSession, sf_dir: str, home: str | None = None) -> DataFrame:
+    """Train and save the stream's classifier on 70% of a folder of text, and report its errors on the rest."""
+    folder = home or folders.work_folder(spark, "reported-model")
+    examples = prepare_examples(read_text_folder(spark, _as_text_folder(spark, sf_dir)), f"{folder}/rejects")
+    return evaluation.train_with_report(examples, f"{folder}/model")
+
+
+def train_gateway_model(spark: SparkSession, sf_dir: str, home: str | None = None) -> DataFrame:
     """Train the gateways' small classifier from a folder of text, and map its predictions back to the labels."""
-    folder = folders.work_folder(spark, "gateway-model")
-    lines = read_text_folder(spark, _as_text_folder(spark, sf_dir, folder))
+    folder = home or folders.work_folder(spark, "gateway-model")
+    lines = read_text_folder(spark, _as_text_folder(spark, sf_dir))
     model = gateway.train_gateway(lines, f"{folder}/model", f"{folder}/rejects")
     return gateway.apply_gateway(model, labelled_examples(spark, sf_dir)).select(
         "line_id",
@@ -61,9 +69,9 @@ def train_gateway_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def publish_gateway_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+def publish_gateway_model(spark: SparkSession, sf_dir: str, home: str | None = None) -> DataFrame:
     """Train the gateways' classifier and publish it as one PMML record that they can score with on their own."""
-    folder = folders.work_folder(spark, "gateway-release")
+    folder = home or folders.work_folder(spark, "gateway-release")
     lines = spread(load(spark, sf_dir, "training_lines"))
     gateway.release_gateway(lines, f"{folder}/outbox", f"{folder}/rejects", show=False, publish=True)
     return folders.read_parts(spark, f"{folder}/outbox", gateway.RECORD_SCHEMA)
@@ -74,29 +82,31 @@ def evaluate_core_holdout(spark: SparkSession, sf_dir: str) -> DataFrame:
     return evaluation.holdout_evaluation(stored_examples(spark, sf_dir))
 
 
-def export_core_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
+def export_core_forest(spark: SparkSession, sf_dir: str, home: str | None = None) -> DataFrame:
     """Train the core classifier, write it as a node table for the scoring jobs, and count the lines at each node."""
-    model_folder = folders.work_folder(spark, "core-export")
+    folder = home or folders.work_folder(spark, "core-export")
     examples = stored_examples(spark, sf_dir)
     forest = fit_core_forest(examples)
-    forest.save(spark, model_folder)
-    nodes = spark.read.parquet(folders.latest_version(spark, model_folder))
+    forest.save(spark, f"{folder}/model")
+    nodes = spark.read.parquet(folders.latest_version(spark, f"{folder}/model"))
     counted = nodes.join(evaluation.node_traffic(examples, forest), ["tree_no", "node_no"], "left")
     return counted.select(*NODE_COLUMNS, F.coalesce("lines", F.lit(0)).alias("lines"))
 
 
-def tune_core_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
+def tune_core_forest(spark: SparkSession, sf_dir: str, home: str | None = None) -> DataFrame:
     """Choose the core forest's depth and size by three-fold cross-validation, then refit and save the best."""
+    folder = home or folders.work_folder(spark, "tuned-model")
     examples = stored_examples(spark, sf_dir)
     results, (max_depth, trees) = evaluation.cross_validate(examples, TUNED_DEPTHS, TUNED_SIZES, FOLDS)
-    fit_core_forest(examples, trees, max_depth).save(spark, folders.work_folder(spark, "tuned-model"))
+    fit_core_forest(examples, trees, max_depth).save(spark, f"{folder}/model")
     return results
 
 
-def retrain_and_promote(spark: SparkSession, sf_dir: str) -> DataFrame:
+def retrain_and_promote(spark: SparkSession, sf_dir: str, home: str | None = None) -> DataFrame:
     """Retrain the core classifier, and replace the deployed one only if it does better on held-out lines."""
-    folder = folders.work_folder(spark, "promotion")
-    saved_forest(spark, sf_dir).save(spark, f"{folder}/model", DEPLOYED)
+    folder = home or folders.work_folder(spark, "promotion")
+    if not folders.version_count(spark, f"{folder}/model"):
+        saved_forest(spark, sf_dir).save(spark, f"{folder}/model", DEPLOYED)
     held_out = F.pmod("line_id", F.lit(10)) >= 7
     return evaluation.challenge_deployed(stored_examples(spark, sf_dir), held_out, f"{folder}/model", f"{folder}/log")
 
@@ -127,11 +137,19 @@ def core_feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
     return evaluation.feature_importance(stored_examples(spark, sf_dir))
 
 
-def learn_time_to_failure(spark: SparkSession, sf_dir: str) -> DataFrame:
+def learn_time_to_failure(spark: SparkSession, sf_dir: str, home: str | None = None) -> DataFrame:
     """A time to failure for every stored sample, learned from how long such samples preceded an alert."""
-    samples = complete_samples(load(spark, sf_dir, "telemetry"))
-    learned = lifetime.learn(samples, past_alerts(spark, sf_dir), folders.work_folder(spark, "lifetime-model"))
-    return learned.drop(*FEATURES)
+    folder = home or folders.work_folder(spark, "lifetime-model")
+    stored = samples(load(spark, sf_dir, "telemetry"))
+    return lifetime.learn(stored, past_alerts(spark, sf_dir), f"{folder}/lifetime_model").drop(*FEATURES)
+
+
+def learn_time_to_rotor_lock(spark: SparkSession, sf_dir: str, home: str | None = None) -> DataFrame:
+    """A time to the next rotor lock for every sample of the long wear record, learned from the locks in it."""
+    folder = home or folders.work_folder(spark, "wear-model")
+    locks = past_alerts(spark, sf_dir, "wear_alerts").where(F.col("state") == ROTOR_LOCK)
+    stored = samples(load(spark, sf_dir, "wear_telemetry"))
+    return lifetime.learn(stored, locks, f"{folder}/lifetime_model").drop(*FEATURES)
 
 
 def feature_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -142,5 +160,5 @@ def feature_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def distance_from_healthy(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How unlike healthy training data each stored sample is, to catch faults that no known state covers."""
-    samples = complete_samples(load(spark, sf_dir, "telemetry"))
-    return drift.with_distance_from_healthy(samples, labelled_examples(spark, sf_dir)).drop(*FEATURES)
+    complete = complete_samples(load(spark, sf_dir, "telemetry"))
+    return drift.with_distance_from_healthy(complete, labelled_examples(spark, sf_dir)).drop(*FEATURES)

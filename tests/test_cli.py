@@ -1,10 +1,18 @@
+from datetime import UTC, datetime
+from unittest.mock import MagicMock, call
+
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from rotorwatch import cli
 from rotorwatch.models.forest import Forest
 from rotorwatch.plans.catalog import JOBS
-from rotorwatch.sources.tables import load
+from rotorwatch.sources import folders, kafka
+from rotorwatch.sources.broker import RecordingClient
+from rotorwatch.sources.tables import SCHEMAS, load, small_table
 from rotorwatch.sources.text_files import write_text_folder
+from rotorwatch.streaming.monitor import Locations, fleet_report
 
 
 @pytest.fixture(autouse=True)
@@ -30,8 +38,52 @@ def test_setting_up_table_and_models(spark, tiny_tables, tmp_path, capsys):
     write_text_folder(load(spark, tiny_tables, "training_lines"), f"{tmp_path}/text")
     cli.main(["create-table", "--database", "plant", "--folder", f"{tmp_path}/plant"])
     cli.main(["train-core", "--text", f"{tmp_path}/text", "--model", f"{tmp_path}/model"])
+    cli.main(["train-core", "--text", f"{tmp_path}/text", "--model", f"{tmp_path}/model", "--holdout"])
     cli.main(["train-gateway", "--text", f"{tmp_path}/text", "--no-print", "--outbox", f"{tmp_path}/outbox"])
     assert spark.table("plant.telemetry").isEmpty()
     assert set(Forest.load(spark, f"{tmp_path}/model").tree_no) == set(range(10))
+    assert spark.read.parquet(f"{tmp_path}/model/report-2").first().test_success >= 0.85
     assert spark.read.parquet(f"{tmp_path}/outbox/*").first().document.startswith("<PMML")
     assert "<PMML" not in capsys.readouterr().out
+
+
+def test_the_monitor_loads_a_model_that_was_promoted_into_its_home(spark, tiny_tables, tmp_path, monkeypatch):
+    home = f"{tmp_path}/plant"
+    always_healthy = small_table(spark, [("deployed", 0, 1, -1, 0.0, 0)], SCHEMAS["saved_forests"])
+    Forest.from_table(always_healthy, "deployed").save(spark, f"{home}/model")
+    cli.main(["run", "retrain_and_promote", "--tables", tiny_tables, "--home", home])
+    assert folders.version_count(spark, f"{home}/model") == 2
+
+    fields = "msg_offset AS offset", "binary(motor_id) AS key", "payload AS value", "1 AS timestampType"
+    records = load(spark, tiny_tables, "ingest_messages").selectExpr(*fields, "timestamp_millis(arrival_ms) AS timestamp")
+    records.write.parquet(f"{tmp_path}/topic")
+    session = MagicMock(sparkContext=spark.sparkContext)
+    reader = session.readStream.format.return_value.options
+    reader.return_value.load.return_value = spark.readStream.schema(records.schema).parquet(f"{tmp_path}/topic")
+    monkeypatch.setattr(cli, "cluster_session", lambda *_: session)
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", StreamingQuery.processAllAvailable)
+    client = "rotorwatch.sources.broker:RecordingClient"
+    cli.main(["monitor", "--kafka", "kafka:9092", "--home", home, "--broker", f"{tmp_path}/broker", "--client", client])
+
+    session.readStream.format.assert_called_once_with("kafka")
+    assert reader.call_args.kwargs.items() >= {"kafka.bootstrap.servers": "kafka:9092", "subscribe": "ingest"}.items()
+    readings, alerts = fleet_report(spark, Locations.below(home)).agg(F.sum("stored_readings"), F.sum("alerts")).first()
+    assert readings > 0 and alerts == RecordingClient.recorded(spark, f"{tmp_path}/broker").count() > 0
+
+
+def test_only_a_plausible_stamp_of_the_broker_is_taken_as_the_arrival(spark):
+    past, future = datetime(2025, 3, 1, tzinfo=UTC), datetime(2999, 1, 1, tzinfo=UTC)
+    stamps = [(past, 1), (past, 0), (future, 0), (future, 1), (None, -1), (datetime.fromtimestamp(0, UTC), 1)]
+    schema = "offset BIGINT, key BINARY, value BINARY, timestamp TIMESTAMP, timestampType INT"
+    records = small_table(spark, [(offset, b"m", b"", *stamp) for offset, stamp in enumerate(stamps)], schema)
+    kept, *replaced = (row.arrival_ms / 1000 for row in kafka.as_messages(records).collect())
+    assert kept == past.timestamp() and replaced == pytest.approx([datetime.now(UTC).timestamp()] * 5, abs=60)
+
+
+def test_the_model_record_goes_to_kafka_with_its_topic_and_no_key(spark, monkeypatch):
+    writer = MagicMock()
+    monkeypatch.setattr(type(spark.range(0)), "write", property(writer))
+    record = small_table(spark, [("model", None, "<PMML/>")], "topic STRING, record_key STRING, document STRING")
+    kafka.write_model_record(record, "kafka:9092")
+    assert writer.call_args.args[0].first().asDict() == {"topic": "model", "key": None, "value": "<PMML/>"}
+    assert writer.return_value.mock_calls == call.format("kafka").option("kafka.bootstrap.servers", "kafka:9092").save().call_list()

@@ -20,6 +20,7 @@ from rotorwatch.plans.shared_sql import (
     FEATURE_COLUMNS,
     FEATURE_LIST,
     FINITE_FEATURES,
+    PARSED_LINES,
     VALID_LINES,
     scored,
 )
@@ -208,20 +209,46 @@ def test_exported_nodes_count_the_lines_that_reach_them(spark, tables):
     assert right >= 0.95 * len(lines)
 
 
-def test_cross_validation_marks_the_best_setting(spark, tables):
-    rows = jobs.tune_core_forest(spark, tables).toPandas()
+def test_cross_validation_fits_every_setting_and_saves_the_best(spark, tables, tmp_path, monkeypatch):
+    fits, fit = [], training.fit_classifier
+
+    def noting_fit(examples, trees, max_depth, seed):
+        fits.append((max_depth, trees))
+        return fit(examples, trees, max_depth, seed)
+
+    monkeypatch.setattr(training, "fit_classifier", noting_fit)
+    rows = jobs.tune_core_forest(spark, tables, home=str(tmp_path)).toPandas()
     fold_sizes = Counter(query(tables, VALID_LINES).line_id % 3)
     assert len(rows) == 18 and (rows.test_lines == rows.fold.map(fold_sizes)).all()
     assert (rows.success == rows.correct / rows.test_lines).all() and rows.success.min() >= 0.9
     best = rows.groupby(["max_depth", "trees"]).correct.sum().idxmax()
     assert [tuple(setting) for setting in rows[rows.best][["max_depth", "trees"]].to_numpy()] == [best] * 3
-
-
-def test_cutting_off_a_deep_forest_gives_the_shallow_one(spark, sample_tables):
-    examples = stored_examples(spark, sample_tables)
-    shallow, deep = (training.fit_core_forest(examples, 1, depth) for depth in (1, 12))
-    both = deep.truncated(1, 1).predict(shallow.predict(examples, "fitted"), "cut")
-    assert both.where("fitted != cut").isEmpty()
+    assert sorted(fits[:-1]) == sorted(zip(rows.max_depth, rows.trees)) and fits[-1] == best
+    assert len(set(Forest.load(spark, f"{tmp_path}/model").tree_no)) == best[1]
+
+
+def test_the_report_counts_held_out_lines_by_file_and_label(spark, tables, tmp_path):
+    report = jobs.train_core_with_report(spark, tables, home=str(tmp_path))
+    expected = f"SELECT file_name, label, count(*) AS lines FROM ({PARSED_LINES}) WHERE status = 'ok' GROUP BY ALL"
+    assert_matches_sql(report.select("file_name", "label", "lines"), connect(tables), expected)
+    rows = report.toPandas()
+    assert ((rows.test_lines - 0.3 * rows.lines).abs() <= 3 * rows.lines**0.5).all()
+    assert abs(rows.test_lines.sum() - 0.3 * rows.lines.sum()) <= 2 * rows.lines.sum() ** 0.5
+    assert (rows.test_success == rows.correct.sum() / rows.test_lines.sum()).all() and rows.test_success.min() >= 0.92
+    assert (rows.test_error == 1 - rows.test_success).all()
+    assert len(set(Forest.load(spark, f"{tmp_path}/model").tree_no)) == 10
+    assert spark.read.parquet(f"{tmp_path}/model/report-1").count() == len(rows)
+    rejected = folders.read_parts(spark, f"{tmp_path}/rejects", "status STRING").where("status != 'ok'").count()
+    assert rejected + rows.lines.sum() == load(spark, tables, "training_lines").count()
+
+
+def test_equal_lines_are_held_out_one_by_one_in_any_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(evaluation, "COPIES_PER_RUN", 70)
+    rows = [("file", number % 2, *[float(number % 2)] * 6) for number in range(2000)]
+    examples = small_table(spark, rows, f"file_name STRING, label INT, {FEATURE_SCHEMA}")
+    reports = [evaluation.train_with_report(each, str(tmp_path)) for each in (examples, examples.repartition(5))]
+    assert_same_rows(*(report.collect() for report in reports))
+    assert all(row.lines == 1000 and 250 < row.test_lines == row.correct < 350 for row in reports[0].collect())
 
 
 def test_retraining_is_judged_on_the_held_out_lines(spark, tables):
@@ -268,12 +295,21 @@ def test_every_sample_gets_the_time_to_its_next_alert(spark, tables):
     learned = jobs.learn_time_to_failure(spark, tables)
     expected = f"""
         SELECT s.motor_id, millis, alert_ms - millis AS observed_ttf_ms
-        FROM ({COMPLETE_SAMPLES}) s
+        FROM (SELECT DISTINCT motor_id, millis FROM telemetry) s
         ASOF LEFT JOIN ({DISTINCT_ALERTS}) a ON a.motor_id = s.motor_id AND millis <= alert_ms"""
     assert_matches_sql(learned.select("motor_id", "millis", "observed_ttf_ms"), connect(tables), expected)
     assert learned.where("predicted_ttf_ms IS NULL OR predicted_ttf_ms < 0").isEmpty()
 
 
+def test_scoring_can_use_the_time_to_a_lock_learned_from_the_wear_record(spark, sample_tables, tmp_path):
+    learned = jobs.learn_time_to_rotor_lock(spark, sample_tables, home=str(tmp_path)).first()
+    assert learned.test_error < learned.baseline_error
+    for job in (scoring.score_payloads, scoring.motors_due_for_service):
+        fixed, estimated = job(spark, sample_tables), job(spark, sample_tables, f"{tmp_path}/lifetime_model")
+        assert estimated.dtypes == fixed.dtypes and estimated.where("ttf_ms >= 0").count() == fixed.count()
+        assert estimated.select("ttf_ms").distinct().count() > 3
+
+
 def test_wear_that_shows_in_a_sensor_is_learned_for_unseen_motors(spark, tmp_path):
     draw, samples, alerts = random.Random(9), [], []
     for motor in range(40):
