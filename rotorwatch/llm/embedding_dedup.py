@@ -203,8 +203,9 @@ def near_duplicate_vectors(
     keyed = rows.where(usable).select("*", *content)
 
     one_of_each = [F.first(name).alias(name) for name in ("label", "vector")]
-    distinct = keyed.groupBy(CONTENT_KEY).agg(*one_of_each, F.count("*").alias("copies"), F.min("vec_id").alias("least"))
-    distinct = materialize(distinct.withColumns({"node": F.monotonically_increasing_id(), "dimensions": F.size("vector")}))
+    of_copies = F.count("*").alias("copies"), F.min("vec_id").alias("least")
+    distinct = keyed.groupBy(CONTENT_KEY).agg(*one_of_each, *of_copies).withColumn("dimensions", F.size("vector"))
+    distinct = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
     description = _description(_choose_pivots(distinct, threshold, index), threshold, index)
     nodes = materialize(distinct.withColumn("description", description).select(*distinct.columns, "description.*"))
 

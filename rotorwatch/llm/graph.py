@@ -35,6 +35,6 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """For a stored table of links (``a``, ``b``), each ``node`` with the least of its group, unless it is that ``root``."""
+    """For stored links (``a``, ``b``), each ``node`` with the least of its group, unless it is that ``root``."""
     tasks = max(1, math.ceil(links.count() / links_per_task))
     return component_roots(links.select("a", "b").repartition(tasks).mapInArrow(_contract, LINKS))

@@ -26,7 +26,7 @@ MAX_TRAINING_PAGE_BYTES = 256 << 10
 
 @dataclass(frozen=True, eq=False)
 class TreeModel:
-    """Log-potentials: ``weights`` of a content node's features, and ``edges`` by child's kind, parent's and own label."""
+    """Log-potentials: ``weights`` of a content node's features, and ``edges`` by kind, parent's label and label."""
 
     weights: np.ndarray
     edges: np.ndarray

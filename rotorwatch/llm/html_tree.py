@@ -20,7 +20,7 @@ INLINE_TAGS = frozenset(
 PAGE_TAGS = frozenset(["body", "head", "html"])
 
 # The open elements that a start tag ends, besides a paragraph.
-ENDED_BY = {"dd": "dd dt", "dt": "dd dt", "li": "li", "option": "option", "td": "td th", "th": "td th", "tr": "td th tr"}
+ENDED_BY = {"dd": "dd dt", "dt": "dd dt", "li": "li", "td": "td th", "th": "td th", "tr": "td th tr"}
 
 # The kinds of node, and the tags of each.
 TEXT, OTHER, ARTICLE, FURNITURE, PARAGRAPH, TITLE, HEADING, LIST, TABLE = KINDS = range(9)
@@ -56,7 +56,7 @@ TOKEN = re.compile(
 RAW_END = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in RAW_TAGS}
 NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-HIDDEN = re.compile(r"""\shidden(?![^\s=/])|aria-hidden=["']?true|display:\s*none|visibility:\s*hidden""", re.IGNORECASE)
+HIDDEN = re.compile(r"""(?i)\shidden(?![^\s=/])|aria-hidden=["']?true|display:\s*none|visibility:\s*hidden""")
 NOTICE = re.compile("©|rights reserved|cookies|privacy policy|sign in|subscribe|advertisement|sponsored")
 
 # A number too long to be a character, which Python would refuse to read.
@@ -180,8 +180,9 @@ def parse_pages(pages: Iterable[str]) -> Pages:
     prose = chars - linked
     share = prose / np.maximum(prose[root], 1)
 
-    # An element around the title and most of the text is a wrapper, whatever it is called.
-    furniture = ((kind == FURNITURE) | (furniture_hint > 0)) & ~((titles > 0) & (share > 0.5) & (blocks > 2))
+    # An element around the title that is an article, or holds most of the text, is no furniture whatever its name.
+    wrapper = (titles > 0) & ((kind == ARTICLE) | (share > 0.5) & (blocks > 2))
+    furniture = ((kind == FURNITURE) | (furniture_hint > 0)) & ~wrapper
     in_furniture = _handed_down(furniture, parent, levels)
     article = ((kind == ARTICLE) | (article_hint > 0)) & ~in_furniture & (prose > 0)
     in_article, articles = _handed_down(article, parent, levels), summed_up(article, parent, levels)

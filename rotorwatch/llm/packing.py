@@ -158,6 +158,12 @@ def pack_documents(
     )
 
 
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """The layout of packed pieces and their ids, with a CRC-32 by which a reader can verify each."""
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
+
+
 def assemble_sequences(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH, padding_id: int = 0) -> DataFrame:
     """One row per sequence: its padded ``ids``, its ``n_tokens``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")

@@ -8,7 +8,7 @@ from rotorwatch.llm import piece_codec, pii
 from rotorwatch.llm.embedding_dedup import near_duplicate_vectors
 from rotorwatch.llm.html_extraction import extract_main_text
 from rotorwatch.llm.html_starter import starter_tree_model
-from rotorwatch.llm.packing import pack_documents
+from rotorwatch.llm.packing import pack_documents, with_checksums
 from rotorwatch.llm.pieces import load_vocabulary
 from rotorwatch.llm.pii_starter import starter_span_model
 from rotorwatch.llm.quality import judge_quality
@@ -61,7 +61,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether to allow or block each page's URL, by the rules or else by its path template."""
     pages = load(spark, folder, "pages").select("page_id", "url")
-    return judge_urls(pages, seed_label(F.col("url"), URL_RULES), URL_RULES).drop("url")
+    return judge_urls(pages, seed_label(F.col("url"), URL_RULES), URL_RULES, id_col="page_id").drop("url")
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,15 +70,9 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return count_tokens(spread(_texts(spark, folder)), vocabulary).drop("text")
 
 
-def piece_digests(pieces: DataFrame) -> DataFrame:
-    """The layout of packed pieces, with a checksum in place of their ids."""
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
-
-
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1,024 tokens."""
-    return piece_digests(pack_documents(spread(_texts(spark, folder)), tokenizer_file(BYTE_BPE_FILE)))
+    return with_checksums(pack_documents(spread(_texts(spark, folder)), tokenizer_file(BYTE_BPE_FILE))).drop("ids")
 
 
 def _listed(spans: Column) -> Column:

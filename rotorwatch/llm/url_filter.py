@@ -7,7 +7,8 @@
 3. A template's share of bad labels is smoothed towards that of the branches around it. Templates that are
    pure enough are rejected.
 
-Everything runs in the JVM, and the tree is grown from counts per template, never from a host's URLs.
+Everything runs in the JVM. A tree is grown from the counts of its leaves, never from a host's URLs, and
+fan-out and depth bound the number of leaves however large the host is.
 """
 
 import string
@@ -48,14 +49,15 @@ class UrlRule:
 class TemplateTree:
     """The settings of the tree.
 
-    A segment stays literal if ``min_support`` URLs have it. The last of the ``depth`` levels holds the rest of the
-    path. Siblings are sorted into ``bands`` by their share of bad labels, and those within ``max_z`` standard
-    errors of their band merge. Smoothing counts as ``prior_weight`` labels. A template is rejected if it has a
-    label and a purity of ``min_purity``.
+    At each level, the ``fan_out`` commonest segments that ``min_support`` URLs have stay literal; ties go by name.
+    The last of the ``depth`` levels holds the rest of the path. Siblings are sorted into ``bands`` by their share
+    of bad labels, and those within ``max_z`` standard errors of their band merge. Smoothing counts as
+    ``prior_weight`` labels. A template is rejected if it has a label and a purity of ``min_purity``.
     """
 
     min_support: int = 5
-    depth: int = 6
+    fan_out: int = 32
+    depth: int = 4
     bands: int = 4
     max_z: float = 2.0
     prior_weight: float = 4.0
@@ -74,7 +76,7 @@ def url_path(url: Column) -> Column:
 
 
 def longest_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Column:
-    """The ``name`` and ``verdict`` of the longest rule that fits, or null. Of equally long rules, one that blocks wins."""
+    """The ``name`` and ``verdict`` of the longest rule that fits, or null. In a tie, a rule that blocks wins."""
 
     def if_fitting(rule: UrlRule) -> Column:
         fits = ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)
@@ -91,76 +93,68 @@ def seed_label(url: Column, rules: Sequence[UrlRule]) -> Column:
     return has_spam_word | (longest_rule(host, url_path(url), rules)["verdict"] == BLOCK)
 
 
-def _shape(path: Column) -> Column:
+def _segments(path: Column, depth: int) -> Column:
+    """A path's segments, with wildcards for the parts whose shape shows them to be variable."""
     for pattern, wildcard in VARIABLE_PARTS:
         path = F.regexp_replace(path, pattern, wildcard)
-    return path
+    return F.split(F.regexp_replace(path, "^/", ""), "/", depth)
 
 
-def _sums(prefix: str = "") -> list[Column]:
-    return [F.sum(name).alias(prefix + name) for name in ("labelled", "bad")]
+def _generalised(urls: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Turn ``segments`` into a ``branch``, with a wildcard for each that is not common at its level of the host."""
+    segments = urls.select("host", F.posexplode("segments").alias("level", "segment"))
+    rank = F.row_number().over(Window.partitionBy("host", "level").orderBy(F.desc("count"), "segment"))
+    ranked = segments.groupBy(segments.columns).count().where(F.col("count") >= tree.min_support).withColumn("rank", rank)
+    common = F.collect_list(F.xxhash64("level", "segment")).alias("common")
+    by_host = ranked.where(F.col("rank") <= tree.fan_out).groupBy("host").agg(common)
 
+    def generalise(segment: Column, level: Column) -> Column:
+        return F.when(F.array_contains("common", F.xxhash64(level, segment)), segment).otherwise("*")
 
-def _generalised(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Add each shape's ``branch``: its segments, with a wildcard for each that is rare at its depth of the host."""
-    split = F.split(F.regexp_replace("shape", "^/", ""), "/", tree.depth)
-    segments = shapes.select("*", F.posexplode(split).alias("level", "segment"))
-    place = ["host", "level", "segment"]
-    common = segments.groupBy(place).agg(F.sum("urls").alias("support")).where(F.col("support") >= tree.min_support)
-    marked = salted_join(segments, common, place, ["shape"], "left")
-    step = F.struct("level", F.when(F.isnull("support"), "*").otherwise(F.col("segment")).alias("segment"))
-    return marked.groupBy(shapes.columns).agg(F.sort_array(F.collect_list(step))["segment"].alias("branch"))
+    joined = salted_join(urls, by_host, ["host"], ["lot"], "left")
+    return joined.withColumn("branch", F.transform("segments", generalise)).drop("segments", "common")
 
 
-def _descend(leaves: DataFrame, level: int, tree: TemplateTree) -> DataFrame:
-    """Extend each leaf's ``template`` by one level, merging similar siblings, and update its ``prior``.
-
-    The prior of a node comes from its parent's prior and the labels of its siblings, so no label counts twice.
-    """
-    parent = ["host", "template"]
-    leaves = leaves.withColumn("step", F.coalesce(F.concat(F.lit("/"), F.get("branch", level)), F.lit("")))
-    share = F.try_divide("bad", "labelled")
-    band = F.when((F.col("step") != "") & (F.col("labelled") > 0), F.least(F.floor(share * tree.bands), F.lit(tree.bands - 1)))
-    children = leaves.groupBy(*parent, "step").agg(*_sums()).withColumn("band", F.coalesce(band, F.lit(-1)))
-    bands = children.groupBy(*parent, "band").agg(*_sums("band_"))
-    family = {f"all_{name}": F.sum(f"band_{name}").over(Window.partitionBy(*parent)) for name in ("labelled", "bad")}
-    compared = salted_join(children, bands.withColumns(family), [*parent, "band"], ["step"], "inner")
-
-    pooled = F.try_divide("band_bad", "band_labelled")
-    is_similar = (share - pooled) ** 2 * F.col("labelled") <= tree.max_z**2 * pooled * (1 - pooled)
-    merges = (F.col("band") >= 0) & (F.col("labelled") < F.col("band_labelled")) & is_similar
-    compared = compared.withColumn("node", F.when(merges, F.concat(F.lit("/~"), "band")).otherwise(F.col("step")))
-    compared = materialize(compared.select(*parent, "step", "node", "labelled", "bad", *family))
-    nodes = compared.groupBy(*parent, "node").agg(*_sums("node_"))
-    steps = salted_join(compared.drop("labelled", "bad"), nodes, [*parent, "node"], ["step"], "inner")
-
-    prior = _smoothed(F.expr("all_bad - node_bad"), F.expr("all_labelled - node_labelled"), tree)
-    moved = salted_join(leaves, steps, [*parent, "step"], ["branch"], "inner")
-    extended = F.concat("template", "node").alias("template")
-    return materialize(moved.select("host", "branch", "labelled", "bad", extended, prior.alias("prior")))
+def _sums(*keys: str) -> tuple[Column, Column]:
+    """The bad labels and all labels of the leaves that share host, template and keys."""
+    together = Window.partitionBy("host", "template", *keys)
+    return F.sum("bad").over(together), F.sum("labelled").over(together)
 
 
 def _smoothed(bad: Column, labelled: Column, tree: TemplateTree) -> Column:
     return (bad + tree.prior_weight * F.col("prior")) / (labelled + tree.prior_weight)
 
 
-def learn_templates(urls: DataFrame, url: Column, is_bad: Column, tree: TemplateTree = TemplateTree()) -> DataFrame:
-    """For each ``host`` and ``shape`` of path: its ``template``, that one's ``purity``, and whether it is ``rejected``."""
-    labels = urls.select(url_host(url).alias("host"), _shape(url_path(url)).alias("shape"), is_bad.alias("is_bad"))
-    counts = F.count("*").alias("urls"), F.count("is_bad").alias("labelled"), F.count_if("is_bad").alias("bad")
-    shapes = materialize(_generalised(materialize(labels.groupBy("host", "shape").agg(*counts)), tree))
+def _descend(leaves: DataFrame, level: int, tree: TemplateTree) -> DataFrame:
+    """Extend each leaf's ``template`` by one level, merging similar siblings, and update its ``prior``.
 
-    leaves = shapes.groupBy("host", "branch").agg(*_sums()).withColumns({"template": F.lit(""), "prior": F.lit(0.5)})
-    leaves = materialize(leaves)
-    for level in range(leaves.agg(F.max(F.size("branch"))).first()[0] or 0):
+    The prior of a node comes from its parent's prior and the labels of its siblings, so no label counts twice.
+    """
+    leaves = leaves.withColumn("step", F.coalesce(F.concat(F.lit("/"), F.get("branch", level)), F.lit("")))
+    leaves = leaves.withColumns({"share": F.try_divide(*_sums("step")), "evidence": _sums("step")[1]})
+    share, evidence = F.col("share"), F.col("evidence")
+    band = F.least(F.floor(share * tree.bands), F.lit(tree.bands - 1))
+    leaves = leaves.withColumn("band", F.when((F.col("step") != "") & (evidence > 0), band))
+
+    pooled, has_company = F.try_divide(*_sums("band")), evidence < _sums("band")[1]
+    is_similar = (share - pooled) ** 2 * evidence <= tree.max_z**2 * pooled * (1 - pooled)
+    merged = F.when(has_company & is_similar, F.concat(F.lit("/~"), "band"))
+    leaves = leaves.withColumn("node", F.coalesce(merged, "step"))
+
+    of_siblings = (family - own for family, own in zip(_sums(), _sums("node")))
+    return leaves.withColumns({"prior": _smoothed(*of_siblings, tree), "template": F.concat("template", "node")})
+
+
+def _templates(branches: DataFrame, tree: TemplateTree) -> DataFrame:
+    """For each ``host`` and ``branch``: its ``template``, that one's ``purity``, and whether it is ``rejected``."""
+    counts = F.count("is_bad").alias("labelled"), F.count_if("is_bad").alias("bad")
+    leaves = branches.groupBy("host", "branch").agg(*counts).repartition("host")
+    leaves = leaves.withColumns({"template": F.lit(""), "prior": F.lit(0.5)})
+    for level in range(tree.depth):
         leaves = _descend(leaves, level, tree)
-
-    templates = leaves.groupBy("host", "template").agg(*_sums(), F.max("prior").alias("prior"))
-    purity = _smoothed(F.col("bad"), F.col("labelled"), tree)
-    rejected = (F.col("labelled") > 0) & (purity >= tree.min_purity)
-    templates = templates.select("host", "template", purity.alias("purity"), rejected.alias("rejected"))
-    by_branch = salted_join(leaves.select("host", "branch", "template"), templates, ["host", "template"], ["branch"], "inner")
-    return salted_join(shapes.select("host", "shape", "branch"), by_branch, ["host", "branch"], ["shape"], "inner").drop("branch")
+    purity = _smoothed(*_sums(), tree)
+    rejected = (_sums()[1] > 0) & (purity >= tree.min_purity)
+    return leaves.select("host", "branch", "template", purity.alias("purity"), rejected.alias("rejected"))
 
 
 def judge_urls(
@@ -168,20 +162,25 @@ def judge_urls(
     is_bad: Column,
     rules: Sequence[UrlRule] = (),
     url_col: str = "url",
+    id_col: str | None = None,
     tree: TemplateTree = TemplateTree(),
 ) -> DataFrame:
     """Add ``host``, ``path``, the ``rule`` that fits, the ``verdict``, and the path's ``template`` and its ``purity``.
 
-    ``is_bad`` labels rows, and is null where there is no label. The verdict is the rule's; without one, a URL is
-    blocked if its template is rejected. A URL that is null or has no ``://`` has an empty host and path. Paths
-    count whole, however long, and each repeat of a row counts. Other columns pass through, but for those named
-    like a result; they are shuffled once, so leave large ones out. An empty table gives an empty result.
+    ``is_bad`` labels rows, and is null where there is no label. ``id_col`` only helps to spread the copies of one
+    URL over tasks. The verdict is the rule's; without one, a URL is blocked if its template is rejected. In a
+    template, ``*`` stands for rare segments, and ``~`` with the number of a band for merged ones.
+
+    A URL that is null or has no ``://`` has an empty host and path. Paths count whole, however long, and each
+    repeat of a row counts. Other columns pass through, but for those named like a result; they are shuffled, so
+    leave large ones out. An empty table gives an empty result.
     """
-    url = F.col(url_col)
-    rows = boxed(pages, url_host(url).alias("host"), url_path(url).alias("path"), F.hash(F.to_json(F.struct("*"))).alias("lot"))
-    templates = learn_templates(pages, url, is_bad, tree)
-    judged = salted_join(rows.withColumn("shape", _shape(F.col("path"))), templates, ["host", "shape"], ["lot"], "inner")
-    host, path = F.col("host"), F.col("path")
+    url, host, path = F.col(url_col), F.col("host"), F.col("path")
+    lot = F.hash(url, id_col or url_col).alias("lot")
+    urls = boxed(pages, url_host(url).alias("host"), url_path(url).alias("path"), is_bad.alias("is_bad"), lot)
+    branches = materialize(_generalised(urls.withColumn("segments", _segments(path, tree.depth)), tree))
+    judged = salted_join(branches, _templates(branches, tree), ["host", "branch"], ["lot"], "inner")
+
     rule = longest_rule(host, path, rules)
     verdict = F.coalesce(rule["verdict"], F.when(F.col("rejected"), BLOCK).otherwise(ALLOW))
     found = {name: F.col(name) for name in ("template", "purity")}

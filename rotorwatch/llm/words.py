@@ -39,7 +39,8 @@ class WordCache:
 
     def __call__(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The encodings of all words of the texts, in order, and the offsets of each text's words among them."""
-        words, offsets = cut_into_words(texts) if self._by_word else (texts.cast(pa.binary()), np.arange(len(texts) + 1))
+        texts = texts.cast(pa.binary())
+        words, offsets = cut_into_words(texts) if self._by_word else (texts, np.arange(len(texts) + 1))
         if self._words.nbytes + self._encodings.nbytes > CACHE_BYTES:
             self._forget()
         known = len(self._words)

@@ -60,7 +60,8 @@ def test_odd_rows(spark):
     rows += [(1, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (None, [1e300, 1e298], 1), (2, [1e-300, 0.0], 1)]
     rows += [(3, [1.0, 0.0], 2), (4, [1.0, 0.0], None), (5, [1.0, 0.0], None)]
     rows += [(6, [1.0, 0.0, 0.0], 1), (7, [1.0, 0.0, 0.1], 1), (8, [1.0, 0.0, 9.0], 1)]
-    wanted = [(1, 3, 1, True), (1, 3, 1, True), (None, 3, 1, False), (2, 3, 1, False), (6, 1, 6, True), (7, 1, 6, False)]
+    wanted = [(1, 3, 1, True), (1, 3, 1, True), (None, 3, 1, False), (2, 3, 1, False)]
+    wanted += [(6, 1, 6, True), (7, 1, 6, False)]
     wanted += [(number, 0, number, True) for number in (3, 4, 5, 8, *range(10, 22))]
     assert bag(near_duplicate_vectors(table(spark, rows), label_col="label").collect()) == bag(wanted)
 

@@ -26,6 +26,7 @@ LAYOUTS = {
     "bare": f"<div><ul>{LINKS}</ul></div><div>{STORY}</div><div>&copy; 2020 Someone. All rights reserved.</div>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td>We use cookies.</table>",
     "many comments": f'<article>{STORY}</article><section id="comments">{REMARKS}</section>',
+    "misleading name": f'<article class="has-comments">{STORY}</article><div class="replies">{REMARKS}</div>',
     "comments inside": f'<article>{STORY}<div class="comments">{REMARKS}</div></article>',
     "advert inside": f'<article><h1>The title</h1><p>{FIRST}<div class="ad">{OTHER}</div><p>{SECOND}</article>',
     "form inside": f"<article>{STORY}<form><p>{OTHER}</p><input><button>Go</button></form></article>",
@@ -46,7 +47,8 @@ def test_message_passing_gives_the_marginals_of_all_labellings():
     model = TreeModel(chance.normal(size=pages.features.shape[1]) / 3, chance.normal(size=(len(KINDS), 2, 2)))
     labellings = np.array(list(itertools.product((0, 1), repeat=len(pages.parent))))
     above, own = labellings[:, pages.parent[children]], labellings[:, children]
-    weights = np.exp(labellings @ (pages.features @ model.weights) + model.edges[pages.kind[children], above, own].sum(axis=1))
+    of_edges = model.edges[pages.kind[children], above, own].sum(axis=1)
+    weights = np.exp(labellings @ (pages.features @ model.weights) + of_edges)
     content, together = model.marginals(pages)
     assert content == pytest.approx(weights @ labellings / weights.sum())
     assert together[children, 1, 0] == pytest.approx(weights @ (above > own) / weights.sum())

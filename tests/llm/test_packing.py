@@ -13,7 +13,8 @@ from rotorwatch.llm.tables import BYTE_BPE_FILE, tokenizer_file
 from rotorwatch.session import temporary_settings
 from tests.llm.support import bag, documents, prose
 
-FRAGMENTS = ["the", "'s", "'", " ", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "é", "1", "!", "<|endoftext|>"]
+FRAGMENTS = ["the", "'s", "'", " ", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u2003", "\u3000"]
+FRAGMENTS += ["é", "1", "!", "<|endoftext|>"]
 
 
 def plain_ids(name):

@@ -28,8 +28,8 @@ PROVEN = {
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 8 <= len(digits(value)) <= 15),
 }
 
-FRAGMENTS = ["a", "b.c", "@", "a@b.c", "_", ".", "-", " ", "+", "+1", "(", "1", "25", "256", "0", "007", "1.2.3", "😀", "é", "\n"]
-FRAGMENTS += ["4111 1111 1111 1111", "4111111111111111", "555-0100"]
+FRAGMENTS = ["a", "b.c", "@", "a@b.c", "_", ".", "-", " ", "+", "+1", "(", "1", "25", "256", "0", "007", "1.2.3"]
+FRAGMENTS += ["4111 1111 1111 1111", "4111111111111111", "555-0100", "😀", "é", "\n"]
 
 
 def plain_spans(text):
@@ -72,7 +72,8 @@ def test_redaction_weighs_format_and_context(spark, model):
         f'my token = "{key}" here': 'my token = "[SECRET]" here',
         "SSN 123-45-6789.": "SSN [IDENTITY].",
     }
-    clean = [f"see commit {key} here", "your order 4111111111111112 is out", "on 2024-03-11, 12.50 for 1914-1918", "Version 2.0."]
+    clean = [f"see commit {key} here", "your order 4111111111111112 is out"]
+    clean += ["on 2024-03-11, 12.50 for 1914-1918", "Version 2.0."]
     cases |= {text: text for text in clean}
     found = redact(documents(spark, list(enumerate(cases))), model).collect()
     assert [row.text for row in found] == list(cases.values())

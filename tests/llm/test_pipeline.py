@@ -13,7 +13,8 @@ DOCUMENTS = "doc_id LONG, text STRING, lang STRING, source STRING, n_chars LONG"
 def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark):
     clean, long, passage = prose(1, 200), prose(2, 20_000), prose(3, 100)
     # The address is made up.
-    texts = {1: clean, 2: None, 3: "", 4: "$$$ " * 99, 5: long, 6: long + " more", None: prose(4, 80) + " jo@example.com"}
+    texts = {1: clean, 2: None, 3: "", 4: "$$$ " * 99, 5: long, 6: long + " more"}
+    texts |= {None: prose(4, 80) + " jo@example.com"}
     texts |= {7: f"{prose(5, 300)}.{passage}", 8: f"{passage}!{prose(6, 300)}"}
     rows = [(name, text, None, None, None) for name, text in [*texts.items(), (1, clean)]]
     docs = first = with_clashes(small_table(spark, rows, DOCUMENTS))
@@ -25,7 +26,8 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark):
     assert counts == [7, 5, 5, 5]
 
     wanted = {1: clean, 5: long, None: prose(4, 80) + " [EMAIL]", 7: prose(5, 300) + ".", 8: "!" + prose(6, 300)}
-    assert {row.doc_id: (row.text, row.n_chars) for row in docs.collect()} == {name: (text, len(text)) for name, text in wanted.items()}
+    assert dict(docs.select("doc_id", "text").collect()) == wanted
+    assert all(row.n_chars == len(row.text) for row in docs.collect())
 
     packed = dict.fromkeys(wanted, b"")
     for piece in corpus_pipeline.pack(spark, docs, "").orderBy("start").collect():

@@ -38,7 +38,7 @@ def test_the_stack_scan_gives_all_maximal_repeats_with_all_occurrences(texts, co
     assert found == plain_maximal_repeats(texts, copied, min_length)
 
     wanted = plain_repeated_spans(texts + [text for text, twice in zip(texts, copied) if twice], min_length)
-    assert list(zip(*suffixes.covered())) == [(number, *span) for number in range(len(texts)) for span in wanted[number]]
+    assert list(zip(*suffixes.covered())) == [(text, *span) for text in range(len(texts)) for span in wanted[text]]
 
 
 @settings(deadline=None)

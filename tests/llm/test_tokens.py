@@ -11,7 +11,8 @@ from rotorwatch.llm.token_counts import count_tokens
 from rotorwatch.sources.tables import small_table
 from tests.llm.support import documents, kept_clashes, prose
 
-FRAGMENTS = ["the", "in", "ing", "a", "aa", " ", " ", "  ", " " * 17, "1", "ñ", "\n", "\x00", "▁", "梦", "\U00020000", "<s>", "\xa0"]
+FRAGMENTS = ["the", "in", "ing", "a", "aa", " ", " ", "  ", " " * 17, "1", "ñ", "\n", "\x00"]
+FRAGMENTS += ["▁", "梦", "\U00020000", "<s>", "\xa0"]
 TEXTS = [None, "", " ", "same", "same", prose(1, 4000), "ab" * 3000]
 TEXTS += ["".join(random.Random(seed).choices(FRAGMENTS, k=seed % 25)) for seed in range(600)]
 
@@ -100,4 +101,5 @@ def test_the_jobs_equal_the_tokenizer(spark, sample_tables, sample_documents, pu
     encoded = queries.sentencepiece_round_trip(spark, sample_tables).collect()
     assert {row.doc_id: row.ids for row in encoded} == wanted
     assert all(row.round_trip for row in encoded)
-    assert dict(queries.token_counts(spark, sample_tables).collect()) == {name: len(ids) for name, ids in wanted.items()}
+    counts = dict(queries.token_counts(spark, sample_tables).collect())
+    assert counts == {name: len(ids) for name, ids in wanted.items()}

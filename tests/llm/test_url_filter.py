@@ -19,7 +19,8 @@ def plain_rule(url):
     rest = (url or "").partition("://")[2]
     host, slash, path = re.split("[?#]", rest)[0].partition("/")
     host, path = host.encode().lower().decode(), slash + path
-    fitting = [rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+    of_host = [rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}")]
+    fitting = [rule for rule in of_host if path.startswith(rule.path)]
     rule = max(fitting, key=lambda rule: len(rule.name), default=None)
     return host, path, rule and rule.name, rule and rule.verdict
 
@@ -49,11 +50,18 @@ def test_templates_generalise_merge_and_reject(spark):
     assert found["a.test/v/5"].purity == pytest.approx((55 + 4 * (1 + 4 * 0.5) / (40 + 4)) / (55 + 4))
 
 
+def test_segments_beyond_the_fan_out_share_the_wildcard(spark):
+    rows = [(f"http://a.test/{name}", None) for name, copies in zip("abcd", (9, 7, 7, 6)) for _ in range(copies)]
+    found = judge_urls(pages(spark, rows), F.col("bad"), tree=TemplateTree(fan_out=2))
+    assert dict(found.groupBy("template").count().collect()) == {"/a": 9, "/b": 7, "/*": 13}
+
+
 def test_odd_urls(spark):
     urls = [None, None, "", "example.org/es/", "://", "x://ORG/", "http://example.org", "http://notexample.org/es/"]
-    urls += ["http://É.Example.ORG/en/12?x=/es/#y", "http://a.com?/de/", "a://b.com/de/://c.org/", "http://a.com:80/de/"]
-    urls += ["http://a.com/fr/\nx", "http://a.com/DE/", "http://a.net/" + "deep/" * 20_000, "http://a.net/" + "a" * 10**5 + "z"]
-    judged = judge_urls(pages(spark, [(url, None) for url in urls]), F.col("bad"), queries.URL_RULES, tree=TemplateTree(depth=2))
+    urls += ["http://É.Example.ORG/en/12?x=/es/#y", "http://a.com?/de/", "a://b.com/de/://c.org/"]
+    urls += ["http://a.com:80/de/", "http://a.com/fr/\nx", "http://a.com/DE/"]
+    urls += ["http://a.net/" + "deep/" * 20_000, "http://a.net/" + "a" * 10**5 + "z"]
+    judged = judge_urls(pages(spark, [(url, None) for url in urls]), F.col("bad"), queries.URL_RULES)
     found = judged.collect()
     wanted = [(url, *plain_rule(url)[:3], plain_rule(url)[3] or "allow") for url in urls]
     assert bag((row.url, row.host, row.path, row.rule, row.verdict) for row in found) == bag(wanted)
