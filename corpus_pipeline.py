@@ -8,7 +8,7 @@ repeated rows in the second; taken alone, each stage treats odd input as its ope
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotorwatch.llm.packing import pack_documents
+from rotorwatch.llm.packing import pack_documents, with_checksums
 from rotorwatch.llm.pii import redact
 from rotorwatch.llm.pii_starter import starter_span_model
 from rotorwatch.llm.quality import drop_low_quality
@@ -44,7 +44,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and lay them out in sequences: one row per piece, with its ids and their checksum."""
-    return pack_documents(docs, tokenizer_file(BYTE_BPE_FILE)).withColumn("ids_crc32", F.crc32("ids"))
+    return with_checksums(pack_documents(docs, tokenizer_file(BYTE_BPE_FILE)))
 
 
 STAGES = [
