@@ -52,7 +52,7 @@ def _train_core(options: Namespace) -> None:
     if options.holdout:
         examples = prepare_examples(read_text_folder(cluster_session(), options.text), options.rejects, options.strict)
         rates = train_with_report(examples, options.model, 1 - options.holdout).first()
-        print(f"saved a forest and its report to {options.model}: error {rates.test_error}, success {rates.test_success}")
+        print(f"saved to {options.model}, with a hold-out error of {rates.test_error} (success {rates.test_success})")
     else:
         forest = train_core(cluster_session(), options.text, options.model, options.rejects, options.strict)
         print(f"saved a forest of {len(forest.node_no)} nodes to {options.model}")
@@ -93,7 +93,7 @@ def build_parser() -> ArgumentParser:
     run.add_argument("--tables", required=True, help="folder of the input tables")
     run.add_argument("--output", help="new Parquet folder for the result; without it, the first rows are shown")
     run.add_argument("--home", help="folder for what the job keeps: tables, models, outbox, rejects, checkpoints")
-    run.add_argument("--lifetime-model", help="folder of a learned model, to use in place of the fixed times to failure")
+    run.add_argument("--lifetime-model", help="folder of a learned model that replaces the fixed times to failure")
 
     create = command("create-table", _create_table)
     create.add_argument("--database", required=True)

@@ -57,7 +57,7 @@ def with_predicted_ttf(model: RandomForestRegressionModel, samples: DataFrame) -
 
 
 def with_time_to_failure(scored: DataFrame, model_folder: str | None = None) -> DataFrame:
-    """Add ``ttf_ms`` to scored features: the estimate of a model that :func:`learn` saved, or the state's fixed time."""
+    """Add ``ttf_ms`` to scored features: by a model that :func:`learn` saved, or else the state's fixed time."""
     if not model_folder:
         return scored.withColumn("ttf_ms", time_to_failure_ms())
     model = RandomForestRegressionModel.load(folders.latest_version(scored.sparkSession, model_folder))

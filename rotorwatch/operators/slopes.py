@@ -61,20 +61,21 @@ def _middle(tiles: DataFrame, runs_of: Callable[[pa.StructScalar], tuple[np.ndar
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for tile in batch.to_struct_array():
-                runs = runs_of(tile)
-                yield pa.record_batch([pa.repeat(tile["key"], len(runs[0])), *runs], ["key", "least", "greatest", "size"])
+                runs = dict(zip(("least", "greatest", "size"), runs_of(tile)))
+                yield pa.record_batch({"key": pa.repeat(tile["key"], len(runs["size"])), **runs})
 
     def reaches(name: str, rank: Column) -> Column:
         return F.when(2 * F.sum("size").over(Window.partitionBy("key").orderBy(name)) >= rank, F.col(name)).alias(name)
 
     schema = f"key {tiles.schema['key'].dataType.simpleString()}, least DOUBLE, greatest DOUBLE, size BIGINT"
     total = F.sum("size").over(Window.partitionBy("key"))
-    past_half = tiles.mapInArrow(summarise, schema).select("key", reaches("least", total), reaches("greatest", total + 1))
+    runs = tiles.mapInArrow(summarise, schema)
+    past_half = runs.select("key", reaches("least", total), reaches("greatest", total + 1))
     return past_half.groupBy("key").agg(*(F.min(name).alias(name) for name in ("least", "greatest")))
 
 
 def median_slopes(points: DataFrame) -> DataFrame:
-    """For finite points (``key``, ``x``, ``y``) whose x differ within a key: the ``slope`` of each key with two or more."""
+    """The ``slope`` of each key with two or more finite points (``key``, ``x``, ``y``), all of different x."""
     tiles = materialize(_tiles(points))
     exact = _middle(tiles.join(_middle(tiles, _quantiles), "key").repartition("key", "low", "high"), _within_bounds)
     return exact.select("key", ((F.col("least") + F.col("greatest")) / 2).alias("slope"))

@@ -12,7 +12,7 @@ LONGEST_WAIT_MS = (1 << 63) - 1
 
 
 def waits_for_lock(alerts: DataFrame) -> DataFrame:
-    """For each distinct alert its ``state``, and the ``elapsed_ms`` until its motor's next rotor lock, if it ``failed``.
+    """Each distinct alert's ``state``, and the ``elapsed_ms`` until its motor's next rotor lock, if it ``failed``.
 
     Without a later lock, the wait is cut off at the last alert of the whole fleet.
     """
@@ -28,7 +28,7 @@ def waits_for_lock(alerts: DataFrame) -> DataFrame:
 
 
 def survival_curves(waits: DataFrame) -> DataFrame:
-    """Per state and length of wait: those ``at_risk``, the ``failures``, those ``cut_off``, and the chance of ``survival``."""
+    """Per state and length of wait: those ``at_risk``, the ``failures``, those ``cut_off``, and the ``survival``."""
     endings = F.count_if("failed").alias("failures"), F.count_if(~F.col("failed")).alias("cut_off")
     steps = materialize(waits.groupBy("state", "elapsed_ms").agg(*endings))
 

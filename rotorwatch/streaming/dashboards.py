@@ -154,7 +154,8 @@ def _hourly_sums(counts: DataFrame) -> DataFrame:
 
 def ingest_health_table(spark: SparkSession, folder: str) -> RunningTable:
     """The table of the volume and quality of each hour's messages, the running hour included."""
-    return RunningTable(spark, folder, ", ".join(f"{name} BIGINT" for name in ("hour_ms", *HEALTH_COUNTS)), _hourly_sums)
+    schema = ", ".join(f"{name} BIGINT" for name in ("hour_ms", *HEALTH_COUNTS))
+    return RunningTable(spark, folder, schema, _hourly_sums)
 
 
 def start_ingest_health(

@@ -133,4 +133,5 @@ def run_per_motor(
 
 def read_motor_states(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Every motor's state as the checkpoint of a running or stopped query has it."""
-    return spark.read.format("statestore").option("stateVarName", STATE_NAME).load(checkpoint).select("key.*", "value.*")
+    entries = spark.read.format("statestore").option("stateVarName", STATE_NAME).load(checkpoint)
+    return entries.select("key.*", "value.*")

@@ -55,7 +55,8 @@ def test_the_monitor_loads_a_model_that_was_promoted_into_its_home(spark, tiny_t
     assert folders.version_count(spark, f"{home}/model") == 2
 
     fields = "msg_offset AS offset", "binary(motor_id) AS key", "payload AS value", "1 AS timestampType"
-    records = load(spark, tiny_tables, "ingest_messages").selectExpr(*fields, "timestamp_millis(arrival_ms) AS timestamp")
+    messages = load(spark, tiny_tables, "ingest_messages")
+    records = messages.selectExpr(*fields, "timestamp_millis(arrival_ms) AS timestamp")
     records.write.parquet(f"{tmp_path}/topic")
     session = MagicMock(sparkContext=spark.sparkContext)
     reader = session.readStream.format.return_value.options
@@ -86,4 +87,5 @@ def test_the_model_record_goes_to_kafka_with_its_topic_and_no_key(spark, monkeyp
     record = small_table(spark, [("model", None, "<PMML/>")], "topic STRING, record_key STRING, document STRING")
     kafka.write_model_record(record, "kafka:9092")
     assert writer.call_args.args[0].first().asDict() == {"topic": "model", "key": None, "value": "<PMML/>"}
-    assert writer.return_value.mock_calls == call.format("kafka").option("kafka.bootstrap.servers", "kafka:9092").save().call_list()
+    expected = call.format("kafka").option("kafka.bootstrap.servers", "kafka:9092").save()
+    assert writer.return_value.mock_calls == expected.call_list()

@@ -93,7 +93,8 @@ def test_the_median_slope_is_that_of_all_pairs(spark, monkeypatch):
     draw = random.Random(6)
     kinds = draw.random, lambda: float(draw.randrange(3)), lambda: draw.uniform(-1, 1) * 2.0 ** draw.randint(-127, 127)
     histories = {
-        key: [(x, kinds[key % 3]()) for x in sorted(draw.sample(range(-40, 30_000), 1 + key // 2))] for key in range(120)
+        key: [(x, kinds[key % 3]()) for x in sorted(draw.sample(range(-40, 30_000), 1 + key // 2))]
+        for key in range(120)
     }
     rows = [(key, *point) for key, points in histories.items() for point in points]
     found = dict(slopes.median_slopes(small_table(spark, rows, "key INT, x BIGINT, y DOUBLE")).collect())
@@ -142,7 +143,8 @@ def test_groups_do_not_depend_on_what_counts_as_a_crowd(spark, monkeypatch, crow
 def test_twice_the_crowded_slots_send_twice_the_data_to_the_tiles(spark):
     def cells(slots):
         draw = random.Random(slots)
-        rows = [(f"m{motor}", 1, [(50, slot) for slot in sorted(draw.sample(range(slots), slots // 2))]) for motor in range(60)]
+        halves = (sorted(draw.sample(range(slots), slots // 2)) for _ in range(60))
+        rows = [(f"m{motor}", 1, [(50, slot) for slot in half]) for motor, half in enumerate(halves)]
         cohorts = small_table(spark, rows, "motor_id STRING, motors BIGINT, crowds ARRAY<STRUCT<size: INT, slot: INT>>")
         return coincidence.tile_pairs(cohorts, 3).agg(F.sum(F.size("slots"))).first()[0]
 

@@ -262,19 +262,21 @@ def test_every_message_of_a_lagging_partition_is_kept_and_counted(spark, tmp_pat
 def test_a_running_table_writes_only_a_batch_and_keeps_few_parts(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(dashboards, "MAX_PARTS", 3)
     schema = "key INT, total BIGINT"
-    table = dashboards.RunningTable(spark, str(tmp_path), schema, lambda rows: rows.groupBy("key").sum("total").toDF("key", "total"))
+    table = dashboards.RunningTable(
+        spark, str(tmp_path), schema, lambda rows: rows.groupBy("key").sum("total").toDF("key", "total")
+    )
     assert table.read().isEmpty()
     table.replace(small_table(spark, [(key, 0) for key in range(100)], schema))
     for batch in (0, 1, 2, 2, 3, 3):
         table.add(small_table(spark, [(7, 1)], schema), f"batch-query-{batch}")
     assert dict(table.read().collect()) == dict.fromkeys(range(100), 0) | {7: 4}
-    assert sorted(path.name for path in tmp_path.glob("version-2/[bm]*")) == ["batch-query-2", "batch-query-3", "merged"]
+    assert {path.name for path in tmp_path.glob("version-2/[bm]*")} == {"batch-query-2", "batch-query-3", "merged"}
     assert spark.read.parquet(f"{tmp_path}/version-2/batch-query-3").count() == 1
 
 
 def test_a_payload_that_comes_after_its_minute_was_written_is_set_aside(spark, tmp_path):
     metrics = [{"name": "temp", "type": "FLOAT", "float_value": 2.0}]
-    # The watermark stops at the start of the minute that the third payload lies in.
+    # The watermark stops exactly at the start of the third payload's minute.
     times = [[6_000_000], [6_000_001], [4_799_999, 4_800_000]]
     turns = [[(time, time, "m", time, None, metrics, None) for time in turn] for turn in times]
     topic = in_turns(spark, tmp_path, SCHEMAS["payload_archive"], *turns, closing=True)
@@ -314,7 +316,8 @@ def test_predictions_alone_bring_the_verdict_of_a_lone_alert(spark, tmp_path):
     both.play(start, until=1)
     assert verdicts().isEmpty()
     both.play(start)
-    assert sorted(verdicts().collect()) == [("m", 100_000, 1, 4, 4, "confirmed"), ("m", 3_400_000, 1, 20, 0, "unconfirmed")]
+    expected = [("m", 100_000, 1, 4, 4, "confirmed"), ("m", 3_400_000, 1, 20, 0, "unconfirmed")]
+    assert sorted(verdicts().collect()) == expected
     late = folders.read_parts(spark, f"{tmp_path}/late", "alert_ms BIGINT, arrival_ms BIGINT")
     assert_same_rows(late.collect(), [(200_000, None), (None, 100_001)])
     # The state holds the last micro-batch and the allowed lateness, each prediction with its echo.
@@ -364,12 +367,14 @@ def test_failed_sends_are_recorded_and_nothing_is_sent_twice(spark, tmp_path):
 
 def test_messages_whose_flush_fails_get_error_receipts_and_are_sent_again(spark, tmp_path):
     (tmp_path / "occupied").touch()
-    messages = small_table(spark, [("a/alerts", "1", 5), ("b/alerts", "2", 5)], "topic STRING, payload STRING, alert_ms LONG")
+    rows = [("a/alerts", "1", 5), ("b/alerts", "2", 5)]
+    messages = small_table(spark, rows, "topic STRING, payload STRING, alert_ms LONG")
     receipts = open_receipts(spark, f"{tmp_path}/receipts")
     deliver_new(messages, Broker(RecordingClient, f"{tmp_path}/occupied/broker"), receipts)
     assert receipts.read().where("error IS NOT NULL").count() == 2
     retry_failed(Broker(RecordingClient, f"{tmp_path}/broker"), receipts)
-    assert RecordingClient.recorded(spark, f"{tmp_path}/broker").count() == receipts.read().where("error IS NULL").count() == 2
+    assert RecordingClient.recorded(spark, f"{tmp_path}/broker").count() == 2
+    assert receipts.read().where("error IS NULL").count() == 2
 
 
 def test_a_failed_send_is_logged_without_credentials(caplog):

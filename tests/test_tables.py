@@ -179,7 +179,8 @@ def test_posting_alerts_again_adds_only_the_new_ones(spark, odd_tables, tmp_path
 
 
 def payloads_at(spark, times):
-    return small_table(spark, [(time, [("temp",)]) for time in times], "millis BIGINT, metrics ARRAY<STRUCT<name: STRING>>")
+    rows = [(time, [("temp",)]) for time in times]
+    return small_table(spark, rows, "millis BIGINT, metrics ARRAY<STRUCT<name: STRING>>")
 
 
 @pytest.mark.parametrize("buckets", [0, 2])
@@ -197,7 +198,8 @@ def test_a_late_message_makes_an_insert_read_little_of_its_day(spark, tmp_path,
 
 
 def test_a_scan_is_narrowed_for_any_number_of_days(spark):
-    times = [MONDAY + day * day * DAY + minute * 60_000 for day in range(100) for minute in range(70)] + [-(2**63), 2**63 - 1]
+    times = [MONDAY + day * day * DAY + minute * 60_000 for day in range(100) for minute in range(70)]
+    times += [-(2**63), 2**63 - 1]
     extent = telemetry_table.Extent.of(payloads_at(spark, times), F.lit(1))
     between = [MONDAY + (day * day + 1) * DAY for day in range(50, 100)]
     assert len(extent.days) == 102 and len(extent.ranges) == telemetry_table.MAX_TIME_RANGES

@@ -13,7 +13,8 @@ from tests.support.tables import assert_same_rows
 
 def test_rotor_lock_risk(spark, tables_of):
     predictions = [("m", 3000 * batch, 0, state) for batch, state in enumerate([0, 0, 1, 0])]
-    risks = {row.horizon: row.risk for row in alerting.rotor_lock_risk(spark, tables_of(gateway_predictions=predictions)).collect()}
+    found = alerting.rotor_lock_risk(spark, tables_of(gateway_predictions=predictions))
+    risks = {row.horizon: row.risk for row in found.collect()}
     # From state 0 the chances are 2/5, 2/5 and 1/5, and from state 1 they are 2/4, 1/4 and 1/4.
     assert len(risks) == 20 and [risks[1], risks[2]] == pytest.approx([1 / 5, 1 / 5 + 2 / 5 * 1 / 5 + 2 / 5 * 1 / 4])
 
@@ -47,7 +48,8 @@ def test_resample_motor_signals(spark, tables_of):
     rows = [(3000, "m", "temp", 1.0), (6001, "m", "temp", 2.0), (8000, "m", "temp", math.nan), (1, "m", "speed", 7.0)]
     found = sensors.resample_motor_signals(spark, tables_of(telemetry=rows))
     assert found.columns == ["motor_id", "grid_ms", *FEATURES]
-    wanted = [(time, 7.0 if time <= 30_000 else None, 1.0 if time <= 6000 else 2.0) for time in range(3000, 36_001, 3000)]
+    grid = range(3000, 36_001, 3000)
+    wanted = [(time, 7.0 if time <= 30_000 else None, 1.0 if time <= 6000 else 2.0) for time in grid]
     assert_same_rows(found.select("grid_ms", "speed", "temp").collect(), wanted)
 
 
