@@ -65,9 +65,11 @@ def _word_encoder(vocabulary: Vocabulary) -> Callable[[list[str]], pa.Array]:
                 while match:
                     length, score, piece, match = match
                     _, score_before, _, last = paths[-length]
-                    # Longer pieces come first and keep a tie, as in the tokenizer.
+                    # Longer pieces come first and keep a tie, as in the tokenizer. Merges allow just one.
                     if (best is None or score_before + score > best[1]) and (any_edge or may_follow[last, piece]):
                         best = state, score_before + score, length, piece
+                        if not any_edge:
+                            break
                 paths.append(best)
             encoded[place] = best_path(word, paths)
         return pa.array(encoded, pa.list_(pa.int32()))

@@ -9,6 +9,7 @@ import re
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from os.path import commonprefix
 from pathlib import Path
 from typing import Self
@@ -53,8 +54,10 @@ class Vocabulary:
         return sorted((piece for piece, kind in enumerate(self.kinds) if kind == BYTE), key=self.pieces.__getitem__)
 
     def splits_at_spaces(self) -> bool:
-        """Whether no piece reaches from a word into the space after it."""
-        return not any(re.search("[^ ] ", piece) for piece in self.pieces)
+        """Whether no piece, nor a run of unknown characters, reaches from a word into the space or line break after it."""
+        if not self.byte_ids() and not {" ", "\n"} <= set(self.pieces):
+            return False
+        return not any(re.search("[^ \n][ \n]", piece) for piece in self.pieces)
 
     def normalized(self, texts: pa.Array) -> pa.Array:
         """The texts as the model sees them."""
@@ -101,13 +104,16 @@ class MergeRule(dict):
 
     def __missing__(self, pair: tuple[int, int]) -> bool:
         wanted = [self._pieces[piece] for piece in pair if piece != NO_PIECE]
-        parts, never = list("".join(wanted)), float("-inf")
-        while len(parts) > 1:
-            scores = [self._scores.get(left + right, never) for left, right in zip(parts, parts[1:])]
-            if (best := max(scores)) == never:
-                break
+        parts, score_of, never = list("".join(wanted)), self._scores.get, float("-inf")
+        scores = [score_of(left + right, never) for left, right in pairwise(parts)]
+        while (best := max(scores, default=never)) > never:
             at = scores.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            parts[at] += parts.pop(at + 1)
+            del scores[at]
+            if at:
+                scores[at - 1] = score_of(parts[at - 1] + parts[at], never)
+            if at < len(scores):
+                scores[at] = score_of(parts[at] + parts[at + 1], never)
         if len(self) >= REMEMBERED_PAIRS:
             self.clear()
         self[pair] = parts == wanted

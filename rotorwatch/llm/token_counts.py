@@ -36,7 +36,7 @@ def _word_counter(vocabulary: Vocabulary) -> Callable[[list[str]], pa.Array]:
                 while match:
                     length, score, piece, match = match
                     _, score_before, pieces, last = paths[-length]
-                    # Longer pieces come first and keep a tie, as in the tokenizer.
+                    # Longer pieces come first and keep a tie, as in the tokenizer. Merges allow just one.
                     if (best is None or score_before + score > best[1]) and (any_edge or may_follow[last, piece]):
                         if piece != NO_PIECE:
                             pieces += 1
@@ -45,6 +45,8 @@ def _word_counter(vocabulary: Vocabulary) -> Callable[[list[str]], pa.Array]:
                         elif last != NO_PIECE or not pieces:
                             pieces += 1
                         best = state, score_before + score, pieces, piece
+                        if not any_edge:
+                            break
                 paths.append(best)
             counts[place] = paths[-1][2]
         return pa.array(counts, pa.int64())
