@@ -199,7 +199,7 @@ def stream_minute_stats(spark: SparkSession, sf_dir: str, home: str | None = Non
     replay = replay_by_arrival(load(spark, sf_dir, "payload_archive"), f"{folder}/topic", closing=True)
     outputs = (f"{folder}/{name}" for name in ("stats", "rejects", "checkpoint"))
     replay.play(partial(dashboards.start_minute_stats, replay.stream(), *outputs))
-    return queries.read_appended(spark, f"{folder}/stats", dashboards.MINUTE_STATS_SCHEMA)
+    return folders.read_parts(spark, f"{folder}/stats", dashboards.MINUTE_STATS_SCHEMA)
 
 
 def stream_silent_motors(spark: SparkSession, sf_dir: str, home: str | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from rotorwatch.operators import profiles
 from rotorwatch.plans.catalog import JOBS
 
 ORDERED_JOBS = (
@@ -58,7 +59,8 @@ def test_storage_skips_the_slots_that_it_cannot_keep(plan_of, job):
 
 
 @pytest.mark.parametrize("job", ["vibration_wear_trend", "daily_peak_motors", "resample_motor_signals"])
-def test_the_choice_of_metrics_reaches_the_scan(plan_of, job):
+def test_the_choice_of_metrics_reaches_the_scan(plan_of, job, monkeypatch):
+    monkeypatch.setattr(profiles, "materialize", lambda rows: rows)
     assert re.search(r"PushedFilters.*(In|EqualTo)\(metric", plan_of(job))
 
 
