@@ -15,17 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rotorwatch.llm.arrays import slices
-from rotorwatch.llm.pieces import (
-    BYTE,
-    CONTROL,
-    NO_PIECE,
-    NORMAL,
-    UNKNOWN,
-    Automaton,
-    MergeRule,
-    Vocabulary,
-    in_prefix_order,
-)
+from rotorwatch.llm.pieces import CONTROL, NO_PIECE, NORMAL, UNKNOWN, Automaton, MergeRule, Vocabulary, in_prefix_order
 from rotorwatch.llm.rows import whole_text
 from rotorwatch.llm.words import SLICE_BYTES, WordCache
 

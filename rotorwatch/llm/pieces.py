@@ -54,7 +54,7 @@ class Vocabulary:
         return sorted((piece for piece, kind in enumerate(self.kinds) if kind == BYTE), key=self.pieces.__getitem__)
 
     def splits_at_spaces(self) -> bool:
-        """Whether no piece, nor a run of unknown characters, reaches from a word into the space or line break after it."""
+        """Whether no piece, nor a run of unknown characters, reaches from a word into the white space after it."""
         if not self.byte_ids() and not {" ", "\n"} <= set(self.pieces):
             return False
         return not any(re.search("[^ \n][ \n]", piece) for piece in self.pieces)
