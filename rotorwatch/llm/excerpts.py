@@ -12,9 +12,6 @@ import numpy as np
 
 from rotorwatch.llm.arrays import ranges, run_starts
 
-# Periodic text stays in one bucket for as long as it lasts, and is cut after this many windows.
-MAX_WINDOWS = 1024
-
 # An odd multiplier with well-mixed bits: 2**64 divided by the golden ratio.
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -54,9 +51,10 @@ def cut(data: np.ndarray, offsets: np.ndarray, window: int, anchors_per_window:
     starts = np.union1d(run_starts(least), offsets[:-1])
     text = np.searchsorted(offsets, starts, "right") - 1
     stops = np.minimum(np.append(starts[1:], len(least)), offsets[text + 1] - window + 1)
-    parts = np.maximum(0, -((starts - stops) // MAX_WINDOWS))
-    starts = np.repeat(starts, parts) + MAX_WINDOWS * ranges(np.zeros_like(parts), parts)
-    text, stops = np.repeat(text, parts), np.minimum(np.repeat(stops, parts), starts + MAX_WINDOWS)
+    # Periodic text stays in one bucket for as long as it lasts. Cut to the usual size, most of its parts are equal.
+    parts = np.maximum(0, -((starts - stops) // anchors_per_window))
+    starts = np.repeat(starts, parts) + anchors_per_window * ranges(np.zeros_like(parts), parts)
+    text, stops = np.repeat(text, parts), np.minimum(np.repeat(stops, parts), starts + anchors_per_window)
 
     is_chosen = anchors == _sliding(np.pad(least, anchors_per_window - 1), anchors_per_window, np.maximum)
     chosen, times = np.unique(anchors[is_chosen], return_counts=True)

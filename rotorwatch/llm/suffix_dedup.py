@@ -13,6 +13,7 @@ Offsets count UTF-8 bytes from 0, and ends are exclusive. Matches never cross do
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +41,12 @@ EXCERPT_KEY = ["bucket", "digest"]
 CUTS = "owner LONG, version LONG, copied BOOLEAN, start INT, size INT, bucket LONG, digest LONG, echoed BOOLEAN"
 SPANS = "bucket LONG, digest LONG, start LONG, end LONG, repeat_id LONG"
 
-# What is read off a suffix array over the given bytes and offsets: the text, start, end and repeat id of spans.
-Report = Callable[[SuffixArray, np.ndarray, np.ndarray], tuple[np.ndarray, ...]]
+
+class Report(NamedTuple):
+    """How spans (text, start, end, repeat id) are ``read`` off a suffix array, and how those of a text ``combine``."""
+
+    read: Callable[[SuffixArray, np.ndarray, np.ndarray], tuple[np.ndarray, ...]]
+    combine: Callable[[DataFrame], DataFrame]
 
 
 def _digests(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -62,6 +67,19 @@ def _occurrences(suffixes: SuffixArray, data: np.ndarray, offsets: np.ndarray) -
     return text, start, end, np.repeat(repeat_ids, np.diff(bounds))
 
 
+def _united(spans: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
+    """Per key, one row for each run of spans that overlap or touch."""
+    in_order = Window.partitionBy(*keys).orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opened = spans.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
+    runs = opened.withColumn("run", F.count_if("opens").over(in_order)).groupBy(*keys, "run")
+    return runs.agg(F.min("start").alias("start"), F.max("end").alias("end"), *totals)
+
+
+COVERED = Report(_covered, lambda spans: _united(spans, DOCUMENT_KEY, F.lit(0).alias("repeat_id")).drop("run"))
+OCCURRENCES = Report(_occurrences, lambda spans: spans)
+
+
 def _shared_cuts(texts: DataFrame, min_length: int, anchors_per_window: int) -> DataFrame:
     """Where the texts have excerpts that may hold a repeat, without their bytes."""
 
@@ -104,6 +122,7 @@ def _distinct_excerpts(texts: DataFrame, cuts: DataFrame, bucket_excerpts: float
 
 def _scan(distinct: DataFrame, min_length: int, report: Report) -> DataFrame:
     """Build suffix arrays of whole buckets and report the repeats in each excerpt."""
+    read = report.read
 
     def scan_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "bucket"):
@@ -111,7 +130,7 @@ def _scan(distinct: DataFrame, min_length: int, report: Report) -> DataFrame:
             for part in map(batch.__getitem__, slices(batch["bytes"], SLICE_BYTES, bucket_starts)):
                 data, offsets = byte_view(part["bytes"])
                 suffixes = SuffixArray.build(data, offsets, part["copied"].to_numpy(zero_copy_only=False), min_length)
-                text, start, end, repeat_id = report(suffixes, data, offsets)
+                text, start, end, repeat_id = read(suffixes, data, offsets)
                 keys = {name: part[name].take(text) for name in EXCERPT_KEY}
                 yield pa.record_batch(keys | {"start": start, "end": end, "repeat_id": repeat_id})
 
@@ -129,7 +148,7 @@ def _search(texts: DataFrame, min_length: int, levels: Sequence[int], bucket_exc
         spans = spans.union(_search(crowded, min_length, finer, bucket_excerpts, report))
     places = cuts.select(*EXCERPT_KEY, *DOCUMENT_KEY, F.col("start").alias("shift"))
     placed = salted_join(places, spans, EXCERPT_KEY, DOCUMENT_KEY, "inner")
-    return placed.selectExpr(*DOCUMENT_KEY, "start + shift AS start", "end + shift AS end", "repeat_id")
+    return report.combine(placed.selectExpr(*DOCUMENT_KEY, "start + shift AS start", "end + shift AS end", "repeat_id"))
 
 
 def _spans(docs: DataFrame, id_col: str, text_col: str, min_length: int, bucket_excerpts: int, report: Report):
@@ -142,15 +161,6 @@ def _spans(docs: DataFrame, id_col: str, text_col: str, min_length: int, bucket_
     return _search(texts.where(F.length("bytes") >= min_length), min_length, levels, bucket_excerpts, report)
 
 
-def _united(spans: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
-    """Per key, one row for each run of spans that overlap or touch."""
-    in_order = Window.partitionBy(*keys).orderBy("start", "end")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opened = spans.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
-    runs = opened.withColumn("run", F.count_if("opens").over(in_order)).groupBy(*keys, "run")
-    return runs.agg(F.min("start").alias("start"), F.max("end").alias("end"), *totals)
-
-
 def repeat_groups(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -162,10 +172,10 @@ def repeat_groups(
 
     A repeat that is longer than an excerpt is found in overlapping parts, which are joined where they occur
     in the same places. So one whose middle or end recurs in further places comes as several groups that
-    overlap, and so does periodic text of over a thousand bytes. A null id is reported as -1, and a repeated
+    overlap, and so does long periodic text. A null id is reported as -1, and a repeated
     row has its occurrences twice. Otherwise odd input counts as in :func:`with_repeated_spans`.
     """
-    parts = materialize(_spans(docs, id_col, text_col, min_length, bucket_excerpts, _occurrences))
+    parts = materialize(_spans(docs, id_col, text_col, min_length, bucket_excerpts, OCCURRENCES))
     firsts = parts.groupBy("repeat_id").agg(F.min(F.struct(*DOCUMENT_KEY, "start", "end")).alias("first"))
     beside = salted_join(parts, firsts, ["repeat_id"], DOCUMENT_KEY, "inner")
     place = F.xxhash64(*DOCUMENT_KEY, F.col("start") - F.col("first.start")).cast("decimal(38, 0)")
@@ -194,7 +204,7 @@ def with_repeated_spans(
 
 
 def _boxed_with_spans(docs: DataFrame, id_col: str, text_col: str, min_length: int, bucket_excerpts: int) -> DataFrame:
-    runs = _united(_spans(docs, id_col, text_col, min_length, bucket_excerpts, _covered), DOCUMENT_KEY)
+    runs = _spans(docs, id_col, text_col, min_length, bucket_excerpts, COVERED)
     listed = runs.groupBy(DOCUMENT_KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     rows = boxed(docs, *document_key(id_col, text_col))
     joined = rows.join(materialize(listed).hint("shuffle_hash"), DOCUMENT_KEY, "left")
