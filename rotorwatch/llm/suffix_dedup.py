@@ -80,6 +80,12 @@ COVERED = Report(_covered, lambda spans: _united(spans, DOCUMENT_KEY, F.lit(0).a
 OCCURRENCES = Report(_occurrences, lambda spans: spans)
 
 
+def _bucket_sizes(salted: DataFrame) -> DataFrame:
+    """The number of ``rows`` of each bucket, once for each salt that it has."""
+    sizes = salted.groupBy("bucket").agg(F.count("*").alias("rows"), F.collect_set("salt").alias("salts"))
+    return sizes.select("bucket", "rows", F.explode("salts").alias("salt"))
+
+
 def _shared_cuts(texts: DataFrame, min_length: int, anchors_per_window: int) -> DataFrame:
     """Where the texts have excerpts that may hold a repeat, without their bytes."""
 
@@ -97,8 +103,7 @@ def _shared_cuts(texts: DataFrame, min_length: int, anchors_per_window: int) ->
 
     cuts = materialize(texts.mapInArrow(cut_excerpts, CUTS)).select("*", salt(*DOCUMENT_KEY))
     surely_shared = F.col("copied") | F.col("echoed")
-    by_salt = cuts.groupBy("bucket", "salt").count()
-    shared = by_salt.withColumn("count", F.sum("count").over(Window.partitionBy("bucket"))).where("count > 1")
+    shared = _bucket_sizes(cuts).where("rows > 1")
     matched = cuts.where(~surely_shared).join(shared.hint("shuffle_hash"), ["bucket", "salt"], "semi")
     return materialize(matched.unionByName(cuts.where(surely_shared)).drop("salt", "echoed"))
 
@@ -107,11 +112,10 @@ def _distinct_excerpts(texts: DataFrame, cuts: DataFrame, bucket_excerpts: float
     """Each different excerpt once: its ``bytes``, whether it is ``copied``, and whether its bucket is ``crowded``."""
     place = F.min(F.struct(*DOCUMENT_KEY, "start", "size")).alias("place")
     distinct = cuts.groupBy(EXCERPT_KEY).agg(place, (F.bool_or("copied") | (F.count("*") > 1)).alias("copied"))
-    # Counting per salt first keeps the excerpts of a crowded bucket from meeting in one task.
     distinct = materialize(distinct.select("*", salt("digest")))
-    by_salt = distinct.groupBy("bucket", "salt").count()
-    crowded = (F.sum("count").over(Window.partitionBy("bucket")) > bucket_excerpts).alias("crowded")
-    marked = distinct.join(by_salt.select("bucket", "salt", crowded), ["bucket", "salt"]).select("*", "place.*")
+    large = _bucket_sizes(distinct).where(F.col("rows") > bucket_excerpts)
+    crowded = F.col("rows").isNotNull().alias("crowded")
+    marked = distinct.join(large, ["bucket", "salt"], "left").select("*", "place.*", crowded)
 
     wanted = F.collect_list(F.struct(*EXCERPT_KEY, "copied", "crowded", "start", "size")).alias("wanted")
     by_text = marked.groupBy(DOCUMENT_KEY).agg(wanted)
