@@ -8,24 +8,34 @@ import numpy as np
 
 from rotorwatch.llm.arrays import offsets_of, ranges
 
-# A symbol is a byte plus one, or zero past the end of a text. Seven of them fit one sort key.
+# A symbol is a byte plus one, or zero past the end of a text.
 SYMBOL_BITS = 9
 KEY_BITS = 63
 
 
 def _prefix_ranks(symbols: np.ndarray, remaining: np.ndarray) -> list[tuple[int, np.ndarray]]:
-    """For growing widths, numbers that order all positions by that many bytes, and are 0 past a text's end."""
+    """For growing widths, numbers that order all positions by that many bytes, and are 0 past a text's end.
+
+    A sort key holds as many ranks of the width before as fit, and then its own position, since sorting plain
+    numbers is several times faster than sorting positions by them.
+    """
     levels, bits = [(1, symbols)], SYMBOL_BITS
+    positions, position_bits = np.arange(len(symbols)), len(symbols).bit_length()
     while levels[-1][0] < remaining.max():
         width, ranks = levels[-1]
-        parts = KEY_BITS // bits
+        parts = (KEY_BITS - position_bits) // bits
+        if parts < 2:
+            raise ValueError("a bucket holds over 2 MB of excerpts; allow it fewer")
         keys = ranks.astype(np.int64)
         for shift in range(width, parts * width, width):
             keys <<= bits
             keys[:-shift] |= ranks[shift:] * (remaining[:-shift] > shift)
-        distinct, ranks = np.unique(keys, return_inverse=True)
-        levels.append((parts * width, ranks.astype(np.int32)))
-        bits = len(distinct).bit_length()
+        keys = np.sort(keys << position_bits | positions)
+        in_order = np.cumsum((keys[1:] ^ keys[:-1]) >> position_bits > 0, dtype=np.int32)
+        ranks = np.zeros(len(keys), np.int32)
+        ranks[keys[1:] & (1 << position_bits) - 1] = in_order
+        levels.append((parts * width, ranks))
+        bits = int(in_order[-1]).bit_length()
     return levels
 
 

@@ -31,8 +31,9 @@ from rotorwatch.sources.folders import materialize
 MIN_LENGTH = 400
 ANCHOR_BYTES = 64
 
-# A bucket with more different excerpts than this is cut again.
+# A bucket is cut again if it has more different excerpts than this, or if they could exceed this size.
 BUCKET_EXCERPTS = 512
+BUCKET_BYTES = 1 << 20
 
 # Tasks work on this much text at a time, so that their arrays stay in the processor's cache.
 SLICE_BYTES = 64 << 10
@@ -162,6 +163,7 @@ def _spans(docs: DataFrame, id_col: str, text_col: str, min_length: int, bucket_
     texts = docs.select(*document_key(id_col, text_col), F.lit(False).alias("copied"), content)
     widest = min_length - min(ANCHOR_BYTES, math.ceil(min_length / 2)) + 1
     levels = sorted({widest, math.isqrt(widest), 1}, reverse=True)
+    bucket_excerpts = min(bucket_excerpts, BUCKET_BYTES // (2 * min_length))
     return _search(texts.where(F.length("bytes") >= min_length), min_length, levels, bucket_excerpts, report)
 
 
