@@ -4,12 +4,13 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from rotorwatch.llm.arrays import binary_array, byte_view
 
 # How much text is encoded at a time, and how many bytes of words and their encodings a task remembers.
-SLICE_BYTES = 8 << 20
-CACHE_BYTES = 48 << 20
+SLICE_BYTES = 2 << 20
+CACHE_BYTES = 24 << 20
 
 # The last byte but one of each white-space character beyond ASCII, in UTF-8.
 WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
@@ -43,12 +44,18 @@ class WordCache:
         words, offsets = cut_into_words(texts) if self._by_word else (texts, np.arange(len(texts) + 1))
         if self._words.nbytes + self._encodings.nbytes > CACHE_BYTES:
             self._forget()
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = numbered.dictionary
-        unseen = self._words[known:].cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        self._encodings = pa.concat_arrays([self._encodings, self._encode(unseen)])
-        return self._encodings.take(numbered.indices[known:]), offsets
+        numbered = words.dictionary_encode()
+        # The few words at hand are indexed, rather than the many that are remembered.
+        number = pc.index_in(self._words, numbered.dictionary).fill_null(-1).to_numpy()
+        place = np.full(len(numbered.dictionary), -1)
+        place[number[number >= 0]] = np.flatnonzero(number >= 0)
+        unseen = numbered.dictionary.filter(place < 0)
+        place[place < 0] = len(self._words) + np.arange(len(unseen))
+        encoded = self._encode(unseen.cast(pa.string()).to_numpy(zero_copy_only=False).tolist())
+        self._words = pa.concat_arrays([self._words, unseen])
+        self._encodings = pa.concat_arrays([self._encodings, encoded])
+        pa.default_memory_pool().release_unused()
+        return self._encodings.take(place[numbered.indices.to_numpy()]), offsets
 
     def ids(self, texts: pa.Array) -> pa.ListArray:
         """Where a word is encoded as a list of ids: the ids of each text."""
