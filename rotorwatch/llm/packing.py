@@ -9,7 +9,6 @@ Ids are held as BINARY, four little-endian bytes each, which is how training sha
 
 import json
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -17,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from rotorwatch.functions.columns import integer_array
-from rotorwatch.llm.arrays import binary_array, offsets_of, slices
+from rotorwatch.llm.arrays import binary_array, byte_view, offsets_of, slices
 from rotorwatch.llm.hilbert import hilbert_keys
 from rotorwatch.llm.rows import whole_text
 from rotorwatch.llm.words import SLICE_BYTES, WordCache
@@ -27,6 +27,7 @@ from rotorwatch.sources.folders import materialize
 
 SEQUENCE_LENGTH = 1024
 ID_BYTES = 4
+WORDS_PER_CALL = 256
 
 FEATURE_BITS = 9
 DIMENSIONS = 4
@@ -50,29 +51,50 @@ def curve_keys(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _encodes_by_word(definition: dict) -> bool:
-    """Whether this is a byte-level tokenizer that starts a new token at each space after a word."""
+    """Whether the tokens are plain runs of a text's bytes, and a new one starts at the white space after a word."""
     splitter = definition.get("pre_tokenizer") or {}
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
+        and not any(definition["model"].get(mark) for mark in ("continuing_subword_prefix", "end_of_word_suffix"))
+        and all(byte in definition["model"]["vocab"] for byte in ByteLevel.alphabet())
         and all(token["special"] for token in definition.get("added_tokens", []))
     )
 
 
+def _strung_together(words: list[str]) -> Iterator[str]:
+    """The words end to end, in short stretches in which each word starts a new token as it did in its text."""
+    first = 0
+    for at in range(1, len(words)):
+        if at - first == WORDS_PER_CALL or words[at][0] not in " \n" or words[at - 1][-1].isspace():
+            yield "".join(words[first:at])
+            first = at
+    yield "".join(words[first:])
+
+
 def _word_cache(definition: str, by_word: bool) -> WordCache:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    token_bytes = np.array([len(tokenizer.id_to_token(number) or "") for number in range(tokenizer.get_vocab_size())])
+
+    def ids_of(text: str) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def encode_texts(texts: list[str]) -> pa.Array:
+        return pa.array(list(map(ids_of, texts)), pa.list_(pa.uint32()))
 
-    def encode(words: list[str]) -> pa.Array:
-        chunks = (words[at : at + 1024] for at in range(0, len(words), 1024))
-        encoded = chain.from_iterable(tokenizer.encode_batch_fast(chunk, add_special_tokens=False) for chunk in chunks)
-        return pa.array([word.ids for word in encoded], pa.list_(pa.uint32()))
+    def encode_words(words: list[str]) -> pa.Array:
+        """A call costs more than a word, so words are strung together and their ids parted again by their bytes."""
+        ids = encode_texts(list(_strung_together(words))).values
+        word_offsets = byte_view(pa.array(words, pa.string()))[1]
+        cuts = np.searchsorted(offsets_of(token_bytes[ids.to_numpy()]), word_offsets)
+        return pa.ListArray.from_arrays(cuts.astype(np.int32), ids)
 
-    return WordCache(encode, by_word)
+    return WordCache(encode_words if by_word else encode_texts, by_word)
 
 
 def _tokenised(texts: DataFrame, tokenizer_file: str, separator_id: int) -> DataFrame:

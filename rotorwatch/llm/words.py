@@ -17,9 +17,9 @@ WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
 
 def cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each space that surely follows no white space; also return where each text's words start."""
+    """Cut texts before each space or line break that surely ends a word; also return where each text's words start."""
     data, offsets = byte_view(texts)
-    spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
+    spaces = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
     before = data[spaces - 1]
     ends_word = (before > ord(" ")) & ((before < 0x80) | ~np.isin(data[spaces - 2], WIDE_SPACE_BYTES))
     is_cut = np.zeros(len(data) + 1, bool)
