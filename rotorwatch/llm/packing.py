@@ -97,9 +97,8 @@ def _word_cache(definition: str, by_word: bool) -> WordCache:
     return WordCache(encode_words if by_word else encode_texts, by_word)
 
 
-def _tokenised(texts: DataFrame, tokenizer_file: str, separator_id: int) -> DataFrame:
+def _tokenised(texts: DataFrame, definition: str, separator_id: int, id_type: np.dtype) -> DataFrame:
     """Each document's ``ids``, their number and its ``curve_key``, stored under a ``row`` number of its own."""
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
     by_word = _encodes_by_word(json.loads(definition))
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,7 +108,7 @@ def _tokenised(texts: DataFrame, tokenizer_file: str, separator_id: int) -> Data
             for part in map(batch.__getitem__, slices(batch["text"], SLICE_BYTES)):
                 encoded = cache.ids(part["text"])
                 ids, offsets = encoded.values.to_numpy(), encoded.offsets.to_numpy()
-                closed = np.insert(ids, offsets[1:], separator_id).astype("<u4", copy=False)
+                closed = np.insert(ids, offsets[1:], separator_id).astype(id_type)
                 yield pa.record_batch(
                     {
                         "doc_id": part["doc_id"],
@@ -143,6 +142,19 @@ def _positions(tokenised: DataFrame) -> DataFrame:
     return ranged.select("row", (integer_array(starts)[F.col("range")] + F.col("before")).alias("position"))
 
 
+def _widened(rows: DataFrame, id_type: np.dtype) -> DataFrame:
+    """Give ``ids`` their full width. They are stored and shuffled in the narrowest type that holds them."""
+
+    def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in map(batch.__getitem__, slices(batch["ids"], SLICE_BYTES)):
+                data, offsets = byte_view(part["ids"])
+                wide = binary_array(data.view(id_type).astype("<u4"), offsets // id_type.itemsize)
+                yield part.set_column(part.schema.get_field_index("ids"), "ids", wide)
+
+    return rows.mapInArrow(widen, rows.schema)
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer_file: str,
@@ -162,8 +174,10 @@ def pack_documents(
     table gives an empty result.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), whole_text(text_col).alias("text"))
-    tokenised = _tokenised(texts, tokenizer_file, separator_id)
-    placed = tokenised.join(_positions(tokenised).hint("shuffle_hash"), "row")
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    id_type = np.min_scalar_type(max(separator_id, *Tokenizer.from_str(definition).get_vocab().values()))
+    tokenised = _tokenised(texts, definition, separator_id, id_type)
+    placed = _widened(tokenised.join(_positions(tokenised).hint("shuffle_hash"), "row"), id_type)
     touched = f"sequence(position DIV {sequence_length}, (position + doc_tokens - 1) DIV {sequence_length})"
     position, opening = F.col("position"), F.col("sequence_id") * sequence_length
     first = F.greatest(position, opening)
