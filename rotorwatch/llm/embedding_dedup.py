@@ -10,6 +10,7 @@ lists are cut into blocks, and each pair of blocks is a tile of its own.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from rotorwatch.functions.columns import is_finite
 from rotorwatch.llm import graph
-from rotorwatch.llm.rows import salted_join
+from rotorwatch.llm.rows import bounded_sample, salted_join
 from rotorwatch.sources.folders import materialize
 
 THRESHOLD = 0.93
@@ -65,10 +66,11 @@ def _choose_pivots(distinct: DataFrame, threshold: float, index: PivotIndex) ->
     Many pivots inside one group of near copies would leave it to noise which of them are nearest.
     """
     count, width = distinct.agg(F.count("*"), F.mode(F.size("vector"), deterministic=True)).first()
-    if not count:
-        return np.ones((1, 1))
+    width = width or 1
     wanted = max(1, min(index.pivots_per_root * math.isqrt(count), index.max_pivots, SAMPLE_VALUES // width))
-    sample = distinct.orderBy("digest").limit(wanted).select(F.slice("vector", 1, width)).toArrow()
+    sample = bounded_sample(distinct, wanted, "digest").select(F.slice("vector", 1, width)).toArrow()
+    if not len(sample):
+        return np.ones((1, 1))
     rows = _unit_rows(sample[0].combine_chunks(), width)
     too_close = math.cos(min(2 * math.acos(threshold), math.pi / 3))
     seeds, sums, chosen = np.zeros_like(rows), np.zeros_like(rows), 0
@@ -177,6 +179,16 @@ def _within_cores(nodes: DataFrame) -> DataFrame:
     return joined.selectExpr("node AS a", "b", "size - copies AS links")
 
 
+def _named(vectors: DataFrame, id_col: str, vector_col: str, label_col: str | None) -> DataFrame:
+    label = F.col(label_col) if label_col else F.lit(0)
+    return vectors.select(F.col(id_col).alias("vec_id"), label.alias("label"), F.col(vector_col).alias("vector"))
+
+
+def _is_usable() -> Column:
+    has_direction = F.forall("vector", is_finite) & F.exists("vector", lambda value: value != 0)
+    return F.coalesce(F.col("label").isNotNull() & has_direction, F.lit(False))
+
+
 def near_duplicate_vectors(
     vectors: DataFrame,
     id_col: str = "vec_id",
@@ -195,10 +207,7 @@ def near_duplicate_vectors(
     that is not finite. Vectors of different lengths never link. Repeated rows link with each other. A null id
     counts as the greatest. Other columns are ignored, and an empty table gives an empty result.
     """
-    label = F.col(label_col) if label_col else F.lit(0)
-    rows = vectors.select(F.col(id_col).alias("vec_id"), label.alias("label"), F.col(vector_col).alias("vector"))
-    usable = F.col("label").isNotNull() & F.forall("vector", is_finite) & F.exists("vector", lambda value: value != 0)
-    usable = F.coalesce(usable, F.lit(False))
+    rows, usable = _named(vectors, id_col, vector_col, label_col), _is_usable()
     content = F.xxhash64("label", "vector").alias("digest"), F.hash("vector", "label").alias("check")
     keyed = rows.where(usable).select("*", *content)
 
@@ -221,3 +230,34 @@ def near_duplicate_vectors(
     alone = rows.where(~usable).select("vec_id", F.lit(0).cast("long"), "vec_id")
     result = found.select("vec_id", "n_links", "component_id").union(alone)
     return result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def link_recall(
+    vectors: DataFrame,
+    found: DataFrame,
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
+    label_col: str | None = None,
+    threshold: float = THRESHOLD,
+    probes: int = 1000,
+) -> float:
+    """The share of the true links of at most ``probes`` vectors that :func:`near_duplicate_vectors` has ``found``.
+
+    The probes are compared with all rows by brute force. Ids must be unique. Without true links, recall is 1.
+    """
+    usable = _named(vectors, id_col, vector_col, label_col).where(_is_usable())
+    rows = usable.select("vec_id", F.xxhash64("label", F.size("vector")).alias("kind"), "vector")
+    sample = bounded_sample(rows, probes, "vec_id").join(found.select("vec_id", "n_links"), "vec_id").toArrow()
+    if not len(sample):
+        return 1.0
+    width = pc.max(pc.list_value_length(sample["vector"])).as_py()
+    units, kinds = _unit_rows(sample["vector"].combine_chunks(), width), sample["kind"].to_numpy()
+    step = max(1, SCORES_AT_ONCE // max(units.shape))
+
+    def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch[at : at + step] for batch in batches for at in range(0, len(batch), step)):
+            close = _unit_rows(part["vector"], width) @ units.T >= threshold
+            yield pa.record_batch({"links": [np.sum(close & (part["kind"].to_numpy()[:, None] == kinds))]})
+
+    true_links = rows.mapInArrow(count_links, "links BIGINT").agg(F.sum("links")).first()[0] - len(sample)
+    return pc.sum(sample["n_links"]).as_py() / true_links if true_links > 0 else 1.0

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rotorwatch.llm.arrays import slices
 from rotorwatch.llm.html_tree import KINDS, TEXT, Pages, parse_pages, summed_up
-from rotorwatch.llm.rows import whole_text
+from rotorwatch.llm.rows import bounded_sample, whole_text
 
 # How much markup a task parses at a time.
 SLICE_BYTES = 2 << 20
@@ -78,7 +78,7 @@ def train_tree_model(
     """Fit the model by penalised likelihood to at most ``max_pages`` rows of ``html`` and its ``main_text``."""
     rows = labelled.select(whole_text("html").alias("html"), whole_text("main_text").alias("main_text"))
     small = rows.where(F.octet_length(F.concat("html", "main_text")) <= MAX_TRAINING_PAGE_BYTES)
-    sample = small.orderBy(F.xxhash64("html")).limit(max_pages).collect()
+    sample = bounded_sample(small, max_pages, "html").collect()
     if not sample:
         raise ValueError("there are no labelled pages to learn from")
     pages = parse_pages(row.html for row in sample)

@@ -180,8 +180,8 @@ def parse_pages(pages: Iterable[str]) -> Pages:
     prose = chars - linked
     share = prose / np.maximum(prose[root], 1)
 
-    # An element around the title that is an article, or holds most of the text, is no furniture whatever its name.
-    wrapper = (titles > 0) & ((kind == ARTICLE) | (share > 0.5) & (blocks > 2))
+    # Whatever its name, an element around the title is no furniture inside an article or with most of the text.
+    wrapper = (titles > 0) & (_handed_down(kind == ARTICLE, parent, levels) | (share > 0.5) & (blocks > 2))
     furniture = ((kind == FURNITURE) | (furniture_hint > 0)) & ~wrapper
     in_furniture = _handed_down(furniture, parent, levels)
     article = ((kind == ARTICLE) | (article_hint > 0)) & ~in_furniture & (prose > 0)

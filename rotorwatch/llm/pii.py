@@ -22,7 +22,7 @@ THRESHOLDS = {"mailbox": 0.5, "host": 0.6, "account": 0.35, "telephone": 0.5, "i
 
 
 def _selected(found: Column, model: SpanModel, thresholds: Mapping[str, float]) -> Column:
-    """The proposals that are proven or probable enough: by start, and there the longest and surest first."""
+    """The proposals that are proven or probable enough: by start, and there the longest and most specific first."""
     kinds = F.lit([generator.kind for generator in GENERATORS])
     proven_kinds = F.lit([generator.proven_kind or "" for generator in GENERATORS])
     least = F.lit([float(thresholds[generator.kind]) for generator in GENERATORS])
@@ -31,7 +31,7 @@ def _selected(found: Column, model: SpanModel, thresholds: Mapping[str, float])
         generator, proven = span["generator"], span["proven"]
         return F.struct(
             span["start"].alias("start"),
-            F.struct(-span["end"], ~proven, generator).alias("rank"),
+            F.struct(-span["end"], ~proven, -generator).alias("rank"),
             *(span[name].alias(name) for name in ("end", "byte_start", "byte_end", "proven", "generator")),
             F.when(proven, proven_kinds[generator]).otherwise(kinds[generator]).alias("kind"),
             F.when(proven, 1.0).otherwise(let(features(span), model.probability)).alias("probability"),

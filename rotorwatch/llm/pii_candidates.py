@@ -70,6 +70,7 @@ class Generator:
     proof: Callable[[Column], Column] | None = None
 
 
+# Where two generators propose the same span and neither proves it, the later and more specific one names it.
 GENERATORS = (
     Generator(
         "mailbox",
@@ -80,6 +81,7 @@ GENERATORS = (
     Generator("host", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", "ip", _is_address),
     Generator("account", r"[0-9](?:[ -]?[0-9])++", "card", _is_card),
     Generator("telephone", r"\+[0-9][ ().0-9-]+[0-9]", "phone", _is_phone),
+    Generator("secret", r"(?<![0-9A-Za-z_+-])(?=[A-Za-z_+-]*+[0-9])[0-9A-Za-z_+-]{20,}+={0,2}"),
     Generator(
         "mailbox",
         r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]++(?:@| ?[\[(]at[\])] ?)[\p{L}0-9-]++"
@@ -90,7 +92,6 @@ GENERATORS = (
     Generator("account", r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?(?![0-9A-Za-z])"),
     Generator("telephone", r"(?<!\d)(?:\(\d{2,5}\) ?|\d{2,5}[ ./-])\d{2,8}(?:[ .-]\d{2,4}){0,3}(?!\d)"),
     Generator("identity", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"),
-    Generator("secret", r"(?<![0-9A-Za-z_+-])(?=[A-Za-z_+-]*+[0-9])[0-9A-Za-z_+-]{20,}+={0,2}"),
 )
 
 PROPOSAL = (

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rotorwatch.llm.pii_candidates import features, proposals
-from rotorwatch.llm.rows import whole_text
+from rotorwatch.llm.rows import bounded_sample, whole_text
 from rotorwatch.sources.folders import materialize, work_folder
 
 # The model is fitted on this many labelled texts at most. One in four is held out for calibration.
@@ -55,7 +55,7 @@ def _tree(nodes: Mapping[int, Row], weight: float, number: int = 0) -> Tree:
 def _examples(labelled: DataFrame, max_texts: int) -> DataFrame:
     """The unproven proposals of a sample. One is positive if it and a labelled span are all but the same."""
     texts = labelled.select(whole_text("text").alias("text"), F.coalesce("spans", F.array()).alias("spans"))
-    sample = texts.withColumn("lot", F.xxhash64("text")).orderBy("lot").limit(max_texts)
+    sample = bounded_sample(texts, max_texts, "text").withColumn("lot", F.xxhash64("text"))
     found = materialize(sample).select("lot", "spans", F.explode(proposals(F.col("text"))).alias("found"))
     start, end = F.col("found.start"), F.col("found.end")
 

@@ -34,6 +34,12 @@ def unboxed(rows: DataFrame, **results: Column) -> DataFrame:
     return rows.select(*own, *by_name.values())
 
 
+def bounded_sample(rows: DataFrame, size: int, by: str) -> DataFrame:
+    """At most ``size`` rows, drawn by the hash of a column. Tasks thin their rows out before any meet."""
+    lot = F.xxhash64(by)
+    return rows.where(F.pmod(lot, F.lit(max(1, rows.count()))) < 2 * size).orderBy(lot).limit(size)
+
+
 def salt(*columns: Column | str) -> Column:
     """A column ``salt`` that deals rows out evenly by the given columns."""
     return F.pmod(F.hash(*columns), F.lit(SALTS)).alias("salt")

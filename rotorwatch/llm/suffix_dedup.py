@@ -99,7 +99,8 @@ def _shared_cuts(texts: DataFrame, min_length: int, anchors_per_window: int) ->
                 columns = {name: part[name].take(found.text) for name in [*DOCUMENT_KEY, "copied"]}
                 columns |= {"start": found.start.astype(np.int32), "size": found.size.astype(np.int32)}
                 digest = _digests(data, offsets[found.text] + found.start, found.size)
-                cuts.append(pa.record_batch(columns | {"bucket": found.bucket, "digest": digest, "echoed": found.echoed}))
+                columns |= {"bucket": found.bucket, "digest": digest, "echoed": found.echoed}
+                cuts.append(pa.record_batch(columns))
             yield pa.concat_batches(cuts)
 
     cuts = materialize(texts.mapInArrow(cut_excerpts, CUTS)).select("*", salt(*DOCUMENT_KEY))
@@ -142,7 +143,9 @@ def _scan(distinct: DataFrame, min_length: int, report: Report) -> DataFrame:
     return distinct.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(scan_buckets, SPANS)
 
 
-def _search(texts: DataFrame, min_length: int, levels: Sequence[int], bucket_excerpts: int, report: Report) -> DataFrame:
+def _search(
+    texts: DataFrame, min_length: int, levels: Sequence[int], bucket_excerpts: int, report: Report
+) -> DataFrame:
     """The reported spans of texts (key, ``copied``, ``bytes``). ``levels`` holds the anchors per window to cut by."""
     anchors_per_window, *finer = levels
     cuts = _shared_cuts(texts, min_length, anchors_per_window)
@@ -156,7 +159,9 @@ def _search(texts: DataFrame, min_length: int, levels: Sequence[int], bucket_exc
     return report.combine(placed.selectExpr(*DOCUMENT_KEY, "start + shift AS start", "end + shift AS end", "repeat_id"))
 
 
-def _spans(docs: DataFrame, id_col: str, text_col: str, min_length: int, bucket_excerpts: int, report: Report):
+def _spans(
+    docs: DataFrame, id_col: str, text_col: str, min_length: int, bucket_excerpts: int, report: Report
+) -> DataFrame:
     if min_length < 1:
         raise ValueError("min_length must be at least 1")
     content = F.col(text_col).cast("binary").alias("bytes")
@@ -206,7 +211,8 @@ def with_repeated_spans(
     each other, and ids may be null or shared. Other columns pass through, but for one named like the result.
     An empty table gives an empty result.
     """
-    return unboxed(_boxed_with_spans(docs, id_col, text_col, min_length, bucket_excerpts), repeated_spans=F.col("spans"))
+    rows = _boxed_with_spans(docs, id_col, text_col, min_length, bucket_excerpts)
+    return unboxed(rows, repeated_spans=F.col("spans"))
 
 
 def _boxed_with_spans(docs: DataFrame, id_col: str, text_col: str, min_length: int, bucket_excerpts: int) -> DataFrame:

@@ -104,7 +104,8 @@ def _generalised(urls: DataFrame, tree: TemplateTree) -> DataFrame:
     """Turn ``segments`` into a ``branch``, with a wildcard for each that is rare at its level of the host."""
     segments = urls.select("host", F.posexplode("segments").alias("level", "segment"))
     rank = F.row_number().over(Window.partitionBy("host", "level").orderBy(F.desc("count"), "segment"))
-    ranked = segments.groupBy(segments.columns).count().where(F.col("count") >= tree.min_support).withColumn("rank", rank)
+    counted = segments.groupBy(segments.columns).count()
+    ranked = counted.where(F.col("count") >= tree.min_support).withColumn("rank", rank)
     common = F.collect_list(F.xxhash64("level", "segment")).alias("common")
     by_host = ranked.where(F.col("rank") <= tree.fan_out).groupBy("host").agg(common)
 

@@ -2,7 +2,7 @@ import numpy as np
 import pyarrow.parquet as pq
 
 from rotorwatch.llm import queries
-from rotorwatch.llm.embedding_dedup import PivotIndex, near_duplicate_vectors
+from rotorwatch.llm.embedding_dedup import PivotIndex, link_recall, near_duplicate_vectors
 from rotorwatch.sources.tables import small_table
 from tests.llm.support import bag, least_reachable, with_clashes
 
@@ -53,6 +53,12 @@ def test_a_large_group_of_near_copies_is_counted_exactly_in_small_blocks(spark):
     assert [row.component_id for row in result] == least_reachable(range(len(vectors)), lambda i, j: linked[i, j])
 
 
+def test_recall_is_measured_against_brute_force(spark):
+    rows = [(1, [1.0, 0.0], 1), (2, [1.0, 0.1], 1), (3, [1.0, 0.2], 1), (4, [1.0, 0.0], 2), (5, None, 1)]
+    found = small_table(spark, [(1, 1), (2, 2), (3, 1), (4, 0), (5, 0)], "vec_id LONG, n_links LONG")
+    assert link_recall(table(spark, rows), found, label_col="label") == 4 / 6
+
+
 def test_odd_rows(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [1.0, inf]]

@@ -32,6 +32,7 @@ LAYOUTS = {
     "form inside": f"<article>{STORY}<form><p>{OTHER}</p><input><button>Go</button></form></article>",
     "wrapped": f'<form><div class="has-sidebar"><div>{STORY}</div><div class="sidebar"><p>{OTHER}</div></div></form>',
     "hidden": f'<main>{STORY}<p style="display: none">{OTHER}</p><svg/><noscript>{OTHER}</noscript></main>',
+    "own header": f"<article><header><h1>The title</h1></header><p>{FIRST}<p>{SECOND}</article>",
     "nothing else": STORY,
 }
 
