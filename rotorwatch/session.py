@@ -7,8 +7,13 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# Recording the Python call site of every column expression slows down the planning of each micro-batch.
-DEFAULTS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+DEFAULTS = {
+    # Recording the Python call site of every column expression slows down the planning of each micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A micro-batch runs more generated classes than Spark keeps by default, and all queries can share them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
