@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rotorwatch.llm.arrays import slices
 from rotorwatch.llm.pieces import CONTROL, NO_PIECE, NORMAL, UNKNOWN, Automaton, MergeRule, Vocabulary, in_prefix_order
-from rotorwatch.llm.rows import whole_text
+from rotorwatch.llm.rows import boxed, unboxed, whole_text
 from rotorwatch.llm.words import SLICE_BYTES, WordCache
 
 # What Python makes of each byte that is not UTF-8 when it decodes with ``surrogateescape``.
@@ -75,7 +75,7 @@ def _as_text(data: bytes) -> str:
         return STRAY_BYTE.sub("\ufffd", data.decode(errors="surrogateescape"))
 
 
-def _decoder(vocabulary: Vocabulary) -> Callable[[np.ndarray], str]:
+def _decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
     kinds = np.array(vocabulary.kinds)
     special = {UNKNOWN: vocabulary.unknown_surface, CONTROL: ""}
     surfaces = [special.get(kind, piece).encode() for piece, kind in zip(vocabulary.pieces, vocabulary.kinds)]
@@ -96,7 +96,21 @@ def _decoder(vocabulary: Vocabulary) -> Callable[[np.ndarray], str]:
         cuts = [0, *np.flatnonzero(kinds[ids] == CONTROL).tolist(), len(ids)]
         return "".join(_as_text(b"".join(parts[start:end])) for start, end in pairwise(cuts))
 
-    return decode_ids
+    def decode_lists(lists: pa.Array) -> pa.Array:
+        ids = lists.flatten().fill_null(NO_PIECE).to_numpy()
+        ends = np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy())
+        return pa.array([decode_ids(row) for row in np.split(ids, ends)[:-1]], pa.string())
+
+    return decode_lists
+
+
+def _encoded_slices(batches: Iterator[pa.Array], vocabulary: Vocabulary) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """The texts, a few at a time, with their ids."""
+    cache = None
+    for texts in batches:
+        cache = cache or WordCache(_word_encoder(vocabulary), vocabulary.splits_at_spaces())
+        for part in slices(texts, SLICE_BYTES):
+            yield texts[part], cache.ids(vocabulary.normalized(texts[part]))
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
@@ -109,15 +123,24 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> D
 
     @F.arrow_udf("array<int>")
     def viterbi_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cache = None
-        for texts in batches:
-            cache = cache or WordCache(_word_encoder(vocabulary), vocabulary.splits_at_spaces())
-            for part in slices(texts, SLICE_BYTES):
-                yield cache.ids(vocabulary.normalized(texts[part]))
+        return (ids for _, ids in _encoded_slices(batches, vocabulary))
 
     return docs.withColumn("ids", viterbi_encode(whole_text(text_col)))
 
 
+def encode_verified(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
+    """Like :func:`encode`, and add ``round_trip``: whether decoding the ids, in the same pass, gives the text back."""
+
+    @F.arrow_udf("ids ARRAY<INT>, round_trip BOOLEAN")
+    def viterbi_round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decode_lists = _decoder(vocabulary)
+        for texts, ids in _encoded_slices(batches, vocabulary):
+            yield pa.StructArray.from_arrays([ids, pc.equal(decode_lists(ids), texts)], ["ids", "round_trip"])
+
+    rows = boxed(docs, viterbi_round_trip(whole_text(text_col)).alias("encoded"))
+    return unboxed(rows, ids=F.col("encoded.ids"), round_trip=F.col("encoded.round_trip"))
+
+
 def decode(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "ids") -> DataFrame:
     """Add ``decoded``: the text that the ids stand for, which for those of :func:`encode` is the normalised text.
 
@@ -127,11 +150,6 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "ids") -> Dat
 
     @F.arrow_udf("string")
     def decode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decode_ids = None
-        for lists in batches:
-            decode_ids = decode_ids or _decoder(vocabulary)
-            ids = lists.flatten().fill_null(NO_PIECE).to_numpy()
-            ends = np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy())
-            yield pa.array([decode_ids(row) for row in np.split(ids, ends)[:-1]], pa.string())
+        return map(_decoder(vocabulary), batches)
 
     return rows.withColumn("decoded", decode_pieces(ids_col))

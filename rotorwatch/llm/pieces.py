@@ -2,7 +2,10 @@
 
 The matches are the edges of a lattice. In a unigram model every edge may be taken, and the best score wins.
 A model that was trained by merging pairs (BPE) allows an edge only where merging would leave its piece and
-the one before it apart. That leaves one path, the one that the merges give, so the same search is exact for both.
+the one before it apart. That leaves one path, the one that the merges give, so one search serves both.
+
+Scores are added in double precision and afresh for each word. SentencePiece adds them in single precision, and
+so can take another path of a unigram model where two scores differ by less than its rounding.
 """
 
 import re

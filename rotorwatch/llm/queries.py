@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotorwatch.functions.columns import evaluated_once
 from rotorwatch.llm import piece_codec, pii
 from rotorwatch.llm.embedding_dedup import near_duplicate_vectors
 from rotorwatch.llm.html_extraction import extract_main_text
@@ -117,8 +116,5 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def sentencepiece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     vocabulary = load_vocabulary(tokenizer_file(SENTENCEPIECE_FILE))
-    encoded = piece_codec.encode(spread(_texts(spark, folder)), vocabulary)
-    digest = F.md5(F.coalesce("text", F.lit(""))).alias("digest")
-    decoded = piece_codec.decode(encoded.select("doc_id", evaluated_once(digest, F.col("ids"))), vocabulary)
-    restored = (F.md5("decoded") == F.col("digest")).alias("round_trip")
-    return decoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), restored)
+    encoded = piece_codec.encode_verified(spread(_texts(spark, folder)), vocabulary)
+    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "round_trip")

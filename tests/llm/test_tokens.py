@@ -70,6 +70,11 @@ def test_any_ids_are_decoded(spark, published):
     assert [row.decoded for row in piece_codec.decode(table, vocabulary).collect()] == wanted
 
 
+def test_a_text_that_does_not_survive_the_round_trip_is_flagged(spark, published):
+    docs = documents(spark, [(1, None), (2, "  a\n梦 \U00020000"), (3, "a▁b")])
+    assert [row.round_trip for row in piece_codec.encode_verified(docs, published[0]).collect()] == [True, True, False]
+
+
 def test_an_empty_table(spark, published):
     vocabulary, _ = published
     counted = count_tokens(documents(spark, []), vocabulary)
