@@ -37,6 +37,7 @@ class _PageWriter:
         self.random, self.blocks = random.Random(seed), []
         self.style = self.one_of("tags", "tags", "classes", "classes", "mixed", "bare", "bare")
         self.plain_tag = self.one_of("div", "td") if self.style == "bare" else "div"
+        self.title_tag, self.paragraph_tag = self.one_of(*["h1"] * 6, "h2", "div"), self.one_of(*["p"] * 5, "div")
 
     def one_of(self, *choices):
         return self.random.choice(choices)
@@ -81,7 +82,7 @@ class _PageWriter:
             "notice": lambda: f"{self.words(2, 8)} cookies {self.prose(2)}{self.one_of('', button)}",
             "sidebar": lambda: f"<h3>{self.words(1, 3)}</h3>{self.some(self.remark, 0, 2)}{self.links()}",
         }[name]()
-        return self.part(name, inner, always_named or name == "comments")
+        return self.part(name, inner, always_named)
 
     def maybe(self, chance: float, *names: str, always_named: bool = False) -> str:
         return "".join(self.furniture(name, always_named) for name in names if self.random.random() < chance)
@@ -93,8 +94,8 @@ class _PageWriter:
 
     def passage(self) -> str:
         writers = [
-            lambda: self.block("p", self.prose(7)),
-            lambda: self.block("p", self.words(1, self.one_of(2, 60)) + self.one_of("", ".")),
+            lambda: self.block(self.paragraph_tag, self.prose(7)),
+            lambda: self.block(self.paragraph_tag, self.words(1, self.one_of(2, 60)) + self.one_of("", ".")),
             lambda: self.block(self.one_of("div", "blockquote", "pre"), self.prose(4)),
             lambda: self.block("h2", self.words(1, 7)),
             lambda: f"<ul>{self.some(lambda: self.block('li', self.words(1, 12)), 2, 4)}</ul>",
@@ -105,10 +106,13 @@ class _PageWriter:
         return written + self.maybe(0.04, "advert", "advert", "menu", "form", "sidebar", always_named=True)
 
     def page(self) -> tuple[str, str]:
-        title, body = self.block("h1", self.words(1, 10)), self.some(self.passage, 1, self.one_of(2, 12))
+        title, body = self.block(self.title_tag, self.words(1, 10)), self.some(self.passage, 1, self.one_of(2, 12))
         body += self.maybe(0.15, "footer", "comments", always_named=True)
-        outside, inside = (title, body) if self.random.random() < 0.2 else ("", title + body)
+        stands_apart = self.title_tag == "h1" and self.random.random() < 0.2
+        outside, inside = (title, body) if stands_apart else ("", title + body)
         middle = outside + self.part("article", inside) + self.maybe(0.4, "comments", "sidebar")
+        if self.style != "bare" and self.title_tag == "h1" and not outside:
+            middle += self.some(lambda: f"<div><h3>{self.words(1, 3)}</h3>{self.some(self.remark, 1, 2)}</div>", 0, 1)
         middle = self.part("main", middle) if self.random.random() < 0.4 else middle
         parts = self.maybe(0.6, "notice", "header", "menu", "advert") + middle
         parts += self.maybe(0.5, "sidebar", "form", "footer")

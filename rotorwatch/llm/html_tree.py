@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 
@@ -170,43 +171,60 @@ def parse_pages(pages: Iterable[str]) -> Pages:
     builder = _TreeBuilder()
     for page in pages:
         builder.read(page)
-    parent, depth, kind, article_hint, furniture_hint, own_chars, linked, stops, notices = np.array(builder.rows).T
-    levels, page = levels_of(depth), np.cumsum(parent < 0) - 1
-    roots = np.flatnonzero(parent < 0)
+    parent, depth, kind, article_hint, furniture_hint, own_chars, own_linked, stops, notices = np.array(builder.rows).T
+    levels, page, roots = levels_of(depth), np.cumsum(parent < 0) - 1, np.flatnonzero(parent < 0)
     root = roots[page]
+    above = np.maximum(parent, root)
+    summed, inside = (partial(walk, parent=parent, levels=levels) for walk in (summed_up, _handed_down))
 
-    counted = own_chars, linked, stops, notices, kind == TEXT, kind == TITLE
-    chars, linked, stops, notices, blocks, titles = (summed_up(values, parent, levels) for values in counted)
-    prose = chars - linked
+    chars, stops, notices, blocks, titles = map(summed, (own_chars, stops, notices, kind == TEXT, kind == TITLE))
+    prose = chars - summed(own_linked)
     share = prose / np.maximum(prose[root], 1)
 
     # Whatever its name, an element around the title is no furniture inside an article or with most of the text.
-    wrapper = (titles > 0) & (_handed_down(kind == ARTICLE, parent, levels) | (share > 0.5) & (blocks > 2))
+    wrapper = (titles > 0) & (inside(kind == ARTICLE) | (share > 0.5) & (blocks > 2))
     furniture = ((kind == FURNITURE) | (furniture_hint > 0)) & ~wrapper
-    in_furniture = _handed_down(furniture, parent, levels)
-    article = ((kind == ARTICLE) | (article_hint > 0)) & ~in_furniture & (prose > 0)
-    in_article, articles = _handed_down(article, parent, levels), summed_up(article, parent, levels)
-
-    # The densest element has the most text in its own blocks and in its children of a single block.
-    density = np.bincount(np.maximum(parent, root), prose * ((blocks == 1) & ~in_furniture), len(parent))
+    free = ~inside(furniture)
+    article = ((kind == ARTICLE) | (article_hint > 0)) & free & (prose > 0)
+    in_article, articles = inside(article), summed(article)
+    link_share = summed(own_linked * free) / np.maximum(summed(own_chars * free), 1)
+
+    # What comes straight after a title is its story. Between them lies the node of the title's own text.
+    title, heading = (kind == TITLE) & free, (kind == HEADING) & free
+    after_title = np.roll(title, 2) & (np.arange(len(parent)) >= root + 2)
+
+    # The densest element has the most text in its children of a single block. That text counts more with a
+    # heading, and less beside links, in a notice or loose in the page's body.
+    density = np.bincount(above, prose * ((blocks == 1) & free & ~title) / (1 + 9 * notices), len(parent))
+    density *= np.where(parent < 0, 0.25, (1 - link_share) ** 2) * np.where(after_title & (blocks > 1), 8, 1)
+    density[np.unique(above[title])] *= 8
+    density[np.unique(above[heading])] *= 2
     densest = (density == np.maximum.reduceat(density, roots)[page]) & (density > 0)
+    holds_densest = summed(densest) > 0
+
+    # The core is the innermost element that holds both the densest one and, if the page has any, a headline.
+    headlines = np.where(summed(title)[root] > 0, summed(title), summed(heading))
+    holds_core = holds_densest & ((headlines > 0) | (headlines[root] == 0))
+    beside_core = ~holds_core & ~inside(summed(holds_core) == 1)
 
-    features = [
-        *(kind == each for each in KINDS),
-        furniture,
-        in_furniture,
-        article,
-        in_article,
-        articles > 0,
+    of_markup = [*(kind == each for each in KINDS), furniture, ~free, article, in_article, articles > 0, titles > 0]
+    of_place = [
         (articles[root] > 0) & (articles == 0) & ~in_article,
-        _handed_down(densest, parent, levels),
-        summed_up(densest, parent, levels) > 0,
-        titles > 0,
-        linked / np.maximum(chars, 1),
+        inside(densest),
+        holds_densest,
+        densest[above],
+        inside(after_title),
+        beside_core & (headlines[root] > 0),
+        beside_core & ~in_article,
+    ]
+    of_text = [
+        link_share,
+        link_share[above],
         np.minimum(np.log1p(chars / np.maximum(blocks, 1)), 6) / 3,
         np.minimum(20 * stops / np.maximum(chars, 1), 1),
         notices / np.maximum(blocks, 1) * ~in_article,
         share,
         chars == 0,
     ]
-    return Pages(page, parent, kind, levels, builder.texts, np.column_stack(features).astype(np.float32))
+    features = np.column_stack([*of_markup, *of_place, *of_text]).astype(np.float32)
+    return Pages(page, parent, kind, levels, builder.texts, features)

@@ -33,6 +33,8 @@ LAYOUTS = {
     "wrapped": f'<form><div class="has-sidebar"><div>{STORY}</div><div class="sidebar"><p>{OTHER}</div></div></form>',
     "hidden": f'<main>{STORY}<p style="display: none">{OTHER}</p><svg/><noscript>{OTHER}</noscript></main>',
     "own header": f"<article><header><h1>The title</h1></header><p>{FIRST}<p>{SECOND}</article>",
+    "unnamed box": f"<main><article>{STORY}</article><section><h3>Replies</h3><p>{OTHER}</p></section></main>",
+    "only divs": f"<div><ul>{LINKS}</ul></div><div><div>The title</div><div>{FIRST}</div><div>{SECOND}</div></div>",
     "nothing else": STORY,
 }
 
