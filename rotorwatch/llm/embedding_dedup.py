@@ -7,11 +7,15 @@ by their cosine in double precision. So no link is false, and a few near the thr
 No pairs leave a task: it returns counts and a spanning forest. Equal vectors are indexed once. Vectors within
 half the threshold's angle of a pivot, its core, all link with each other and are counted, not compared. Long
 lists are cut into blocks, and each pair of blocks is a tile of its own.
+
+The lists hold one byte per component and a bound on the rounding error, which settles most pairs for certain.
+Only vectors with a pair too close to the threshold to call are fetched in full, for a second visit to their tile.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +25,7 @@ from pyspark.sql import functions as F
 
 from rotorwatch.functions.columns import is_finite
 from rotorwatch.llm import graph
+from rotorwatch.llm.pivot_tiles import FINDINGS, PLACE, byte_codes, search_tiles, unit_rows
 from rotorwatch.llm.rows import bounded_sample, salted_join
 from rotorwatch.sources.folders import materialize
 
@@ -30,6 +35,13 @@ THRESHOLD = 0.93
 SAMPLE_VALUES = 1 << 23
 SCORES_AT_ONCE = 1 << 22
 
+# A list is left whole up to this many vectors, or up to this multiple of the mean list, if the index allows.
+SHORT_LIST = 512
+LONG_LIST_RATIO = 4
+
+# Into how many slots lists are hashed, so that tasks can tell the long ones without a join.
+LIST_SLOTS = 1 << 14
+
 CONTENT_KEY = ["digest", "check"]
 LIST_KEY = ["label", "dimensions", "pivot"]
 
@@ -40,7 +52,7 @@ class PivotIndex:
 
     A vector is described by ``described`` pivots and posted under the first ``posted``; candidates share
     ``min_shared``. Pivots are chosen from a sample of ``pivots_per_root`` times the square root of the number of
-    vectors, and of ``max_pivots`` at most. Lists are cut into blocks of about ``block_size`` vectors.
+    vectors, and of ``max_pivots`` at most. Long lists are cut into blocks of about ``block_size`` vectors at most.
     """
 
     described: int = 12
@@ -48,16 +60,7 @@ class PivotIndex:
     min_shared: int = 3
     pivots_per_root: int = 2
     max_pivots: int = 32_768
-    block_size: int = 512
-
-
-def _unit_rows(vectors: pa.Array, width: int) -> np.ndarray:
-    """Vectors as rows of length 1, after cutting them or filling them with zeros to ``width`` components."""
-    padded = pc.list_slice(vectors, 0, width, return_fixed_size_list=True).flatten().fill_null(0)
-    rows = padded.to_numpy().astype(np.float64).reshape(-1, width)
-    tiny = np.finfo(np.float64).smallest_subnormal
-    rows /= np.maximum(np.abs(rows).max(axis=1, keepdims=True), tiny)
-    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), tiny)
+    block_size: int = 8192
 
 
 def _choose_pivots(distinct: DataFrame, threshold: float, index: PivotIndex) -> np.ndarray:
@@ -71,7 +74,7 @@ def _choose_pivots(distinct: DataFrame, threshold: float, index: PivotIndex) ->
     sample = bounded_sample(distinct, wanted, "digest").select(F.slice("vector", 1, width)).toArrow()
     if not len(sample):
         return np.ones((1, 1))
-    rows = _unit_rows(sample[0].combine_chunks(), width)
+    rows = unit_rows(sample[0].combine_chunks(), width)
     too_close = math.cos(min(2 * math.acos(threshold), math.pi / 3))
     seeds, sums, chosen = np.zeros_like(rows), np.zeros_like(rows), 0
     for row in rows:
@@ -85,20 +88,21 @@ def _choose_pivots(distinct: DataFrame, threshold: float, index: PivotIndex) ->
 
 
 def _description(pivots: np.ndarray, threshold: float, index: PivotIndex) -> Column:
-    """The ``permutation`` of a vector's nearest pivots, and the pivot whose ``core`` it lies in, or -1."""
+    """A vector's ``permutation`` of nearest pivots, the pivot whose ``core`` it lies in or -1, and its byte code."""
     described, width = min(index.described, len(pivots)), pivots.shape[1]
     core_cosine = math.cos(math.acos(threshold) / 2) + 1e-9
 
     def describe_some(vectors: pa.Array) -> pa.Array:
-        scores = _unit_rows(vectors, width) @ pivots.T
+        scores = unit_rows(vectors, width) @ pivots.T
         nearest = np.argpartition(-scores, described - 1, axis=1)[:, :described]
         order = np.lexsort((nearest, -np.take_along_axis(scores, nearest, axis=1)))
         nearest = np.take_along_axis(nearest, order, axis=1).astype(np.int32)
         in_core = (scores.max(axis=1) >= core_cosine) & (pc.list_value_length(vectors).to_numpy() == width)
         core = np.where(in_core, nearest[:, 0], np.int32(-1))
-        return pa.StructArray.from_arrays([pa.array(list(nearest)), core], ["permutation", "core"])
+        fields = pa.array(list(nearest)), core, *byte_codes(vectors)
+        return pa.StructArray.from_arrays(fields, ["permutation", "core", "code", "slack"])
 
-    @F.arrow_udf("permutation ARRAY<INT>, core INT")
+    @F.arrow_udf("permutation ARRAY<INT>, core INT, code BINARY, slack FLOAT")
     def describe(vectors: pa.Array) -> pa.Array:
         step = max(1, SCORES_AT_ONCE // max(pivots.shape))
         return pa.concat_arrays([describe_some(vectors[at : at + step]) for at in range(0, len(vectors), step)])
@@ -106,69 +110,53 @@ def _description(pivots: np.ndarray, threshold: float, index: PivotIndex) -> Col
     return describe("vector")
 
 
-def _tiles(nodes: DataFrame, index: PivotIndex) -> DataFrame:
-    """Each vector once per tile (``low``, ``high``) that its ``block`` of an inverted list is part of.
+def _cut_lists(postings: DataFrame, lists: DataFrame, block_size: int) -> DataFrame:
+    """Each posting once per tile (``low``, ``high``) that its ``block`` of the list is part of.
 
     The largest core in a list gets the last blocks, which are not paired with each other.
     """
-    pivot = F.explode(F.slice("permutation", 1, index.posted)).alias("pivot")
-    postings = nodes.select("node", "label", "dimensions", "core", pivot)
-    largest = F.max(F.when(F.col("core") >= 0, F.struct("count", "core")))
-    lists = postings.groupBy(*LIST_KEY, "core").count().groupBy(LIST_KEY)
-    lists = lists.agg(F.sum("count").alias("size"), largest.alias("largest")).where("size > 1")
     sized = salted_join(postings, lists, LIST_KEY, ["node"], "inner")
-
     core_size = F.coalesce("largest.count", F.lit(0))
-    loose_blocks, core_blocks = (F.ceil(size / index.block_size) for size in (F.col("size") - core_size, core_size))
+    loose_blocks, core_blocks = (F.ceil(size / block_size) for size in (F.col("size") - core_size, core_size))
     in_core, lot = F.col("core").eqNullSafe(F.col("largest.core")), F.xxhash64("node")
     block = F.when(in_core, loose_blocks + F.pmod(lot, core_blocks)).otherwise(F.pmod(lot, loose_blocks))
     partners = F.when(in_core, loose_blocks).otherwise(loose_blocks + core_blocks)
-    placed = sized.select("node", "pivot", block.alias("block"), partners.alias("partners")).where("partners > 0")
-    by_node = placed.groupBy("node").agg(F.collect_list(F.struct("pivot", "block", "partners")).alias("places"))
-
-    members = nodes.join(by_node, "node").select("*", F.inline("places"))
-    paired = members.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
+    partner = F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner")
+    paired = sized.where(partners > 0).select(*postings.columns, block.alias("block"), partner)
     tile = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
-    return paired.select(*LIST_KEY, *tile, "block", "node", "copies", "core", "permutation", "vector")
-
+    return paired.select(*postings.columns, *tile, "block")
 
-def _shared_pivots(left: np.ndarray, right: np.ndarray, counted: np.ndarray | bool = True) -> np.ndarray:
-    """For each left and right permutation, how many of the left's ``counted`` pivots the right one has."""
-    pivots, numbers = np.unique(np.concatenate([left, right]), return_inverse=True)
-    holds = np.zeros((len(pivots) + 1, len(right)), np.uint8)
-    holds[numbers[len(left) :], np.arange(len(right))[:, None]] = 1
-    return holds[np.where(counted, numbers[: len(left)], len(pivots))].sum(axis=1, dtype=np.uint8)
 
+def _tiles(nodes: DataFrame, index: PivotIndex) -> DataFrame:
+    """The postings with their ``PLACE``. An ordinary list is one tile, and its postings pass through no join."""
+    pivot = F.explode(F.slice("permutation", 1, index.posted)).alias("pivot")
+    postings = nodes.select("*", pivot)
+    largest = F.max(F.when(F.col("core") >= 0, F.struct("count", "core")))
+    lists = postings.groupBy(*LIST_KEY, "core").count().groupBy(LIST_KEY)
+    lists = materialize(lists.agg(F.sum("count").alias("size"), largest.alias("largest")).where("size > 1"))
+    mean_size = lists.agg(F.avg("size")).first()[0] or 0
+    block_size = min(index.block_size, max(SHORT_LIST, math.ceil(LONG_LIST_RATIO * mean_size)))
 
-def _verified(tiles: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
-    """Per tile and linked vector ``a``: the number of its ``links`` there, and a vector ``b`` of its group."""
+    # However many lists are long, their slots are few. A short list that shares one is cut too, into one block.
+    slot = F.pmod(F.hash(*LIST_KEY), F.lit(LIST_SLOTS))
+    is_long = slot.isin(lists.where(F.col("size") > block_size).agg(F.collect_set(slot)).first()[0])
+    whole = postings.where(~is_long).withColumns(dict.fromkeys(("low", "high", "block"), F.lit(0).cast("long")))
+    return whole.unionByName(_cut_lists(postings.where(is_long), lists.where(is_long), block_size))
 
-    def verify(key: tuple, tile: pa.Table) -> pa.Table:
-        _, dimensions, pivot, low, high = (value.as_py() for value in key)
-        block, node, copies, core = (tile[name].to_numpy() for name in ("block", "node", "copies", "core"))
-        permutation = pc.list_flatten(tile["permutation"]).to_numpy().reshape(len(tile), -1)
-        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
 
-        candidate = _shared_pivots(permutation[left], permutation[right]) >= min(index.min_shared, permutation.shape[1])
-        # A pair that meets in several lists counts in that of its least pivot.
-        posted = permutation[:, : index.posted]
-        candidate &= _shared_pivots(posted[left], posted[right], posted[left] < pivot) == 0
-        candidate &= (core[left, None] < 0) | (core[left, None] != core[right])
-        if low == high:
-            candidate &= left[:, None] < right
-        rows, columns = candidate.any(axis=1), candidate.any(axis=0)
-        left, right, candidate = left[rows], right[columns], candidate[np.ix_(rows, columns)]
+def _searched(tiles: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
+    """The ``FINDINGS`` of all tiles."""
+    key = [*LIST_KEY, "low", "high"]
+    together = tiles.repartition(*key).withColumn("tile", F.xxhash64(*key)).drop("label").sortWithinPartitions("tile")
+    return together.mapInArrow(partial(search_tiles, threshold, index.posted, index.min_shared), FINDINGS)
 
-        units = _unit_rows(tile["vector"].combine_chunks(), dimensions)
-        rows, columns = np.nonzero(candidate & (units[left] @ units[right].T >= threshold))
-        a, b = left[rows], right[columns]
-        links = (np.bincount(a, copies[b], len(tile)) + np.bincount(b, copies[a], len(tile))).astype(np.int64)
-        members, roots = graph.stars(a, b)
-        root = node.copy()
-        root[members] = node[roots]
-        return pa.table({"a": node[links > 0], "b": root[links > 0], "links": links[links > 0]})
 
-    return tiles.groupBy(*LIST_KEY, "low", "high").applyInArrow(verify, f"{graph.LINKS}, links BIGINT")
+def _verified(nodes: DataFrame, vectors: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
+    """Per tile and linked vector ``a``: a number of its ``links`` there, and a vector ``b`` of its group."""
+    by_code = materialize(_searched(_tiles(nodes, index), threshold, index))
+    in_doubt = materialize(by_code.where("in_doubt").select(F.col("a").alias("node"), *PLACE))
+    by_vector = _searched(in_doubt.join(nodes, "node").join(vectors, "node"), threshold, index)
+    return by_code.union(by_vector).where("links > 0").select("a", "b", "links")
 
 
 def _within_cores(nodes: DataFrame) -> DataFrame:
@@ -216,11 +204,13 @@ def near_duplicate_vectors(
     distinct = keyed.groupBy(CONTENT_KEY).agg(*one_of_each, *of_copies).withColumn("dimensions", F.size("vector"))
     distinct = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
     description = _description(_choose_pivots(distinct, threshold, index), threshold, index)
-    nodes = materialize(distinct.withColumn("description", description).select(*distinct.columns, "description.*"))
+    described = distinct.withColumn("description", description)
+    nodes = materialize(described.select("node", "label", "dimensions", "copies", "description.*"))
 
-    links = materialize(_verified(_tiles(nodes, index), threshold, index).union(_within_cores(nodes)))
+    verified = _verified(nodes, distinct.select("node", "vector"), threshold, index)
+    links = materialize(verified.union(_within_cores(nodes)))
     counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
-    linked = nodes.join(counts, "node", "left").join(graph.roots(links), "node", "left")
+    linked = distinct.join(counts, "node", "left").join(graph.roots(links), "node", "left")
     totals = "coalesce(root, node) AS root", "coalesce(links, 0) + copies - 1 AS n_links"
     linked = materialize(linked.selectExpr(*CONTENT_KEY, "least", *totals))
     components = linked.groupBy("root").agg(F.min("least").alias("component_id"))
@@ -251,12 +241,12 @@ def link_recall(
     if not len(sample):
         return 1.0
     width = pc.max(pc.list_value_length(sample["vector"])).as_py()
-    units, kinds = _unit_rows(sample["vector"].combine_chunks(), width), sample["kind"].to_numpy()
+    units, kinds = unit_rows(sample["vector"].combine_chunks(), width), sample["kind"].to_numpy()
     step = max(1, SCORES_AT_ONCE // max(units.shape))
 
     def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[at : at + step] for batch in batches for at in range(0, len(batch), step)):
-            close = _unit_rows(part["vector"], width) @ units.T >= threshold
+            close = unit_rows(part["vector"], width) @ units.T >= threshold
             yield pa.record_batch({"links": [np.sum(close & (part["kind"].to_numpy()[:, None] == kinds))]})
 
     true_links = rows.mapInArrow(count_links, "links BIGINT").agg(F.sum("links")).first()[0] - len(sample)

@@ -1,7 +1,10 @@
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from rotorwatch.llm import queries
+from rotorwatch.llm import pivot_tiles, queries
 from rotorwatch.llm.embedding_dedup import PivotIndex, link_recall, near_duplicate_vectors
 from rotorwatch.sources.tables import small_table
 from tests.llm.support import bag, least_reachable, with_clashes
@@ -53,6 +56,36 @@ def test_a_large_group_of_near_copies_is_counted_exactly_in_small_blocks(spark):
     assert [row.component_id for row in result] == least_reachable(range(len(vectors)), lambda i, j: linked[i, j])
 
 
+def test_pairs_too_close_for_the_codes_are_settled_by_the_vectors_and_counted_once(spark):
+    step = np.arccos(0.93) / 3
+    angles = step * np.arange(40) + np.random.default_rng(3).uniform(-1e-9, 1e-9, 40)
+    vectors = np.column_stack([np.cos(angles), np.sin(angles)])
+    linked = true_links(vectors, np.zeros(len(vectors)))
+    assert 5 < np.diagonal(linked, 3).sum() < 32
+    assert [row.n_links for row in run(spark, vectors)] == linked.sum(axis=1).tolist()
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.floats(allow_nan=False, allow_infinity=False), min_size=1).filter(any), min_size=1))
+def test_a_code_lies_within_its_slack_of_the_vector(vectors):
+    for vector, code, slack in zip(vectors, *pivot_tiles.byte_codes(pa.array(vectors))):
+        direction = units(np.frombuffer(code.as_py(), np.int8).astype(float))
+        assert np.linalg.norm(pivot_tiles.unit_rows(pa.array([vector]), len(vector)) - direction) <= slack
+
+
+def test_a_tile_of_several_strips_gives_all_links_and_one_forest():
+    chance, size = np.random.default_rng(4), 1500
+    assert size**2 > 2 * pivot_tiles.PAIRS_AT_ONCE
+    group = chance.integers(0, 100, size)
+    vectors = at_cosine(chance, units(chance.standard_normal((100, 32)))[group], 0.99)
+    code, slack = pivot_tiles.byte_codes(pa.array(list(vectors)))
+    columns = dict.fromkeys(["tile", *pivot_tiles.PLACE], [0] * size) | {"code": code, "slack": slack}
+    columns |= {"node": np.arange(size), "copies": [1] * size, "core": [-1] * size, "permutation": [[0]] * size}
+    (found,) = pivot_tiles.search_tiles(0.93, 1, 1, [pa.record_batch(columns)])
+    assert found["links"].to_pylist() == (np.bincount(group)[group] - 1).tolist()
+    assert found["b"].to_pylist() == (group[:, None] == group).argmax(axis=1).tolist()
+
+
 def test_recall_is_measured_against_brute_force(spark):
     rows = [(1, [1.0, 0.0], 1), (2, [1.0, 0.1], 1), (3, [1.0, 0.2], 1), (4, [1.0, 0.0], 2), (5, None, 1)]
     found = small_table(spark, [(1, 1), (2, 2), (3, 1), (4, 0), (5, 0)], "vec_id LONG, n_links LONG")
