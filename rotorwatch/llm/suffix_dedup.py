@@ -38,6 +38,10 @@ BUCKET_BYTES = 1 << 20
 # Tasks work on this much text at a time, so that their arrays stay in the processor's cache.
 SLICE_BYTES = 64 << 10
 
+# In UTF-8: the most bytes that a character takes, and the range of all but its first.
+CHARACTER_BYTES = 4
+CONTINUATION = b"\x80", b"\xbf"
+
 EXCERPT_KEY = ["bucket", "digest"]
 CUTS = "owner LONG, version LONG, copied BOOLEAN, start INT, size INT, bucket LONG, digest LONG, echoed BOOLEAN"
 SPANS = "bucket LONG, digest LONG, start LONG, end LONG, repeat_id LONG"
@@ -223,19 +227,30 @@ def _boxed_with_spans(docs: DataFrame, id_col: str, text_col: str, min_length: i
     return joined.withColumn("spans", F.coalesce("spans", F.array()))
 
 
-def _pieces(text: Column, spans: Column) -> Column:
-    """The stretches between the spans, as strings that may begin or end inside a character."""
-
-    def between(content: Column) -> Column:
-        starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(content).cast("long"))
-        return F.zip_with(starts, ends, lambda start, end: F.substring(content, start + 1, end - start).cast("string"))
-
-    return let(F.coalesce(text, F.lit("")).cast("binary"), between)
+def _outside(content: Column, spans: Column) -> Column:
+    """The bytes between the spans, as a string that need not be valid. Spans that overlap leave nothing between."""
+    starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(content).cast("long"))
+    pieces = F.zip_with(starts, ends, lambda start, end: F.substring(content, start + 1, end - start).cast("string"))
+    return F.array_join(pieces, "")
 
 
 def remaining_bytes(text: Column, spans: Column) -> Column:
     """The bytes of a text outside its ``repeated_spans``; none for a null text."""
-    return F.array_join(_pieces(text, spans), "").cast("binary")
+    return let(F.coalesce(text, F.lit("")).cast("binary"), lambda content: _outside(content, spans)).cast("binary")
+
+
+def _whole_characters(content: Column, spans: Column) -> Column:
+    """The spans, widened so that none begins or ends inside a character."""
+
+    def boundary(offset: Column, step: int) -> Column:
+        nearby = (offset + step * distance for distance in range(CHARACTER_BYTES))
+        boundaries = (F.when(~F.substring(content, at + 1, 1).between(*CONTINUATION), at) for at in nearby)
+        return F.coalesce(*boundaries, offset)
+
+    def widened(span: Column) -> Column:
+        return F.struct(boundary(span["start"], -1).alias("start"), boundary(span["end"], 1).alias("end"))
+
+    return F.transform(spans, widened)
 
 
 def remove_repeats(
@@ -248,5 +263,5 @@ def remove_repeats(
     """
     rows = _boxed_with_spans(docs, id_col, text_col, min_length, BUCKET_EXCERPTS)
     text, spans = F.col("row")[text_col], F.col("spans")
-    whole_characters = F.transform(_pieces(text, spans), lambda piece: F.btrim(F.make_valid_utf8(piece), F.lit("�")))
-    return unboxed(rows, **{text_col: F.when(F.size(spans) == 0, text).otherwise(F.array_join(whole_characters, ""))})
+    rest = let(text.cast("binary"), lambda content: _outside(content, _whole_characters(content, spans)))
+    return unboxed(rows, **{text_col: F.when(F.size(spans) == 0, text).otherwise(F.make_valid_utf8(rest))})

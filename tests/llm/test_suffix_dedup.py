@@ -75,6 +75,8 @@ def test_odd_rows_lose_their_repeats(spark):
     rows += [(7, f"1é{just}é1"), (8, f"2©{just}è2"), (9, "z" * 401), (10, "q" * 400), (11, "ab" * 3000)]
     rows += [(12, twice), (12, twice), (12, prose(3, 100)), (None, prose(4, 100)), (None, long + long[5000:6000])]
     rows += [(13, prose(5, 100)[:300]), (14, prose(5, 100)[300:]), (15, prose(5, 100))]
+    rows += [(16, f"\ufffd3\ufffd{just}\ufffd3\ufffd"), (17, f"4\U0001f600{just}\U0001f6004")]
+    rows += [(18, f"5\U0005f600{just}\U0001f6015"), (19, f"6{just}é{just}6")]
     spans = plain_repeated_spans([text for _, text in rows], 400)
     wanted = [
         (name, text and "".join(piece.decode(errors="ignore") for piece in outside(text, cuts)))
@@ -83,6 +85,7 @@ def test_odd_rows_lose_their_repeats(spark):
     found = remove_repeats(documents(spark, rows)).collect()
     assert bag(row[:2] for row in found) == bag(wanted)
     assert {(7, "11"), (8, "22"), (9, ""), (10, "q" * 400), (12, "")} <= set(wanted)
+    assert {(16, "\ufffd3\ufffd" * 2), (17, "44"), (18, "55"), (19, "66")} <= set(wanted)
     assert kept_clashes(found)
 
 
