@@ -6,15 +6,18 @@ which gives the exact marginals; training follows the gradient that the same mar
 """
 
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorwatch.llm.arrays import slices
 from rotorwatch.llm.html_tree import KINDS, TEXT, Pages, parse_pages, summed_up
 from rotorwatch.llm.rows import bounded_sample, whole_text
+from rotorwatch.sources.folders import latest_version, publish_version
+from rotorwatch.sources.tables import small_table
 
 # How much markup a task parses at a time.
 SLICE_BYTES = 2 << 20
@@ -59,6 +62,18 @@ class TreeModel:
             blocks[pages.page[node]].append(pages.texts[node])
         return [" ".join(texts) for texts in blocks]
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Publish the model as the folder's next version."""
+        row = self.weights.tolist(), self.edges.ravel().tolist()
+        saved = small_table(spark, [row], "weights ARRAY<DOUBLE>, edges ARRAY<DOUBLE>")
+        publish_version(spark, folder, saved.write.parquet)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The model that was saved in the folder last."""
+        weights, edges = spark.read.parquet(latest_version(spark, folder)).first()
+        return cls(np.array(weights), np.reshape(edges, (len(KINDS), 2, 2)))
+
 
 def _node_labels(pages: Pages, main_texts: list[str]) -> np.ndarray:
     """1 for the blocks that spell out their page's main text, in order, and for the elements around them."""

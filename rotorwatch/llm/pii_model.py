@@ -4,17 +4,20 @@ The trees are fitted by Spark ML and then turned into a column expression, so th
 their document's row and no text is shuffled.
 """
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rotorwatch.llm.pii_candidates import features, proposals
 from rotorwatch.llm.rows import bounded_sample, whole_text
-from rotorwatch.sources.folders import materialize, work_folder
+from rotorwatch.sources.folders import latest_version, materialize, publish_version, work_folder
+from rotorwatch.sources.tables import small_table
 
 # The model is fitted on this many labelled texts at most. One in four is held out for calibration.
 MAX_TRAINING_TEXTS = 100_000
@@ -43,6 +46,22 @@ class SpanModel:
 
         return 1 / (1 + F.exp(-self.slope * sum(map(descend, self.trees)) - self.intercept))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Publish the model as the folder's next version."""
+        row = json.dumps(self.trees), self.slope, self.intercept
+        saved = small_table(spark, [row], "trees STRING, slope DOUBLE, intercept DOUBLE")
+        publish_version(spark, folder, saved.write.parquet)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The model that was saved in the folder last."""
+        trees, slope, intercept = spark.read.parquet(latest_version(spark, folder)).first()
+        return cls(_as_tuples(json.loads(trees)), slope, intercept)
+
+
+def _as_tuples(value: list | float) -> Tree:
+    return tuple(map(_as_tuples, value)) if isinstance(value, list) else value
+
 
 def _tree(nodes: Mapping[int, Row], weight: float, number: int = 0) -> Tree:
     node = nodes[number]
