@@ -15,7 +15,7 @@ from rotorwatch.llm.quality import drop_low_quality
 from rotorwatch.llm.simhash_dedup import drop_near_duplicates
 from rotorwatch.llm.suffix_dedup import remove_repeats
 from rotorwatch.llm.tables import BYTE_BPE_FILE, load, tokenizer_file
-from rotorwatch.sources.folders import materialize
+from rotorwatch.sources import folders
 
 
 def _measured_again(docs: DataFrame) -> DataFrame:
@@ -56,9 +56,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each result is written as Parquet and read by the next stage."""
+def run(spark: SparkSession, sf_dir: str, home: str | None = None) -> DataFrame:
+    """Apply the stages to the table ``documents``. Each result is written as Parquet and read by the next stage.
+
+    A stage's result appears as ``<home>/<stage>`` only once it is whole. A run that is given the ``home`` of an
+    earlier one goes on after the stages finished there, so each corpus needs its own. The default is a new folder.
+    """
+    home = home or folders.work_folder(spark, "corpus")
     docs = load(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        if not folders.exists(spark, f"{home}/{name}"):
+            folders.write_part(stage(spark, docs, sf_dir), home, name)
+        docs = spark.read.parquet(f"{home}/{name}")
     return docs

@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -39,3 +40,18 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark):
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     small_table(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_second_run_goes_on_after_the_last_finished_stage(spark, tmp_path, monkeypatch):
+    rows = [(1, prose(1, 200), None, None, None), (2, "", None, None, None)]
+    small_table(spark, rows, DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
+    (first, keep_good), *_, (last, pack) = corpus_pipeline.STAGES
+
+    def failing(spark, docs, sf_dir):
+        return docs.selectExpr("*", "CAST(raise_error('power cut') AS STRING) AS failure")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(first, keep_good), (last, failing)])
+    with pytest.raises(Exception, match="power cut"):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/home")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(first, failing), (last, pack)])
+    assert {piece.doc_id for piece in corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/home").collect()} == {1}
