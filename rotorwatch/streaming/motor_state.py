@@ -2,7 +2,8 @@
 
 Each motor has an entry and at most one timer in Spark's state store, so a micro-batch costs what its own
 motors cost, however large the fleet. Rows are condensed before they meet by motor, so a motor that floods
-the stream brings no more rows than the micro-batch has slots of time.
+the stream brings no more rows than the micro-batch has slots of time. Spark converts the rows of custom state
+one cell at a time, so a motor's rows travel in and out as lists.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -18,7 +19,7 @@ from pyspark.sql.streaming.stateful_processor import (
     StatefulProcessorHandle,
     TimerValues,
 )
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from rotorwatch.session import ROCKSDB_STATE, STATE_STORE_SETTING
 from rotorwatch.streaming.queries import END_OF_INPUT, FIRST_CLOCK_MS, LAST_CLOCK_MS, clock_of
@@ -31,6 +32,7 @@ STATE_SETTINGS = {
 STATE_NAME = "motor"
 
 CONDENSE_BUFFER_ROWS = 1_000_000
+UNLISTED = ("motor_id", END_OF_INPUT)
 
 
 class Outcome(NamedTuple):
@@ -66,26 +68,39 @@ def _condense_partition(reduce: Callable[[pa.Table], pa.Table], chunks: Iterator
         yield from reduce(pa.Table.from_batches(held)).to_batches()
 
 
+def _listed_by_motor(reduce: Callable[[pa.Table], pa.Table], rows: pa.Table) -> pa.Table:
+    others = [name for name in rows.column_names if name != "motor_id"]
+    totals = [(name, "max" if name in UNLISTED else "list") for name in others]
+    listed = reduce(rows).group_by("motor_id", use_threads=False).aggregate(totals)
+    return listed.rename_columns({f"{name}_{total}": name for name, total in totals}).select(rows.column_names)
+
+
 def condense(stream: DataFrame, keys: Sequence[str], reduce: Callable[[pa.Table], pa.Table]) -> DataFrame:
     """Shrink each micro-batch to about one row per key, by a reduction that can be applied repeatedly.
 
     It runs before and after a shuffle like an aggregation, which Spark does not allow ahead of custom state.
+    A task returns what is left of a motor as one row, in which the other columns are parallel lists.
     """
-    each_partition = partial(_condense_partition, reduce)
-    return stream.mapInArrow(each_partition, stream.schema).repartition(*keys).mapInArrow(each_partition, stream.schema)
+    fields = [
+        field if field.name in UNLISTED else StructField(field.name, ArrayType(field.dataType))
+        for field in stream.schema
+    ]
+    shuffled = stream.mapInArrow(partial(_condense_partition, reduce), stream.schema).repartition(*keys)
+    return shuffled.mapInArrow(partial(_condense_partition, partial(_listed_by_motor, reduce)), StructType(fields))
 
 
 class _MotorProcessor(StatefulProcessor):
     """Runs a step for one motor, and keeps its state and its timer in line with the outcome."""
 
-    def __init__(self, step: Step, inputs: list[str], state: StructType, output: StructType):
-        self.step, self.inputs, self.state_schema, self.outputs = step, inputs, state, output.names
+    def __init__(self, step: Step, inputs: list[str], state: StructType):
+        self.step, self.inputs, self.state_schema = step, inputs, state
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle, self.state = handle, handle.getValueState(STATE_NAME, self.state_schema)
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
-        return self._advance(key, sorted(tuple(row[name] for name in self.inputs) for row in rows), timerValues)
+        unlisted = (item for row in rows for item in zip(*(row[name] for name in self.inputs)))
+        return self._advance(key, sorted(unlisted), timerValues)
 
     def handleExpiredTimer(
         self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
@@ -102,7 +117,7 @@ class _MotorProcessor(StatefulProcessor):
             self.handle.deleteTimer(old_timer)
         if timer and timer != old_timer:
             self.handle.registerTimer(timer)
-        return iter([Row(*self.outputs)(*key, *row) for row in outcome.emitted])
+        return iter([Row(motor_id=key[0], emitted=outcome.emitted)])
 
 
 def _with_watermark_only(stream: DataFrame, time_ms: Column | str, delay_ms: int) -> DataFrame:
@@ -121,14 +136,15 @@ def run_per_motor(
 ) -> DataFrame:
     """Call ``step`` for every motor that has new rows, however late, or a due alarm; return what it emits.
 
-    A step gets the other columns, none of which may be null. The output fields follow ``motor_id``.
+    The stream comes from :func:`condense`, and its lists hold no nulls. The output fields follow ``motor_id``.
     The watermark trails the greatest ``time_ms`` by ``delay_ms``; rows without a motor only move it on.
     The query that writes the result needs ``STATE_SETTINGS``.
     """
-    inputs = [name for name in stream.columns if name not in ("motor_id", END_OF_INPUT)]
-    state, output = map(StructType.fromDDL, (f"timer_ms BIGINT, {state_fields}", f"motor_id STRING, {output_fields}"))
+    inputs = [name for name in stream.columns if name not in UNLISTED]
+    processor = _MotorProcessor(step, inputs, StructType.fromDDL(f"timer_ms BIGINT, {state_fields}"))
+    output = StructType.fromDDL(f"motor_id STRING, emitted ARRAY<STRUCT<{output_fields}>>")
     by_motor = _with_watermark_only(stream, time_ms, delay_ms).groupBy("motor_id")
-    return by_motor.transformWithState(_MotorProcessor(step, inputs, state, output), output, "Append", "EventTime")
+    return by_motor.transformWithState(processor, output, "Append", "EventTime").select("motor_id", F.inline("emitted"))
 
 
 def read_motor_states(spark: SparkSession, checkpoint: str) -> DataFrame:

@@ -65,7 +65,7 @@ def start_silence_watch(
     )
     stretches = condense(arrivals, ["motor_id", "slot"], _stretches).drop("slot")
     step = partial(watch_motor, limit_ms)
-    events = run_per_motor(stretches, "last", lateness_ms, step, STATE_FIELDS, EVENT_FIELDS)
+    events = run_per_motor(stretches, F.array_max("last"), lateness_ms, step, STATE_FIELDS, EVENT_FIELDS)
     return queries.start_appending(events, event_folder, checkpoint, interval, STATE_SETTINGS)
 
 
