@@ -49,15 +49,18 @@ FURNITURE_WORDS = frozenset(
     "topbar widget".split()
 )
 
+# Class names that begin like this tell what an element has or is about, not what it is.
+DESCRIBING_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
+
 TOKEN = re.compile(
     r"""([^<]+|<(?![A-Za-z/!?]))|<(/?)([A-Za-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?"""
     r"|<!--(?:-?>|.*?(?:--!?>|\Z))|<[^>]*>?",
     re.DOTALL,
 )
 RAW_END = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in RAW_TAGS}
-NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*+=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-HIDDEN = re.compile(r"""(?i)\shidden(?![^\s=/])|aria-hidden=["']?true|display:\s*none|visibility:\s*hidden""")
+HIDING_STYLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
 NOTICE = re.compile("©|rights reserved|cookies|privacy policy|sign in|subscribe|advertisement|sponsored")
 
 # A number too long to be a character, which Python would refuse to read.
@@ -76,6 +79,17 @@ class Pages:
     features: np.ndarray
 
 
+def _hints(attributes: str) -> tuple[bool, bool]:
+    """Whether a tag's attributes hint at the article, and whether they hint at furniture or hide the element."""
+    values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
+    names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
+    naming = " ".join(name for name in names if not name.startswith(DESCRIBING_PREFIXES))
+    words = set(map(str.lower, NAME_WORD.findall(naming)))
+    hidden = "hidden" in values or "hidden" in names or values.get("aria-hidden", "").lower() == "true"
+    hidden = hidden or HIDING_STYLE.search(values.get("style", ""))
+    return bool(words & ARTICLE_WORDS), bool(words & FURNITURE_WORDS or hidden)
+
+
 class _TreeBuilder:
     """Reads pages as forgivingly as a browser, adding one row per node."""
 
@@ -83,11 +97,11 @@ class _TreeBuilder:
         self.rows: list[tuple] = []
         self.texts: list[str] = []
 
-    def _add(self, kind: int, hints: tuple[bool, bool] = (False, False), text: str = "", linked: int = 0) -> int:
+    def _add(self, kind: int, marks: tuple[bool, ...] = (False,) * 4, text: str = "", linked: int = 0) -> int:
         parent = self._open[-1][1] if self._open else -1
         is_notice = len(text) < 300 and bool(NOTICE.search(text.lower()))
         stops = text.count(".") + text.count(",")
-        self.rows.append((parent, len(self._open), kind, *hints, len(text), linked, stops, is_notice))
+        self.rows.append((parent, len(self._open), kind, *marks, len(text), linked, stops, is_notice))
         self.texts.append(text)
         return len(self.rows) - 1
 
@@ -108,17 +122,14 @@ class _TreeBuilder:
             self._link_depth = 0
 
     def _start(self, tag: str, attributes: str) -> None:
-        hints = False, False
-        if attributes:
-            words = {word.lower() for names in NAMES.findall(attributes) for word in NAME_WORD.findall(names)}
-            hints = bool(words & ARTICLE_WORDS), bool(words & FURNITURE_WORDS or HIDDEN.search(attributes))
+        hints = _hints(attributes) if attributes else (False, False)
         if tag in INLINE_TAGS and not hints[1] and not self._times_open[tag]:
             return
         self._end_block()
         if tag not in INLINE_TAGS:
             while self._open[-1][0] in ("p", *ENDED_BY.get(tag, "").split()):
                 self._close(self._open[-1][0])
-        self._open.append((tag, self._add(KIND_OF.get(tag, OTHER), hints)))
+        self._open.append((tag, self._add(KIND_OF.get(tag, OTHER), (*hints, tag == "header", tag == "form"))))
         self._times_open[tag] += 1
 
     def read(self, page: str) -> None:
@@ -171,7 +182,8 @@ def parse_pages(pages: Iterable[str]) -> Pages:
     builder = _TreeBuilder()
     for page in pages:
         builder.read(page)
-    parent, depth, kind, article_hint, furniture_hint, own_chars, own_linked, stops, notices = np.array(builder.rows).T
+    parent, depth, kind, *marks, own_chars, own_linked, stops, notices = np.array(builder.rows).T
+    article_hint, furniture_hint, is_header, is_form = np.array(marks, bool)
     levels, page, roots = levels_of(depth), np.cumsum(parent < 0) - 1, np.flatnonzero(parent < 0)
     root = roots[page]
     above = np.maximum(parent, root)
@@ -183,9 +195,12 @@ def parse_pages(pages: Iterable[str]) -> Pages:
 
     # Whatever its name, an element around the title is no furniture inside an article or with most of the text.
     wrapper = (titles > 0) & (inside(kind == ARTICLE) | (share > 0.5) & (blocks > 2))
-    furniture = ((kind == FURNITURE) | (furniture_hint > 0)) & ~wrapper
+    # A lesser heading does the same for the header of an article without a title, and for a form around the page.
+    own_header = is_header & (kind[above] == ARTICLE) & (titles[above] == 0)
+    wrapper |= (summed(kind == HEADING) > 0) & (own_header | is_form & (share > 0.9) & (blocks > 2))
+    furniture = ((kind == FURNITURE) | furniture_hint) & ~wrapper
     free = ~inside(furniture)
-    article = ((kind == ARTICLE) | (article_hint > 0)) & free & (prose > 0)
+    article = ((kind == ARTICLE) | article_hint) & free & (prose > 0)
     in_article, articles = inside(article), summed(article)
     link_share = summed(own_linked * free) / np.maximum(summed(own_chars * free), 1)
 
