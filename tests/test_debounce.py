@@ -106,16 +106,24 @@ def test_the_streaming_step_does_not_depend_on_where_its_input_is_cut(arrivals):
     for batch_id, millis, state, cut_here in sorted(arrivals, key=lambda arrival: arrival[0]):
         pending.append((batch_id, millis, state, state, ""))
         if cut_here:
-            saved, emitted, _ = advance_motor(2, saved, sorted(pending), 3000 * batch_id)
+            saved, emitted, _ = advance_motor(2, 0, saved, sorted(pending), 3000 * batch_id)
             verdicts, pending = [*verdicts, *emitted], []
-    verdicts += advance_motor(2, saved, sorted(pending), END_OF_TIME_MS).emitted
+    verdicts += advance_motor(2, 0, saved, sorted(pending), END_OF_TIME_MS).emitted
 
     kept = {batch_id: state for batch_id, _, state, _ in sorted(arrivals)}
     assert [(verdict[0], verdict[3]) for verdict in verdicts] == list(kept.items())
-    assert [at for at, verdict in enumerate(verdicts) if verdict[-1]] == flips_by_hand(list(kept.values()), 2)
+    assert [at for at, verdict in enumerate(verdicts) if verdict[-2]] == flips_by_hand(list(kept.values()), 2)
+    assert not any(lateness for *_, lateness in verdicts)
 
 
 def test_a_straggler_cannot_reopen_a_closed_batch():
-    saved, emitted, alarm = advance_motor(1, None, [(5, 0, 0, 1, "")], 30_000)
+    saved, emitted, alarm = advance_motor(1, 0, None, [(5, 0, 0, 1, "")], 30_000)
     assert (len(emitted), alarm) == (1, None)
-    assert advance_motor(1, saved, [(4, 9, 9, 0, ""), (5, 9, 9, 0, "")], 30_000) == (saved, [], None)
+    straggler = 5, 9, 9, 0, ""
+    assert advance_motor(1, 0, saved, [straggler], 30_000) == (saved, [(*straggler, None, "already_judged")], None)
+
+
+def test_a_late_batch_that_was_never_judged_counts_and_is_marked():
+    saved = advance_motor(2, 0, None, [(5, 0, 0, 1, "")], 30_000).state
+    late = 4, 9, 9, 1, ""
+    assert advance_motor(2, 0, saved, [late], 30_000).emitted == [(*late, "raise", "out_of_order")]
