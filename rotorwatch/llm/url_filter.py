@@ -7,10 +7,11 @@
 3. A template's share of bad labels is smoothed towards that of the branches around it. Templates that are
    pure enough are rejected.
 
-Everything runs in the JVM. A tree is grown from the counts of its leaves, never from a host's URLs, and
-fan-out and depth bound the number of leaves however large the host is.
+Everything runs in the JVM. A tree is grown from the counts of its leaves, by grouped sums and salted joins, so a
+large host spreads over many tasks. All trees grow together, in one pass for each fork on the way to a leaf.
 """
 
+import itertools
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rotorwatch.llm.rows import boxed, salted_join, unboxed
-from rotorwatch.sources.folders import materialize
+from rotorwatch.sources.folders import materialize, read_parts, work_folder
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -31,6 +32,12 @@ VARIABLE_PARTS = ((r"(?<![0-9A-Za-z-])[0-9A-Fa-f-]{16,}+(?![0-9A-Za-z])", "{id}"
 # Words of host names that mark gambling, drug and link spam.
 SPAM_WORDS = ("bets", "betting", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
 
+# Names the node of a host's tree that a leaf has reached.
+NODE = ["host", "template"]
+
+# The share of bad labels expected at the root, which has no parent to take a prior from.
+ROOT_PRIOR = 0.5
+
 
 @dataclass(frozen=True)
 class UrlRule:
@@ -49,14 +56,13 @@ class UrlRule:
 class TemplateTree:
     """The settings of the tree.
 
-    At each level, the ``fan_out`` commonest segments that ``min_support`` URLs have stay literal; ties go by name.
+    A segment stays literal if ``min_support`` URLs of the host have it at that level.
     The last of the ``depth`` levels holds the rest of the path. Siblings are sorted into ``bands`` by their share
     of bad labels, and those within ``max_z`` standard errors of their band merge. Smoothing counts as
     ``prior_weight`` labels. A template is rejected if it has a label and a purity of ``min_purity``.
     """
 
     min_support: int = 5
-    fan_out: int = 32
     depth: int = 4
     bands: int = 4
     max_z: float = 2.0
@@ -102,60 +108,92 @@ def _segments(path: Column, depth: int) -> Column:
 
 def _generalised(urls: DataFrame, tree: TemplateTree) -> DataFrame:
     """Turn ``segments`` into a ``branch``, with a wildcard for each that is rare at its level of the host."""
-    segments = urls.select("host", F.posexplode("segments").alias("level", "segment"))
-    rank = F.row_number().over(Window.partitionBy("host", "level").orderBy(F.desc("count"), "segment"))
-    counted = segments.groupBy(segments.columns).count()
-    ranked = counted.where(F.col("count") >= tree.min_support).withColumn("rank", rank)
-    common = F.collect_list(F.xxhash64("level", "segment")).alias("common")
-    by_host = ranked.where(F.col("rank") <= tree.fan_out).groupBy("host").agg(common)
+    # A digest stands for host and path, so that a long path is not copied once for each of its segments.
+    urls = materialize(urls.withColumn("shape", F.unhex(F.sha2(F.concat_ws("/", "host", "segments"), 256))))
+    shapes = urls.groupBy("host", "shape", "segments").count()
+    segments = shapes.select("host", "shape", "count", F.posexplode("segments").alias("level", "segment"))
+    place = ["host", "level", "segment"]
+    common = segments.groupBy(place).agg(F.sum("count").alias("support")).where(F.col("support") >= tree.min_support)
 
-    def generalise(segment: Column, level: Column) -> Column:
-        return F.when(F.array_contains("common", F.xxhash64(level, segment)), segment).otherwise("*")
+    marked = salted_join(segments, common, place, ["shape"], "left")
+    step = F.struct("level", F.when(F.isnull("support"), "*").otherwise(F.col("segment")).alias("segment"))
+    branches = marked.groupBy("shape").agg(F.sort_array(F.collect_list(step))["segment"].alias("branch"))
+    return salted_join(urls, branches, ["shape"], ["lot"], "inner").drop("segments", "shape")
 
-    joined = salted_join(urls, by_host, ["host"], ["lot"], "left")
-    return joined.withColumn("branch", F.transform("segments", generalise)).drop("segments", "common")
 
-
-def _sums(*keys: str) -> tuple[Column, Column]:
-    """The bad labels and all labels of the leaves that share host, template and keys."""
-    together = Window.partitionBy("host", "template", *keys)
-    return F.sum("bad").over(together), F.sum("labelled").over(together)
+def _sums(prefix: str = "") -> list[Column]:
+    """The sums of the ``bad`` labels and of all ``labelled`` rows, with a prefix to their names."""
+    return [F.sum(name).alias(prefix + name) for name in ("bad", "labelled")]
 
 
 def _smoothed(bad: Column, labelled: Column, tree: TemplateTree) -> Column:
     return (bad + tree.prior_weight * F.col("prior")) / (labelled + tree.prior_weight)
 
 
-def _descend(leaves: DataFrame, level: int, tree: TemplateTree) -> DataFrame:
-    """Extend each leaf's ``template`` by one level, merging similar siblings, and update its ``prior``.
+def _to_next_fork(leaves: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Give each leaf its node's labels and ``prior``, and extend its ``template`` to where the node ``forks`` or ends.
 
     The prior of a node comes from its parent's prior and the labels of its siblings, so no label counts twice.
+    Without siblings or without labels nothing merges and no prior changes, so such levels are passed all at once.
     """
-    leaves = leaves.withColumn("step", F.coalesce(F.concat(F.lit("/"), F.get("branch", level)), F.lit("")))
-    leaves = leaves.withColumns({"share": F.try_divide(*_sums("step")), "evidence": _sums("step")[1]})
-    share, evidence = F.col("share"), F.col("evidence")
-    band = F.least(F.floor(share * tree.bands), F.lit(tree.bands - 1))
-    leaves = leaves.withColumn("band", F.when((F.col("step") != "") & (evidence > 0), band))
-
-    pooled, has_company = F.try_divide(*_sums("band")), evidence < _sums("band")[1]
+    level, length = F.col("level"), F.size("branch")
+    rest = F.slice("branch", level + 1, length)
+    # What the least and the greatest of some paths start with, all of them start with.
+    agrees = F.zip_with(F.min(rest), F.max(rest), lambda least, greatest: least.eqNullSafe(greatest))
+    nodes = leaves.groupBy(NODE).agg(*_sums("node_"), F.array_position(agrees, False).alias("fork"))
+
+    forks = (F.col("fork") > 0) & (F.col("node_labelled") > 0)
+    passed = F.when(forks, F.col("fork").cast("int") - 1).otherwise(length)
+    moved = {
+        "template": F.concat_ws("/", "template", F.slice("branch", level + 1, passed)),
+        "level": level + passed,
+        "prior": _smoothed(F.expr("parent_bad - node_bad"), F.expr("parent_labelled - node_labelled"), tree),
+        "forks": forks,
+    }
+    return salted_join(leaves, nodes, NODE, ["branch"], "inner").withColumns(moved).fillna({"prior": ROOT_PRIOR})
+
+
+def _descend(leaves: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Extend each leaf's ``template`` by one level, merging similar siblings. Its node becomes its parent."""
+    leaves = leaves.withColumn("step", F.coalesce(F.concat(F.lit("/"), F.get("branch", F.col("level"))), F.lit("")))
+    share, evidence = F.try_divide("bad", "labelled"), F.col("labelled")
+    children = leaves.where((F.col("step") != "") & (evidence > 0)).groupBy(*NODE, "step").agg(*_sums())
+    children = children.withColumn("band", F.least(F.floor(share * tree.bands), F.lit(tree.bands - 1)))
+    bands = children.groupBy(*NODE, "band").agg(*_sums("band_"))
+
+    pooled, has_company = F.try_divide("band_bad", "band_labelled"), evidence < F.col("band_labelled")
     is_similar = (share - pooled) ** 2 * evidence <= tree.max_z**2 * pooled * (1 - pooled)
-    merged = F.when(has_company & is_similar, F.concat(F.lit("/~"), "band"))
-    leaves = leaves.withColumn("node", F.coalesce(merged, "step"))
+    merged = salted_join(children, bands, [*NODE, "band"], ["step"], "inner").where(has_company & is_similar)
 
-    of_siblings = (family - own for family, own in zip(_sums(), _sums("node")))
-    return leaves.withColumns({"prior": _smoothed(*of_siblings, tree), "template": F.concat("template", "node")})
+    return salted_join(leaves, merged.select(*NODE, "step", "band"), [*NODE, "step"], ["branch"], "left").select(
+        *("host", "branch", "bad", "labelled", "prior"),
+        F.concat("template", F.coalesce(F.concat(F.lit("/~"), "band"), "step")).alias("template"),
+        (F.col("level") + 1).alias("level"),
+        F.col("node_bad").alias("parent_bad"),
+        F.col("node_labelled").alias("parent_labelled"),
+    )
 
 
 def _templates(branches: DataFrame, tree: TemplateTree) -> DataFrame:
     """For each ``host`` and ``branch``: its ``template``, that one's ``purity``, and whether it is ``rejected``."""
+    spark, unknown = branches.sparkSession, F.lit(None)
     counts = F.count("is_bad").alias("labelled"), F.count_if("is_bad").alias("bad")
-    leaves = branches.groupBy("host", "branch").agg(*counts).repartition("host")
-    leaves = leaves.withColumns({"template": F.lit(""), "prior": F.lit(0.5)})
-    for level in range(tree.depth):
-        leaves = _descend(leaves, level, tree)
-    purity = _smoothed(*_sums(), tree)
-    rejected = (_sums()[1] > 0) & (purity >= tree.min_purity)
-    return leaves.select("host", "branch", "template", purity.alias("purity"), rejected.alias("rejected"))
+    leaves = branches.groupBy("host", "branch").agg(*counts)
+    leaves = leaves.withColumns({"template": F.lit(""), "level": F.lit(0), "prior": unknown.cast("double")})
+    leaves = leaves.withColumns({"parent_bad": unknown.cast("long"), "parent_labelled": unknown.cast("long")})
+
+    folder = work_folder(spark, "templates")
+    for number in itertools.count():
+        reached = materialize(_to_next_fork(materialize(leaves), tree), f"{folder}/pass-{number}")
+        forking = reached.where("forks")
+        if forking.isEmpty():
+            break
+        leaves = _descend(forking, tree)
+
+    ended = read_parts(spark, folder, reached.schema).where(~F.col("forks"))
+    purity = _smoothed(F.col("node_bad"), F.col("node_labelled"), tree)
+    rejected = (F.col("node_labelled") > 0) & (purity >= tree.min_purity)
+    return ended.select("host", "branch", "template", purity.alias("purity"), rejected.alias("rejected"))
 
 
 def judge_urls(

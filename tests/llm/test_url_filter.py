@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rotorwatch.llm import queries
-from rotorwatch.llm.url_filter import TemplateTree, judge_urls
+from rotorwatch.llm.url_filter import judge_urls, seed_label
 from rotorwatch.sources.tables import small_table
 from tests.llm.support import bag, kept_clashes, prose, with_clashes
 
@@ -50,10 +50,19 @@ def test_templates_generalise_merge_and_reject(spark):
     assert found["a.test/v/5"].purity == pytest.approx((55 + 4 * (1 + 4 * 0.5) / (40 + 4)) / (55 + 4))
 
 
-def test_segments_beyond_the_fan_out_share_the_wildcard(spark):
-    rows = [(f"http://a.test/{name}", None) for name, copies in zip("abcd", (9, 7, 7, 6)) for _ in range(copies)]
-    found = judge_urls(pages(spark, rows), F.col("bad"), tree=TemplateTree(fan_out=2))
-    assert dict(found.groupBy("template").count().collect()) == {"/a": 9, "/b": 7, "/*": 13}
+def test_only_segments_below_the_support_share_the_wildcard(spark):
+    sizes = zip("abcdefg", (9, 7, 7, 6, 5, 4, 1))
+    rows = [(f"http://a.test/{name}", None) for name, copies in sizes for _ in range(copies)]
+    found = judge_urls(pages(spark, rows), F.col("bad"))
+    assert dict(found.groupBy("template").count().collect()) == {"/a": 9, "/b": 7, "/c": 7, "/d": 6, "/e": 5, "/*": 5}
+
+
+def test_a_small_bad_section_does_not_taint_the_others_of_a_wide_host(spark):
+    sizes = {first + second: 25 for first in "ghijklm" for second in "ghijklm"} | {"fr": 30, "de": 20}
+    rows = [(f"http://example.com/{name}/{number}", None) for name, size in sizes.items() for number in range(size)]
+    found = judge_urls(pages(spark, rows), seed_label(F.col("url"), queries.URL_RULES), queries.URL_RULES)
+    wanted = {(f"/{name}/{{n}}", "block" if name == "de" else "allow", size) for name, size in sizes.items()}
+    assert set(map(tuple, found.groupBy("template", "verdict").count().collect())) == wanted
 
 
 def test_odd_urls(spark):
