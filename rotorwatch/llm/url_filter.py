@@ -56,14 +56,12 @@ class UrlRule:
 class TemplateTree:
     """The settings of the tree.
 
-    A segment stays literal if ``min_support`` URLs of the host have it at that level.
-    The last of the ``depth`` levels holds the rest of the path. Siblings are sorted into ``bands`` by their share
-    of bad labels, and those within ``max_z`` standard errors of their band merge. Smoothing counts as
-    ``prior_weight`` labels. A template is rejected if it has a label and a purity of ``min_purity``.
+    A segment stays literal if ``min_support`` URLs of the host have it at that level. Siblings are sorted into
+    ``bands`` by their share of bad labels, and those within ``max_z`` standard errors of their band merge. Smoothing
+    counts as ``prior_weight`` labels. A template is rejected if it has a label and a purity of ``min_purity``.
     """
 
     min_support: int = 5
-    depth: int = 4
     bands: int = 4
     max_z: float = 2.0
     prior_weight: float = 4.0
@@ -99,11 +97,11 @@ def seed_label(url: Column, rules: Sequence[UrlRule]) -> Column:
     return has_spam_word | (longest_rule(host, url_path(url), rules)["verdict"] == BLOCK)
 
 
-def _segments(path: Column, depth: int) -> Column:
+def _segments(path: Column) -> Column:
     """A path's segments, with wildcards for the parts whose shape shows them to be variable."""
     for pattern, wildcard in VARIABLE_PARTS:
         path = F.regexp_replace(path, pattern, wildcard)
-    return F.split(F.regexp_replace(path, "^/", ""), "/", depth)
+    return F.split(F.regexp_replace(path, "^/", ""), "/")
 
 
 def _generalised(urls: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -217,7 +215,7 @@ def judge_urls(
     url, host, path = F.col(url_col), F.col("host"), F.col("path")
     lot = F.hash(url, id_col or url_col).alias("lot")
     urls = boxed(pages, url_host(url).alias("host"), url_path(url).alias("path"), is_bad.alias("is_bad"), lot)
-    branches = materialize(_generalised(urls.withColumn("segments", _segments(path, tree.depth)), tree))
+    branches = materialize(_generalised(urls.withColumn("segments", _segments(path)), tree))
     judged = salted_join(branches, _templates(branches, tree), ["host", "branch"], ["lot"], "inner")
 
     rule = longest_rule(host, path, rules)

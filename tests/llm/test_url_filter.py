@@ -65,6 +65,15 @@ def test_a_small_bad_section_does_not_taint_the_others_of_a_wide_host(spark):
     assert set(map(tuple, found.groupBy("template", "verdict").count().collect())) == wanted
 
 
+@pytest.mark.parametrize("levels", [3, 2_000])
+def test_branches_are_told_apart_at_any_depth(spark, levels):
+    stem, slugs = "/deep" * levels, [first + second for first in "ghijk" for second in "ghijkl"]
+    rows = [(f"http://a.test{stem}/{name}/{slug}", name == "spam") for name in ("spam", "news") for slug in slugs]
+    rows += [(f"http://a.test{stem}/{name}/unseen", None) for name in ("spam", "news")]
+    found = judge_urls(pages(spark, rows), F.col("bad")).groupBy("template", "verdict").count().collect()
+    assert set(map(tuple, found)) == {(f"{stem}/spam/*", "block", 31), (f"{stem}/news/*", "allow", 31)}
+
+
 def test_odd_urls(spark):
     urls = [None, None, "", "example.org/es/", "://", "x://ORG/", "http://example.org", "http://notexample.org/es/"]
     urls += ["http://É.Example.ORG/en/12?x=/es/#y", "http://a.com?/de/", "a://b.com/de/://c.org/"]
