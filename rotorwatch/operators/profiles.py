@@ -55,14 +55,27 @@ def profile_by_state(telemetry: DataFrame, predictions: DataFrame, max_age_ms: i
     return labelled.groupBy(*SERIES, "state").agg(F.count("*").alias("readings"), *value_statistics("value"))
 
 
+def _asked_about(readings: DataFrame, asking: DataFrame, span: TrailingSpan) -> DataFrame:
+    """The readings and echoes in the slots where their motor has an alert. Readings are joined once, unsorted."""
+    sources = (
+        asking.select("motor_id", F.col("slot").alias("asked"))
+        .withColumn("slot", F.explode(F.array(F.col("asked") - 1, "asked")))
+        .groupBy("motor_id", "slot")
+        .agg(F.min("asked").alias("first_asked"), F.max("asked").alias("last_asked"))
+    )
+    near = span.place(readings, F.col("millis")).join(sources.hint("shuffle_hash"), ["motor_id", "slot"])
+    is_asked = F.col("slot").between(F.col("first_asked"), F.col("last_asked"))
+    return span.with_echoes(near, "millis").where(is_asked).drop("first_asked", "last_asked")
+
+
 def profile_before_alerts(telemetry: DataFrame, alerts: DataFrame, span_ms: int = MINUTE_MS) -> DataFrame:
     """For each distinct alert and feature, the statistics of the span that ends with the alert."""
     span = TrailingSpan(SERIES, span_ms)
     asking = span.place(alerts.select("motor_id", "alert_ms", "state").distinct(), shifted("alert_ms", 1))
-    readings = span.with_echoes(finite_features(telemetry), "millis").join(asking, ["motor_id", "slot"], "left_semi")
-    together = readings.unionByName(
+    together = _asked_about(finite_features(telemetry), asking, span).unionByName(
         asking.withColumn("metric", F.explode(F.lit(list(FEATURES)))), allowMissingColumns=True
     )
+    together = span.dealt(together, 2 * telemetry.count() + len(FEATURES) * alerts.count())
     count = span.sum(F.lit(1))
     latest_older, _ = span.halves(partial(F.first, ignorenulls=True), "value")
     _, latest_newer = span.halves(partial(F.last, ignorenulls=True), "value")

@@ -83,7 +83,8 @@ def anomalies(telemetry: DataFrame, span_ms: int = MINUTE_MS, min_readings: int
         for name, aggregate in {"count": F.count, "mean": F.avg, "variance": F.var_pop}.items()
         for side, half in zip(("older", "newer"), span.halves(aggregate, "value"))
     }
-    rows = span.with_echoes(telemetry.where(is_finite("value")), "millis").withColumns(halves)
+    readings = span.with_echoes(telemetry.where(is_finite("value")), "millis")
+    rows = span.dealt(readings, 2 * telemetry.count()).withColumns(halves)
 
     # The halves' squared deviations combine as in Chan, Golub and LeVeque (1983), without cancellation.
     older, newer = F.col("older_count"), F.col("newer_count")

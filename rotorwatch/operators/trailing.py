@@ -5,6 +5,7 @@ plus the end of the slot before. Every reading is echoed one span later, which b
 slot, where each is a plain running aggregate. Nothing is paired up and nothing is subtracted.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +13,10 @@ from pyspark.sql import functions as F
 
 from rotorwatch.functions.clock import floor_div
 from rotorwatch.functions.columns import as_column
+from rotorwatch.session import widest_shuffle
+
+# A task sorts its rows once for each half of the span, which takes some 400 bytes a row in all.
+ROWS_PER_TASK = 500_000
 
 
 class TrailingSpan:
@@ -30,6 +35,15 @@ class TrailingSpan:
         doubled = readings.withColumn("echo", F.explode(F.array(F.lit(False), F.lit(True))))
         return self.place(doubled, F.col(time) + F.when(F.col("echo"), self.span_ms).otherwise(0))
 
+    def dealt(self, rows: DataFrame, at_most: int) -> DataFrame:
+        """Placed rows, which number ``at_most``, in whole slots over as many tasks as it takes to keep each small.
+
+        Spark would size the tasks by shuffled bytes, which are a twentieth of what the sorts hold.
+        """
+        spark = rows.sparkSession
+        tasks = min(math.ceil(at_most / ROWS_PER_TASK), widest_shuffle(spark))
+        return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *self.keys, "slot")
+
     def halves(self, aggregate: Callable[[Column], Column], value: Column | str) -> tuple[Column, Column]:
         """The aggregate of a value over the older part of each row's span, read backwards, and over the newer."""
         slot = Window.partitionBy(*self.keys, "slot")

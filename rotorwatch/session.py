@@ -47,6 +47,16 @@ def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str
     return builder.config(map={**DEFAULTS, **local, **(settings or {})}).getOrCreate()
 
 
+def widest_shuffle(spark: SparkSession) -> int:
+    """The most tasks to deal rows to.
+
+    Beyond Spark's bypass threshold every sending task buffers all its rows, so only the session's own number
+    of shuffle partitions goes further.
+    """
+    unbuffered = spark.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200")
+    return max(int(unbuffered), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply runtime settings for the length of a ``with`` block."""

@@ -28,7 +28,8 @@ def _verdicts(slots: DataFrame, span: TrailingSpan, min_agreeing: int) -> DataFr
         .otherwise("unconfirmed")
     )
     return (
-        counted.withColumns({"predictions": span.sum("rows"), "agreeing": agreeing})
+        span.dealt(counted, slots.count())
+        .withColumns({"predictions": span.sum("rows"), "agreeing": agreeing})
         .where(F.col("alert_ms").isNotNull())
         .select("motor_id", "alert_ms", "state", "predictions", "agreeing", verdict.alias("verdict"))
     )

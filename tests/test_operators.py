@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rotorwatch.functions.clock import floor_div, floor_to
 from rotorwatch.functions.columns import running
 from rotorwatch.functions.events import time_to_failure_ms
-from rotorwatch.operators import coincidence, series, slopes
+from rotorwatch.operators import coincidence, profiles, series, slopes, trailing
 from rotorwatch.operators.components import component_roots
 from rotorwatch.operators.lookup import look_up
 from rotorwatch.operators.ordered import with_earlier
@@ -62,6 +62,24 @@ def test_a_trailing_span_holds_its_first_moment_and_not_its_end(spark):
     assert_same_rows(found.collect(), expected)
 
 
+def rows_by_task(rows):
+    return [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+@pytest.mark.parametrize("minutes", [100, 400])
+def test_a_longer_history_gets_more_tasks_for_its_trailing_spans_and_not_larger_ones(spark, monkeypatch, minutes):
+    monkeypatch.setattr(trailing, "ROWS_PER_TASK", 1200)
+    rows = [(1000 * second, "a", "temp", 99.0 if second % 60 == 30 else second % 2) for second in range(60 * minutes)]
+    telemetry = small_table(spark, rows, SCHEMAS["telemetry"])
+    alerts = spark.range(minutes).selectExpr("'a' AS motor_id", "id * 60000 + 59000 AS alert_ms", "1 AS state")
+
+    described = profiles.profile_before_alerts(telemetry, alerts).where("readings > 0")
+    assert [row[3:] for row in described.collect()] == [("temp", 60, 0.0, 99.0, 129 / 60, 1.0)] * minutes
+    for one_a_minute in (described, series.anomalies(telemetry)):
+        shares = rows_by_task(one_a_minute)
+        assert sum(shares) == minutes and max(shares) <= 25
+
+
 def test_values_at_ranks_for_repeats_signs_and_extremes(spark):
     draw = random.Random(2)
     groups = {
