@@ -1,5 +1,6 @@
 import os
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -148,6 +149,34 @@ def test_expiry_can_be_stopped_and_repeated(spark, tmp_path):
     assert len(folders.versions(spark, live.location)) == 2
 
 
+def test_finding_the_days_to_compact_sorts_no_readings(spark, tmp_path, monkeypatch, capsys):
+    history = readings(spark, HISTORY)
+    live = telemetry_table.copy_telemetry(history, f"{tmp_path}/live")
+    archive = telemetry_table.open_telemetry(spark, f"{tmp_path}/archive")
+    collect = type(history).collect
+    monkeypatch.setattr(type(history), "collect", lambda rows: rows.explain() or collect(rows))
+    telemetry_table.expire_and_compact(live, archive, TUESDAY)
+    plans = capsys.readouterr().out
+    assert "file_size" in plans and "Sort" not in plans
+
+
+@pytest.mark.parametrize("buckets", [0, 2])
+def test_a_large_day_is_compacted_once_into_files_of_bounded_size(spark, tmp_path, buckets):
+    layout = replace(telemetry_table.TELEMETRY, buckets=buckets, rows_per_file=1000)
+    live, archive = (KeyedTable.open(spark, f"{tmp_path}/{name}", layout) for name in ("live", "archive"))
+    old, young = ([(day + number, "a", "temp", 1.0) for number in range(2500)] for day in (MONDAY, TUESDAY))
+    for number in range(4):
+        live.append(readings(spark, (old + young)[number::4]))
+
+    for _ in range(2):
+        telemetry_table.expire_and_compact(live, archive, TUESDAY)
+        for table, rows in ((archive, old), (live, young)):
+            assert_same_rows(table.read().collect(), rows)
+            sizes = [size for _, size in spark.table(table.name).groupBy("_metadata.file_path").count().collect()]
+            assert len(sizes) == 3 and max(sizes) <= 1000
+    assert len(folders.versions(spark, live.location)) == 2
+
+
 def test_a_refresh_touches_only_days_with_new_readings_and_survives_a_crash(spark, tmp_path, monkeypatch):
     history = readings(spark, HISTORY)
     incoming = readings(spark, [(MONDAY, "a", "temp", 99.0), (TUESDAY + 1, "a", "temp", 4.0)])
