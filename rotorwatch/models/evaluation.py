@@ -21,6 +21,8 @@ NOTHING = "nothing"
 DRAWS = 1_000_000
 COPIES_PER_RUN = 100_000
 FITS_AT_ONCE = 6
+# A fit caches each of its rows with a draw and a node for every tree, which takes some hundreds of bytes.
+FITTED_ROWS_PER_CORE = 1_000_000
 PROMOTION_SCHEMA = "held_out_lines BIGINT, deployed_success DOUBLE, new_success DOUBLE, promoted BOOLEAN"
 TUNING_SCHEMA = "max_depth INT, trees INT, fold INT, test_lines BIGINT, correct BIGINT, success DOUBLE, best BOOLEAN"
 
@@ -71,6 +73,13 @@ def train_with_report(examples: DataFrame, model_folder: str, train_share: float
     return folders.materialize(report, f"{model_folder}/report-{folders.version_count(spark, model_folder)}")
 
 
+def _fits_at_once(examples: DataFrame, folds: int) -> int:
+    """How many fits can run together without pushing each other's rows out of memory."""
+    rows_per_fit = max(1, examples.count() * (folds - 1) // folds)
+    room = FITTED_ROWS_PER_CORE * examples.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(FITS_AT_ONCE, room // rows_per_fit))
+
+
 def cross_validate(
     examples: DataFrame, depths: Sequence[int], sizes: Sequence[int], folds: int
 ) -> tuple[DataFrame, tuple[int, int]]:
@@ -83,7 +92,8 @@ def cross_validate(
         return tuple(scored.agg(F.count("*"), F.count_if(F.col("state") == F.col("label"))).first())
 
     cases = sorted(product(depths, sizes, range(folds)))
-    tested = dict(zip(cases, side_by_side(spark, *(partial(trial, *case) for case in cases), at_once=FITS_AT_ONCE)))
+    at_once = _fits_at_once(examples, folds)
+    tested = dict(zip(cases, side_by_side(spark, *(partial(trial, *case) for case in cases), at_once=at_once)))
     settings = sorted(product(depths, sizes))
     best = max(settings, key=lambda setting: sum(tested[*setting, fold][1] for fold in range(folds)))
     rows = [

@@ -54,6 +54,8 @@ def fit_classifier(
     classifier = RandomForestClassifier(
         numTrees=trees, maxDepth=max_depth, maxBins=BINS, impurity="gini", featureSubsetStrategy="sqrt", seed=seed
     )
+    # Rows remember their nodes, which spares each level a walk from the roots. The trees are the same.
+    classifier.setCacheNodeIds(True).setCheckpointInterval(-1)
     return classifier.fit(with_feature_vector(examples).select(label, "features"))
 
 

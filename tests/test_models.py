@@ -1,5 +1,6 @@
 import os
 import random
+import threading
 from collections import Counter
 from xml.etree import ElementTree
 
@@ -227,6 +228,23 @@ def test_cross_validation_fits_every_setting_and_saves_the_best(spark, tables, t
     assert len(set(Forest.load(spark, f"{tmp_path}/model").tree_no)) == best[1]
 
 
+def test_fits_too_large_to_share_memory_take_turns_and_remember_their_nodes(spark, monkeypatch):
+    fits, fit = [], training.fit_classifier
+
+    def noting_fit(*arguments):
+        model = fit(*arguments)
+        fits.append((threading.get_ident(), model.getCacheNodeIds()))
+        return model
+
+    monkeypatch.setattr(training, "fit_classifier", noting_fit)
+    monkeypatch.setattr(evaluation, "FITTED_ROWS_PER_CORE", 10)
+    rows = [(number, number % 2, *[float(number % 2)] * 6) for number in range(90)]
+    examples = small_table(spark, rows, f"line_id BIGINT, label INT, {FEATURE_SCHEMA}")
+    results, _ = evaluation.cross_validate(examples, [2], [3], 3)
+    assert [row.correct for row in results.collect()] == [30] * 3
+    assert fits == [(fits[0][0], True)] * 3
+
+
 def test_the_report_counts_held_out_lines_by_file_and_label(spark, tables, tmp_path):
     report = jobs.train_core_with_report(spark, tables, home=str(tmp_path))
     expected = f"SELECT file_name, label, count(*) AS lines FROM ({PARSED_LINES}) WHERE status = 'ok' GROUP BY ALL"
