@@ -33,8 +33,8 @@ def simhash_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def suffix_array_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes or more that occurs twice. No document is dropped."""
-    return _measured_again(remove_repeats(docs, min_length=400))
+    """Cut out every passage that occurs twice and has 400 bytes or more, or over 50 words. No document is dropped."""
+    return _measured_again(remove_repeats(docs, min_length=400, min_words=51))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,11 +8,14 @@
 4. A bucket with too many different excerpts, as at the edge of a very common passage, is cut again by longer
    anchors. At the last level the anchor is the whole window, so no bucket can stay crowded.
 
+Repeats of ``min_words`` words are found by the same search, over texts in which each word is a hash of fixed size.
+
 Offsets count UTF-8 bytes from 0, and ends are exclusive. Matches never cross documents.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -42,6 +45,10 @@ SLICE_BYTES = 64 << 10
 CHARACTER_BYTES = 4
 CONTINUATION = b"\x80", b"\xbf"
 
+# What parts words, and the size of the hash that stands for one.
+WHITE_SPACE = " \t\n\v\f\r"
+WORD_BYTES = 4
+
 EXCERPT_KEY = ["bucket", "digest"]
 CUTS = "owner LONG, version LONG, copied BOOLEAN, start INT, size INT, bucket LONG, digest LONG, echoed BOOLEAN"
 SPANS = "bucket LONG, digest LONG, start LONG, end LONG, repeat_id LONG"
@@ -163,19 +170,32 @@ def _search(
     return report.combine(placed.selectExpr(*DOCUMENT_KEY, "start + shift AS start", "end + shift AS end", "repeat_id"))
 
 
-def _spans(
-    docs: DataFrame, id_col: str, text_col: str, min_length: int, bucket_excerpts: int, report: Report
-) -> DataFrame:
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    content = F.col(text_col).cast("binary").alias("bytes")
+    return docs.select(*document_key(id_col, text_col), F.lit(False).alias("copied"), content)
+
+
+def _spans(texts: DataFrame, min_length: int, bucket_excerpts: int, report: Report) -> DataFrame:
     if min_length < 1:
         raise ValueError("min_length must be at least 1")
-    content = F.col(text_col).cast("binary").alias("bytes")
-    texts = docs.select(*document_key(id_col, text_col), F.lit(False).alias("copied"), content)
     widest = min_length - min(ANCHOR_BYTES, math.ceil(min_length / 2)) + 1
     levels = sorted({widest, math.isqrt(widest), 1}, reverse=True)
     bucket_excerpts = min(bucket_excerpts, BUCKET_BYTES // (2 * min_length))
     return _search(texts.where(F.length("bytes") >= min_length), min_length, levels, bucket_excerpts, report)
 
 
+def _word_runs(texts: DataFrame, min_words: int, bucket_excerpts: int) -> DataFrame:
+    """The maximal runs of words that lie in a repeat of ``min_words`` words. Here ``start`` and ``end`` count words."""
+    words = F.regexp_extract_all(F.col("bytes").cast("string"), F.lit(f"[^{WHITE_SPACE}]+"), 0)
+    hashes = F.transform(words, lambda word: F.lpad(F.hex(F.crc32(word)), 2 * WORD_BYTES, "0"))
+    # Behind a generator, the words are not hashed once more for the filter on length.
+    hashed = texts.withColumn("bytes", F.explode(F.array(F.unhex(F.array_join(hashes, "")))))
+    spans = _spans(hashed, min_words * WORD_BYTES, bucket_excerpts, COVERED)
+    # The hashes of different words can begin or end alike, so only whole ones count.
+    whole = f"(start + {WORD_BYTES - 1}) DIV {WORD_BYTES} AS start", f"end DIV {WORD_BYTES} AS end"
+    return spans.selectExpr(*DOCUMENT_KEY, *whole).where(F.col("end") - F.col("start") >= min_words)
+
+
 def repeat_groups(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -190,7 +210,7 @@ def repeat_groups(
     overlap, and so does long periodic text. A null id is reported as -1, and a repeated
     row has its occurrences twice. Otherwise odd input counts as in :func:`with_repeated_spans`.
     """
-    parts = materialize(_spans(docs, id_col, text_col, min_length, bucket_excerpts, OCCURRENCES))
+    parts = materialize(_spans(_texts(docs, id_col, text_col), min_length, bucket_excerpts, OCCURRENCES))
     firsts = parts.groupBy("repeat_id").agg(F.min(F.struct(*DOCUMENT_KEY, "start", "end")).alias("first"))
     beside = salted_join(parts, firsts, ["repeat_id"], DOCUMENT_KEY, "inner")
     place = F.xxhash64(*DOCUMENT_KEY, F.col("start") - F.col("first.start")).cast("decimal(38, 0)")
@@ -207,6 +227,7 @@ def with_repeated_spans(
     text_col: str = "text",
     min_length: int = MIN_LENGTH,
     bucket_excerpts: int = BUCKET_EXCERPTS,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Add ``repeated_spans``: the maximal runs (``start``, ``end``) of bytes that lie in a repeat, in order.
 
@@ -214,17 +235,54 @@ def with_repeated_spans(
     occurrence counts. Texts are read whole; null, empty and shorter ones have no spans. Repeated rows repeat
     each other, and ids may be null or shared. Other columns pass through, but for one named like the result.
     An empty table gives an empty result.
+
+    With ``min_words``, that many words in a row which also stand anywhere else are a repeat too, however few
+    bytes they or their text have. Any ASCII white space parts words, and they are compared by 32-bit hashes.
     """
-    rows = _boxed_with_spans(docs, id_col, text_col, min_length, bucket_excerpts)
+    rows = _boxed_with_spans(docs, id_col, text_col, min_length, bucket_excerpts, min_words)
     return unboxed(rows, repeated_spans=F.col("spans"))
 
 
-def _boxed_with_spans(docs: DataFrame, id_col: str, text_col: str, min_length: int, bucket_excerpts: int) -> DataFrame:
-    runs = _spans(docs, id_col, text_col, min_length, bucket_excerpts, COVERED)
-    listed = runs.groupBy(DOCUMENT_KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
-    rows = boxed(docs, *document_key(id_col, text_col))
+def _with_list(rows: DataFrame, name: str, runs: DataFrame) -> DataFrame:
+    """Add a column that lists each document's runs (``start``, ``end``) in order."""
+    listed = runs.groupBy(DOCUMENT_KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias(name))
     joined = rows.join(materialize(listed).hint("shuffle_hash"), DOCUMENT_KEY, "left")
-    return joined.withColumn("spans", F.coalesce("spans", F.array()))
+    return joined.withColumn(name, F.coalesce(name, F.array()))
+
+
+def _merged(content: bytes, spans: list[dict], word_runs: list[dict]) -> list[dict]:
+    """The maximal runs of a text's bytes that lie in one of its spans or runs of words."""
+    if not word_runs:
+        return spans
+    blank = np.isin(np.frombuffer(content, np.uint8), list(WHITE_SPACE.encode()))
+    starts, ends = np.flatnonzero(np.diff(blank, prepend=True, append=True)).reshape(-1, 2).T
+    located = [{"start": starts[run["start"]], "end": ends[run["end"] - 1]} for run in word_runs]
+    merged = []
+    for span in sorted(spans + located, key=itemgetter("start")):
+        if merged and span["start"] <= merged[-1]["end"]:
+            merged[-1]["end"] = max(merged[-1]["end"], span["end"])
+        else:
+            merged.append(span)
+    return merged
+
+
+def _boxed_with_spans(
+    docs: DataFrame, id_col: str, text_col: str, min_length: int, bucket_excerpts: int, min_words: int | None
+) -> DataFrame:
+    if min_words is not None and min_words < 1:
+        raise ValueError("min_words must be at least 1")
+    texts, rows = _texts(docs, id_col, text_col), boxed(docs, *document_key(id_col, text_col))
+    rows = _with_list(rows, "spans", _spans(texts, min_length, bucket_excerpts, COVERED))
+    if min_words is None:
+        return rows
+
+    @F.arrow_udf("ARRAY<STRUCT<start LONG, end LONG>>")
+    def merge(contents: pa.Array, spans: pa.Array, word_runs: pa.Array) -> pa.Array:
+        return pa.array(list(map(_merged, contents.to_pylist(), spans.to_pylist(), word_runs.to_pylist())), spans.type)
+
+    rows = _with_list(rows, "word_runs", _word_runs(texts, min_words, bucket_excerpts))
+    content = F.when(F.size("word_runs") > 0, F.col("row")[text_col].cast("binary"))
+    return rows.withColumn("spans", merge(content, "spans", "word_runs"))
 
 
 def _outside(content: Column, spans: Column) -> Column:
@@ -254,14 +312,18 @@ def _whole_characters(content: Column, spans: Column) -> Column:
 
 
 def remove_repeats(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_length: int = MIN_LENGTH
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    min_length: int = MIN_LENGTH,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Every row, with the spans of :func:`with_repeated_spans` cut out of its text.
 
     What a cut leaves of a character goes too, so the result is valid text. A text without repeats stays as it
     is, null included, and one that is all repeats becomes empty.
     """
-    rows = _boxed_with_spans(docs, id_col, text_col, min_length, BUCKET_EXCERPTS)
+    rows = _boxed_with_spans(docs, id_col, text_col, min_length, BUCKET_EXCERPTS, min_words)
     text, spans = F.col("row")[text_col], F.col("spans")
     rest = let(text.cast("binary"), lambda content: _outside(content, _whole_characters(content, spans)))
     return unboxed(rows, **{text_col: F.when(F.size(spans) == 0, text).otherwise(F.make_valid_utf8(rest))})

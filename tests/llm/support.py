@@ -75,6 +75,21 @@ def plain_repeated_spans(texts, length):
     return result
 
 
+def plain_repeated_passages(texts, length, n_words):
+    """Like :func:`plain_repeated_spans`, with the runs of words that lie in a repeated window of ``n_words``."""
+    words = [list(re.finditer(WORD.pattern.encode(), (text or "").encode())) for text in texts]
+    windows = [list(zip(*([word[0] for word in found[at:]] for at in range(n_words)))) for found in words]
+    times = Counter(window for own in windows for window in own)
+    result = []
+    for found, own, spans in zip(words, windows, plain_repeated_spans(texts, length)):
+        repeated = {at + step for at, window in enumerate(own) if times[window] > 1 for step in range(n_words)}
+        spans += [(found[at].start(), found[at + (at + 1 in repeated)].end()) for at in repeated]
+        covered = {at for span in spans for at in range(*span)}
+        edges = sorted(covered ^ {at + 1 for at in covered})
+        result.append(list(zip(edges[::2], edges[1::2])))
+    return result
+
+
 def outside(text, spans):
     """The stretches of a text's bytes between the spans."""
     data = (text or "").encode()

@@ -37,6 +37,17 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark):
     assert {name: tokenizer.decode(np.frombuffer(ids, "<u4")[:-1].tolist()) for name, ids in packed.items()} == wanted
 
 
+def test_a_shared_passage_of_over_50_words_goes_however_few_bytes_it_has(spark):
+    over, fifty = (" ".join(f"{letter}{at}" for at in range(size)) for letter, size in (("a", 51), ("b", 50)))
+    assert len(over) < 400
+    middles = [over, over, over.replace(" ", "\n"), fifty, fifty]
+    texts = [f"{prose(name, 80)} in{name} {{}} out{name} {prose(name + 10, 80)}" for name in range(5)]
+    rows = [(name, texts[name].format(middle), None, None, None) for name, middle in enumerate(middles)]
+    found = corpus_pipeline.suffix_array_dedup(spark, small_table(spark, rows, DOCUMENTS), "").orderBy("doc_id")
+    wanted = [text.format(middle) for text, middle in zip(texts, ["", "", "", fifty, fifty])]
+    assert [(row.text, row.n_chars) for row in found.collect()] == [(text, len(text)) for text in wanted]
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     small_table(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

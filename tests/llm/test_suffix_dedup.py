@@ -11,7 +11,15 @@ from rotorwatch.llm import excerpts, queries
 from rotorwatch.llm.arrays import byte_view, whole_groups
 from rotorwatch.llm.suffix_array import SuffixArray
 from rotorwatch.llm.suffix_dedup import remove_repeats, repeat_groups, with_repeated_spans
-from tests.llm.support import bag, documents, kept_clashes, outside, plain_repeated_spans, prose
+from tests.llm.support import (
+    bag,
+    documents,
+    kept_clashes,
+    outside,
+    plain_repeated_passages,
+    plain_repeated_spans,
+    prose,
+)
 
 TEXTS = st.lists(st.text("ab\x00", min_size=4, max_size=40), min_size=1, max_size=5, unique=True)
 
@@ -89,6 +97,21 @@ def test_odd_rows_lose_their_repeats(spark):
     assert kept_clashes(found)
 
 
+def test_repeats_by_words_and_by_bytes_together_equal_brute_force(spark):
+    chance, passage, wide = random.Random(0), prose("passage", 55), prose("wide", 100).replace(" ", "-")
+    letters, fifty, own = (" ".join(chance.choices("abcdé\xa0", k=size)) for size in (51, 50, 51))
+    texts = [None, "", " \n" * 150, letters, f"\t{letters}\n", letters.replace(" ", "\r\n\v\f"), f"x{letters}"]
+    texts += [f"{own} and {own}", "yes " * 51, "no " * 52, prose("long", 200), f"x{prose('long', 200)}x"]
+    texts += [f"1{wide} {passage}", f"2{wide} 2", f"{passage} 3 {wide}3", f"{passage}  {letters}"]
+    texts += [f"{prose(seed, 20)} {passage if seed % 2 else fifty} {prose(seed + 200, 20)}" for seed in range(200)]
+    rows = [*enumerate(texts), (None, passage), (3, prose("other", 60)), *[(-2, prose("twice", 51))] * 2]
+    wanted = plain_repeated_passages([text for _, text in rows], 400, 51)
+    assert [len(spans) for spans in wanted[:18]] == [0, 0, 0, 1, 1, 1, 0, 2, 0, 1, 1, 1, 1, 1, 2, 1, 0, 1]
+    found = with_repeated_spans(documents(spark, rows), bucket_excerpts=30, min_words=51).collect()
+    assert bag((*row[:2], *row.repeated_spans) for row in found) == bag((*row, *at) for row, at in zip(rows, wanted))
+    assert kept_clashes(found)
+
+
 def test_a_long_repeat_is_one_group_with_all_its_occurrences(spark):
     long, other = ("".join(random.Random(size).choices("abcdefgh", k=size)) for size in (3000, 450))
     rows = [(1, f"1{long}1"), (2, f"22{long}2{other}"), (3, f"{other}3{long}3{other}4"), (4, prose(1, 200))]
