@@ -44,16 +44,25 @@ def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def _total_length(spans: Column) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """How many bytes of each document lie in repeated passages, and a digest of the rest."""
-    text, spans = F.coalesce("text", F.lit("")), F.col("repeated_spans")
-    removed = F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
-    return with_repeated_spans(_texts(spark, folder)).select(
+    """How many bytes of each document lie in repeats of 400 bytes, and a digest of the rest.
+
+    A repeated passage of over 50 words can have fewer bytes. So the words that lie in such passages, and their
+    maximal runs, are counted as well.
+    """
+    text, spans, passages = F.coalesce("text", F.lit("")), F.col("repeated_spans"), F.col("passages")
+    return with_repeated_spans(_texts(spark, folder), min_words=51, words_col="passages").select(
         "doc_id",
         F.octet_length(text).cast("long").alias("n_bytes"),
-        removed.alias("n_removed"),
+        _total_length(spans).alias("n_removed"),
         F.size(spans).cast("long").alias("n_spans"),
         F.sha2(remaining_bytes(text, spans), 256).alias("kept_sha256"),
+        _total_length(passages).alias("n_passage_words"),
+        F.size(passages).cast("long").alias("n_passages"),
     )
 
 

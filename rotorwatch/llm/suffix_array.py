@@ -8,18 +8,18 @@ import numpy as np
 
 from rotorwatch.llm.arrays import offsets_of, ranges
 
-# A symbol is a byte plus one, or zero past the end of a text.
+# A symbol is a byte plus one, or zero past the end of a text. Of wider items, their rank takes the byte's place.
 SYMBOL_BITS = 9
 KEY_BITS = 63
 
 
 def _prefix_ranks(symbols: np.ndarray, remaining: np.ndarray) -> list[tuple[int, np.ndarray]]:
-    """For growing widths, numbers that order all positions by that many bytes, and are 0 past a text's end.
+    """For growing widths, numbers that order all positions by that many symbols, and are 0 past a text's end.
 
     A sort key holds as many ranks of the width before as fit, and then its own position, since sorting plain
     numbers is several times faster than sorting positions by them.
     """
-    levels, bits = [(1, symbols)], SYMBOL_BITS
+    levels, bits = [(1, symbols)], max(SYMBOL_BITS, int(symbols.max()).bit_length())
     positions, position_bits = np.arange(len(symbols)), len(symbols).bit_length()
     while levels[-1][0] < remaining.max():
         width, ranks = levels[-1]
@@ -42,7 +42,7 @@ def _prefix_ranks(symbols: np.ndarray, remaining: np.ndarray) -> list[tuple[int,
 def _common_prefixes(
     levels: list[tuple[int, np.ndarray]], a: np.ndarray, b: np.ndarray, limit: np.ndarray
 ) -> np.ndarray:
-    """How many bytes the suffixes at ``a`` and ``b`` share, found in ever smaller steps."""
+    """How many symbols the suffixes at ``a`` and ``b`` share, found in ever smaller steps."""
     shared = np.zeros(len(a), np.int64)
     for width, ranks in reversed(levels):
         going = np.flatnonzero(shared < limit)
@@ -59,7 +59,7 @@ class SuffixArray:
 
     A suffix starts at ``start`` in the text numbered ``text``, has ``length`` bytes and shares ``lcp`` of them
     with the suffix before it. ``left`` is the symbol to its left, or 0 at the start of a text. It is ``copied``
-    if its text stands for several equal ones.
+    if its text stands for several equal ones. Where the texts consist of wider items than bytes, those are counted.
     """
 
     min_length: int
@@ -74,7 +74,8 @@ class SuffixArray:
     def build(cls, data: np.ndarray, offsets: np.ndarray, copied: np.ndarray, min_length: int) -> Self:
         """Sort the suffixes of the texts that lie between ``offsets`` in ``data``; none is below ``min_length``."""
         sizes = np.diff(offsets)
-        symbols = np.append(data.astype(np.int32) + 1, 0)
+        items = data if data.itemsize == 1 else np.unique(data, return_inverse=True)[1]
+        symbols = np.append(items.astype(np.int32) + 1, 0)
         remaining = np.append(np.repeat(offsets[1:], sizes) - np.arange(len(data)), 0)
         levels = _prefix_ranks(symbols, remaining)
 

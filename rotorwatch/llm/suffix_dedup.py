@@ -8,26 +8,28 @@
 4. A bucket with too many different excerpts, as at the edge of a very common passage, is cut again by longer
    anchors. At the last level the anchor is the whole window, so no bucket can stay crowded.
 
-Repeats of ``min_words`` words are found by the same search, over texts in which each word is a hash of fixed size.
+Repeats of ``min_words`` words are found by the same search, over texts whose symbols are the hashes of their words.
 
 Offsets count UTF-8 bytes from 0, and ends are exclusive. Matches never cross documents.
 """
 
 import math
+import zlib
 from collections.abc import Callable, Iterator, Sequence
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rotorwatch.functions.columns import let
 from rotorwatch.llm import excerpts
-from rotorwatch.llm.arrays import byte_view, run_starts, slices, whole_groups
-from rotorwatch.llm.rows import DOCUMENT_KEY, boxed, document_key, salt, salted_join, unboxed
+from rotorwatch.llm.arrays import binary_array, byte_view, offsets_of, run_starts, slices, whole_groups
+from rotorwatch.llm.rows import DOCUMENT_KEY, boxed, document_key, salt, salted_join, unboxed, whole_text
 from rotorwatch.llm.suffix_array import SuffixArray
 from rotorwatch.sources.folders import materialize
 
@@ -45,9 +47,12 @@ SLICE_BYTES = 64 << 10
 CHARACTER_BYTES = 4
 CONTINUATION = b"\x80", b"\xbf"
 
-# What parts words, and the size of the hash that stands for one.
+# What parts words, and in how much text each different word is hashed only once.
 WHITE_SPACE = " \t\n\v\f\r"
-WORD_BYTES = 4
+HASHING_BYTES = 1 << 20
+
+# The symbols that a search compares and counts: bytes, or the hashes of words.
+BYTE, WORD = np.dtype(np.uint8), np.dtype(np.uint32)
 
 EXCERPT_KEY = ["bucket", "digest"]
 CUTS = "owner LONG, version LONG, copied BOOLEAN, start INT, size INT, bucket LONG, digest LONG, echoed BOOLEAN"
@@ -61,8 +66,13 @@ class Report(NamedTuple):
     combine: Callable[[DataFrame], DataFrame]
 
 
+def _symbol_view(texts: pa.Array, symbol: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = byte_view(texts)
+    return data.view(symbol), offsets // symbol.itemsize
+
+
 def _digests(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    raw = data.tobytes()
+    raw, starts, sizes = data.tobytes(), starts * data.itemsize, sizes * data.itemsize
     digests = [xxhash.xxh3_64_intdigest(raw[at : at + size]) for at, size in zip(starts.tolist(), sizes.tolist())]
     return np.array(digests, np.uint64).view(np.int64)
 
@@ -98,14 +108,14 @@ def _bucket_sizes(salted: DataFrame) -> DataFrame:
     return sizes.select("bucket", "rows", F.explode("salts").alias("salt"))
 
 
-def _shared_cuts(texts: DataFrame, min_length: int, anchors_per_window: int) -> DataFrame:
+def _shared_cuts(texts: DataFrame, symbol: np.dtype, min_length: int, anchors_per_window: int) -> DataFrame:
     """Where the texts have excerpts that may hold a repeat, without their bytes."""
 
     def cut_excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             cuts = []
             for part in map(batch.__getitem__, slices(batch["bytes"], SLICE_BYTES)):
-                data, offsets = byte_view(part["bytes"])
+                data, offsets = _symbol_view(part["bytes"], symbol)
                 found = excerpts.cut(data, offsets, min_length, anchors_per_window)
                 columns = {name: part[name].take(found.text) for name in [*DOCUMENT_KEY, "copied"]}
                 columns |= {"start": found.start.astype(np.int32), "size": found.size.astype(np.int32)}
@@ -121,7 +131,7 @@ def _shared_cuts(texts: DataFrame, min_length: int, anchors_per_window: int) ->
     return materialize(matched.unionByName(cuts.where(surely_shared)).drop("salt", "echoed"))
 
 
-def _distinct_excerpts(texts: DataFrame, cuts: DataFrame, bucket_excerpts: float) -> DataFrame:
+def _distinct_excerpts(texts: DataFrame, symbol: np.dtype, cuts: DataFrame, bucket_excerpts: float) -> DataFrame:
     """Each different excerpt once: its ``bytes``, whether it is ``copied``, and whether its bucket is ``crowded``."""
     place = F.min(F.struct(*DOCUMENT_KEY, "start", "size")).alias("place")
     distinct = cuts.groupBy(EXCERPT_KEY).agg(place, (F.bool_or("copied") | (F.count("*") > 1)).alias("copied"))
@@ -133,11 +143,11 @@ def _distinct_excerpts(texts: DataFrame, cuts: DataFrame, bucket_excerpts: float
     wanted = F.collect_list(F.struct(*EXCERPT_KEY, "copied", "crowded", "start", "size")).alias("wanted")
     by_text = marked.groupBy(DOCUMENT_KEY).agg(wanted)
     fetched = texts.join(by_text.hint("shuffle_hash"), DOCUMENT_KEY).select("bytes", F.inline("wanted"))
-    piece = F.expr("substring(bytes, start + 1, size)").alias("bytes")
+    piece = F.expr(f"substring(bytes, start * {symbol.itemsize} + 1, size * {symbol.itemsize})").alias("bytes")
     return materialize(fetched.select(*EXCERPT_KEY, "copied", piece, "crowded"))
 
 
-def _scan(distinct: DataFrame, min_length: int, report: Report) -> DataFrame:
+def _scan(distinct: DataFrame, symbol: np.dtype, min_length: int, report: Report) -> DataFrame:
     """Build suffix arrays of whole buckets and report the repeats in each excerpt."""
     read = report.read
 
@@ -145,7 +155,7 @@ def _scan(distinct: DataFrame, min_length: int, report: Report) -> DataFrame:
         for batch in whole_groups(batches, "bucket"):
             bucket_starts = run_starts(batch["bucket"].to_numpy())
             for part in map(batch.__getitem__, slices(batch["bytes"], SLICE_BYTES, bucket_starts)):
-                data, offsets = byte_view(part["bytes"])
+                data, offsets = _symbol_view(part["bytes"], symbol)
                 suffixes = SuffixArray.build(data, offsets, part["copied"].to_numpy(zero_copy_only=False), min_length)
                 text, start, end, repeat_id = read(suffixes, data, offsets)
                 keys = {name: part[name].take(text) for name in EXCERPT_KEY}
@@ -155,16 +165,16 @@ def _scan(distinct: DataFrame, min_length: int, report: Report) -> DataFrame:
 
 
 def _search(
-    texts: DataFrame, min_length: int, levels: Sequence[int], bucket_excerpts: int, report: Report
+    texts: DataFrame, symbol: np.dtype, min_length: int, levels: Sequence[int], bucket_excerpts: int, report: Report
 ) -> DataFrame:
     """The reported spans of texts (key, ``copied``, ``bytes``). ``levels`` holds the anchors per window to cut by."""
     anchors_per_window, *finer = levels
-    cuts = _shared_cuts(texts, min_length, anchors_per_window)
-    distinct = _distinct_excerpts(texts, cuts, bucket_excerpts if finer else math.inf)
-    spans = _scan(distinct.where("NOT crowded").drop("crowded"), min_length, report)
+    cuts = _shared_cuts(texts, symbol, min_length, anchors_per_window)
+    distinct = _distinct_excerpts(texts, symbol, cuts, bucket_excerpts if finer else math.inf)
+    spans = _scan(distinct.where("NOT crowded").drop("crowded"), symbol, min_length, report)
     crowded = distinct.where("crowded").drop("crowded").toDF(*texts.columns)
     if not crowded.isEmpty():
-        spans = spans.union(_search(crowded, min_length, finer, bucket_excerpts, report))
+        spans = spans.union(_search(crowded, symbol, min_length, finer, bucket_excerpts, report))
     places = cuts.select(*EXCERPT_KEY, *DOCUMENT_KEY, F.col("start").alias("shift"))
     placed = salted_join(places, spans, EXCERPT_KEY, DOCUMENT_KEY, "inner")
     return report.combine(placed.selectExpr(*DOCUMENT_KEY, "start + shift AS start", "end + shift AS end", "repeat_id"))
@@ -175,25 +185,35 @@ def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(*document_key(id_col, text_col), F.lit(False).alias("copied"), content)
 
 
-def _spans(texts: DataFrame, min_length: int, bucket_excerpts: int, report: Report) -> DataFrame:
+def _spans(texts: DataFrame, symbol: np.dtype, min_length: int, bucket_excerpts: int, report: Report) -> DataFrame:
     if min_length < 1:
         raise ValueError("min_length must be at least 1")
-    widest = min_length - min(ANCHOR_BYTES, math.ceil(min_length / 2)) + 1
+    widest = min_length - min(ANCHOR_BYTES // symbol.itemsize, math.ceil(min_length / 2)) + 1
     levels = sorted({widest, math.isqrt(widest), 1}, reverse=True)
-    bucket_excerpts = min(bucket_excerpts, BUCKET_BYTES // (2 * min_length))
-    return _search(texts.where(F.length("bytes") >= min_length), min_length, levels, bucket_excerpts, report)
+    min_bytes = min_length * symbol.itemsize
+    bucket_excerpts = min(bucket_excerpts, BUCKET_BYTES // (2 * min_bytes))
+    return _search(texts.where(F.length("bytes") >= min_bytes), symbol, min_length, levels, bucket_excerpts, report)
+
+
+def _hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put the hashes of its words, as ``bytes``, in the place of each ``text``."""
+    for batch in filter(len, batches):
+        hashed = []
+        for texts in map(batch["text"].__getitem__, slices(batch["text"], HASHING_BYTES)):
+            pieces = pc.ascii_split_whitespace(texts)
+            # White space at either end of a text leaves an empty piece.
+            is_word = pc.binary_length(pieces.values).to_numpy() > 0
+            numbered = pieces.values.cast(pa.binary()).dictionary_encode()
+            hashes = np.fromiter(map(zlib.crc32, numbered.dictionary.to_numpy(zero_copy_only=False)), WORD)
+            offsets = offsets_of(is_word)[pieces.offsets.to_numpy()]
+            hashed.append(binary_array(hashes[numbered.indices.to_numpy()[is_word]], offsets))
+        yield batch.drop_columns("text").append_column("bytes", pa.concat_arrays(hashed))
 
 
 def _word_runs(texts: DataFrame, min_words: int, bucket_excerpts: int) -> DataFrame:
     """The maximal runs of words that lie in a repeat of ``min_words`` words. Here ``start`` and ``end`` count words."""
-    words = F.regexp_extract_all(F.col("bytes").cast("string"), F.lit(f"[^{WHITE_SPACE}]+"), 0)
-    hashes = F.transform(words, lambda word: F.lpad(F.hex(F.crc32(word)), 2 * WORD_BYTES, "0"))
-    # Behind a generator, the words are not hashed once more for the filter on length.
-    hashed = texts.withColumn("bytes", F.explode(F.array(F.unhex(F.array_join(hashes, "")))))
-    spans = _spans(hashed, min_words * WORD_BYTES, bucket_excerpts, COVERED)
-    # The hashes of different words can begin or end alike, so only whole ones count.
-    whole = f"(start + {WORD_BYTES - 1}) DIV {WORD_BYTES} AS start", f"end DIV {WORD_BYTES} AS end"
-    return spans.selectExpr(*DOCUMENT_KEY, *whole).where(F.col("end") - F.col("start") >= min_words)
+    hashed = texts.withColumn("text", whole_text("bytes")).drop("bytes").mapInArrow(_hash_words, texts.schema)
+    return _spans(hashed, WORD, min_words, bucket_excerpts, COVERED).drop("repeat_id")
 
 
 def repeat_groups(
@@ -210,7 +230,7 @@ def repeat_groups(
     overlap, and so does long periodic text. A null id is reported as -1, and a repeated
     row has its occurrences twice. Otherwise odd input counts as in :func:`with_repeated_spans`.
     """
-    parts = materialize(_spans(_texts(docs, id_col, text_col), min_length, bucket_excerpts, OCCURRENCES))
+    parts = materialize(_spans(_texts(docs, id_col, text_col), BYTE, min_length, bucket_excerpts, OCCURRENCES))
     firsts = parts.groupBy("repeat_id").agg(F.min(F.struct(*DOCUMENT_KEY, "start", "end")).alias("first"))
     beside = salted_join(parts, firsts, ["repeat_id"], DOCUMENT_KEY, "inner")
     place = F.xxhash64(*DOCUMENT_KEY, F.col("start") - F.col("first.start")).cast("decimal(38, 0)")
@@ -228,6 +248,7 @@ def with_repeated_spans(
     min_length: int = MIN_LENGTH,
     bucket_excerpts: int = BUCKET_EXCERPTS,
     min_words: int | None = None,
+    words_col: str | None = None,
 ) -> DataFrame:
     """Add ``repeated_spans``: the maximal runs (``start``, ``end``) of bytes that lie in a repeat, in order.
 
@@ -238,9 +259,14 @@ def with_repeated_spans(
 
     With ``min_words``, that many words in a row which also stand anywhere else are a repeat too, however few
     bytes they or their text have. Any ASCII white space parts words, and they are compared by 32-bit hashes.
+    With ``words_col`` too, these repeats are not among the spans but in that column, as runs that count words.
     """
+    if words_col is not None and min_words is None:
+        raise ValueError("words_col needs min_words")
     rows = _boxed_with_spans(docs, id_col, text_col, min_length, bucket_excerpts, min_words)
-    return unboxed(rows, repeated_spans=F.col("spans"))
+    if words_col is None:
+        return unboxed(rows, repeated_spans=F.col("spans"))
+    return unboxed(rows, repeated_spans=F.col("byte_runs"), **{words_col: F.col("word_runs")})
 
 
 def _with_list(rows: DataFrame, name: str, runs: DataFrame) -> DataFrame:
@@ -272,7 +298,7 @@ def _boxed_with_spans(
     if min_words is not None and min_words < 1:
         raise ValueError("min_words must be at least 1")
     texts, rows = _texts(docs, id_col, text_col), boxed(docs, *document_key(id_col, text_col))
-    rows = _with_list(rows, "spans", _spans(texts, min_length, bucket_excerpts, COVERED))
+    rows = _with_list(rows, "spans", _spans(texts, BYTE, min_length, bucket_excerpts, COVERED))
     if min_words is None:
         return rows
 
@@ -282,7 +308,7 @@ def _boxed_with_spans(
 
     rows = _with_list(rows, "word_runs", _word_runs(texts, min_words, bucket_excerpts))
     content = F.when(F.size("word_runs") > 0, F.col("row")[text_col].cast("binary"))
-    return rows.withColumn("spans", merge(content, "spans", "word_runs"))
+    return rows.withColumnRenamed("spans", "byte_runs").withColumn("spans", merge(content, "byte_runs", "word_runs"))
 
 
 def _outside(content: Column, spans: Column) -> Column:

@@ -75,6 +75,18 @@ def plain_repeated_spans(texts, length):
     return result
 
 
+def plain_passage_counts(texts, n_words):
+    """Per text, how many words lie in a repeated window of ``n_words``, and in how many maximal runs."""
+    words = [WORD.findall(text or "") for text in texts]
+    windows = [list(zip(*(found[at:] for at in range(n_words)))) for found in words]
+    times = Counter(window for own in windows for window in own)
+    result = []
+    for own in windows:
+        repeated = {at + step for at, window in enumerate(own) if times[window] > 1 for step in range(n_words)}
+        result.append((len(repeated), sum(at - 1 not in repeated for at in repeated)))
+    return result
+
+
 def plain_repeated_passages(texts, length, n_words):
     """Like :func:`plain_repeated_spans`, with the runs of words that lie in a repeated window of ``n_words``."""
     words = [list(re.finditer(WORD.pattern.encode(), (text or "").encode())) for text in texts]

@@ -16,6 +16,7 @@ from tests.llm.support import (
     documents,
     kept_clashes,
     outside,
+    plain_passage_counts,
     plain_repeated_passages,
     plain_repeated_spans,
     prose,
@@ -124,9 +125,27 @@ def test_a_long_repeat_is_one_group_with_all_its_occurrences(spark):
     ]
 
 
+def test_the_job_reports_passages_of_over_50_words_but_removes_only_400_bytes(spark, tmp_path):
+    chance, wide = random.Random(0), prose("wide", 100).replace(" ", "-")
+    short, fifty = (" ".join(chance.choices("abcdé\xa0\x1c\x00", k=size)) for size in (51, 50))
+    texts = [f"1 {short} 1", f"\t{short} 2 {short}\n", short.replace(" ", "\r\n\v\f"), f"3 {fifty} 3", f"4 {fifty} 4"]
+    texts += [None, "", " \n"]
+    counts = [(51, 1), (102, 2), (51, 1), *[(0, 0)] * 5]
+    documents(spark, [*enumerate(texts), *[(None, wide)] * 2]).write.parquet(f"{tmp_path}/documents.parquet")
+
+    wanted = [(None, len(wide.encode()), len(wide.encode()), 1, hashlib.sha256().hexdigest(), 0, 0)] * 2
+    for name, content in enumerate((text or "").encode() for text in texts):
+        wanted.append((name, len(content), 0, 0, hashlib.sha256(content).hexdigest(), *counts[name]))
+    found = queries.repeated_passages(spark, str(tmp_path))
+    assert bag(found.collect()) == bag(wanted)
+    assert found.columns[5:] == ["n_passage_words", "n_passages"]
+
+
 def test_the_job_equals_brute_force(spark, sample_tables, sample_documents):
     wanted = []
     for (name, text), spans in zip(sample_documents, plain_repeated_spans([text for _, text in sample_documents], 400)):
         size, rest = len(text.encode()), b"".join(outside(text, spans))
         wanted.append((name, size, size - len(rest), len(spans), hashlib.sha256(rest).hexdigest()))
+    passages = plain_passage_counts([text for _, text in sample_documents], 51)
+    wanted = [(*by_bytes, *by_words) for by_bytes, by_words in zip(wanted, passages)]
     assert bag(queries.repeated_passages(spark, sample_tables).collect()) == bag(wanted)
