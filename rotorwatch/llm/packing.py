@@ -9,6 +9,7 @@ Ids are held as BINARY, four little-endian bytes each, which is how training sha
 
 import json
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
@@ -80,12 +81,15 @@ def _word_cache(definition: str, by_word: bool) -> WordCache:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     token_bytes = np.array([len(tokenizer.id_to_token(number) or "") for number in range(tokenizer.get_vocab_size())])
+    # The merges that a tokenizer caches are freed only when the thread that made them ends, and a worker's own
+    # thread serves task after task. This one ends with the word cache.
+    thread = ThreadPoolExecutor(1)
 
     def ids_of(text: str) -> np.ndarray:
         return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
     def encode_texts(texts: list[str]) -> pa.Array:
-        return pa.array(list(map(ids_of, texts)), pa.list_(pa.uint32()))
+        return pa.array(thread.submit(list, map(ids_of, texts)).result(), pa.list_(pa.uint32()))
 
     def encode_words(words: list[str]) -> pa.Array:
         """A call costs more than a word, so words are strung together and their ids parted again by their bytes."""

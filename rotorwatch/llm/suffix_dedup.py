@@ -16,6 +16,7 @@ Offsets count UTF-8 bytes from 0, and ends are exclusive. Matches never cross do
 import math
 import zlib
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -55,9 +56,13 @@ HASHING_BYTES = 1 << 20
 BYTE, WORD = np.dtype(np.uint8), np.dtype(np.uint32)
 
 EXCERPT_KEY = ["bucket", "digest"]
+TEXTS = "owner LONG, version LONG, copied BOOLEAN, bytes BINARY"
 CUTS = "owner LONG, version LONG, copied BOOLEAN, start INT, size INT, bucket LONG, digest LONG, echoed BOOLEAN"
 SPANS = "bucket LONG, digest LONG, start LONG, end LONG, repeat_id LONG"
 
+# Turns a task's rows into ``TEXTS``, and leaves out those that are too short to hold a repeat.
+Encoder = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 class Report(NamedTuple):
     """How spans (text, start, end, repeat id) are ``read`` off a suffix array, and how those of a text ``combine``."""
@@ -108,11 +113,14 @@ def _bucket_sizes(salted: DataFrame) -> DataFrame:
     return sizes.select("bucket", "rows", F.explode("salts").alias("salt"))
 
 
-def _shared_cuts(texts: DataFrame, symbol: np.dtype, min_length: int, anchors_per_window: int) -> DataFrame:
+def _shared_cuts(
+    texts: DataFrame, symbol: np.dtype, min_length: int, anchors_per_window: int, encode: Encoder | None
+) -> DataFrame:
     """Where the texts have excerpts that may hold a repeat, without their bytes."""
 
     def cut_excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
+        # As a step of its own, encoding would start a second Python worker per task, which the executor then keeps.
+        for batch in filter(len, encode(batches) if encode else batches):
             cuts = []
             for part in map(batch.__getitem__, slices(batch["bytes"], SLICE_BYTES)):
                 data, offsets = _symbol_view(part["bytes"], symbol)
@@ -165,14 +173,21 @@ def _scan(distinct: DataFrame, symbol: np.dtype, min_length: int, report: Report
 
 
 def _search(
-    texts: DataFrame, symbol: np.dtype, min_length: int, levels: Sequence[int], bucket_excerpts: int, report: Report
+    texts: DataFrame,
+    symbol: np.dtype,
+    min_length: int,
+    levels: Sequence[int],
+    bucket_excerpts: int,
+    report: Report,
+    encode: Encoder | None = None,
 ) -> DataFrame:
-    """The reported spans of texts (key, ``copied``, ``bytes``). ``levels`` holds the anchors per window to cut by."""
+    """The reported spans of ``TEXTS``, or of rows to ``encode``. ``levels`` holds the anchors per window to cut by."""
     anchors_per_window, *finer = levels
-    cuts = _shared_cuts(texts, symbol, min_length, anchors_per_window)
-    distinct = _distinct_excerpts(texts, symbol, cuts, bucket_excerpts if finer else math.inf)
+    cuts = _shared_cuts(texts, symbol, min_length, anchors_per_window, encode)
+    encoded = texts.mapInArrow(encode, TEXTS) if encode else texts
+    distinct = _distinct_excerpts(encoded, symbol, cuts, bucket_excerpts if finer else math.inf)
     spans = _scan(distinct.where("NOT crowded").drop("crowded"), symbol, min_length, report)
-    crowded = distinct.where("crowded").drop("crowded").toDF(*texts.columns)
+    crowded = distinct.where("crowded").drop("crowded").toDF(*encoded.columns)
     if not crowded.isEmpty():
         spans = spans.union(_search(crowded, symbol, min_length, finer, bucket_excerpts, report))
     places = cuts.select(*EXCERPT_KEY, *DOCUMENT_KEY, F.col("start").alias("shift"))
@@ -185,18 +200,26 @@ def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(*document_key(id_col, text_col), F.lit(False).alias("copied"), content)
 
 
-def _spans(texts: DataFrame, symbol: np.dtype, min_length: int, bucket_excerpts: int, report: Report) -> DataFrame:
+def _spans(
+    texts: DataFrame,
+    symbol: np.dtype,
+    min_length: int,
+    bucket_excerpts: int,
+    report: Report,
+    encode: Encoder | None = None,
+) -> DataFrame:
     if min_length < 1:
         raise ValueError("min_length must be at least 1")
     widest = min_length - min(ANCHOR_BYTES // symbol.itemsize, math.ceil(min_length / 2)) + 1
     levels = sorted({widest, math.isqrt(widest), 1}, reverse=True)
     min_bytes = min_length * symbol.itemsize
     bucket_excerpts = min(bucket_excerpts, BUCKET_BYTES // (2 * min_bytes))
-    return _search(texts.where(F.length("bytes") >= min_bytes), symbol, min_length, levels, bucket_excerpts, report)
+    searched = texts if encode else texts.where(F.length("bytes") >= min_bytes)
+    return _search(searched, symbol, min_length, levels, bucket_excerpts, report, encode)
 
 
-def _hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Put the hashes of its words, as ``bytes``, in the place of each ``text``."""
+def _hash_words(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows with at least ``min_words`` words, whose hashes take the place of the ``text`` as ``bytes``."""
     for batch in filter(len, batches):
         hashed = []
         for texts in map(batch["text"].__getitem__, slices(batch["text"], HASHING_BYTES)):
@@ -207,13 +230,15 @@ def _hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hashes = np.fromiter(map(zlib.crc32, numbered.dictionary.to_numpy(zero_copy_only=False)), WORD)
             offsets = offsets_of(is_word)[pieces.offsets.to_numpy()]
             hashed.append(binary_array(hashes[numbered.indices.to_numpy()[is_word]], offsets))
-        yield batch.drop_columns("text").append_column("bytes", pa.concat_arrays(hashed))
+        encoded = batch.drop_columns("text").append_column("bytes", pa.concat_arrays(hashed))
+        yield encoded.filter(pc.binary_length(encoded["bytes"]).to_numpy() >= min_words * WORD.itemsize)
 
 
 def _word_runs(texts: DataFrame, min_words: int, bucket_excerpts: int) -> DataFrame:
     """The maximal runs of words that lie in a repeat of ``min_words`` words. Here ``start`` and ``end`` count words."""
-    hashed = texts.withColumn("text", whole_text("bytes")).drop("bytes").mapInArrow(_hash_words, texts.schema)
-    return _spans(hashed, WORD, min_words, bucket_excerpts, COVERED).drop("repeat_id")
+    readable = texts.withColumn("text", whole_text("bytes")).drop("bytes")
+    runs = _spans(readable, WORD, min_words, bucket_excerpts, COVERED, partial(_hash_words, min_words))
+    return runs.drop("repeat_id")
 
 
 def repeat_groups(

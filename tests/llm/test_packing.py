@@ -1,14 +1,19 @@
 import itertools
+import mmap
+import multiprocessing
 import random
 import zlib
+from concurrent.futures import ProcessPoolExecutor
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from rotorwatch.llm import queries
 from rotorwatch.llm.hilbert import hilbert_keys
-from rotorwatch.llm.packing import assemble_sequences, pack_documents
+from rotorwatch.llm.packing import _word_cache, assemble_sequences, pack_documents
 from rotorwatch.llm.tables import BYTE_BPE_FILE, tokenizer_file
 from rotorwatch.session import temporary_settings
 from tests.llm.support import bag, documents, prose
@@ -31,6 +36,15 @@ def assert_gapless(pieces, length):
         position += piece.length
 
 
+def resident_bytes_after_each_task(tasks):
+    definition = Path(tokenizer_file(BYTE_BPE_FILE)).read_text(encoding="utf-8")
+    texts, resident = pa.array([prose(1, 20_000)]), []
+    for _ in range(tasks):
+        _word_cache(definition, by_word=True).ids(texts)
+        resident.append(int(Path("/proc/self/statm").read_text().split()[1]) * mmap.PAGESIZE)
+    return resident
+
+
 @pytest.mark.parametrize("dimensions, bits", [(2, 4), (3, 3), (4, 3)])
 def test_the_curve_visits_every_cell_in_single_steps(dimensions, bits):
     cells = np.array(list(itertools.product(range(1 << bits), repeat=dimensions)))
@@ -70,6 +84,12 @@ def test_documents_on_one_topic_end_up_side_by_side(spark):
     assert np.mean(np.diff(order) == 0) > 0.8
 
 
+def test_a_worker_does_not_grow_with_the_tasks_it_has_tokenised():
+    with ProcessPoolExecutor(1, multiprocessing.get_context("spawn")) as worker:
+        resident = worker.submit(resident_bytes_after_each_task, 20).result()
+    assert min(resident[-3:]) - max(resident[:5]) < 20 << 20
+
+
 def test_the_job_digests_the_tokenizers_ids(spark, sample_tables, sample_documents):
     encode = plain_ids(BYTE_BPE_FILE)
     wanted = {name: np.array(encode(text), "<u4") for name, text in sample_documents}

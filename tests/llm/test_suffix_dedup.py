@@ -7,10 +7,11 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rotorwatch.llm import excerpts, queries
+from rotorwatch.llm import excerpts, queries, suffix_dedup
 from rotorwatch.llm.arrays import byte_view, whole_groups
 from rotorwatch.llm.suffix_array import SuffixArray
 from rotorwatch.llm.suffix_dedup import remove_repeats, repeat_groups, with_repeated_spans
+from rotorwatch.sources.folders import materialize
 from tests.llm.support import (
     bag,
     documents,
@@ -113,6 +114,22 @@ def test_repeats_by_words_and_by_bytes_together_equal_brute_force(spark):
     assert kept_clashes(found)
 
 
+def test_no_step_of_the_word_search_needs_two_python_workers(spark, monkeypatch, capsys):
+    python_steps = []
+
+    def counting(rows):
+        rows.explain()
+        python_steps.append(capsys.readouterr().out.count("MapInArrow"))
+        return materialize(rows)
+
+    monkeypatch.setattr(suffix_dedup, "materialize", counting)
+    letters = " ".join(random.Random(0).choices("abcdefgh", k=51))
+    docs = documents(spark, [(1, letters), (2, f"x {letters}"), (3, letters[2:]), (4, None)])
+    runs = suffix_dedup._word_runs(suffix_dedup._texts(docs, "doc_id", "text"), min_words=51, bucket_excerpts=0)
+    assert sorted(runs.select("owner", "start", "end").collect()) == [(1, 0, 51), (2, 1, 52)]
+    assert max(python_steps) == 1
+
+
 def test_a_long_repeat_is_one_group_with_all_its_occurrences(spark):
     long, other = ("".join(random.Random(size).choices("abcdefgh", k=size)) for size in (3000, 450))
     rows = [(1, f"1{long}1"), (2, f"22{long}2{other}"), (3, f"{other}3{long}3{other}4"), (4, prose(1, 200))]
